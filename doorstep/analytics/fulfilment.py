@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions import money, status
 from doorstep.functions.rows import stacked, whole_quotient
-from doorstep.functions.times import midnight, period_start, seconds_between
+from doorstep.functions.times import midnight, period_start, seconds_between, time_slot
 from doorstep.marts.facts import with_totals
 from doorstep.operators.ordered import running_totals
 from doorstep.sources.warehouse import Warehouse
@@ -133,7 +133,7 @@ def store_peak_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
     )
     terms = {"under_way": F.col("change")}
-    swept = running_totals(instants, group, ["moment"], terms, slice_by=F.hour("moment"))
+    swept = running_totals(instants, group, ["moment"], terms, slice_by=time_slot("moment", 60))
     return swept.groupBy(group).agg(
         F.sum("starts").alias("delivery_count"),
         F.max("under_way_so_far").alias("peak_deliveries"),

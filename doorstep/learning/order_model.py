@@ -72,9 +72,11 @@ class OrderModel:
         rows = _with_features(orders, self.effects, leave_own_out=False)
         return self.regression.transform(rows.withColumn("features", array_to_vector("x")))
 
-    def save(self, path: str) -> None:
+    def save(self, path: str) -> OrderModel:
+        """Write the model and return it as read back, so that what is measured is what is kept."""
         self.effects.write.parquet(files.join(path, "effects"))
         self.regression.save(files.join(path, "regression"))
+        return self.load(self.effects.sparkSession, path, type(self.regression))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, regression_type: type[Model]) -> OrderModel:

@@ -40,9 +40,8 @@ def predict_cancellation(
     was_canceled = F.col("canceled_at").isNotNull()
     warehouse = Warehouse(spark, data_dir)
     training, later = _split_by_time(warehouse, was_canceled.cast("double"), trained_until)
-    model = OrderModel.fit(training, LogisticRegression(regParam=0.003, tol=1e-5))
     model_path = new_model_path(folder, name)
-    model.save(model_path)
+    model = OrderModel.fit(training, LogisticRegression(regParam=0.003, tol=1e-5)).save(model_path)
 
     scored = model.predict(later).select(
         "order_id",
@@ -78,9 +77,8 @@ def predict_delivery_minutes(
     minutes = F.when(seconds >= 0, seconds / 60)
     log_minutes = F.when(minutes < 1, 0.0).otherwise(F.log(minutes))
     training, later = _split_by_time(Warehouse(spark, data_dir), log_minutes, trained_until)
-    model = OrderModel.fit(training, LinearRegression(regParam=1e-4, solver="normal"))
     model_path = new_model_path(folder, name)
-    model.save(model_path)
+    model = OrderModel.fit(training, LinearRegression(regParam=1e-4)).save(model_path)
 
     promised = model.predict(later).select(
         "order_id", minutes.alias("actual_minutes"), F.exp("prediction").alias("predicted_minutes")

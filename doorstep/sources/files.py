@@ -12,26 +12,27 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, target = _locate(spark, path)
+    filesystem, target = locate(spark, path)
     return filesystem.exists(target)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist."""
-    filesystem, target = _locate(spark, folder)
+    filesystem, target = locate(spark, folder)
     if not filesystem.exists(target):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(target)]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    filesystem, target = _locate(spark, path)
+    filesystem, target = locate(spark, path)
     stream = filesystem.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -41,7 +42,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file that appears whole or not at all. An existing file is never replaced."""
-    filesystem, target = _locate(spark, path)
+    filesystem, target = locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:

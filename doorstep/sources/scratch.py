@@ -6,6 +6,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +50,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a cache, the copy is
     columnar and has a true size, so later steps prune columns and choose joins as on any table.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
+    return _copy(rows, fresh_folder(rows.sparkSession, "step"), rows.sparkSession)
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like `materialize`, but read through `spark`, and the copy is removed after the block."""
+    own_folder = fresh_folder(spark, "batch")
+    try:
+        yield _copy(rows, own_folder, spark)
+    finally:
+        filesystem, path = files.locate(spark, own_folder)
+        filesystem.delete(path, True)
+
+
+def _copy(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -8,6 +8,7 @@ output: run a job again with the same `output_dir` and it goes on where it stopp
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -18,11 +19,14 @@ from pyspark.sql.types import StructType
 from doorstep.schemas import FEED_SCHEMA, Entity
 from doorstep.sources import files
 from doorstep.sources.feeds import FEED
+from doorstep.sources.scratch import temporary_copy
 from doorstep.sources.tables import Table
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -67,14 +71,15 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": options.poll_every} if options.poll_every else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        return writer.start()
-    # A query copies the settings when it starts, so the caller's session can have its own back.
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    with _starting:
+        if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+            return writer.start()
+        # A query copies the settings when it starts, so the caller's session gets its own back.
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)
 
 
 def _run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], options: StreamOptions) -> None:
@@ -119,13 +124,10 @@ def apply_batches(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         source = f"batch {batch_id}"
-        batch.persist()
-        try:
-            # Counting also runs a skipped batch through, which its state needs in order to commit.
-            if batch.count() and not table.is_built_from(source):
-                apply(batch, source)
-        finally:
-            batch.unpersist()
+        # The copy runs the stateful operators exactly once, as even a skipped batch must.
+        with temporary_copy(batch, stream.sparkSession) as rows:
+            if not table.is_built_from(source) and not rows.isEmpty():
+                apply(rows, source)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     _run(stream.sparkSession, {f"{table.path}_checkpoint": writer}, options)
