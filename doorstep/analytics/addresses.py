@@ -44,6 +44,7 @@ SLIP_LENGTHS = (5, 40)
 _KIND = rf"(?<![\p{{L}}-])({'|'.join(STREET_KINDS.values())})(?![\p{{L}}-])\.?"
 _HOUSE_WORD = r"(?<!\p{L})(?:дом|д|владение|вл|павильон|склад)\.?\s*"
 _HOUSE = r"(\d+\p{L}?(?:/\d+)?)(?!\p{L})"
+_NAMED_HOUSE = f"(?iu){_HOUSE_WORD}{_HOUSE}"
 # Where a street name ends: at a comma, or before a house number that is not an ordinal ("1-я").
 _NAME_END = rf"(?=\s*[,;]|\s+{_HOUSE_WORD}\d|\s+\d+(?!\d*-\p{{L}})|\s*\z)"
 _KIND_FIRST = rf"(?iu){_KIND}\s*+([^,;\s.][^,;]*?){_NAME_END}"
@@ -82,7 +83,7 @@ def parse_addresses(addresses: DataFrame) -> DataFrame:
         "street_kind": F.coalesce(
             *(F.when(kind.isin(forms.split("|")), name) for name, forms in STREET_KINDS.items())
         ),
-        "house": F.upper(F.coalesce(_found(rest, house), _found(text, f"(?iu){_HOUSE_WORD}{_HOUSE}"))),
+        "house": F.upper(F.coalesce(_found(rest, house), _found(text, _NAMED_HOUSE))),
         "flat": F.coalesce(
             _found(text, r"(?iu)(?<!\p{L})(?:квартира|кв)\.?\s*(\d+)"),
             _found(rest, rf"{house}-(\d+)", 2),

@@ -55,7 +55,8 @@ def driver_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_id", "assigned_at", "driver_id")
         .distinct()
     )
-    turns = runs(assignments, ["order_id"], "assigned_at", "driver_id", time_slot("assigned_at", 60))
+    hour = time_slot("assigned_at", 60)
+    turns = runs(assignments, ["order_id"], "assigned_at", "driver_id", slice_by=hour)
     handed_at = F.col("next_run.assigned_at")
     return (
         turns.where(F.col("next_run").isNotNull())

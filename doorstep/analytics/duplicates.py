@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.rows import digest
 from doorstep.functions.times import seconds_between
 from doorstep.operators.graphs import connected_components
 from doorstep.operators.ordered import with_previous
@@ -20,7 +21,7 @@ def basket_fingerprints(lines: DataFrame) -> DataFrame:
 
     The digest is folded line by line, so no basket is ever held in one place.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id", "item_quantity")) for half in (1, 2)]
+    halves = [F.bit_xor(half) for half in digest(["item_id", "item_quantity"])]
     return (
         lines.select("order_id", "item_id", "item_quantity")
         .distinct()

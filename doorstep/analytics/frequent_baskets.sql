@@ -8,7 +8,8 @@ holders (item_ids, order_id, n) AS (
     WHERE coalesce(item_id > item_ids[-1], true)
     QUALIFY count(*) OVER (PARTITION BY item_ids, item_id) >= greatest(5, (n + 199) // 200)
 )
-SELECT item_ids, len(item_ids)::INTEGER AS set_size, count(*) AS order_count, count(*) / n AS support
+SELECT
+    item_ids, len(item_ids)::INTEGER AS set_size, count(*) AS order_count, count(*) / n AS support
 FROM holders
 WHERE len(item_ids) > 1
 GROUP BY item_ids, n

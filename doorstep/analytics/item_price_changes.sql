@@ -5,7 +5,8 @@ WITH prices AS (
     GROUP BY ALL
 ),
 days AS (
-    SELECT store_id, item_id, change_date, first(item_price ORDER BY -lines, item_price) AS new_price
+    SELECT
+        store_id, item_id, change_date, first(item_price ORDER BY -lines, item_price) AS new_price
     FROM prices GROUP BY ALL
 )
 SELECT

@@ -11,7 +11,8 @@ FROM (
         period_kind, date_trunc(period_kind, created_at)::DATE AS period_start, store_id, item_id,
         sum(item_quantity)::BIGINT AS units
     FROM ${valued_lines}
-    JOIN (SELECT *, unnest(['day', 'week', 'month']) AS period_kind FROM norm_orders) USING (order_id)
+    JOIN (SELECT *, unnest(['day', 'week', 'month']) AS period_kind FROM norm_orders)
+        USING (order_id)
     GROUP BY ALL
 )
 GROUP BY ALL

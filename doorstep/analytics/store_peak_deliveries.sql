@@ -1,4 +1,4 @@
--- A peak can only begin when a delivery does, so the deliveries under way are counted at each start.
+-- A peak can only begin when a delivery does, so those under way are counted at each start.
 WITH spans AS (
     SELECT
         store_id,

@@ -9,6 +9,7 @@ from doorstep.functions.money import ratio
 from doorstep.functions.rows import stacked
 from doorstep.marts.facts import dated, last_order_date
 from doorstep.operators import graphs
+from doorstep.operators.combine import in_id_range_of
 from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import Warehouse
 
@@ -65,7 +66,7 @@ def nearest_selling_substitute(
     warehouse = Warehouse(spark, data_dir)
     orders, lines = warehouse.orders, warehouse.lines
     recent = dated(orders).where(F.datediff(last_order_date(orders), "order_date") < selling_days)
-    sold = lines.join(recent, "order_id", "left_semi")
+    sold = lines.where(in_id_range_of(recent, "order_id")).join(recent, "order_id", "left_semi")
     selling = materialize(sold.select(F.col("item_id").alias("node")).distinct())
     edges = replacement_edges(lines)
     replaced = edges.select(F.col("source").alias("node")).distinct()

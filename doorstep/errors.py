@@ -1,13 +1,21 @@
 """The failures that jobs raise on purpose, so that a scheduler sees a failed run."""
 
 
-class SchemaError(ValueError):
-    """An input lacks a declared column."""
+class JobError(Exception):
+    """The base of them all."""
 
 
-class RowCountError(RuntimeError):
+class SetupError(JobError):
+    """The session lacks a setting that the job needs."""
+
+
+class SchemaError(JobError):
+    """A table does not have its declared columns."""
+
+
+class RowCountError(JobError):
     """Rows were lost or doubled between reading, writing and reading back."""
 
 
-class DataQualityError(RuntimeError):
-    """Data breaks a rule that the job was asked to enforce."""
+class DataQualityError(JobError):
+    """Data breaks a rule that the job was asked to enforce, or is too little to work with."""

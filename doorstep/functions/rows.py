@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -32,6 +32,12 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def digest(names: Sequence[str]) -> list[Column]:
+    """A 128-bit hash of the columns, in two halves. Unlike Spark's own, it sees where nulls are."""
+    nulls = F.array(*(F.isnull(name) for name in names))
+    return [F.xxhash64(F.lit(half), nulls, *names) for half in (1, 2)]
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, in the order given, joined by commas; may be empty."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

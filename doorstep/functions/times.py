@@ -38,10 +38,11 @@ def period_start(period: str, moment: Column | str) -> Column:
 
 def each_period(periods: Sequence[str], moment: Column | str) -> Column:
     """A generator of one `period_kind` and `period_start` per kind; 'all' has no start."""
+    no_start = F.lit(None).cast("date")
     return stacked(
         {
             "period_kind": F.lit(kind),
-            "period_start": F.lit(None).cast("date") if kind == "all" else period_start(kind, moment),
+            "period_start": no_start if kind == "all" else period_start(kind, moment),
         }
         for kind in periods
     )

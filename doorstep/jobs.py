@@ -56,7 +56,7 @@ from doorstep.marts.reports import daily_top_products_report, latest_orders_repo
 from doorstep.marts.views import orders_monthly, product_sales_monthly, top_products_monthly
 from doorstep.plans.database import build_marts_in_database, load_feed_to_database
 from doorstep.plans.nightly import nightly_full_run
-from doorstep.plans.refresh import refresh_orders_daily
+from doorstep.plans.refresh import refresh_orders_daily, refresh_product_sales_daily
 from doorstep.quality.constraints import check_orphan_references, check_stored_constraints
 from doorstep.quality.feed import (
     check_attribute_conflicts,
@@ -82,6 +82,7 @@ from doorstep.warehouse.export import export_wide_feed
 from doorstep.warehouse.insert_only import insert_new_order_items, normalize_insert_only
 from doorstep.warehouse.retention import purge_orders_cascade
 from doorstep.warehouse.upsert import (
+    normalize_incremental,
     normalize_upsert,
     rebuild_delivery_history,
     rebuild_order_items,
@@ -90,50 +91,52 @@ from doorstep.warehouse.upsert import (
 )
 
 __all__ = [
-    "build_marts_in_database",
-    "load_feed_to_database",
     "nightly_full_run",
-    "refresh_orders_daily",
     "load_feed_to_staging",
     "load_text_to_staging",
     "trial_load",
     "sample_feed_orders",
-    "user_phone_history",
-    "feed_warehouse_diff",
-    "normalize_distinct",
-    "export_wide_feed",
-    "insert_new_order_items",
+    "normalize_upsert",
+    "normalize_incremental",
     "normalize_insert_only",
-    "purge_orders_cascade",
+    "normalize_distinct",
     "upsert_dimensions",
     "upsert_orders",
     "rebuild_order_items",
     "rebuild_delivery_history",
-    "normalize_upsert",
-    "order_financials",
-    "orders_daily_lite",
-    "product_sales_daily_lite",
-    "orders_daily_30d",
-    "product_sales_daily_30d",
+    "insert_new_order_items",
+    "purge_orders_cascade",
+    "export_wide_feed",
+    "user_phone_history",
+    "feed_warehouse_diff",
     "orders_daily",
     "orders_daily_sql",
     "orders_daily_v1",
+    "orders_daily_lite",
+    "orders_daily_30d",
     "product_sales_daily",
     "product_sales_daily_sql",
     "product_sales_daily_v1",
-    "daily_top_products_report",
-    "latest_orders_report",
+    "product_sales_daily_lite",
+    "product_sales_daily_30d",
+    "order_financials",
+    "refresh_orders_daily",
+    "refresh_product_sales_daily",
     "orders_monthly",
     "product_sales_monthly",
     "top_products_monthly",
+    "daily_top_products_report",
+    "latest_orders_report",
+    "load_feed_to_database",
+    "build_marts_in_database",
+    "validate_marts",
+    "reconcile_mart_turnover",
     "check_orphan_references",
     "check_stored_constraints",
     "check_feed_rules",
     "check_attribute_conflicts",
     "check_duplicate_keys",
     "quarantine_bad_orders",
-    "validate_marts",
-    "reconcile_mart_turnover",
     "check_order_timeline",
     "check_city_rules",
     "check_daily_volume",

@@ -73,11 +73,13 @@ def abuse_scores(orders: DataFrame, lines: DataFrame, history: DataFrame) -> Dat
     usual = people.groupBy("role").agg(
         *((F.sum(name) / F.sum("order_count")).alias(f"usual_{name}") for name in SIGNALS)
     )
-    evidence = {
-        name: surprise(F.col(name), F.col("order_count"), F.col(f"usual_{name}")) for name in SIGNALS
-    }
+    trials = F.col("order_count")
+    evidence = {name: surprise(F.col(name), trials, F.col(f"usual_{name}")) for name in SIGNALS}
     strongest = F.greatest(
-        *(F.struct(e.alias("surprise"), F.lit(name).alias("signal")) for name, e in evidence.items())
+        *(
+            F.struct(evidence[name].alias("surprise"), F.lit(name).alias("signal"))
+            for name in SIGNALS
+        )
     )
     scored = people.join(usual, "role").select(
         *people.columns, sum(evidence.values()).alias("score"), strongest.alias("strongest")

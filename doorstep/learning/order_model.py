@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.errors import DataQualityError
 from doorstep.functions import money
 from doorstep.sources import files
 from doorstep.sources.scratch import materialize
@@ -58,14 +59,15 @@ class OrderModel:
         """Learn the column `label` of rows made by `checkout_features`."""
         mean = training.agg(F.avg("label")).first()[0]
         if mean is None:
-            raise ValueError("There are no orders to learn from before the cut-off date")
+            raise DataQualityError("There are no orders to learn from before the cut-off date")
         training = training.withColumn("own_excess", F.col("label") - mean)
         effects = materialize(
             training.unpivot("own_excess", list(TRAIT_PRIOR_ORDERS), "trait", "value")
             .groupBy("trait", "value")
             .agg(F.count("*").alias("orders"), F.sum("own_excess").alias("excess"))
         )
-        rows = materialize(_with_features(training, effects, leave_own_out=True).select("label", "x"))
+        rows = _with_features(training, effects, leave_own_out=True)
+        rows = materialize(rows.select("label", "x"))
         return cls(effects, estimator.fit(rows.withColumn("features", array_to_vector("x"))))
 
     def predict(self, orders: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def scored_candidates(owned: DataFrame, size: int) -> DataFrame:
     on_lists = owned.withColumn("list", F.explode(F.array("shelf", F.lit(_ALL_ITEMS))))
     listed = on_lists.groupBy("list", "shelf", "item_id").agg(F.count("*").alias("buyers"))
     terms = {"place": F.lit(1), "buyers": F.col("buyers")}
-    best_sellers = materialize(running_totals(listed, ["list"], [F.desc("buyers"), "item_id"], terms))
+    by_buyers = [F.desc("buyers"), "item_id"]
+    best_sellers = materialize(running_totals(listed, ["list"], by_buyers, terms))
     list_sizes = best_sellers.where(F.col("place_so_far") == 1).select("list", "buyers_in_all")
     holdings = materialize(on_lists.groupBy("user_id", "list").agg(F.count("*").alias("held")))
 
@@ -63,7 +64,8 @@ def scored_candidates(owned: DataFrame, size: int) -> DataFrame:
     is_overall = F.col("list") == _ALL_ITEMS
     all_purchases = list_sizes.where(is_overall).select("buyers_in_all").scalar()
     leaning = F.zeroifnull(F.col("shelf_held")) / F.col("shelf_buyers_in_all")
-    score = F.col("buyers") * (leaning + PRIOR_ITEMS / all_purchases) / (F.col("held") + PRIOR_ITEMS)
+    per_buyer = (leaning + PRIOR_ITEMS / all_purchases) / (F.col("held") + PRIOR_ITEMS)
+    score = F.col("buyers") * per_buyer
     return (
         _first_places(holdings, F.col("held") + size)
         .join(best_sellers.withColumnRenamed("place_so_far", "place"), ["list", "place"])

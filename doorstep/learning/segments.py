@@ -34,9 +34,11 @@ def _standard_point(habits: DataFrame) -> Column:
     """The habits' logarithms, each scaled to mean 0 and variance 1, or 0 where it is constant."""
     logs = [F.log1p(name) for name in HABITS]
     moments = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    return F.array(
-        *((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments))
-    )
+    scaled = [
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
+    ]
+    return F.array(*scaled)
 
 
 def customer_segments(

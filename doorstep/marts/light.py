@@ -16,6 +16,7 @@ from doorstep.functions.places import customer_city
 from doorstep.functions.rows import all_present
 from doorstep.functions.times import instant
 from doorstep.marts.facts import dated
+from doorstep.operators.combine import in_id_range_of
 from doorstep.operators.winners import greatest_row
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import save
@@ -68,8 +69,8 @@ def _dated_feed_rows(feed: DataFrame) -> DataFrame:
 
 def _feed_orders(feed: DataFrame) -> DataFrame:
     """One version of each order, so that joining lines to it cannot multiply them."""
-    precedence = ["created_at", "delivered_at", "canceled_at", "user_id", "store_id", "address_text"]
-    return greatest_row(_dated_feed_rows(feed), ["order_id"], precedence)
+    compared = ["created_at", "delivered_at", "canceled_at", "user_id", "store_id", "address_text"]
+    return greatest_row(_dated_feed_rows(feed), ["order_id"], compared)
 
 
 def build_orders_daily_lite(feed: DataFrame) -> DataFrame:
@@ -116,5 +117,7 @@ def product_sales_daily_30d(
 ) -> DataFrame:
     """Rebuild the rolling product mart from 30 days before `as_of` on."""
     warehouse = Warehouse(spark, data_dir)
-    mart = count_units(recent_orders(warehouse.orders, as_of), warehouse.lines, warehouse.items)
+    orders = recent_orders(warehouse.orders, as_of)
+    lines = warehouse.lines.where(in_id_range_of(orders, "order_id"))
+    mart = count_units(orders, lines, warehouse.items)
     return save(mart.drop("turnover"), output_dir, "product_sales_daily_30d")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions import money
-from doorstep.marts.facts import sold_lines
-from doorstep.marts.products import QUANTITY, item_days, item_labels, standing
+from doorstep.marts.facts import last_order_date, sold_lines
+from doorstep.marts.products import QUANTITY, item_days, standing
 from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import Warehouse
 
@@ -23,35 +23,32 @@ def _top(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame
 def daily_top_products_report(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """List the first best sellers of a store's day, by date and then by falling quantity."""
     warehouse = Warehouse(spark, data_dir)
+    shown = ["item_id", "item_title", "category", QUANTITY, "item_turnover"]
     best_sellers = (
         item_days(sold_lines(warehouse.orders, warehouse.lines), warehouse.items)
         .groupBy("sale_date", "store_id")
-        .agg(F.min(standing("item_id", QUANTITY, "item_turnover")).alias("best"))
+        .agg(F.min(standing(*shown)).alias("best"))
         .select("sale_date", "store_id", "best.*")
         .join(warehouse.stores, "store_id", "left_semi")
-        .join(item_labels(warehouse.items), "item_id")
-    )
-    return _top(best_sellers, ["sale_date", F.desc(QUANTITY), "store_id"], size).select(
-        "row_no",
-        "sale_date",
-        "store_id",
-        "item_id",
-        "item_title",
-        "category",
-        QUANTITY,
-        "item_turnover",
     )
+    report = _top(best_sellers, ["sale_date", F.desc(QUANTITY), "store_id"], size)
+    return report.select("row_no", "sale_date", "store_id", *shown)
 
 
 def latest_orders_report(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """List the latest orders with their customer, store and undiscounted basket totals."""
     warehouse = Warehouse(spark, data_dir)
-    described = warehouse.orders.join(warehouse.users, "user_id").join(warehouse.stores, "store_id")
     columns = ["user_phone", "store_address", "created_at", "payment_type", "delivery_cost"]
     newest_first = [F.desc("created_at"), F.desc("order_id")]
-    latest = materialize(_top(described.select("order_id", *columns), newest_first, size))
+    # The last day nearly always fills the report, which spares joining all orders to their users.
+    last_day = F.col("created_at") >= last_order_date(warehouse.orders)
+    for orders in (warehouse.orders.where(last_day), warehouse.orders):
+        described = orders.join(warehouse.users, "user_id").join(warehouse.stores, "store_id")
+        latest = materialize(_top(described.select("order_id", *columns), newest_first, size))
+        order_ids = [row.order_id for row in latest.select("order_id").collect()]
+        if len(order_ids) == size:
+            break
     # The few ids become a filter that lets the scan of the lines skip nearly all row groups.
-    order_ids = [row.order_id for row in latest.select("order_id").collect()]
     baskets = (
         warehouse.lines.where(F.col("order_id").isin(order_ids))
         .groupBy("order_id")

@@ -2,7 +2,8 @@
 SELECT
     store_id,
     coalesce(
-        [name FOR name IN ['Москва', 'Санкт-Петербург', 'Казань'] IF contains(store_address, name)][1],
+        [name FOR name IN ['Москва', 'Санкт-Петербург', 'Казань']
+            IF contains(store_address, name)][1],
         'Неизвестно'
     ) AS city
 FROM norm_stores

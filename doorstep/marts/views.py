@@ -69,10 +69,12 @@ def build_product_sales_monthly(daily: DataFrame) -> DataFrame:
 def build_top_products_monthly(monthly: DataFrame) -> DataFrame:
     """Rank all items that sold in a store's month, by quantity and by turnover."""
     did_sell = (F.col(QUANTITY) > 0) | (F.col("is_monthly_top_product") == 1)
-    ranked = monthly.where(did_sell).select(*SALE_MONTH, *ITEM, QUANTITY, "item_turnover")
-    for rank, measure in {"rank_by_quantity": QUANTITY, "rank_by_turnover": "item_turnover"}.items():
-        ranked = row_numbers(ranked, STORE_MONTH, [F.desc(measure), "item_id"], rank)
-    return ranked
+    sold = monthly.where(did_sell).select(*SALE_MONTH, *ITEM, QUANTITY, "item_turnover")
+    orders = {
+        "rank_by_quantity": [F.desc(QUANTITY), "item_id"],
+        "rank_by_turnover": [F.desc("item_turnover"), "item_id"],
+    }
+    return row_numbers(sold, STORE_MONTH, orders)
 
 
 def _offer(rows: DataFrame, name: str) -> DataFrame:
@@ -93,14 +95,19 @@ def orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _offer(build_orders_monthly(daily).orderBy(listing), "orders_monthly")
 
 
+def _offer_product_months(monthly: DataFrame) -> DataFrame:
+    listed = monthly.orderBy(*SALE_MONTH, F.desc(QUANTITY), "item_id")
+    return _offer(listed, "product_sales_monthly")
+
+
 def product_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the monthly view of the product mart, each store's best sellers first."""
     daily = _daily_view(spark, data_dir, PRODUCT_SALES_DAILY)
-    listing = [*SALE_MONTH, F.desc(QUANTITY), "item_id"]
-    return _offer(build_product_sales_monthly(daily).orderBy(listing), "product_sales_monthly")
+    return _offer_product_months(build_product_sales_monthly(daily))
 
 
 def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the view that ranks each store's items per month, by quantity and by turnover."""
-    ranked = build_top_products_monthly(product_sales_monthly(spark, data_dir))
-    return _offer(ranked, "top_products_monthly")
+    monthly = build_product_sales_monthly(_daily_view(spark, data_dir, PRODUCT_SALES_DAILY))
+    _offer_product_months(monthly)
+    return _offer(build_top_products_monthly(monthly), "top_products_monthly")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,13 @@ def join_matching_nulls(
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def in_id_range_of(rows: DataFrame, key: str) -> Column:
+    """True from the smallest to the largest `key` in `rows`, which are scanned to find those.
+
+    Filtering the other side of a join by it changes no result. But ids grow with time, so when
+    `rows` are recent, the scan of a long history skips most of its files.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(low, high)

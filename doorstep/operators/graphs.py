@@ -16,7 +16,10 @@ from doorstep.functions.rows import stacked
 from doorstep.operators.combine import union_all
 from doorstep.sources.scratch import materialize
 
+# PageRank steps between two written tables.
 STEPS_PER_PASS = 12
+# Only a route that goes round a cycle again and again can outgrow an int.
+MAX_HOPS = 2**31 - 1
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -93,23 +96,51 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """For each other `node` with a directed path to one of the `goals`: `goal` and `hops`.
+    """For each other `node` with a directed path to one of the distinct `goals`: `goal`, `hops`.
 
-    The goal is the one fewest edges away, ties going to the smallest. One breadth-first search
-    runs backwards from all goals at once, and each pass drops the edges of settled nodes.
+    The goal is the one fewest edges away, ties going to the smallest. Every edge starts as a
+    route, which is *open* until it ends at a goal, and routes are extended until none improves.
     """
-    frontier = goals.select("node", F.col("node").alias("goal"), F.lit(0).alias("hops"))
-    layers = []
-    while not layers or not frontier.isEmpty():
-        settled = frontier.select(F.col("node").alias("source"))
-        edges = materialize(edges.join(settled, "source", "left_anti"))
-        frontier = materialize(
-            edges.join(frontier.withColumnRenamed("node", "target"), "target")
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.min("goal").alias("goal"), (F.min("hops") + 1).alias("hops"))
-        )
-        layers.append(frontier)
-    return union_all(layers)
+    from_others = edges.join(goals.toDF("source"), "source", "left_anti")
+    marked = from_others.join(goals, F.col("target") == F.col("node"), "left")
+    routes = marked.withColumns({"open": F.col("node").isNull(), "hops": F.lit(1).cast("long")})
+    progress = None
+    while True:
+        routes = materialize(_shortest_routes(routes))
+        found = routes.where(~F.col("open"))
+        # Routes only get shorter or reach smaller goals, so equal sums mean that nothing changed.
+        sums = found.agg(F.count("*"), F.sum("hops"), F.sum(F.col("target").cast("decimal(38,0)")))
+        earlier, progress = progress, sums.first()
+        if progress == earlier:
+            shortest = found.select("source", "target", F.col("hops").cast("int"))
+            return shortest.toDF("node", "goal", "hops")
+        routes = found.unionByName(_extend_open_routes(routes))
+
+
+def _shortest_routes(routes: DataFrame) -> DataFrame:
+    """Per source, the best route to any goal and the shortest to each other node."""
+    return (
+        routes.where((F.col("source") != F.col("target")) & (F.col("hops") <= MAX_HOPS))
+        .groupBy("source", "open", F.when(F.col("open"), F.col("target")))
+        .agg(F.min(F.struct("hops", "target")).alias("best"))
+        .select("source", "open", "best.*")
+    )
+
+
+def _extend_open_routes(routes: DataFrame) -> DataFrame:
+    """Continue each open route by the best route of its target; dead ends drop out.
+
+    A node with a single way on is skipped for good. Routes along a chain thus double in length
+    with every pass, and a chain of a million links takes twenty.
+    """
+    onward = routes.groupBy(F.col("source").alias("target")).agg(
+        F.min(F.struct("open", "hops", "target")).alias("next"), (F.count("*") > 1).alias("forks")
+    )
+    leading_on = routes.where("open").join(onward, "target")
+    continued = leading_on.where(~F.col("forks") | ~F.col("next.open")).select(
+        "source", "next.open", (F.col("hops") + F.col("next.hops")).alias("hops"), "next.target"
+    )
+    return continued.unionByName(leading_on.where("forks").select(continued.columns))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

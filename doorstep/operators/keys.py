@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 ID_LANES = 1 << 20
 
 
+def largest_id(rows: DataFrame, name: str) -> int:
+    return rows.agg(F.max(name)).first()[0] or 0
+
+
 def with_surrogate_key(
     rows: DataFrame, name: str, natural_key: Sequence[str], above: int = 0
 ) -> DataFrame:

@@ -24,10 +24,15 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, updated: Sequence[s
     return paired.select([merged(name) for name in stored.columns])
 
 
+def swap_rows(stored: DataFrame, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Take out the stored rows that have the `keys` of a row in `old`, and put in `new`."""
+    kept = stored.join(old.select(*keys), list(keys), "left_anti")
+    return kept.select(new.columns).unionByName(new)
+
+
 def replace_groups(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Let the incoming rows of a key stand in for all its stored rows; other keys keep theirs."""
-    untouched = stored.join(incoming.select(key), key, "left_anti")
-    return untouched.select(incoming.columns).unionByName(incoming)
+    return swap_rows(stored, incoming.select(key).distinct(), incoming, [key])
 
 
 def with_merge_action(

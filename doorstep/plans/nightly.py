@@ -26,16 +26,22 @@ log = logging.getLogger(__name__)
 
 
 def nightly_full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_path: str | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Run the whole nightly batch on the feed in `data_dir`, and describe the tables it wrote.
 
     The warehouse lives in `output_dir`: it starts empty and takes in each night's feed. A stage
     that fails ends the run. Every table records which feed files it was built from, so running
     the job again skips what is finished and resumes at the first table that is not.
+
+    A feed holds the whole history, unless it is `incremental` and has only new and changed orders.
     """
-    feed = read_feed(spark, data_dir)
-    source = files.fingerprint(spark, input_path(data_dir, FEED))
+    feed = read_feed(spark, data_dir, feed_path)
+    source = files.fingerprint(spark, feed_path or input_path(data_dir, FEED))
     warehouse = WorkingCopy(spark, None, output_dir)
     folder = warehouse.output_dir
 
@@ -43,7 +49,7 @@ def nightly_full_run(
     staged = write_split(feed, convert_typed(feed), folder, STAGING, source).accepted
 
     log.info("Merging it into the normalised tables")
-    written = merge_feed(staged, warehouse, source=source)
+    written = merge_feed(staged, warehouse, source=source, incremental=incremental)
     tables = {entity: table.rows for entity, table in written.items()}
 
     log.info("Building the daily marts")

@@ -1,4 +1,8 @@
-"""Keeping a written orders mart current without rebuilding all of it."""
+"""Keeping the written marts current without rebuilding all of them.
+
+The feed's orders are upserted into the stored ones. Where the feed has lines or history for an
+order, they stand in for all the stored ones. The warehouse itself is only read.
+"""
 
 from __future__ import annotations
 
@@ -8,63 +12,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import instant, load_time, period_start
-from doorstep.marts.layouts import ORDERS_DAILY
+from doorstep.marts.layouts import ORDERS_DAILY, PRODUCT_SALES_DAILY
 from doorstep.marts.orders import build_orders_daily, orders_daily_of
+from doorstep.marts.products import build_product_sales_daily, product_sales_daily_of
+from doorstep.operators.combine import in_id_range_of
 from doorstep.operators.merge import replace_groups, upsert
-from doorstep.schemas import LOADED_AT, ORDERS, STATUS_TIMES
+from doorstep.schemas import ITEMS, LOADED_AT, ORDERS, STATUS_TIMES, STORES, Entity
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import Table, output_folder
 from doorstep.sources.warehouse import Warehouse
-from doorstep.warehouse.entities import folded_assignments, folded_lines, latest_orders
+from doorstep.warehouse import entities
 
 
-def apply_feed(mart: Table, warehouse: Warehouse, feed: DataFrame) -> list[date]:
-    """Rewrite the dates of the mart that the feed touches, and return those dates.
+class TouchedPeriods:
+    """The days or months that a feed touches, and their tables once the feed is merged in."""
 
-    The feed's orders are upserted. Where it has lines or history for an order, they stand in for
-    all the stored ones. The warehouse itself is only read.
-    """
-    stored = warehouse.orders.select(*ORDERS.columns)
-    incoming = materialize(latest_orders(feed))
-    dates = _touched_dates(stored, incoming, feed)
-    if not dates:
-        return dates
-
-    # The lower bound is redundant, but unlike the list of dates it reaches the Parquet scan.
-    on_dates = period_start("day", "created_at").isin(dates)
-    on_dates &= F.col("created_at") >= instant(dates[0])
-    rows = build_orders_daily(
-        upsert(stored.where(on_dates), incoming, ORDERS.key, STATUS_TIMES),
-        replace_groups(warehouse.lines, folded_lines(feed), "order_id"),
-        warehouse.stores,
-        replace_groups(warehouse.history, folded_assignments(feed), "order_id"),
-    )
-    mart.replace_partitions(rows.withColumn(LOADED_AT, load_time()), dates)
-    return dates
-
-
-def _touched_dates(stored: DataFrame, incoming: DataFrame, feed: DataFrame) -> list[date]:
-    """A known order keeps its date, whatever the feed says; a new one brings its own."""
-    known = stored.join(feed.select("order_id").distinct(), "order_id", "left_semi")
-    new = incoming.join(stored.select("order_id"), "order_id", "left_anti")
-    dates = known.unionByName(new).select(period_start("day", "created_at")).distinct()
-    return sorted(row[0] for row in dates.collect())
+    def __init__(self, warehouse: Warehouse, feed: DataFrame, period: str):
+        self._warehouse, self._feed = warehouse, feed
+        stored = warehouse.orders.select(*ORDERS.columns)
+        incoming = materialize(entities.latest_orders(feed))
+        start = period_start(period, "created_at")
+
+        # A known order keeps its date, whatever the feed says; a new one brings its own.
+        candidates = stored.where(in_id_range_of(feed, ORDERS.key))
+        known = candidates.join(feed.select(ORDERS.key).distinct(), ORDERS.key, "left_semi")
+        new = incoming.join(candidates.select(ORDERS.key), ORDERS.key, "left_anti")
+        touched = known.unionByName(new).select(start).distinct().collect()
+        self.starts: list[date] = sorted(row[0] for row in touched)
+
+        # The lower bound is redundant, but unlike the list of dates it reaches the Parquet scan.
+        is_recent = F.col("created_at") >= instant(min(self.starts, default=date.max))
+        stored = stored.where(start.isin(self.starts) & is_recent)
+        self.orders = materialize(upsert(stored, incoming, ORDERS.key, STATUS_TIMES))
+        self._of_these_orders = in_id_range_of(self.orders, ORDERS.key)
+
+    @property
+    def lines(self) -> DataFrame:
+        stored = self._warehouse.lines.where(self._of_these_orders)
+        return replace_groups(stored, entities.folded_lines(self._feed), ORDERS.key)
+
+    @property
+    def history(self) -> DataFrame:
+        stored = self._warehouse.history.where(self._of_these_orders)
+        return replace_groups(stored, entities.folded_assignments(self._feed), ORDERS.key)
+
+    def dimension(self, entity: Entity) -> DataFrame:
+        stored = self._warehouse.read(entity).select(*entity.columns)
+        incoming = entities.latest_attributes(self._feed, entity)
+        return upsert(stored, incoming, entity.key, entity.values)
 
 
 def refresh_orders_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
 ) -> DataFrame:
     """Bring the written orders mart up to date with the feed, rewriting only the days it touches.
 
     The mart has one folder per date. If `output_dir` holds none yet, it is first built from the
     stored tables. Returns the whole mart, with `refreshed` marking the rewritten dates.
     """
-    warehouse = Warehouse(spark, data_dir)
-    folder = output_folder(spark, output_dir)
-    mart = Table(spark, folder, "orders_daily_by_date", partition_by=[ORDERS_DAILY.date])
+    warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
+    mart = Table(spark, folder, "orders_daily_by_date", [ORDERS_DAILY.date], small_partitions=True)
     if not mart.exists():
         mart.replace(orders_daily_of(warehouse).withColumn(LOADED_AT, load_time()))
-    dates = apply_feed(mart, warehouse, read_feed(spark, data_dir))
-    refreshed = F.col(ORDERS_DAILY.date).isin(dates)
+
+    days = TouchedPeriods(warehouse, read_feed(spark, data_dir, feed_path), "day")
+    rows = build_orders_daily(days.orders, days.lines, warehouse.stores, days.history)
+    mart.replace_partitions(rows.withColumn(LOADED_AT, load_time()), days.starts)
+    refreshed = F.col(ORDERS_DAILY.date).isin(days.starts)
     return mart.read().select(*ORDERS_DAILY.columns, refreshed.alias("refreshed"))
+
+
+def refresh_product_sales_daily(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
+) -> DataFrame:
+    """Bring the written product mart up to date with the feed, rewriting only its months.
+
+    One late order can change its month's best seller, so whole months are rebuilt, with the
+    feed's latest items and stores. Other months keep their rows and labels. Returns the whole
+    mart, with `refreshed` marking the rewritten months.
+    """
+    warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
+    mart = Table(spark, folder, "product_sales_daily_by_month", ["month_start"])
+    stamps = {"month_start": period_start("month", "sale_date"), LOADED_AT: load_time()}
+    if not mart.exists():
+        mart.replace(product_sales_daily_of(warehouse).withColumns(stamps))
+
+    months = TouchedPeriods(warehouse, read_feed(spark, data_dir, feed_path), "month")
+    items, stores = months.dimension(ITEMS), months.dimension(STORES)
+    rows = build_product_sales_daily(months.orders, months.lines, items, stores)
+    mart.replace_partitions(rows.withColumns(stamps), months.starts)
+    refreshed = F.col("month_start").isin(months.starts)
+    return mart.read().select(*PRODUCT_SALES_DAILY.columns, refreshed.alias("refreshed"))

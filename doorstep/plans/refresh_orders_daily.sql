@@ -1,14 +1,7 @@
 -- The orders mart built afresh from the merged tables.
 WITH merged_orders AS ${upsert_orders},
-fed_lines AS ${rebuild_order_items},
-fed_history AS ${rebuild_delivery_history},
-merged_lines AS (
-    FROM fed_lines UNION ALL BY NAME FROM norm_order_items ANTI JOIN fed_lines USING (order_id)
-),
-merged_history AS (
-    FROM fed_history
-    UNION ALL BY NAME FROM norm_delivery_history ANTI JOIN fed_history USING (order_id)
-)
+merged_lines AS ${merged_lines},
+merged_history AS ${merged_history}
 SELECT
     *,
     order_date IN (

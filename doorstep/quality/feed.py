@@ -96,9 +96,9 @@ def attribute_conflicts(feed: DataFrame) -> DataFrame:
 def duplicate_keys(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Repeated lines and assignments, and orders in several versions, with their variants."""
 
-    def copies(check: str, rows: DataFrame, other: str | None, compared: Sequence[str]) -> DataFrame:
+    def copies(check: str, rows: DataFrame, other: str | None, values: Sequence[str]) -> DataFrame:
         key = ["order_id", other] if other else ["order_id"]
-        variants = rows.where(all_present(key)).groupBy(*key, *compared).count()
+        variants = rows.where(all_present(key)).groupBy(*key, *values).count()
         return (
             variants.groupBy(key)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))

@@ -30,7 +30,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         is_number = isinstance(field.dataType, T.NumericType)
         is_time, is_text = field.dataType == TIME, field.dataType == TEXT
         nothing = F.lit(None)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        sketch = F.hll_sketch_agg(f"hash_{number}", SKETCH_BITS)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(number).alias("column_no"),
@@ -41,11 +41,17 @@ def column_profile(rows: DataFrame) -> DataFrame:
             (F.max(value) if is_number else nothing).cast("decimal(22,2)").alias("max_number"),
             (F.min(value) if is_time else nothing).cast(TIME).alias("min_time"),
             (F.max(value) if is_time else nothing).cast(TIME).alias("max_time"),
-            (F.max(F.length(value)) if is_text else nothing).cast("int").alias("max_length"),
+            (F.max(f"length_{number}") if is_text else nothing).cast("int").alias("max_length"),
         )
 
-    profiles = [profile(number, field) for number, field in enumerate(rows.schema, start=1)]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    # An aggregate with sketches is interpreted, so its inputs are prepared in generated code.
+    fields, inputs = dict(enumerate(rows.schema, start=1)), {}
+    for number, field in fields.items():
+        inputs[f"hash_{number}"] = F.when(F.isnotnull(field.name), F.xxhash64(field.name))
+        if field.dataType == TEXT:
+            inputs[f"length_{number}"] = F.length(field.name)
+    profiles = F.array(*(profile(number, field) for number, field in fields.items()))
+    return rows.withColumns(inputs).agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def heavy_keys(feed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ FROM ${orders_daily}
 UNION ALL
 SELECT
     'product_sales_daily', count(*), min(sale_date), max(sale_date),
-    count(DISTINCT store_id), count(DISTINCT city), count(DISTINCT item_id), count(DISTINCT category),
+    count(DISTINCT store_id), count(DISTINCT city),
+    count(DISTINCT item_id), count(DISTINCT category),
     coalesce(sum(total_ordered_quantity), 0)::BIGINT, coalesce(sum(item_turnover), 0), 0
 FROM ${product_sales_daily}

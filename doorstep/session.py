@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression costs more than building small plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A nightly run generates more classes than the default cache holds, and needs no class loader
+    # of its own, through which every compilation would be routed.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -9,11 +9,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from doorstep.errors import RowCountError
+from doorstep.errors import RowCountError, SetupError
 from doorstep.sources.scratch import runs_in_one_process
 
 log = logging.getLogger(__name__)
 
+SETTINGS_PREFIX = "spark.doorstep.jdbc."
+
 
 @dataclass(frozen=True)
 class Database:
@@ -79,13 +81,30 @@ class Database:
         )
 
 
+def session_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name, or else a new embedded one.
+
+    `spark.doorstep.jdbc.url` gives the address and `spark.doorstep.jdbc.connections` the cap on
+    connections. Every other setting with that prefix, such as `user`, is a JDBC option.
+    """
+    options = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+    if "url" not in options:
+        return embedded_database(spark)
+    url, connections = options.pop("url"), int(options.pop("connections", Database.connections))
+    return Database(url, options, connections)
+
+
 def embedded_database(spark: SparkSession) -> Database:
     """A new, empty Derby database inside a local session's own process, for trying jobs out.
 
     It opens no port, so executors in other processes could not reach it.
     """
     if not runs_in_one_process(spark):
-        raise RuntimeError("On a cluster, pass a database that all executors can reach")
+        raise SetupError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     folder = tempfile.mkdtemp(prefix="doorstep-database-")
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from doorstep.errors import SchemaError
 from doorstep.schemas import EXPORT_SCHEMA, FEED_SCHEMA, TEXT_FEED_SCHEMA
 from doorstep.sources import files
+from doorstep.sources.tables import Table
 
 FEED = "deliveries_raw"
 EXPORTED_FEED = "deliveries_drop"
@@ -28,8 +29,11 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, input_path(data_dir, FEED), FEED_SCHEMA)
+def read_feed(spark: SparkSession, data_dir: str, feed_path: str | None = None) -> DataFrame:
+    """The feed in `data_dir`, or the one at `feed_path`: Parquet, or a table such as staging."""
+    if feed_path and Table.at(spark, feed_path).exists():
+        return Table.at(spark, feed_path).read().select(FEED_SCHEMA.names)
+    return read_declared(spark, feed_path or input_path(data_dir, FEED), FEED_SCHEMA)
 
 
 def read_exported_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.errors import SetupError
 from doorstep.sources import files
 
 SETTING = "spark.checkpoint.dir"
@@ -34,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if folder:
             return folder
         if not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {SETTING} to a folder that all executors share")
+            raise SetupError(f"Set {SETTING} to a folder that all executors share")
         context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="doorstep-")).as_uri())
         return context.getCheckpointDir()
 
@@ -45,12 +46,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+    """Write `rows` to the shared folder and read them back; the copy goes when Spark exits.
 
     This cuts the lineage in a way that survives lost executors. Unlike a cache, the copy is
-    columnar and has a true size, so later steps prune columns and choose joins as on any table.
+    columnar and has a measured size, so Spark broadcasts it if it is small and shuffles it if not.
     """
-    return _copy(rows, fresh_folder(rows.sparkSession, "step"), rows.sparkSession)
+    spark = rows.sparkSession
+    own_folder = fresh_folder(spark, "step")
+    copy = _copy(rows, own_folder, spark)
+    filesystem, path = files.locate(spark, own_folder)
+    filesystem.deleteOnExit(path)
+    return copy
 
 
 @contextmanager

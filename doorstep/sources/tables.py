@@ -8,12 +8,14 @@ in a small version file::
     orders_daily/versions/00000002.json
 
 Readers follow the highest version. A job that stops half way leaves an unlisted folder and an
-unchanged table. Nothing is ever deleted here. A table takes one writer at a time.
+unchanged table. Nothing is ever deleted here: `unused_folders` says what may go. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -48,16 +50,32 @@ class Written(NamedTuple):
 
 
 class Table:
+    """The table `name` in `folder`. Only writers need to know its partitioning.
+
+    With `small_partitions`, each partition is known to fit one task and becomes one file.
+    """
+
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        partition_by: Sequence[str] = (),
+        small_partitions: bool = False,
     ):
         self.spark = spark
         self.name = name
         self.path = files.join(folder, name)
         self.partition_by = tuple(partition_by)
+        self._small_partitions = small_partitions
         self._data = files.join(self.path, "data")
         self._versions = files.join(self.path, "versions")
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Table:
+        folder, name = posixpath.split(str(path).rstrip("/"))
+        return cls(spark, folder or ".", name)
+
     def current(self) -> Version | None:
         names = [n for n in files.list_names(self.spark, self._versions) if n.endswith(".json")]
         if not names:
@@ -79,6 +97,13 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return self._read_folders(version.folders, StructType.fromJson(version.schema))
 
+    def unused_folders(self) -> list[str]:
+        """The writes that the current version no longer reads. Ask while no job is writing."""
+        version = self.current()
+        used = {folder.split("/")[0] for folder in version.folders} if version else set()
+        unused = set(files.list_names(self.spark, self._data)) - used
+        return [files.join(self._data, name) for name in sorted(unused)]
+
     def replace(self, rows: DataFrame, source: str | None = None) -> Written:
         """Make `rows` the whole table, unless it has been built from `source` already."""
         if self.is_built_from(source):
@@ -124,7 +149,11 @@ class Table:
         return Written(read_back, found)
 
     def _write(self, rows: DataFrame, path: str) -> int:
-        if self.partition_by:
+        if self._small_partitions:
+            # Opening files is the main cost, and adaptive execution would leave it to one task.
+            tasks = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(tasks, *self.partition_by)
+        elif self.partition_by:
             # Few files per partition, while adaptive execution still splits a large partition.
             rows = rows.hint("rebalance", *self.partition_by)
         sent = Observation()
@@ -147,6 +176,11 @@ class Table:
         return reader.parquet(*(files.join(self._data, f) for f in folders)).select(schema.names)
 
 
+def published_tables(spark: SparkSession, folder: str) -> list[Table]:
+    tables = [Table(spark, folder, name) for name in sorted(files.list_names(spark, folder))]
+    return [table for table in tables if table.exists()]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it vanish."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.rows import digest
 from doorstep.functions.times import load_time
+from doorstep.operators.combine import in_id_range_of
 from doorstep.operators.merge import upsert
-from doorstep.schemas import FEED_COLUMNS, LOADED_AT, ORDERS, STATUS_TIMES
+from doorstep.schemas import LOADED_AT, ORDERS, STATUS_TIMES
 from doorstep.sources.tables import output_folder
 from doorstep.sources.warehouse import Warehouse
 from doorstep.staging.conversion import convert_typed
@@ -20,6 +22,8 @@ from doorstep.streaming.runner import (
 )
 from doorstep.warehouse.entities import latest_orders
 
+COPY_LANES = 1024
+
 
 def stream_feed_to_staging(
     spark: SparkSession,
@@ -33,11 +37,20 @@ def stream_feed_to_staging(
     return append_to_folders(streams, output_folder(spark, output_dir), options)["live_staging"]
 
 
-def row_digest() -> Column:
-    """SHA-256 of a feed row. Each value is prefixed with its length, so no two rows read alike."""
-    texts = [F.col(name).cast("string") for name in FEED_COLUMNS]
-    fields = [F.concat_ws(":", F.octet_length(text).cast("string"), text) for text in texts]
-    return F.unhex(F.sha2(F.concat_ws(",", *fields), 256))
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once. The state holds its order id and digest, not the row.
+
+    A stream's `dropDuplicates` sends all copies of a row to one task. So they are first dealt out
+    over lanes, and only one copy per lane goes on to meet the others.
+    """
+    identity = ["order_id", "digest"]
+    lane = F.floor(F.rand(seed=0) * COPY_LANES)
+    return (
+        feed.withColumns({"digest": F.struct(*digest(feed.columns)), "lane": lane})
+        .dropDuplicates([*identity, "lane"])
+        .dropDuplicates(identity)
+        .select(feed.columns)
+    )
 
 
 def stream_dedup_feed(
@@ -46,12 +59,8 @@ def stream_dedup_feed(
     output_dir: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Pass on each feed row once, however much later the source sends it again.
-
-    The state holds a 32-byte digest per distinct row instead of the row.
-    """
-    feed = arriving_feed(spark, data_dir, options)
-    first_seen = feed.withColumn("digest", row_digest()).dropDuplicates(["digest"]).drop("digest")
+    """Pass on each feed row once, however much later the source sends it again."""
+    first_seen = first_arrivals(arriving_feed(spark, data_dir, options))
     folder = output_folder(spark, output_dir)
     return append_to_folders({"distinct_feed": first_seen}, folder, options)["distinct_feed"]
 
@@ -67,19 +76,16 @@ def stream_upsert_orders(
     The state holds each order's best version so far. Orders stored at the start take only its
     status times; an order that came by the stream takes all its values.
     """
-    at_start = Warehouse(spark, data_dir).orders
+    at_start, key = Warehouse(spark, data_dir).orders, ORDERS.key
     table = LiveTable(at_start, output_dir, "live_orders", "created_at", options)
 
     def merge(winners: DataFrame, source: str) -> None:
-        known = at_start.join(winners, ORDERS.key, "left_semi").select(*ORDERS.columns)
-        current = table.rows().select(ORDERS.key, "created_at", LOADED_AT)
-        old = current.join(winners, ORDERS.key, "left_semi")
-        new = (
-            upsert(known, winners, ORDERS.key, STATUS_TIMES)
-            .join(old.drop("created_at"), ORDERS.key, "left")
-            .withColumn(LOADED_AT, F.coalesce(LOADED_AT, load_time()))
-        )
-        table.swap(old, new, [ORDERS.key], source)
-
-    winners = latest_orders(arriving_feed(spark, data_dir, options))
-    return table.follow(winners, merge, "update").drop(LOADED_AT)
+        in_range = in_id_range_of(winners, key)
+        known = at_start.where(in_range).join(winners, key, "left_semi").select(*ORDERS.columns)
+        old = table.rows().where(in_range).join(winners, key, "left_semi")
+        new = upsert(known, winners, key, STATUS_TIMES).withColumn(LOADED_AT, load_time())
+        touching = old.select("created_at").union(winners.select("created_at"))
+        table.rewrite(touching, lambda stored: upsert(stored, new, key, ORDERS.values), source)
+
+    best_versions = latest_orders(arriving_feed(spark, data_dir, options))
+    return table.follow(best_versions, "update", merge).drop(LOADED_AT)

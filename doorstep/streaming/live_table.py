@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.times import period_start
-from doorstep.operators.combine import join_matching_nulls
-from doorstep.sources.tables import Table, no_rows, output_folder
-from doorstep.streaming.runner import StreamOptions, apply_batches
+from doorstep.functions.times import instant, period_start
+from doorstep.sources.scratch import temporary_copy
+from doorstep.sources.tables import Table, output_folder
+from doorstep.streaming.runner import StreamOptions, run_streams
 
 PERIOD = "period"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class LiveTable:
     """A table in one folder per period of the column `dated_by`; it starts out as `initial`.
@@ -29,44 +32,58 @@ class LiveTable:
         dated_by: str,
         options: StreamOptions,
     ):
-        spark = initial.sparkSession
-        self.dated_by = dated_by
+        self._spark = initial.sparkSession
+        self._dated_by = dated_by
         self._options = options
         self._period = period_start(options.folder_period, dated_by)
-        self._table = Table(spark, output_folder(spark, output_dir), name, [PERIOD])
+        self._table = Table(self._spark, output_folder(self._spark, output_dir), name, [PERIOD])
         if not self._table.exists():
             self._table.replace(initial.withColumn(PERIOD, self._period))
 
     def rows(self) -> DataFrame:
         return self._table.read().drop(PERIOD)
 
+    def rows_between(self, earliest: datetime, latest: datetime) -> DataFrame:
+        """The rows of that time, both ends included; other periods' folders are not read."""
+        bounds = [instant(earliest), instant(latest)]
+        periods = [period_start(self._options.folder_period, bound) for bound in bounds]
+        in_range = F.col(PERIOD).between(*periods) & F.col(self._dated_by).between(*bounds)
+        return self._table.read().where(in_range).drop(PERIOD)
+
     def follow(
-        self, stream: DataFrame, apply: Callable[[DataFrame, str], None], output_mode: str
+        self,
+        stream: DataFrame,
+        output_mode: str,
+        apply: Callable[[DataFrame, str], None],
+        reduce: Transform = lambda batch: batch,
     ) -> DataFrame:
-        """Run the stream, with `apply` making one `swap` per batch; return the final rows."""
-        apply_batches(stream, self._table, apply, self._options, output_mode)
+        """Run the stream, call `apply(reduce(batch), source)` per batch, and return the table.
+
+        `apply` must end by changing this table under that `source`. Spark replays a batch that it
+        has not marked as done; if the table already names it as its source, it is skipped.
+        """
+
+        def apply_once(batch: DataFrame, batch_id: int) -> None:
+            source = f"batch {batch_id}"
+            # The copy runs the stateful operators exactly once, as even a skipped batch must.
+            with temporary_copy(reduce(batch), self._spark) as rows:
+                if not self._table.is_built_from(source) and not rows.isEmpty():
+                    apply(rows, source)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+        run_streams(self._spark, {f"{self._table.path}_checkpoint": writer}, self._options)
         return self.rows()
 
-    def swap(self, old: DataFrame, new: DataFrame, keys: Sequence[str], source: str) -> None:
-        """Take out the rows with the `keys` of `old` and put in `new`, in one step."""
-        touched = old.select(self._period).union(new.select(self._period)).distinct()
-        periods = [row[0] for row in touched.collect()]
-        stored = self._table.read().where(F.col(PERIOD).isin(periods))
-        kept = join_matching_nulls(stored, old.select(*keys), keys, "left_anti")
-        rows = kept.unionByName(new.withColumn(PERIOD, self._period))
-        self._table.replace_partitions(rows, periods, source)
-
-
-def keep_current(
-    totals: DataFrame,
-    output_dir: str | None,
-    name: str,
-    keys: Sequence[str],
-    options: StreamOptions,
-) -> DataFrame:
-    """Keep a streaming aggregate in a table. `keys` identify a row and start with its date."""
-    empty = no_rows(totals.sparkSession, totals.schema)
-    table = LiveTable(empty, output_dir, name, keys[0], options)
-    return table.follow(
-        totals, lambda changed, source: table.swap(changed, changed, keys, source), "update"
-    )
+    def append(self, rows: DataFrame, source: str) -> None:
+        if not self._table.is_built_from(source):
+            self._table.append(rows.withColumn(PERIOD, self._period), source)
+
+    def rewrite(self, touching: DataFrame, change: Transform, source: str) -> None:
+        """Replace the periods that rows of `touching` fall in by `change` of their stored rows.
+
+        The changed rows must stay within those periods.
+        """
+        periods = [row[0] for row in touching.select(self._period).distinct().collect()]
+        stored = self._table.read().where(F.col(PERIOD).isin(periods)).drop(PERIOD)
+        changed = change(stored).withColumn(PERIOD, self._period)
+        self._table.replace_partitions(changed, periods, source)

@@ -11,9 +11,10 @@ from doorstep.functions import money
 from doorstep.functions.times import instant, seconds_between, time_slot
 from doorstep.operators.combine import union_all
 from doorstep.operators.intervals import unite_intervals
+from doorstep.operators.merge import swap_rows
 from doorstep.operators.winners import smallest_row
 from doorstep.schemas import DELIVERY_HISTORY, ORDERS
-from doorstep.sources.tables import no_rows
+from doorstep.sources.tables import no_rows, output_folder
 from doorstep.streaming.live_table import LiveTable
 from doorstep.streaming.runner import DEFAULT_OPTIONS, StreamOptions, arriving_rows
 
@@ -22,6 +23,7 @@ DISPATCH_DEADLINE = timedelta(minutes=30)
 
 _FIRST, _LAST = "first_order_at", "last_order_at"
 _ORDER = ("order_id", "store_id", "created_at")
+_ASSIGNMENT = ("order_id", "assigned_at", "driver_id")
 
 
 def _session_pieces(orders: DataFrame) -> DataFrame:
@@ -51,23 +53,32 @@ def stream_customer_sessions(
     which lets a late order extend one session or join two.
     """
     orders = arriving_rows(spark, data_dir, ORDERS, options)
-    empty = _session_pieces(no_rows(spark, ORDERS.schema))
+    orders = orders.select("user_id", "created_at", "delivery_cost")
+    empty = _session_pieces(no_rows(spark, orders.schema))
     table = LiveTable(empty, output_dir, "customer_sessions", _FIRST, options)
     gap = timedelta(minutes=SESSION_GAP_MINUTES)
 
-    def merge(batch: DataFrame, source: str) -> None:
-        earliest, latest = batch.agg(F.min("created_at"), F.max("created_at")).first()
-        in_reach = (F.col(_LAST) >= instant(earliest - gap)) & (F.col(_FIRST) <= instant(latest + gap))
-        old = table.rows().where(in_reach).join(batch.select("user_id").distinct(), "user_id")
-        pieces = old.unionByName(_session_pieces(batch))
-        sums = ["order_count", "delivery_cost"]
+    def merge(arrived: DataFrame, source: str) -> None:
+        earliest, latest = arrived.agg(F.min(_FIRST), F.max(_LAST)).first()
+        old = (
+            table.rows()
+            .where(F.col(_LAST) >= instant(earliest - gap))
+            .where(F.col(_FIRST) <= instant(latest + gap))
+            .join(arrived, "user_id", "left_semi")
+        )
+        pieces, sums = old.unionByName(arrived), ["order_count", "delivery_cost"]
         new = unite_intervals(pieces, ["user_id"], _FIRST, _LAST, gap, sums)
-        table.swap(old, new, ["user_id", _FIRST], source)
+        table.rewrite(pieces, lambda rows: swap_rows(rows, old, new, ["user_id", _FIRST]), source)
+
+    return table.follow(orders, "append", merge, reduce=_session_pieces)
 
-    return table.follow(orders, merge, "append")
 
+def _assignments(events: DataFrame) -> DataFrame:
+    return events.where(F.col("assigned_at").isNotNull()).select(*_ASSIGNMENT)
 
-def _earliest_assignments(matches: DataFrame) -> DataFrame:
+
+def _earliest(matches: DataFrame) -> DataFrame:
+    """Each order with its earliest assignment; one without any is delayed."""
     return smallest_row(matches, _ORDER, ["assigned_at", "driver_id"]).withColumns(
         {
             "wait_seconds": seconds_between("created_at", "assigned_at").cast("double"),
@@ -84,24 +95,31 @@ def stream_dispatch_delays(
 ) -> DataFrame:
     """Match arriving orders with arriving assignments, and flag those without one in 30 minutes.
 
-    An outer join of streams needs a watermark and would drop late matches. Instead every order
-    is written as delayed when it arrives, and an inner join corrects it whenever a timely
-    assignment turns up, whichever of the two came first.
+    An outer join of streams needs a watermark and would drop late matches. Instead every order is
+    written when it arrives, delayed if need be, and corrected when a better assignment turns up.
+    Assignments are kept in `dispatch_assignments` for the orders that are still to come.
     """
+    folder, created = output_folder(spark, output_dir), F.col("created_at")
     orders = arriving_rows(spark, data_dir, ORDERS, options).select(*_ORDER)
-    history = arriving_rows(spark, data_dir, DELIVERY_HISTORY, options)
-    created = F.col("created_at")
-    timely = orders.join(history.select("order_id", "assigned_at", "driver_id"), "order_id").where(
-        F.col("assigned_at").between(created, created + F.lit(DISPATCH_DEADLINE))
-    )
-    matches = union_all([timely, orders])
-    empty = _earliest_assignments(no_rows(spark, matches.schema))
-    table = LiveTable(empty, output_dir, "dispatch_delays", "created_at", options)
+    history = arriving_rows(spark, data_dir, DELIVERY_HISTORY, options).select(*_ASSIGNMENT)
+    events = union_all([orders, history])
+    none = no_rows(spark, events.schema)
+    delays = LiveTable(_earliest(none), folder, "dispatch_delays", "created_at", options)
+    seen = LiveTable(_assignments(none), folder, "dispatch_assignments", "assigned_at", options)
 
     def merge(batch: DataFrame, source: str) -> None:
-        earliest, latest = batch.agg(F.min(created), F.max(created)).first()
-        of_that_time = table.rows().where(created.between(instant(earliest), instant(latest)))
-        old = of_that_time.join(batch, "order_id", "left_semi")
-        table.swap(old, _earliest_assignments(union_all([old, batch])), ["order_id"], source)
+        seen.append(_assignments(batch), source)
+        moment = F.coalesce(created, "assigned_at")
+        earliest, latest = batch.agg(F.min(moment), F.max(moment)).first()
+        waiting = delays.rows_between(earliest - DISPATCH_DEADLINE, latest)
+        old = waiting.join(batch, "order_id", "left_semi")
+        due = union_all([old, batch.where(created.isNotNull())])
+        timely = (
+            due.select(*_ORDER)
+            .join(seen.rows_between(earliest, latest + DISPATCH_DEADLINE), "order_id")
+            .where(F.col("assigned_at").between(created, created + F.lit(DISPATCH_DEADLINE)))
+        )
+        new = _earliest(union_all([due, timely]))
+        delays.rewrite(due, lambda rows: swap_rows(rows, old, new, ["order_id"]), source)
 
-    return table.follow(matches, merge, "append")
+    return delays.follow(events, "append", merge, reduce=lambda batch: batch.distinct())

@@ -1,7 +1,7 @@
 """Reading arriving files as a stream, and running a stream into a table.
 
-No job sets a watermark. Feed rows come weeks late and must still count, so state is kept for good
-and lives in RocksDB, on disk, rather than on the executors' heap. Checkpoints lie next to the
+No job sets a watermark. Feed rows come weeks late and must still count, so state is kept for good:
+in RocksDB or in the output table itself, never on the executors' heap. Checkpoints lie next to the
 output: run a job again with the same `output_dir` and it goes on where it stopped.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,15 @@ from pyspark.sql.types import StructType
 from doorstep.schemas import FEED_SCHEMA, Entity
 from doorstep.sources import files
 from doorstep.sources.feeds import FEED
-from doorstep.sources.scratch import temporary_copy
-from doorstep.sources.tables import Table
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# How state is kept unless the session says otherwise: on disk, uploading only each batch's changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _starting = threading.Lock()
 
@@ -69,20 +73,26 @@ def arriving_rows(
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: StreamOptions
 ) -> StreamingQuery:
-    trigger = {"processingTime": options.poll_every} if options.poll_every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if options.poll_every:
+        writer = writer.trigger(processingTime=options.poll_every)
+    else:
+        writer = writer.trigger(availableNow=True)
+    # A query copies the settings when it starts, so the caller's session gets its own back.
     with _starting:
-        if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-            return writer.start()
-        # A query copies the settings when it starts, so the caller's session gets its own back.
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
             return writer.start()
         finally:
-            spark.conf.unset(STATE_STORE_SETTING)
+            for name in unset:
+                spark.conf.unset(name)
 
 
-def _run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], options: StreamOptions) -> None:
+def run_streams(
+    spark: SparkSession, writers: Mapping[str, DataStreamWriter], options: StreamOptions
+) -> None:
     """Run writers, given by checkpoint folder, until all have ended or one fails."""
     queries = []
     try:
@@ -105,29 +115,5 @@ def append_to_folders(
         f"{paths[name]}_checkpoint": rows.writeStream.format("parquet").option("path", paths[name])
         for name, rows in streams.items()
     }
-    _run(spark, writers, options)
+    run_streams(spark, writers, options)
     return {name: spark.read.schema(streams[name].schema).parquet(paths[name]) for name in streams}
-
-
-def apply_batches(
-    stream: DataFrame,
-    table: Table,
-    apply: Callable[[DataFrame, str], None],
-    options: StreamOptions,
-    output_mode: str,
-) -> None:
-    """Call `apply(batch, source)` once per micro-batch, even across restarts.
-
-    `apply` must publish `table` with that `source`. Spark replays a batch that it has not marked
-    as done; if the table already names it as its source, the replay is skipped.
-    """
-
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        source = f"batch {batch_id}"
-        # The copy runs the stateful operators exactly once, as even a skipped batch must.
-        with temporary_copy(batch, stream.sparkSession) as rows:
-            if not table.is_built_from(source) and not rows.isEmpty():
-                apply(rows, source)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-    _run(stream.sparkSession, {f"{table.path}_checkpoint": writer}, options)

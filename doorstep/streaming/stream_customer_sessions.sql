@@ -8,7 +8,8 @@ SELECT
 FROM (
     SELECT
         *,
-        count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY user_id ORDER BY created_at)
+        count(*) FILTER (pause > INTERVAL 30 MINUTES)
+            OVER (PARTITION BY user_id ORDER BY created_at)
             AS session
     FROM (
         SELECT

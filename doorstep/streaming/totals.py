@@ -1,8 +1,9 @@
-"""Live totals. Each batch emits only the groups it changed, and those are swapped in the table."""
+"""Live totals. Each batch is reduced to what it adds per group, and that is added to the table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from doorstep.functions import money
 from doorstep.functions.rows import all_present, stacked
 from doorstep.functions.status import is_service_error
 from doorstep.marts.facts import dated, sold_lines
+from doorstep.operators.combine import in_id_range_of, union_all
 from doorstep.schemas import ORDER_ITEMS
+from doorstep.sources.tables import no_rows
 from doorstep.sources.warehouse import Warehouse
-from doorstep.streaming.live_table import keep_current
+from doorstep.streaming.live_table import LiveTable, Transform
 from doorstep.streaming.runner import DEFAULT_OPTIONS, StreamOptions, arriving_feed, arriving_rows
 
 # An outage: at least this many orders lost to service errors, and at least one in this many.
@@ -21,22 +24,48 @@ ALERT_MIN_ERRORS = 3
 ALERT_ONE_IN = 4
 
 
-def count_distinct_ids(
-    stream: DataFrame, group: Sequence[str], counted: Mapping[str, Column]
-) -> DataFrame:
-    """Exact distinct counts of non-null ids per group, which a stream has no aggregate for.
+@dataclass(frozen=True)
+class Totals:
+    """A live table of sums per `group`, which starts with a date, and of figures made from them."""
 
-    Every (group, count, id) is a state key of its own and adds 1 when first seen. A busy group's
-    ids are thus spread over all tasks instead of growing one set.
-    """
-    sightings = stacked({"kind": F.lit(kind), "id": id_} for kind, id_ in enumerate(counted.values()))
-    return (
-        stream.select(*group, sightings)
-        .where(F.col("id").isNotNull())
-        .dropDuplicates([*group, "kind", "id"])
-        .groupBy(*group)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counted)))
-    )
+    name: str
+    group: Sequence[str]
+    output_dir: str | None
+    options: StreamOptions
+    derived: Mapping[str, Column] = field(default_factory=dict)
+
+    def add_up(self, stream: DataFrame, output_mode: str, increments: Transform) -> DataFrame:
+        """Add `increments(batch)` to the table for every batch, and return the final rows."""
+        empty = increments(no_rows(stream.sparkSession, stream.schema))
+        sums = [F.sum(name).alias(name) for name in empty.columns if name not in self.group]
+
+        def total(*parts: DataFrame) -> DataFrame:
+            return union_all(parts).groupBy(*self.group).agg(*sums).withColumns(dict(self.derived))
+
+        def add(added: DataFrame, source: str) -> None:
+            table.rewrite(added, lambda stored: total(stored, added), source)
+
+        table = LiveTable(total(empty), self.output_dir, self.name, self.group[0], self.options)
+        return table.follow(stream, output_mode, add, reduce=increments)
+
+    def count_distinct(self, stream: DataFrame, ids: Mapping[str, Column]) -> DataFrame:
+        """Keep exact distinct counts of non-null ids, which a stream has no aggregate for.
+
+        Every (group, count, id) is a state key of its own and adds 1 in the only batch that has
+        seen it so far. A busy group's ids are thus spread over all tasks, and unlike with
+        `dropDuplicates`, the repeats of one id are merged before the shuffle.
+        """
+        kinds = dict(enumerate(ids))
+        sightings = stacked({"kind": F.lit(kind), "id": ids[name]} for kind, name in kinds.items())
+        first_seen = (
+            stream.select(*self.group, sightings, F.current_timestamp().alias("batch_time"))
+            .where(F.col("id").isNotNull())
+            .groupBy(*self.group, "kind", "id")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )
+        counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in kinds.items()]
+        return self.add_up(first_seen, "update", lambda new: new.groupBy(*self.group).agg(*counts))
 
 
 def stream_orders_daily(
@@ -48,15 +77,15 @@ def stream_orders_daily(
     """A live orders mart: orders and customers per store and day, corrected by late rows."""
     feed = arriving_feed(spark, data_dir, options)
     rows = dated(feed.where(all_present(["order_id", "store_id", "created_at"])), "report_date")
-    order, store_day = F.col("order_id"), ["report_date", "store_id"]
-    counted = {
+    order = F.col("order_id")
+    ids = {
         "orders_created": order,
         "orders_delivered": F.when(F.col("delivered_at").isNotNull(), order),
         "orders_canceled": F.when(F.col("canceled_at").isNotNull(), order),
         "unique_customers": F.col("user_id"),
     }
-    totals = count_distinct_ids(rows, store_day, counted)
-    return keep_current(totals, output_dir, "live_orders_daily", store_day, options)
+    mart = Totals("live_orders_daily", ["report_date", "store_id"], output_dir, options)
+    return mart.count_distinct(rows, ids)
 
 
 def stream_category_sales(
@@ -65,21 +94,30 @@ def stream_category_sales(
     output_dir: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Live sales per day, store and category from arriving lines; unknown items have no category."""
+    """Live sales per day, store and category from arriving lines; unknown items have no category.
+
+    The table also keeps the unrounded turnover, so that rounding does not add up over batches.
+    """
     warehouse = Warehouse(spark, data_dir)
     group = ["sale_date", "store_id", "item_category"]
-    totals = (
-        sold_lines(warehouse.orders, arriving_rows(spark, data_dir, ORDER_ITEMS, options))
-        .join(warehouse.items.select("item_id", "item_category"), "item_id", "left")
-        .groupBy(group)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("item_quantity").alias("ordered_units"),
-            F.sum(money.or_zero("item_canceled_quantity")).alias("canceled_units"),
-            money.cents(F.sum(money.line_value()), digits=20).alias("turnover"),
+
+    def sales(lines: DataFrame) -> DataFrame:
+        return (
+            sold_lines(warehouse.orders.where(in_id_range_of(lines, "order_id")), lines)
+            .join(warehouse.items.select("item_id", "item_category"), "item_id", "left")
+            .groupBy(group)
+            .agg(
+                F.count("*").alias("line_count"),
+                F.sum("item_quantity").alias("ordered_units"),
+                F.sum(money.or_zero("item_canceled_quantity")).alias("canceled_units"),
+                F.sum(money.line_value()).alias("unrounded_turnover"),
+            )
         )
-    )
-    return keep_current(totals, output_dir, "live_category_sales", group, options)
+
+    rounded = {"turnover": money.cents(F.col("unrounded_turnover"), digits=20)}
+    totals = Totals("live_category_sales", group, output_dir, options, rounded)
+    stream = arriving_rows(spark, data_dir, ORDER_ITEMS, options).select(*ORDER_ITEMS.values)
+    return totals.add_up(stream, "append", sales).drop("unrounded_turnover")
 
 
 def stream_service_error_alerts(
@@ -90,16 +128,13 @@ def stream_service_error_alerts(
 ) -> DataFrame:
     """Watch the share of orders lost to app and payment errors in sliding one-hour windows."""
     feed = arriving_feed(spark, data_dir, options).where(all_present(["order_id", "created_at"]))
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
     rows = feed.withColumn("window", F.window("created_at", "60 minutes", "15 minutes"))
-    order = F.col("order_id")
-    counted = {"order_count": order, "error_orders": F.when(is_service_error(), order)}
-    errors = F.col("error_orders")
-    is_alert = (errors >= ALERT_MIN_ERRORS) & (errors * ALERT_ONE_IN >= F.col("order_count"))
-    windows = count_distinct_ids(rows, ["window"], counted).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *counted,
-        money.ratio(errors, "order_count").alias("error_share"),
-        is_alert.alias("is_alert"),
-    )
-    return keep_current(windows, output_dir, "service_error_windows", ["window_start"], options)
+    order, errors = F.col("order_id"), F.col("error_orders")
+    verdict = {
+        "error_share": money.ratio(errors, "order_count"),
+        "is_alert": (errors >= ALERT_MIN_ERRORS) & (errors * ALERT_ONE_IN >= F.col("order_count")),
+    }
+    windows = Totals("service_error_windows", list(bounds), output_dir, options, verdict)
+    ids = {"order_count": order, "error_orders": F.when(is_service_error(), order)}
+    return windows.count_distinct(rows.withColumns(bounds), ids)

@@ -13,13 +13,14 @@ from doorstep.functions import status
 from doorstep.functions.money import or_zero
 from doorstep.functions.rows import all_present
 from doorstep.operators.winners import greatest_row
-from doorstep.schemas import ORDER_VALUES, ORDERS, PERCENT, PRICE, Entity
+from doorstep.schemas import FEED_TYPES, ORDER_VALUES, ORDERS, PERCENT, PRICE, Entity
 
 LINE_KEY = ("order_id", "item_id")
 ASSIGNMENT_KEY = ("order_id", "driver_id")
 
 # A later version of an order beats an earlier one, and a finished one beats an unfinished one.
-ORDER_PRECEDENCE = tuple(dict.fromkeys(("created_at", "delivered_at", "canceled_at", *ORDER_VALUES)))
+_VERSION = ("created_at", "delivered_at", "canceled_at")
+ORDER_PRECEDENCE = (*_VERSION, *(name for name in ORDER_VALUES if name not in _VERSION))
 
 
 def latest_attributes(feed: DataFrame, dimension: Entity) -> DataFrame:
@@ -47,15 +48,18 @@ def folded_lines(feed: DataFrame) -> DataFrame:
 
     def mean(name: str) -> Column:
         # Spark's own avg divides narrow decimals as doubles, which can tip a half cent.
-        return F.zeroifnull(F.sum(name)) / F.count("*")
+        # Exact division is slow, and most lines come only once.
+        total, rows = F.zeroifnull(F.sum(name)), F.count("*")
+        declared = FEED_TYPES[name]
+        return F.when(rows == 1, total.cast(declared)).otherwise((total / rows).cast(declared))
 
     return (
         feed.where(all_present(LINE_KEY))
         .groupBy(*LINE_KEY)
         .agg(
             F.sum(or_zero("item_quantity")).alias("item_quantity"),
-            mean("item_price").cast(PRICE).alias("item_price"),
-            mean("item_discount").cast(PERCENT).alias("item_discount"),
+            mean("item_price").alias("item_price"),
+            mean("item_discount").alias("item_discount"),
             F.sum(or_zero("item_canceled_quantity")).alias("item_canceled_quantity"),
             F.max("item_replaced_id").alias("item_replaced_id"),
         )

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import period_start
-from doorstep.schemas import DRIVERS, FEED_COLUMNS, ITEMS, ORDER_ITEMS, ORDERS, STORES, USERS, Entity
+from doorstep.schemas import (
+    DRIVERS,
+    FEED_COLUMNS,
+    ITEMS,
+    ORDER_ITEMS,
+    ORDERS,
+    STORES,
+    USERS,
+    Entity,
+)
 from doorstep.sources.tables import Table, output_folder
 from doorstep.sources.warehouse import Warehouse
 

@@ -12,7 +12,7 @@ from doorstep.functions import status
 from doorstep.functions.rows import all_present
 from doorstep.functions.times import load_time
 from doorstep.operators.combine import union_all
-from doorstep.operators.keys import with_surrogate_key
+from doorstep.operators.keys import largest_id, with_surrogate_key
 from doorstep.operators.winners import smallest_row
 from doorstep.schemas import (
     DELIVERY_HISTORY,
@@ -72,8 +72,7 @@ def new_rows(feed: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
 
     rows = candidates.join(stored.select(key), key, "left_anti")
     if entity in _NATURAL_KEYS:
-        last_id = stored.agg(F.max(entity.key)).first()[0] or 0
-        rows = with_surrogate_key(rows, entity.key, key, above=last_id)
+        rows = with_surrogate_key(rows, entity.key, key, above=largest_id(stored, entity.key))
     return rows.select(*entity.columns)
 
 
@@ -100,10 +99,10 @@ def insert_new_order_items(
 
 
 def normalize_insert_only(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
 ) -> DataFrame:
     """Normalise the feed into all seven tables by adding only what is new, and count the rows."""
-    feed = read_feed(spark, data_dir)
+    feed = read_feed(spark, data_dir, feed_path)
     warehouse = WorkingCopy(spark, data_dir, output_dir)
     loaded_at = load_time()
     insertions = run_together(

@@ -4,9 +4,12 @@ FROM (
     SELECT 'items' AS entity, item_id AS entity_id, item_title AS attribute_value, item_category,
         created_at, order_id
     FROM deliveries_raw
-    UNION ALL SELECT 'users', user_id, user_phone, NULL, created_at, order_id FROM deliveries_raw
-    UNION ALL SELECT 'stores', store_id, store_address, NULL, created_at, order_id FROM deliveries_raw
-    UNION ALL SELECT 'drivers', driver_id, driver_phone, NULL, created_at, order_id FROM deliveries_raw
+    UNION ALL
+    SELECT 'users', user_id, user_phone, NULL, created_at, order_id FROM deliveries_raw
+    UNION ALL
+    SELECT 'stores', store_id, store_address, NULL, created_at, order_id FROM deliveries_raw
+    UNION ALL
+    SELECT 'drivers', driver_id, driver_phone, NULL, created_at, order_id FROM deliveries_raw
 )
 WHERE entity_id IS NOT NULL AND attribute_value IS NOT NULL
 QUALIFY 1 = row_number() OVER (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.rows import all_present, names_that_hold
 from doorstep.functions.times import load_time
 from doorstep.operators.combine import union_all
-from doorstep.operators.keys import with_surrogate_key
+from doorstep.operators.keys import largest_id, with_surrogate_key
 from doorstep.operators.merge import upsert, with_merge_action
 from doorstep.quality.constraints import constraint_report, value_rules
 from doorstep.schemas import (
@@ -43,56 +43,64 @@ def merge_feed(
     warehouse: WorkingCopy,
     tables: Sequence[Entity] = ENTITIES,
     source: str | None = None,
+    incremental: bool = False,
 ) -> dict[Entity, Written]:
     """Merge the feed into these tables, all at the same time; each changes whole or not at all.
 
-    `source` identifies the feed, so that a restarted run skips the tables it has finished.
+    Lines and history are rebuilt from the feed alone, unless it is `incremental`: then the orders
+    that it has none for keep theirs. `source` identifies the feed, so that a restarted run skips
+    the tables it has finished.
     """
     loaded_at = load_time()
-    actions = [
-        partial(_rebuild if t in _REBUILT else _upsert, feed, warehouse, t, loaded_at, source)
-        for t in tables
-    ]
+
+    def merge(entity: Entity) -> Written:
+        if entity in _REBUILT:
+            rows = _rebuilt(feed, warehouse, entity, loaded_at, incremental)
+        else:
+            rows = _upserted(feed, warehouse.read(entity), entity, loaded_at)
+        return warehouse.table(entity).replace(rows, source)
+
+    actions = [partial(merge, entity) for entity in tables]
     if ORDERS in tables:
         actions.append(partial(_quarantine_incomplete_orders, feed, warehouse.output_dir, source))
     return dict(zip(tables, run_together(warehouse.spark, actions)))
 
 
-def merged_orders(stored: DataFrame, feed: DataFrame, loaded_at: Column) -> DataFrame:
-    """New orders are inserted whole; known ones take only the feed's four status times."""
-    incoming = entities.latest_orders(feed).withColumn(LOADED_AT, loaded_at)
-    return upsert(stored, incoming, ORDERS.key, STATUS_TIMES)
-
-
-def _upsert(
-    feed: DataFrame, warehouse: WorkingCopy, entity: Entity, loaded_at: Column, source: str | None
-) -> Written:
-    stored = warehouse.read(entity)
+def _upserted(feed: DataFrame, stored: DataFrame, entity: Entity, loaded_at: Column) -> DataFrame:
+    """New keys are inserted whole. A known order takes only the feed's four status times."""
     if entity is ORDERS:
-        merged = merged_orders(stored, feed, loaded_at)
+        incoming, updated = entities.latest_orders(feed), STATUS_TIMES
     else:
-        incoming = entities.latest_attributes(feed, entity).withColumn(LOADED_AT, loaded_at)
-        merged = upsert(stored, incoming, entity.key, entity.values)
-    return warehouse.table(entity).replace(merged, source)
+        incoming, updated = entities.latest_attributes(feed, entity), entity.values
+    return upsert(stored, incoming.withColumn(LOADED_AT, loaded_at), entity.key, updated)
 
 
-def _rebuild(
-    feed: DataFrame, warehouse: WorkingCopy, entity: Entity, loaded_at: Column, source: str | None
-) -> Written:
+def _rebuilt(
+    feed: DataFrame, warehouse: WorkingCopy, entity: Entity, loaded_at: Column, incremental: bool
+) -> DataFrame:
     natural_key, fold = _REBUILT[entity]
-    rows = with_surrogate_key(fold(feed), entity.key, natural_key).withColumn(LOADED_AT, loaded_at)
-    table = warehouse.table(entity)
-    if table.exists():
-        # A row that comes out as before keeps its load time, so a replay changes nothing.
-        content = F.struct(*entity.values)
-        earlier = table.read().select(
-            entity.key, content.alias("content_before"), F.col(LOADED_AT).alias("loaded_before")
-        )
-        kept_time = F.when(F.col("content_before") == content, F.col("loaded_before"))
-        rows = rows.join(earlier, entity.key, "left").select(
-            *entity.columns, F.coalesce(kept_time, LOADED_AT).alias(LOADED_AT)
-        )
-    return table.replace(rows, source)
+    kept, last_id = [], 0
+    if incremental:
+        fed_orders = feed.where(all_present(natural_key)).select("order_id").distinct()
+        kept = [warehouse.read(entity).join(fed_orders, "order_id", "left_anti")]
+        last_id = largest_id(kept[0], entity.key)
+    rows = with_surrogate_key(fold(feed), entity.key, natural_key, above=last_id)
+    rows = rows.withColumn(LOADED_AT, loaded_at)
+    if warehouse.table(entity).exists():
+        rows = _keep_load_times(rows, warehouse.read(entity), entity, last_id)
+    return union_all([rows, *kept])
+
+
+def _keep_load_times(rows: DataFrame, stored: DataFrame, entity: Entity, above: int) -> DataFrame:
+    """A row that comes out as before keeps its load time, so a replay changes nothing."""
+    content = F.struct(*entity.values)
+    earlier = stored.where(F.col(entity.key) > above).select(
+        entity.key, content.alias("content_before"), F.col(LOADED_AT).alias("loaded_before")
+    )
+    kept_time = F.when(F.col("content_before") == content, F.col("loaded_before"))
+    return rows.join(earlier, entity.key, "left").select(
+        *entity.columns, F.coalesce(kept_time, LOADED_AT).alias(LOADED_AT)
+    )
 
 
 def _quarantine_incomplete_orders(feed: DataFrame, output_dir: str, source: str | None) -> None:
@@ -160,24 +168,49 @@ def rebuild_delivery_history(
 
 
 def normalize_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
 ) -> DataFrame:
-    """Normalise the feed into all seven tables by upsert, and count what happened to each.
+    """Normalise a full feed into all seven tables by upsert, and count what happened to each.
 
     Broken references and value rules in the resulting tables go to `constraint_report`.
     """
-    feed = read_feed(spark, data_dir)
-    warehouse = WorkingCopy(spark, data_dir, output_dir)
-    rows_before = run_together(spark, [warehouse.read(entity).count for entity in ENTITIES])
-    written = merge_feed(feed, warehouse)
-    report = constraint_report({entity: written[entity].rows for entity in ENTITIES})
-    save(report, warehouse.output_dir, "constraint_report")
+    feed = read_feed(spark, data_dir, feed_path)
+    merged = _merge_and_report(feed, WorkingCopy(spark, data_dir, output_dir), incremental=False)
     return union_all(
-        _merge_counts(feed, entity, before, written[entity].row_count)
-        for entity, before in zip(ENTITIES, rows_before)
+        _merge_counts(feed, entity, before, after.row_count) for entity, before, after in merged
     )
 
 
+def normalize_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
+) -> DataFrame:
+    """Normalise a feed of only new and changed orders; all others keep their lines and history.
+
+    It is `normalize_upsert` for a history too long to be sent again every night.
+    """
+    feed = read_feed(spark, data_dir, feed_path)
+    merged = _merge_and_report(feed, WorkingCopy(spark, data_dir, output_dir), incremental=True)
+    return union_all(
+        after.rows.agg(
+            F.lit(entity.name).alias("table_name"),
+            F.lit(before).cast("long").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+        )
+        for entity, before, after in merged
+    )
+
+
+def _merge_and_report(
+    feed: DataFrame, warehouse: WorkingCopy, incremental: bool
+) -> list[tuple[Entity, int, Written]]:
+    """Merge all seven tables; returns each with its row count before and its rows after."""
+    rows_before = run_together(warehouse.spark, [warehouse.read(e).count for e in ENTITIES])
+    written = merge_feed(feed, warehouse, incremental=incremental)
+    report = constraint_report({entity: table.rows for entity, table in written.items()})
+    save(report, warehouse.output_dir, "constraint_report")
+    return [(entity, before, written[entity]) for entity, before in zip(ENTITIES, rows_before)]
+
+
 def _merge_counts(feed: DataFrame, entity: Entity, before: int, after: int) -> DataFrame:
     if entity in _REBUILT:
         needed, keys, inserted = _REBUILT[entity][0], F.lit(after), after

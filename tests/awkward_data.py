@@ -88,7 +88,8 @@ class AwkwardData(Random):
                 {"store_id": i, "store_address": text} for i, text in enumerate(STORE_ADDRESSES, 1)
             ],
             "norm_items": [
-                {"item_id": i, "item_title": f"Товар {i % 5}", "item_category": self.choice(CATEGORIES)}
+                {"item_id": i, "item_title": f"Товар {i % 5}"}
+                | {"item_category": self.choice(CATEGORIES)}
                 for i in range(1, 36)
             ],
             "norm_drivers": [{"driver_id": i, "driver_phone": PHONES[i]} for i in range(1, 5)],

@@ -72,10 +72,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """Sort rows with nulls first, leaving floats, which may differ slightly, to be compared last."""
+    """Sort rows with nulls first. Floats may differ slightly, so they are compared last."""
 
     def key(row):
-        exact = [(2, v) if v is not None and not isinstance(v, float) else (v is not None,) for v in row]
+        exact = [(0,) if v is None else (1,) if isinstance(v, float) else (2, v) for v in row]
         return exact, [v for v in row if isinstance(v, float)]
 
     return sorted(map(tuple, rows), key=key)
