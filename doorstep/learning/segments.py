@@ -52,7 +52,10 @@ def customer_segments(
         assigned = habits.withColumn("segment_no", F.lit(0))
     else:
         points = habits.withColumn("features", array_to_vector(point))
-        k_means = KMeans(k=segments, predictionCol="segment_no", seed=0, maxIter=100, tol=0.003)
+        # The default solver fails when there are fewer distinct points than segments.
+        k_means = KMeans(
+            k=segments, predictionCol="segment_no", solver="row", seed=0, maxIter=100, tol=0.003
+        )
         assigned = k_means.fit(points).transform(points).drop("features")
 
     assigned = save(assigned, folder, "customer_segments")

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from doorstep.session import create_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_data import AwkwardData
+from tests.support import AS_ON_A_CLUSTER, session_with, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +27,34 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def cluster(spark):
+    """A session that keeps even tiny data in several partitions."""
+    return session_with(spark, AS_ON_A_CLUSTER)
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **AwkwardData(1).tables())
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
+def empty_data(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def data_dirs(medium_data, awkward_data, empty_data) -> dict[str, str]:
+    return {"sample": medium_data, "awkward": awkward_data, "empty": empty_data}
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")

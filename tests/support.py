@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from doorstep import schemas
 from doorstep.definitions import sql_definition
+from doorstep.sources import files
+from doorstep.sources.tables import Table
 
 INPUT_SCHEMAS = {
     "deliveries_raw": schemas.FEED_SCHEMA,
@@ -29,6 +33,19 @@ INPUT_SCHEMAS = {
 # Any unique number will do in these columns, so only that is compared.
 SURROGATE_KEYS = {"order_item_id", "delivery_id"}
 
+# Nothing is broadcast or merged into one partition, as on large data, and the session's time zone
+# has daylight saving.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+
+class Stopped(Exception):
+    """Stands in for whatever ends a job half way."""
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -57,6 +74,44 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def order(order_id: int, created_at: str | datetime = "2025-01-10 12:00", **values) -> dict:
+    """An order with everything that the model requires."""
+    usual = {"user_id": 1, "store_id": 1, "address_text": "Москва, ул. Новая, д. 1"}
+    return {"order_id": order_id, "created_at": created_at, **usual, **values}
+
+
+def line(order_id: int, item_id: int, **values) -> dict:
+    usual = {"order_item_id": order_id * 10_000 + item_id, "item_quantity": 1, "item_price": "10"}
+    return {"order_id": order_id, "item_id": item_id, **usual, **values}
+
+
+def feed_row(order_id: int, item_id: int = 1, **values) -> dict:
+    """A feed row that breaks no rule. The phone numbers are made up for the tests."""
+    usual = {
+        "user_phone": "+70000000001",
+        "payment_type": "Сразу",
+        "item_title": f"Товар {item_id}",
+        "item_quantity": 1,
+        "item_price": "10",
+        "driver_id": 1,
+        "driver_phone": "+70000000002",
+        "store_address": "Казань, ул. Складская, д. 2",
+    }
+    return order(order_id, item_id=item_id) | usual | values
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of tuples with the given SQL column list, spread over several partitions."""
+    schema = T.DataType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).repartition(3)
+
+
+def published(spark: SparkSession, folder: Path | str, name: str) -> DataFrame:
+    return Table(spark, str(folder), name).read()
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in INPUT_SCHEMAS:
@@ -65,9 +120,9 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or the given ones."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    table = (result.select(*columns) if columns else result).toArrow()
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -104,14 +159,40 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_same_rows((r[skipped:] for r in found), (r[skipped:] for r in expected.fetchall()))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same Spark with its own settings and views."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]):
-    """Run a block with other session settings."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
+def stopping_before_publishing(table_name: str):
+    """Within the block, that table's files are written, but the job stops before it lists them."""
+    create_text = files.create_text
+
+    def create_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table_name}/versions/" in path:
+            raise Stopped(table_name)
+        create_text(spark, path, text)
+
+    with patch.object(files, "create_text", create_or_stop):
         yield
+
+
+@contextmanager
+def started_ahead(request, work: Callable):
+    """For a fixture: start `work(**parameters)` for all its selected tests, a few at a time.
+
+    Small jobs mostly wait for the planner, so this takes a fraction of the time. Yields a
+    function that gives the outcome for a test's parameters.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    cases = dict.fromkeys(frozenset(item.callspec.params.items()) for item in users)
+    outcomes = {case: pool.submit(work, **dict(case)) for case in cases}
+    try:
+        yield lambda **parameters: outcomes[frozenset(parameters.items())].result()
     finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        pool.shutdown(cancel_futures=True)
