@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.rows import stacked
-from doorstep.operators.combine import union_all
+from doorstep.operators.combine import join_skewed, union_all
 from doorstep.operators.winners import greatest_row
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.scratch import materialize
@@ -145,13 +145,14 @@ def standard_addresses(deliveries: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("city", F.coalesce(*in_full, "city")).withColumns(
         {"city_key": spelling_key("city"), "street_key": spelling_key("street")}
     )
-    cities = _without_slips(materialize(_usual_spellings(parsed, "city")))
-    streets = _usual_spellings(parsed, "street").select("key", "name")
-    united = materialize(
-        parsed.drop("city", "street")
-        .join(cities.toDF("city_key", "city"), "city_key", "left")
-        .join(streets.toDF("street_key", "street"), "street_key", "left")
-    )
+    names = {
+        "city": _without_slips(materialize(_usual_spellings(parsed, "city"))),
+        "street": _usual_spellings(parsed, "street").select("key", "name"),
+    }
+    united = parsed.drop(*names)
+    for part, by_key in names.items():
+        united = join_skewed(united, by_key.toDF(f"{part}_key", part), f"{part}_key", "left")
+    united = materialize(united)
 
     city = F.coalesce("city", "store_city")
     street = F.concat("street_kind", F.lit(" "), "street")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.money import ratio
 from doorstep.marts.facts import original_lines
+from doorstep.operators.combine import join_skewed
 from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def _basket_count(members: DataFrame) -> int:
 
 def _frequent_items(members: DataFrame, min_orders: int) -> DataFrame:
     counts = members.groupBy("item_id").agg(F.count("*").alias("orders"))
-    return counts.where(F.col("orders") >= min_orders)
+    return materialize(counts.where(F.col("orders") >= min_orders))
 
 
 def frequent_pairs(members: DataFrame, min_orders: int) -> DataFrame:
@@ -39,15 +40,15 @@ def frequent_pairs(members: DataFrame, min_orders: int) -> DataFrame:
     only those baskets propose pairs, and the others are merely looked up for the pairs proposed.
     """
     sizes = members.groupBy("order_id").count().where(F.col("count") > LARGE_BASKET)
-    in_large = materialize(members.join(sizes, "order_id"))
+    in_large = materialize(members.join(materialize(sizes), "order_id"))
     largest_first = Window.partitionBy("item_id").orderBy(F.desc("count"), "order_id")
-    set_aside = (
+    set_aside = materialize(
         in_large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_orders)
         .select("order_id", "item_id")
     )
     spares = set_aside.groupBy("item_id").agg(F.count("*").alias("spare"))
-    members = members.join(spares, "item_id", "left").fillna({"spare": 0})
+    members = join_skewed(members, spares, "item_id", "left").fillna({"spare": 0})
 
     def side(rows: DataFrame, letter: str) -> DataFrame:
         return rows.withColumnsRenamed({"item_id": f"item_{letter}", "spare": f"spare_{letter}"})
@@ -74,7 +75,7 @@ def frequent_pairs(members: DataFrame, min_orders: int) -> DataFrame:
 def basket_item_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Pairs of items that are bought together, with confidence in both directions and lift."""
     members = materialize(basket_members(Warehouse(spark, data_dir).lines))
-    items = materialize(_frequent_items(members, min_orders))
+    items = _frequent_items(members, min_orders)
     pairs = frequent_pairs(members.join(items, "item_id", "left_semi"), min_orders)
     for letter in "ab":
         pairs = pairs.join(items.toDF(f"item_{letter}", f"orders_{letter}"), f"item_{letter}")

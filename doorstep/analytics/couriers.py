@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import period_start, seconds_between, time_slot
+from doorstep.operators.combine import join_skewed
 from doorstep.operators.intervals import unite_intervals
 from doorstep.operators.ordered import runs
 from doorstep.sources.warehouse import Warehouse
@@ -43,18 +44,14 @@ def driver_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of driver on an order: who handed over to whom, when, and after how long."""
     warehouse = Warehouse(spark, data_dir)
-    history = warehouse.history
+    history = warehouse.history.select("order_id", "assigned_at", "driver_id").distinct()
     # Few orders ever change hands, and only their history needs to be put in order.
     handed_over = (
         history.groupBy("order_id")
         .agg((F.min("driver_id") != F.max("driver_id")).alias("several_drivers"))
         .where("several_drivers")
     )
-    assignments = (
-        history.join(handed_over, "order_id", "left_semi")
-        .select("order_id", "assigned_at", "driver_id")
-        .distinct()
-    )
+    assignments = join_skewed(history, handed_over, "order_id", "left_semi")
     hour = time_slot("assigned_at", 60)
     turns = runs(assignments, ["order_id"], "assigned_at", "driver_id", slice_by=hour)
     handed_at = F.col("next_run.assigned_at")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.rows import digest
 from doorstep.functions.times import seconds_between
+from doorstep.operators.combine import join_skewed
 from doorstep.operators.graphs import connected_components
 from doorstep.operators.ordered import with_previous
 from doorstep.sources.feeds import read_feed
@@ -71,11 +72,12 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     phones = phones.unionByName(read_feed(spark, data_dir).select(columns))
     numbers = materialize(
         phones.where(F.col("user_id").isNotNull())
+        .distinct()
         .select("user_id", phone_number("user_phone").alias("number"))
         .distinct()
     )
     first_holders = numbers.groupBy("number").agg(F.min("user_id").alias("target"))
-    links = numbers.withColumnRenamed("user_id", "source").join(first_holders, "number")
+    links = join_skewed(numbers.withColumnRenamed("user_id", "source"), first_holders, "number")
     groups = connected_components(links).withColumnRenamed("node", "user_id")
     return (
         numbers.groupBy("user_id")

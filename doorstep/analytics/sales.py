@@ -22,7 +22,8 @@ def orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and true distinct customers by day, month or year and store, city or chain.
 
     Distinct customers cannot be added up from a daily mart. Orders are reduced to one row per
-    customer, store and day first, and only those rows are spread over the nine groupings.
+    customer, store and day, and each customer's rows are brought together. Spreading them over
+    the nine groupings then needs no further shuffle to count a customer once.
     """
     warehouse = Warehouse(spark, data_dir)
     visits = (
@@ -35,6 +36,7 @@ def orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .join(store_cities(warehouse.stores), "store_id", "left")
         .fillna({"city": UNKNOWN_CITY})
+        .repartition("user_id")
     )
     city, store, anywhere = F.col("city"), F.col("store_id"), F.lit(None)
     each_place = stacked(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from doorstep.functions import money, status
 from doorstep.functions.rows import flag
 from doorstep.marts.facts import original_lines
+from doorstep.operators.combine import join_skewed
 from doorstep.operators.ordered import running_totals
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import save
@@ -67,9 +68,9 @@ def abuse_scores(orders: DataFrame, lines: DataFrame, history: DataFrame) -> Dat
             money.cents(F.sum("value_at_risk"), digits=20).alias("value_at_risk"),
         )
 
-    people = per_person(signals, "customer", "user_id").unionByName(
-        per_person(signals.join(drivers, "order_id"), "driver", "driver_id")
-    )
+    by_customer = per_person(signals, "customer", "user_id")
+    by_driver = per_person(signals.join(drivers, "order_id"), "driver", "driver_id")
+    people = materialize(by_customer.unionByName(by_driver))
     usual = people.groupBy("role").agg(
         *((F.sum(name) / F.sum("order_count")).alias(f"usual_{name}") for name in SIGNALS)
     )
@@ -81,7 +82,7 @@ def abuse_scores(orders: DataFrame, lines: DataFrame, history: DataFrame) -> Dat
             for name in SIGNALS
         )
     )
-    scored = people.join(usual, "role").select(
+    scored = join_skewed(people, usual, "role").select(
         *people.columns, sum(evidence.values()).alias("score"), strongest.alias("strongest")
     )
     ranked = running_totals(scored, ["role"], [F.desc("score"), "person_id"], {"people": F.lit(1)})

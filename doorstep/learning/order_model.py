@@ -7,8 +7,10 @@ model weighs those averages against the basket.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from doorstep.errors import DataQualityError
 from doorstep.functions import money
+from doorstep.session import run_together
 from doorstep.sources import files
 from doorstep.sources.scratch import materialize
 
@@ -49,44 +52,53 @@ def checkout_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OrderModel:
-    """`effects` has, per trait and value, its training orders and their summed excess label."""
+    """`effects` has a table per trait: each value's training orders and their summed excess label.
 
-    effects: DataFrame
+    The tables are kept apart so that Spark can broadcast the small ones and shuffle the others.
+    """
+
+    effects: Mapping[str, DataFrame]
     regression: Model
 
     @classmethod
-    def fit(cls, training: DataFrame, estimator: Estimator) -> OrderModel:
-        """Learn the column `label` of rows made by `checkout_features`."""
-        mean = training.agg(F.avg("label")).first()[0]
+    def fit(cls, training: DataFrame, estimator: Estimator, path: str) -> OrderModel:
+        """Learn the `label` of rows made by `checkout_features`, and save the model at `path`."""
+        spark, mean = training.sparkSession, training.agg(F.avg("label")).first()[0]
         if mean is None:
             raise DataQualityError("There are no orders to learn from before the cut-off date")
         training = training.withColumn("own_excess", F.col("label") - mean)
-        effects = materialize(
-            training.unpivot("own_excess", list(TRAIT_PRIOR_ORDERS), "trait", "value")
-            .groupBy("trait", "value")
-            .agg(F.count("*").alias("orders"), F.sum("own_excess").alias("excess"))
-        )
+
+        def save_effects(trait: str) -> None:
+            sums = training.groupBy(trait).agg(F.count("*"), F.sum("own_excess"))
+            sums.toDF("value", "orders", "excess").write.parquet(files.join(path, trait))
+
+        run_together(spark, [partial(save_effects, trait) for trait in TRAIT_PRIOR_ORDERS])
+        effects = _read_effects(spark, path)
         rows = _with_features(training, effects, leave_own_out=True)
         rows = materialize(rows.select("label", "x"))
-        return cls(effects, estimator.fit(rows.withColumn("features", array_to_vector("x"))))
+        regression = estimator.fit(rows.withColumn("features", array_to_vector("x")))
+        regression.save(files.join(path, "regression"))
+        # The fitted model refers to the session, which cannot be sent to executors once it has
+        # observed a write. The saved one does not.
+        return cls.load(spark, path, type(regression))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, regression_type: type[Model]) -> OrderModel:
+        return cls(_read_effects(spark, path), regression_type.load(files.join(path, "regression")))
 
     def predict(self, orders: DataFrame) -> DataFrame:
         rows = _with_features(orders, self.effects, leave_own_out=False)
         return self.regression.transform(rows.withColumn("features", array_to_vector("x")))
 
-    def save(self, path: str) -> OrderModel:
-        """Write the model and return it as read back, so that what is measured is what is kept."""
-        self.effects.write.parquet(files.join(path, "effects"))
-        self.regression.save(files.join(path, "regression"))
-        return self.load(self.effects.sparkSession, path, type(self.regression))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, regression_type: type[Model]) -> OrderModel:
-        effects = spark.read.parquet(files.join(path, "effects"))
-        return cls(effects, regression_type.load(files.join(path, "regression")))
+def _read_effects(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    reader = spark.read.schema("value bigint, orders bigint, excess double")
+    return {trait: reader.parquet(files.join(path, trait)) for trait in TRAIT_PRIOR_ORDERS}
 
 
-def _with_features(orders: DataFrame, effects: DataFrame, leave_own_out: bool) -> DataFrame:
+def _with_features(
+    orders: DataFrame, effects: Mapping[str, DataFrame], leave_own_out: bool
+) -> DataFrame:
     """Add the feature array `x`. A training order must not see its own label in the averages."""
     own_excess, own_orders = (F.col("own_excess"), 1) if leave_own_out else (0, 0)
     features = [
@@ -98,8 +110,7 @@ def _with_features(orders: DataFrame, effects: DataFrame, leave_own_out: bool) -
     ]
     for trait, prior_orders in TRAIT_PRIOR_ORDERS.items():
         count, excess = f"{trait}_orders", f"{trait}_excess"
-        known = effects.where(F.col("trait") == trait).drop("trait").toDF(trait, count, excess)
-        orders = orders.join(known, trait, "left")
+        orders = orders.join(effects[trait].toDF(trait, count, excess), trait, "left")
         others = money.or_zero(count) - own_orders + prior_orders
         features.append((money.or_zero(excess) - own_excess) / others)
     return orders.withColumn("x", F.array(*features))

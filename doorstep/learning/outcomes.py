@@ -41,7 +41,7 @@ def predict_cancellation(
     warehouse = Warehouse(spark, data_dir)
     training, later = _split_by_time(warehouse, was_canceled.cast("double"), trained_until)
     model_path = new_model_path(folder, name)
-    model = OrderModel.fit(training, LogisticRegression(regParam=0.003, tol=1e-5)).save(model_path)
+    model = OrderModel.fit(training, LogisticRegression(regParam=0.003, tol=1e-5), model_path)
 
     scored = model.predict(later).select(
         "order_id",
@@ -78,7 +78,7 @@ def predict_delivery_minutes(
     log_minutes = F.when(minutes < 1, 0.0).otherwise(F.log(minutes))
     training, later = _split_by_time(Warehouse(spark, data_dir), log_minutes, trained_until)
     model_path = new_model_path(folder, name)
-    model = OrderModel.fit(training, LinearRegression(regParam=1e-4)).save(model_path)
+    model = OrderModel.fit(training, LinearRegression(regParam=1e-4), model_path)
 
     promised = model.predict(later).select(
         "order_id", minutes.alias("actual_minutes"), F.exp("prediction").alias("predicted_minutes")

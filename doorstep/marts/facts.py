@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions import money
 from doorstep.functions.places import store_city
+from doorstep.functions.rows import any_of, flag
 from doorstep.functions.status import is_original_line
 from doorstep.functions.times import period_start
+from doorstep.operators.combine import union_all
 from doorstep.sources.tables import save
 from doorstep.sources.warehouse import Warehouse
 
@@ -45,6 +49,22 @@ def sold_lines(orders: DataFrame, lines: DataFrame, *order_columns: str) -> Data
     return original_lines(lines).join(sales, "order_id")
 
 
+def with_order_counts(lines: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Per condition, add a column whose sum for an item counts the distinct orders that meet it.
+
+    Every line counts 1, and the rare item that an order has several times gets one more row that
+    takes the surplus off. Only ids are shuffled to find those, where a distinct count would carry
+    all of a mart's sums through a grouping by order, and a huge order through one task.
+    """
+    counted = lines.withColumns({name: flag(holds) for name, holds in conditions.items()})
+    corrections = (
+        counted.groupBy("order_id", "item_id")
+        .agg(*(F.least(F.lit(0), 1 - F.sum(name)).alias(name) for name in conditions))
+        .where(any_of(F.col(name) < 0 for name in conditions))
+    )
+    return union_all([counted, corrections])
+
+
 def build_order_financials(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per order, the way from list value through both discounts to revenue and profit."""
     baskets = (

@@ -15,9 +15,10 @@ from doorstep.functions import money
 from doorstep.functions.places import customer_city
 from doorstep.functions.rows import all_present
 from doorstep.functions.times import instant
-from doorstep.marts.facts import dated
-from doorstep.operators.combine import in_id_range_of
+from doorstep.marts.facts import dated, with_order_counts
+from doorstep.operators.combine import in_id_range_of, join_skewed
 from doorstep.operators.winners import greatest_row
+from doorstep.schemas import ORDER_ITEMS
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import save
 from doorstep.sources.warehouse import Warehouse
@@ -51,16 +52,17 @@ def count_units(orders: DataFrame, lines: DataFrame, items: DataFrame) -> DataFr
         "turnover": money.cents(F.sum(money.list_value())),
         "ordered_units": F.sum("item_quantity"),
         "canceled_units": F.sum("item_canceled_quantity"),
-        "orders_with_item": F.count_distinct("order_id"),
+        "orders_with_item": F.sum("orders_with_item"),
     }
-    return (
-        lines.select("order_id", "item_id", "item_quantity", "item_price", "item_canceled_quantity")
-        .join(_placed(orders).select("order_id", *GRAIN), "order_id")
+    placed = _placed(orders).select("order_id", *GRAIN)
+    lines = with_order_counts(lines.select(*ORDER_ITEMS.values), {"orders_with_item": F.lit(True)})
+    sales = (
+        join_skewed(lines, placed, "order_id")
         .groupBy(*GRAIN, "item_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .join(items.select("item_id", "item_category"), "item_id")
-        .select(*GRAIN, "item_category", "item_id", *figures)
     )
+    labelled = join_skewed(sales, items.select("item_id", "item_category"), "item_id")
+    return labelled.select(*GRAIN, "item_category", "item_id", *figures)
 
 
 def _dated_feed_rows(feed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions import money
-from doorstep.marts.facts import last_order_date, sold_lines
+from doorstep.marts.facts import last_order_date
 from doorstep.marts.products import QUANTITY, item_days, standing
 from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def daily_top_products_report(spark: SparkSession, data_dir: str, size: int = 10
     warehouse = Warehouse(spark, data_dir)
     shown = ["item_id", "item_title", "category", QUANTITY, "item_turnover"]
     best_sellers = (
-        item_days(sold_lines(warehouse.orders, warehouse.lines), warehouse.items)
+        item_days(warehouse.orders, warehouse.lines, warehouse.items)
         .groupBy("sale_date", "store_id")
         .agg(F.min(standing(*shown)).alias("best"))
         .select("sale_date", "store_id", "best.*")

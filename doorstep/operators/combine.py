@@ -23,6 +23,15 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a `key` may be hot, to a side that was just grouped or joined by it.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join, and Spark
+    would see no need to shuffle that side again. Passing its key through an expression makes it.
+    """
+    return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
+
+
 def in_id_range_of(rows: DataFrame, key: str) -> Column:
     """True from the smallest to the largest `key` in `rows`, which are scanned to find those.
 

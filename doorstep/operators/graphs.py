@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.rows import stacked
-from doorstep.operators.combine import union_all
+from doorstep.operators.combine import join_skewed, union_all
 from doorstep.sources.scratch import materialize
 
 # PageRank steps between two written tables.
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     groups = labels.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return labels.join(groups, "leader").drop("leader")
+    return join_skewed(labels, groups, "leader").drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -83,7 +83,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     """Chain two node-to-leader mappings; a leader that `then` does not move stays."""
     onward = then.select(F.col("node").alias("leader"), F.col("leader").alias("onward"))
-    return first.join(onward, "leader", "left").select(
+    return join_skewed(first, onward, "leader", "left").select(
         "node", F.coalesce("onward", "leader").alias("leader")
     )
 
@@ -136,7 +136,7 @@ def _extend_open_routes(routes: DataFrame) -> DataFrame:
     onward = routes.groupBy(F.col("source").alias("target")).agg(
         F.min(F.struct("open", "hops", "target")).alias("next"), (F.count("*") > 1).alias("forks")
     )
-    leading_on = routes.where("open").join(onward, "target")
+    leading_on = join_skewed(routes.where("open"), onward, "target")
     continued = leading_on.where(~F.col("forks") | ~F.col("next.open")).select(
         "source", "next.open", (F.col("hops") + F.col("next.hops")).alias("hops"), "next.target"
     )
@@ -152,7 +152,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     score ends within `tolerance` of its true value.
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = edges.join(out_weights, "source").select(
+    shares = join_skewed(edges, out_weights, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
     # A loop without a share keeps each node in the result and hands on its previous mass.
@@ -165,7 +165,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     while True:
         for _ in range(STEPS_PER_PASS):
             masses = (
-                links.join(masses, "source")
+                join_skewed(links, masses, "source")
                 .groupBy(F.col("target").alias("source"))
                 .agg(
                     (1 + F.zeroifnull(F.sum(F.col("mass") * F.col("share")))).alias("mass"),

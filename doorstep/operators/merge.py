@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.operators.combine import join_skewed
+
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, updated: Sequence[str]) -> DataFrame:
     """Insert new keys; on known keys overwrite the `updated` columns only, even with null.
@@ -32,7 +34,8 @@ def swap_rows(stored: DataFrame, old: DataFrame, new: DataFrame, keys: Sequence[
 
 def replace_groups(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Let the incoming rows of a key stand in for all its stored rows; other keys keep theirs."""
-    return swap_rows(stored, incoming.select(key).distinct(), incoming, [key])
+    kept = join_skewed(stored, incoming.select(key).distinct(), key, "left_anti")
+    return kept.select(incoming.columns).unionByName(incoming)
 
 
 def with_merge_action(

@@ -141,6 +141,7 @@ def runs(
     within_slice = whole_slice.orderBy(time, value)
     starts = (
         rows.select(*group, time, value, slice_by.alias(SLICE))
+        .repartition(*group, SLICE)
         .withColumn("_repeats", F.lag(value).over(within_slice).eqNullSafe(F.col(value)))
         .where(~F.col("_repeats"))
         .withColumns(

@@ -93,9 +93,10 @@ def turnover_reconciliation(
 ) -> DataFrame:
     """Split the gap between the marts' turnovers into unknown items or stores, and rounding."""
     store_day = ["order_date", "store_id"]
+    orders = dated(orders).select("order_id", *store_day)
+    # The orders themselves come along so that a day without any line gets its row.
     per_item = (
-        dated(orders)
-        .join(original_lines(lines), "order_id", "left")
+        union_all([original_lines(lines).join(orders, "order_id"), orders])
         .groupBy(*store_day, "item_id")
         .agg(F.sum(money.line_value()).alias("value"), F.count("item_id").alias("lines"))
         .join(items.select("item_id", F.lit(True).alias("item_known")), "item_id", "left")

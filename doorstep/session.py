@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only make the jobs faster or quieter.
+# No result depends on these settings; they make the jobs faster, steadier or quieter.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The row count of a write arrives as an event, which a busy cluster must not drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     # Recording the Python call site of every expression costs more than building small plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A nightly run generates more classes than the default cache holds, and needs no class loader

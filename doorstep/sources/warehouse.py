@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep import schemas
 from doorstep.schemas import Entity
-from doorstep.sources.feeds import input_path
+from doorstep.sources.feeds import input_path, read_declared
 from doorstep.sources.tables import Table, no_rows, output_folder
 
 
@@ -19,6 +19,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str | None):
         self.spark = spark
         self.data_dir = data_dir
+        self._inputs: dict[Entity, DataFrame] = {}
 
     def read(self, entity: Entity) -> DataFrame:
         if self.data_dir is None:
@@ -26,8 +27,10 @@ class Warehouse:
         published = Table(self.spark, self.data_dir, entity.table_name)
         if published.exists():
             return published.read()
-        path = input_path(self.data_dir, entity.table_name)
-        return self.spark.read.schema(entity.schema).parquet(path).select(entity.schema.names)
+        if entity not in self._inputs:
+            path = input_path(self.data_dir, entity.table_name)
+            self._inputs[entity] = read_declared(self.spark, path, entity.schema)
+        return self._inputs[entity]
 
     @property
     def users(self) -> DataFrame:

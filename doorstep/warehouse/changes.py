@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.rows import all_present, stacked
 from doorstep.functions.times import period_start
+from doorstep.operators.combine import in_id_range_of
 from doorstep.operators.ordered import runs
 from doorstep.schemas import ORDER_VALUES, STATUS_TIMES
 from doorstep.sources.feeds import read_feed
@@ -50,7 +51,7 @@ def order_differences(feed: DataFrame, orders: DataFrame) -> DataFrame:
         for name in ORDER_VALUES
     )
     # Most feed rows are of new orders; dropping them first saves choosing their winners.
-    known = feed.join(orders.select("order_id"), "order_id", "left_semi")
+    known = feed.where(in_id_range_of(orders, "order_id"))
     paired = latest_orders(known).alias("fed").join(orders.alias("stored"), "order_id")
     return paired.select("order_id", comparisons).where(F.col("change_kind").isNotNull())
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import period_start
+from doorstep.operators.combine import join_skewed, union_all
 from doorstep.schemas import (
     DRIVERS,
     FEED_COLUMNS,
@@ -33,8 +34,11 @@ def wide_feed(warehouse: Warehouse) -> DataFrame:
     orders = look_up(look_up(warehouse.orders.select(*ORDERS.columns), USERS), STORES)
     drivers = look_up(warehouse.history.select("order_id", "driver_id").distinct(), DRIVERS)
     lines = look_up(warehouse.lines.select(*ORDER_ITEMS.values), ITEMS)
-    joined = orders.join(drivers, "order_id", "left").join(lines, "order_id", "left")
-    return joined.select(*FEED_COLUMNS)
+    # An outer join could not split a huge order, so orders without lines get an empty one instead.
+    has_lines = warehouse.lines.select("order_id").distinct()
+    empty = warehouse.orders.select("order_id").join(has_lines, "order_id", "left_anti")
+    deliveries = orders.join(drivers, "order_id", "left")
+    return join_skewed(union_all([lines, empty]), deliveries, "order_id").select(*FEED_COLUMNS)
 
 
 def export_wide_feed(

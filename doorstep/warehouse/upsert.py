@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.rows import all_present, names_that_hold
 from doorstep.functions.times import load_time
-from doorstep.operators.combine import union_all
+from doorstep.operators.combine import join_skewed, union_all
 from doorstep.operators.keys import largest_id, with_surrogate_key
 from doorstep.operators.merge import upsert, with_merge_action
 from doorstep.quality.constraints import constraint_report, value_rules
@@ -82,7 +82,7 @@ def _rebuilt(
     kept, last_id = [], 0
     if incremental:
         fed_orders = feed.where(all_present(natural_key)).select("order_id").distinct()
-        kept = [warehouse.read(entity).join(fed_orders, "order_id", "left_anti")]
+        kept = [join_skewed(warehouse.read(entity), fed_orders, "order_id", "left_anti")]
         last_id = largest_id(kept[0], entity.key)
     rows = with_surrogate_key(fold(feed), entity.key, natural_key, above=last_id)
     rows = rows.withColumn(LOADED_AT, loaded_at)

@@ -8,11 +8,14 @@ from statistics import mean, median
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 
 from doorstep import jobs
 from doorstep.errors import DataQualityError
 from doorstep.learning.categories import with_words
+from doorstep.learning.order_model import OrderModel, checkout_features
 from doorstep.learning.recommendations import PRIOR_ITEMS
+from doorstep.sources.warehouse import Warehouse
 from tests.awkward_data import AwkwardData
 from tests.support import frame, line, order, published, rows_of, run_sql, write_inputs
 
@@ -40,6 +43,11 @@ def test_cancellation_risk_ranks_later_orders_and_is_calibrated(
     reported = published(spark, out, "cancellation_quality").first()
     assert reported.area_under_roc == pytest.approx(area, abs=0.005)
 
+    saved = OrderModel.load(spark, reported.model_path, LogisticRegressionModel)
+    warehouse = Warehouse(spark, data)
+    first = checkout_features(warehouse.orders.where(f"order_id = {ids[0]}"), warehouse.lines)
+    assert saved.predict(first).first().probability[1] == pytest.approx(risks[0])
+
 
 def test_promised_delivery_times_beat_the_usual_time(spark, medium_data):
     minutes = run_sql(

@@ -14,6 +14,7 @@ from doorstep.sources import files, scratch
 from doorstep.sources.database import Database, embedded_database, session_database
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import Table
+from doorstep.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
     assert_matches_definition,
@@ -90,6 +91,13 @@ def test_a_missing_feed_or_column_is_an_error(spark, awkward_data, tmp_path):
         read_feed(spark, str(tmp_path))
 
 
+def test_a_stored_table_without_a_column_is_not_read_as_nulls(spark, awkward_data, tmp_path):
+    incomplete = Warehouse(spark, awkward_data).orders.drop("paid_at")
+    incomplete.write.parquet(str(tmp_path / "norm_orders.parquet"))
+    with pytest.raises(SchemaError, match="paid_at"):
+        jobs.order_funnel(spark, str(tmp_path))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
