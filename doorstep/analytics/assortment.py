@@ -17,14 +17,13 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def product_extremes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's most and least sold item of every day, week and month."""
-    warehouse = Warehouse(spark, data_dir)
+def period_extremes(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per store and period, the first and last item by falling units and then by id."""
     period = ["period_kind", "period_start", "store_id"]
     place = standing("item_id", "units", quantity="units")
     top, worst = F.min(place), F.max(place)
     return (
-        sold_lines(warehouse.orders, warehouse.lines)
+        sold_lines(orders, lines)
         .select("*", each_period(["day", "week", "month"], "sale_date"))
         .groupBy(*period, "item_id")
         .agg(F.sum("item_quantity").alias("units"))
@@ -39,12 +38,11 @@ def product_extremes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of a store's monthly turnover, and its growth on the month before."""
-    warehouse = Warehouse(spark, data_dir)
+def category_shares(orders: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per store, month and category of stored items; null is a category too."""
     months = (
-        sold_lines(warehouse.orders, warehouse.lines)
-        .join(warehouse.items.select("item_id", "item_category"), "item_id")
+        sold_lines(orders, lines)
+        .join(items.select("item_id", "item_category"), "item_id")
         .withColumn("month_start", period_start("month", "sale_date"))
         .groupBy("store_id", "month_start", "item_category")
         .agg(money.cents(F.sum(money.line_value()), digits=20).alias("turnover"))
@@ -62,10 +60,10 @@ def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the whole range by turnover, and class items A, B or C by their running share."""
+def abc_classes(lines: DataFrame) -> DataFrame:
+    """One row per item with a positive turnover, with its rank, running share and class."""
     items = (
-        original_lines(Warehouse(spark, data_dir).lines)
+        original_lines(lines)
         .groupBy("item_id")
         .agg(money.cents(F.sum(money.line_value()), digits=20).alias("turnover"))
         .where(F.col("turnover") > 0)
@@ -87,13 +85,12 @@ def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover each store's price changes, taking a day's commonest line price as its price."""
-    warehouse = Warehouse(spark, data_dir)
+def price_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per store, item and day whose price differs from the previous selling day's."""
     offer = ["store_id", "item_id"]
     commonest = F.min(standing("item_price", quantity="count"))["item_price"]
     day_prices = (
-        sold_lines(warehouse.orders, warehouse.lines)
+        sold_lines(orders, lines)
         .groupBy(*offer, "sale_date", "item_price")
         .count()
         .groupBy(*offer, "sale_date")
@@ -109,3 +106,42 @@ def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "new_price",
         money.ratio(F.col("new_price") - old_price, old_price).alias("change_ratio"),
     ).where(F.col("old_price") != F.col("new_price"))
+
+
+def product_extremes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's most and least sold item of every day, week and month.
+
+    It answers in one row what the product mart only flags. An item that did not sell at all is
+    never the worst, and a lone item is both.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return period_extremes(warehouse.orders, warehouse.lines)
+
+
+def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of a store's monthly turnover, and its growth on the month before.
+
+    It shows where a store's range is gaining or losing. Growth is null unless the category also had
+    turnover in the month directly before.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return category_shares(warehouse.orders, warehouse.lines, warehouse.items)
+
+
+def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the whole range by turnover, and class items A, B or C by their running share.
+
+    Class A makes the first 80% of turnover and B the next 15%, which tells buyers where to spend
+    their attention.
+    """
+    return abc_classes(Warehouse(spark, data_dir).lines)
+
+
+def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each store's price changes, taking a day's commonest line price as its price.
+
+    The warehouse has no price list, so order lines are the only record of prices. Of equally common
+    prices the lowest counts, and discounts play no part.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return price_changes(warehouse.orders, warehouse.lines)

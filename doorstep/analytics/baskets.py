@@ -72,9 +72,9 @@ def frequent_pairs(members: DataFrame, min_orders: int) -> DataFrame:
     )
 
 
-def basket_item_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """Pairs of items that are bought together, with confidence in both directions and lift."""
-    members = materialize(basket_members(Warehouse(spark, data_dir).lines))
+def pair_rules(lines: DataFrame, min_orders: int) -> DataFrame:
+    """The frequent pairs, with each item's own count and the measures made from the counts."""
+    members = materialize(basket_members(lines))
     items = _frequent_items(members, min_orders)
     pairs = frequent_pairs(members.join(items, "item_id", "left_semi"), min_orders)
     for letter in "ab":
@@ -92,15 +92,13 @@ def basket_item_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -
     )
 
 
-def frequent_baskets(
-    spark: SparkSession, data_dir: str, min_orders: int = 5, min_support: float = 0.005
-) -> DataFrame:
-    """All sets of two or more items that are often ordered together, found by FP-growth.
+def frequent_sets(lines: DataFrame, min_orders: int, min_support: float) -> DataFrame:
+    """The sets of items in at least `min_orders` baskets and a share `min_support` of all.
 
     Rare items are dropped before baskets are gathered. At most the mean basket size divided by
     `min_support` items can be frequent, which bounds even the largest basket.
     """
-    members = materialize(basket_members(Warehouse(spark, data_dir).lines))
+    members = materialize(basket_members(lines))
     total = _basket_count(members)
     needed = max(min_orders, math.ceil(Fraction(str(min_support)) * total))
     baskets = materialize(
@@ -113,7 +111,7 @@ def frequent_baskets(
     # FP-growth takes a share and rounds it up to a count; half a basket less makes that exact.
     miner = FPGrowth(
         minSupport=(needed - 0.5) / max(baskets.count(), needed),
-        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        numPartitions=int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
     itemsets = miner.fit(baskets).freqItemsets
     return itemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
@@ -122,3 +120,23 @@ def frequent_baskets(
         F.col("freq").alias("order_count"),
         ratio("freq", F.lit(total)).alias("support"),
     )
+
+
+def basket_item_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+    """Pairs of items that are bought together, with confidence in both directions and lift.
+
+    A basket is the set of items that a customer chose in one order, and a pair is listed if at
+    least `min_orders` baskets hold it. A lift above 1 means that the two meet more often than
+    chance would have it, so one is worth suggesting with the other.
+    """
+    return pair_rules(Warehouse(spark, data_dir).lines, min_orders)
+
+
+def frequent_baskets(
+    spark: SparkSession, data_dir: str, min_orders: int = 5, min_support: float = 0.005
+) -> DataFrame:
+    """All sets of two or more items that are often ordered together, found by FP-growth.
+
+    They are the candidates for bundles. Counts are exact, and a set may have any size.
+    """
+    return frequent_sets(Warehouse(spark, data_dir).lines, min_orders, min_support)

@@ -12,10 +12,9 @@ from doorstep.operators.ordered import runs
 from doorstep.sources.warehouse import Warehouse
 
 
-def driver_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's orders, deliveries and busy time per day, counting overlapping time once."""
+def daily_workload(history: DataFrame) -> DataFrame:
+    """One row per driver and date of assignment."""
     group = ["driver_id", "work_date"]
-    history = Warehouse(spark, data_dir).history
     history = history.withColumn("work_date", period_start("day", "assigned_at"))
     orders = (
         history.groupBy(*group, "order_id")
@@ -41,10 +40,9 @@ def driver_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.join(busy, group, "left").fillna(0)
 
 
-def driver_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of driver on an order: who handed over to whom, when, and after how long."""
-    warehouse = Warehouse(spark, data_dir)
-    history = warehouse.history.select("order_id", "assigned_at", "driver_id").distinct()
+def handovers(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per order and turn after its first; a turn is an unbroken run of one driver."""
+    history = history.select("order_id", "assigned_at", "driver_id").distinct()
     # Few orders ever change hands, and only their history needs to be put in order.
     handed_over = (
         history.groupBy("order_id")
@@ -57,7 +55,7 @@ def driver_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     handed_at = F.col("next_run.assigned_at")
     return (
         turns.where(F.col("next_run").isNotNull())
-        .join(warehouse.orders, "order_id")
+        .join(orders, "order_id")
         .select(
             "order_id",
             F.col("run_no").cast("int").alias("handover_no"),
@@ -69,3 +67,23 @@ def driver_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("delivered_at").isNotNull().alias("order_delivered"),
         )
     )
+
+
+def driver_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's orders, deliveries and busy time per day, counting overlapping time once.
+
+    Drivers carry several orders at once, so adding up assignments would overstate their hours.
+    Assignments that overlap or touch form one stretch, and each belongs to the day it began on,
+    even past midnight.
+    """
+    return daily_workload(Warehouse(spark, data_dir).history)
+
+
+def driver_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of driver on an order: who handed over to whom, when, and after how long.
+
+    The orders mart only counts orders with several history rows. Here a repeated assignment is no
+    handover, while a driver who comes back is one.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return handovers(warehouse.orders, warehouse.history)

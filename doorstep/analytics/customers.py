@@ -20,18 +20,18 @@ SKETCH_BITS = 14
 SCORE_STEPS = 5
 
 
-def rolling_30d_customers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Exact active, repeat and new customers per store in a window that moves day by day.
+def rolling_customers(orders: DataFrame, days: int) -> DataFrame:
+    """One row per store and date from its first order to its last, empty days included.
 
-    Instead of copying each order into 30 windows, every day on which a customer orders adds 1
-    on the date a state begins and takes it off on the date it lapses. Running sums over the
-    store's calendar then give the counts.
+    Instead of copying each order into 30 windows, every day on which a customer orders adds 1 on
+    the date a state begins and takes it off on the date it lapses. Running sums over the store's
+    calendar then give the counts.
     """
     counts = ("active_customers", "repeat_customers", "new_customers")
     day = F.col("order_date")
     customer = Window.partitionBy("store_id", "user_id").orderBy(day)
     visits = (
-        dated(Warehouse(spark, data_dir).orders)
+        dated(orders)
         .groupBy("store_id", "user_id", day)
         .count()
         .withColumns({"previous": F.lag(day).over(customer), "next": F.lead(day).over(customer)})
@@ -67,9 +67,8 @@ def rolling_30d_customers(spark: SparkSession, data_dir: str, days: int = 30) ->
     )
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly cohorts by first order, and the share of each that orders in every later week."""
-    orders = Warehouse(spark, data_dir).orders
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """One row per cohort and week up to the last in the data, inactive weeks included."""
     activity = (
         orders.groupBy("user_id", period_start("week", "created_at").alias("week"))
         .count()
@@ -89,16 +88,15 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every paying customer from 1 to 5 on recency, frequency and revenue.
+def rfm_scores(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per customer with a paid order.
 
     A score is the fifth of all customers that the share of strictly worse ones falls in, so equal
     values get equal scores. Scores are worked out once per distinct value and joined back.
     """
-    warehouse = Warehouse(spark, data_dir)
-    paid = warehouse.orders.where(F.col("paid_at").isNotNull())
+    paid = orders.where(F.col("paid_at").isNotNull())
     customers = materialize(
-        with_totals(dated(paid), warehouse.lines)
+        with_totals(dated(paid), lines)
         .groupBy("user_id")
         .agg(
             F.max("order_date").alias("last_date"),
@@ -149,9 +147,42 @@ def estimate_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
+def rolling_30d_customers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Exact active, repeat and new customers per store in a window that moves day by day.
+
+    Daily distinct counts cannot be added up to this. A customer is active with one order in the
+    date's last `days` days and repeat with two, and is new if their first order at the store is
+    among them.
+    """
+    return rolling_customers(Warehouse(spark, data_dir).orders, days)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts by first order, and the share of each that orders in every later week.
+
+    It tells whether growth comes from customers who stay. Weeks start on Monday, week 0 is the
+    cohort's own, and every order counts, whatever became of it.
+    """
+    return cohort_retention(Warehouse(spark, data_dir).orders)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every paying customer from 1 to 5 on recency, frequency and revenue.
+
+    Each score compares the customer with all others, and 5 is best. Campaigns pick their audience
+    by them: high revenue with low recency marks a good customer who is drifting away.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return rfm_scores(warehouse.orders, warehouse.lines)
+
+
 def approx_unique_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write daily customer sketches, and estimate longer periods' customers from them alone."""
+    """Write daily customer sketches, and estimate longer periods' customers from them alone.
+
+    Sketches can be merged where distinct counts cannot, so no later question has to go back to the
+    orders. One row per week, month or all time, for each store and, with a null store, the chain.
+    """
     sketches = daily_customer_sketches(Warehouse(spark, data_dir).orders)
     return estimate_customers(save(sketches, output_dir, "daily_customer_sketches"))

@@ -31,15 +31,12 @@ def basket_fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
-def double_submitted_orders(
-    spark: SparkSession, data_dir: str, within_seconds: int = 600
-) -> DataFrame:
-    """Find orders that repeat the same customer's basket at the same store within ten minutes."""
-    warehouse = Warehouse(spark, data_dir)
-    orders = warehouse.orders.select("order_id", "user_id", "store_id", "created_at")
+def repeated_orders(orders: DataFrame, lines: DataFrame, within_seconds: int) -> DataFrame:
+    """Each order that closely follows one with the same customer, store and basket."""
+    orders = orders.select("order_id", "user_id", "store_id", "created_at")
     in_time = ["created_at", "order_id"]
     paired = with_previous(
-        orders.join(basket_fingerprints(warehouse.lines), "order_id"),
+        orders.join(basket_fingerprints(lines), "order_id"),
         group=["user_id", "store_id", "line_count", "basket"],
         order=in_time,
         columns=in_time,
@@ -61,18 +58,16 @@ def phone_number(phone: str) -> Column:
     return F.when((F.length(number) == PHONE_DIGITS) & (number != "0" * PHONE_DIGITS), number)
 
 
-def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that have shared a phone number, directly or through a chain.
+def account_groups(users: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per user of either table; a group is named after its smallest user.
 
     Each holder of a number is linked to its smallest holder only, so a number with a million
     holders gives a million links rather than all their pairs.
     """
     columns = ["user_id", "user_phone"]
-    phones = Warehouse(spark, data_dir).users.select(columns)
-    phones = phones.unionByName(read_feed(spark, data_dir).select(columns))
+    phones = users.select(columns).unionByName(feed.select(columns)).distinct()
     numbers = materialize(
         phones.where(F.col("user_id").isNotNull())
-        .distinct()
         .select("user_id", phone_number("user_phone").alias("number"))
         .distinct()
     )
@@ -90,3 +85,24 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
             "number_count",
         )
     )
+
+
+def double_submitted_orders(
+    spark: SparkSession, data_dir: str, within_seconds: int = 600
+) -> DataFrame:
+    """Find orders that repeat the same customer's basket at the same store within ten minutes.
+
+    These are mostly a second tap on the order button, and they inflate the marts. Baskets are equal
+    if their items and quantities are; prices and status do not matter.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return repeated_orders(warehouse.orders, warehouse.lines, within_seconds)
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the accounts that have shared a phone number, directly or through a chain.
+
+    Counting `group_id` instead of `user_id` counts people rather than accounts. Numbers are
+    compared by their last ten digits, and placeholders link nobody.
+    """
+    return account_groups(Warehouse(spark, data_dir).users, read_feed(spark, data_dir))

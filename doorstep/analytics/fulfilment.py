@@ -17,43 +17,38 @@ from doorstep.sources.warehouse import Warehouse
 PERCENTILES = (50, 90, 99)
 
 
-def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders reaching payment, dispatch and delivery per store, week and payment type, and when."""
+def funnel(orders: DataFrame) -> DataFrame:
+    """Counts of each step, and the mean time from creation to it."""
 
     def mean_seconds_to(step: str) -> Column:
         seconds = F.when(F.col(step) >= F.col("created_at"), seconds_between("created_at", step))
         return money.ratio(F.sum(seconds), F.count(seconds))
 
     week = period_start("week", "created_at").alias("week_start")
-    return (
-        Warehouse(spark, data_dir)
-        .orders.groupBy("store_id", week, "payment_type")
-        .agg(
-            F.count("*").alias("created_orders"),
-            F.count("paid_at").alias("paid_orders"),
-            F.count("delivery_started_at").alias("started_orders"),
-            F.count("delivered_at").alias("delivered_orders"),
-            F.count("canceled_at").alias("canceled_orders"),
-            F.count_if(status.order_end().isNull()).alias("open_orders"),
-            mean_seconds_to("paid_at").alias("mean_seconds_to_pay"),
-            mean_seconds_to("delivery_started_at").alias("mean_seconds_to_start"),
-            mean_seconds_to("delivered_at").alias("mean_seconds_to_deliver"),
-        )
+    return orders.groupBy("store_id", week, "payment_type").agg(
+        F.count("*").alias("created_orders"),
+        F.count("paid_at").alias("paid_orders"),
+        F.count("delivery_started_at").alias("started_orders"),
+        F.count("delivered_at").alias("delivered_orders"),
+        F.count("canceled_at").alias("canceled_orders"),
+        F.count_if(status.order_end().isNull()).alias("open_orders"),
+        mean_seconds_to("paid_at").alias("mean_seconds_to_pay"),
+        mean_seconds_to("delivery_started_at").alias("mean_seconds_to_start"),
+        mean_seconds_to("delivered_at").alias("mean_seconds_to_deliver"),
     )
 
 
-def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cancellations per store, month and reason: their stage, whose fault, and turnover lost."""
-    warehouse = Warehouse(spark, data_dir)
+def cancellations(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per store, month of creation and reason as it was written."""
     stage = (
         F.when(status.canceled_after_delivery(), "after_delivery")
         .when(F.col("canceled_at") >= F.col("delivery_started_at"), "on_the_way")
         .otherwise("before_dispatch")
     )
     stages = ("before_dispatch", "on_the_way", "after_delivery")
-    canceled = warehouse.orders.where(F.col("canceled_at").isNotNull())
+    canceled = orders.where(F.col("canceled_at").isNotNull())
     return (
-        with_totals(canceled, warehouse.lines)
+        with_totals(canceled, lines)
         .groupBy(
             "store_id",
             period_start("month", "created_at").alias("month_start"),
@@ -68,16 +63,15 @@ def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and tail delivery times per store and month, and the share within an hour.
+def delivery_percentiles(orders: DataFrame) -> DataFrame:
+    """Percentiles of the minutes from creation to delivery, interpolated between neighbours.
 
-    Spark's exact percentile holds a whole group in memory. Here each distinct duration is
-    counted, a running count gives its positions, and the wanted positions are picked out.
+    Spark's exact percentile holds a whole group in memory. Here each distinct duration is counted,
+    a running count gives its positions, and the wanted positions are picked out.
     """
-    group, seconds, orders = ["store_id", "month_start"], F.col("seconds"), F.col("count")
+    group, seconds, count = ["store_id", "month_start"], F.col("seconds"), F.col("count")
     histogram = (
-        Warehouse(spark, data_dir)
-        .orders.where(F.col("delivered_at") >= F.col("created_at"))
+        orders.where(F.col("delivered_at") >= F.col("created_at"))
         .groupBy(
             "store_id",
             period_start("month", "created_at").alias("month_start"),
@@ -86,7 +80,7 @@ def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
     )
     minute = whole_quotient(seconds.cast("long"), 60)
-    counted = running_totals(histogram, group, [seconds], {"orders": orders}, slice_by=minute)
+    counted = running_totals(histogram, group, [seconds], {"orders": count}, slice_by=minute)
     last_position = F.col("orders_in_all") - 1
 
     def minutes_at(position: Column) -> Column:
@@ -98,20 +92,19 @@ def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         lower, upper = minutes_at(position), minutes_at(position + 1)
         return lower + (upper - lower) * (percent * last_position % 100) / 100
 
+    within_hour = F.sum(F.when(seconds <= 3600, count).otherwise(0))
     return (
         counted.groupBy(*group, "orders_in_all")
         .agg(
             *(percentile(percent).alias(f"p{percent}_minutes") for percent in PERCENTILES),
-            money.ratio(F.sum(F.when(seconds <= 3600, orders).otherwise(0)), "orders_in_all").alias(
-                "within_hour_share"
-            ),
+            money.ratio(within_hour, "orders_in_all").alias("within_hour_share"),
         )
         .withColumnRenamed("orders_in_all", "delivered_orders")
     )
 
 
-def store_peak_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most deliveries each store has under way at once on each day, and when that first is.
+def peak_deliveries(orders: DataFrame) -> DataFrame:
+    """One row per store and date on which a delivery is under way.
 
     A sweep over time: each start adds one and each end takes one off. Both are netted per instant
     first, so a delivery that ends just as another starts does not overlap it.
@@ -125,8 +118,7 @@ def store_peak_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     group = ["store_id", "report_date"]
     instants = (
-        Warehouse(spark, data_dir)
-        .orders.where(end > start)
+        orders.where(end > start)
         .withColumn("report_date", F.explode(dates))
         .select(*group, stacked(events))
         .groupBy(*group, "moment")
@@ -139,3 +131,40 @@ def store_peak_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("under_way_so_far").alias("peak_deliveries"),
         F.min(F.struct(-F.col("under_way_so_far"), "moment"))["moment"].alias("peak_at"),
     )
+
+
+def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders reaching payment, dispatch and delivery per store, week and payment type, and when.
+
+    It shows where orders stall. Each step is counted on its own, since an order may be paid only
+    after delivery. A step dated before its order's creation is left out of the mean times.
+    """
+    return funnel(Warehouse(spark, data_dir).orders)
+
+
+def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations per store, month and reason: their stage, whose fault, and turnover lost.
+
+    The later an order is canceled, the more it has cost. Each counts in one stage: before dispatch,
+    on the way, or after delivery.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return cancellations(warehouse.orders, warehouse.lines)
+
+
+def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and tail delivery times per store and month, and the share within an hour.
+
+    A mean hides the slow deliveries that customers remember. Orders that were not delivered, or are
+    dated as delivered before they were created, are left out.
+    """
+    return delivery_percentiles(Warehouse(spark, data_dir).orders)
+
+
+def store_peak_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most deliveries each store has under way at once on each day, and when that first is.
+
+    The peak, not the day's total, says how many drivers a store needs. A delivery runs from its
+    start until it is delivered or else canceled, and counts on every date that it touches.
+    """
+    return peak_deliveries(Warehouse(spark, data_dir).orders)

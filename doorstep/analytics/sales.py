@@ -18,23 +18,22 @@ PERCENT_LEVELS = (25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 2_000
 
 
-def orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, revenue and true distinct customers by day, month or year and store, city or chain.
+def rollup(orders: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per period and place that has orders.
 
     Distinct customers cannot be added up from a daily mart. Orders are reduced to one row per
-    customer, store and day, and each customer's rows are brought together. Spreading them over
-    the nine groupings then needs no further shuffle to count a customer once.
+    customer, store and day, and each customer's rows are brought together. Spreading them over the
+    nine groupings then needs no further shuffle to count a customer once.
     """
-    warehouse = Warehouse(spark, data_dir)
     visits = (
-        with_totals(dated(warehouse.orders), warehouse.lines)
+        with_totals(dated(orders), lines)
         .groupBy("order_date", "store_id", "user_id")
         .agg(
             F.count("*").alias("orders"),
             F.count("canceled_at").alias("canceled"),
             F.sum(money.revenue(F.col("total"))).alias("revenue"),
         )
-        .join(store_cities(warehouse.stores), "store_id", "left")
+        .join(store_cities(stores), "store_id", "left")
         .fillna({"city": UNKNOWN_CITY})
         .repartition("user_id")
     )
@@ -59,11 +58,10 @@ def orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's revenue on a gapless calendar: weekly mean, month to date, weekly change."""
-    warehouse = Warehouse(spark, data_dir)
+def revenue_trend(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per store and date from its first order to its last."""
     days = (
-        with_totals(dated(warehouse.orders), warehouse.lines)
+        with_totals(dated(orders), lines)
         .groupBy("store_id", "order_date")
         .agg(money.cents(F.sum(money.revenue(F.col("total")))).alias("revenue"))
     )
@@ -80,10 +78,9 @@ def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of basket value per month, for each store and (null) the whole chain."""
-    warehouse = Warehouse(spark, data_dir)
-    values = with_totals(warehouse.orders, warehouse.lines).select(
+def value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per month, place and level; each estimate is the value of a real order."""
+    values = with_totals(orders, lines).select(
         period_start("month", "created_at").alias("month_start"),
         "store_id",
         money.cents(F.col("total")).alias("value"),
@@ -98,3 +95,33 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return groups.select("*", F.explode(by_level).alias("percent_level", "value_estimate")).select(
         "month_start", "store_id", "percent_level", "order_count", "value_estimate"
     )
+
+
+def orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and true distinct customers by day, month or year and store, city or chain.
+
+    A customer counts once in each row, however many of its days or stores they ordered on. The
+    monthly view of the orders mart can only average daily counts.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return rollup(warehouse.orders, warehouse.lines, warehouse.stores)
+
+
+def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's revenue on a gapless calendar: weekly mean, month to date, weekly change.
+
+    The orders mart has no row for a day without orders, so a moving mean over its rows would skip
+    the worst days. Here they count as 0.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return revenue_trend(warehouse.orders, warehouse.lines)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate quantiles of basket value per month, for each store and (null) the whole chain.
+
+    A few very large orders pull the average check up, and quantiles show what is typical. A
+    basket's value is after its lines' discounts, but before the order's own and without delivery.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return value_quantiles(warehouse.orders, warehouse.lines)

@@ -26,16 +26,15 @@ def replacement_edges(lines: DataFrame) -> DataFrame:
     )
 
 
-def item_substitutes(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """For every replaced item, its most used substitutes and how often customers cancel them."""
-    warehouse = Warehouse(spark, data_dir)
-    edges = replacement_edges(warehouse.lines)
+def top_substitutes(lines: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """The `size` most used substitutes per replaced item; ties go to the smaller id."""
+    edges = replacement_edges(lines)
     totals = edges.groupBy("source").agg(F.sum("weight").alias("all_lines"))
     # Spark applies a limit on a row number in every task before it shuffles.
     most_used = Window.partitionBy("source").orderBy(F.desc("weight"), "target")
     best = edges.withColumn("rank", F.row_number().over(most_used)).where(F.col("rank") <= size)
     for end in ("source", "target"):
-        categories = warehouse.items.select("item_id", "item_category").toDF(end, f"{end}_category")
+        categories = items.select("item_id", "item_category").toDF(end, f"{end}_category")
         best = best.join(categories, end, "left")
     return best.join(totals, "source").select(
         F.col("source").alias("replaced_id"),
@@ -48,23 +47,19 @@ def item_substitutes(spark: SparkSession, data_dir: str, size: int = 3) -> DataF
     )
 
 
-def substitution_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group items that are linked by any chain of replacements into interchangeable families."""
-    edges = replacement_edges(Warehouse(spark, data_dir).lines)
+def item_families(lines: DataFrame) -> DataFrame:
+    """One row per item at either end of a replacement; direction does not matter."""
+    edges = replacement_edges(lines)
     neighbours = graphs.both_directions(graphs.undirected(edges)).groupBy("node").count()
     families = graphs.connected_components(edges).join(neighbours, "node")
     return families.withColumnsRenamed({"node": "item_id", "count": "neighbour_count"})
 
 
-def nearest_selling_substitute(
-    spark: SparkSession, data_dir: str, selling_days: int = 7
-) -> DataFrame:
-    """For each replaced item that has stopped selling, the closest substitute that still sells.
+def nearest_sellers(orders: DataFrame, lines: DataFrame, selling_days: int) -> DataFrame:
+    """One row per replaced item that does not sell; nulls where no selling item is in reach.
 
     An item sells if it was ordered in the last `selling_days` dates of the data.
     """
-    warehouse = Warehouse(spark, data_dir)
-    orders, lines = warehouse.orders, warehouse.lines
     recent = dated(orders).where(F.datediff(last_order_date(orders), "order_date") < selling_days)
     sold = lines.where(in_id_range_of(recent, "order_id")).join(recent, "order_id", "left_semi")
     selling = materialize(sold.select(F.col("item_id").alias("node")).distinct())
@@ -77,9 +72,9 @@ def nearest_selling_substitute(
     )
 
 
-def substitute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank items by the replacement demand that ends up at them: their weighted PageRank."""
-    edges = replacement_edges(Warehouse(spark, data_dir).lines)
+def item_importance(lines: DataFrame) -> DataFrame:
+    """One row per item at either end of a replacement; the scores add up to 1."""
+    edges = replacement_edges(lines)
     weight, nothing = F.col("weight"), F.lit(0)
     ends = [
         {"node": F.col("source"), "in_weight": nothing, "out_weight": weight},
@@ -91,3 +86,43 @@ def substitute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight"))
     )
     return weights.join(graphs.page_rank(edges), "node").withColumnRenamed("node", "item_id")
+
+
+def item_substitutes(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
+    """For every replaced item, its most used substitutes and how often customers cancel them.
+
+    It tells pickers what to offer when a shelf is empty, and which usual choice customers turn
+    down.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return top_substitutes(warehouse.lines, warehouse.items, size)
+
+
+def substitution_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group items that are linked by any chain of replacements into interchangeable families.
+
+    Demand moves within a family, so its stock is best planned together. A family is named after its
+    smallest item id.
+    """
+    return item_families(Warehouse(spark, data_dir).lines)
+
+
+def nearest_selling_substitute(
+    spark: SparkSession, data_dir: str, selling_days: int = 7
+) -> DataFrame:
+    """For each replaced item that has stopped selling, the closest substitute that still sells.
+
+    It names a successor for a discontinued item, even when its direct substitutes are gone as well.
+    `hops` counts the replacements between the two.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return nearest_sellers(warehouse.orders, warehouse.lines, selling_days)
+
+
+def substitute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank items by the replacement demand that ends up at them: their weighted PageRank.
+
+    An item scores high if it stands in for many others, or for others that are stand-ins
+    themselves. Those are the items that must not run out.
+    """
+    return item_importance(Warehouse(spark, data_dir).lines)

@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         given.action(spark, given)
     except (JobError, AnalysisException) as error:
-        print(f"doorstep: {str(error).splitlines()[0]}", file=sys.stderr)
+        print(f"doorstep: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     return 0
 

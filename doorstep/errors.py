@@ -6,7 +6,7 @@ class JobError(Exception):
 
 
 class SetupError(JobError):
-    """The session lacks a setting that the job needs."""
+    """A parameter, a setting or an input path is missing or unusable."""
 
 
 class SchemaError(JobError):

@@ -100,7 +100,11 @@ def abuse_scores(orders: DataFrame, lines: DataFrame, history: DataFrame) -> Dat
 def score_cancellation_abuse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank customers and drivers by abnormal late cancellations, discounts and handovers."""
+    """Rank customers and drivers by abnormal late cancellations, discounts and handovers.
+
+    It gives a fraud team the order in which to look. `main_signal` says what stands out, and
+    `beyond_chance` whether luck could explain it among this many people.
+    """
     warehouse = Warehouse(spark, data_dir)
     scores = abuse_scores(warehouse.orders, warehouse.lines, warehouse.history)
     return save(scores, output_dir, "abuse_scores")

@@ -8,11 +8,15 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.errors import DataQualityError
 from doorstep.learning.reports import new_model_path, save_quality
 from doorstep.sources.tables import output_folder, save
 from doorstep.sources.warehouse import Warehouse
 
 HOLD_OUT_ONE_IN = 5
+# Every executor gets the whole model, one weight per category and known word, so both are bounded.
+MAX_CATEGORIES = 10_000
+MAX_WEIGHTS = 20_000_000
 
 
 def with_words(items: DataFrame) -> DataFrame:
@@ -23,9 +27,13 @@ def with_words(items: DataFrame) -> DataFrame:
 
 def train_classifier(labelled: DataFrame) -> PipelineModel:
     """Naive Bayes from `words` to `predicted_category`; training is counting, in one pass."""
+    count = labelled.select("item_category").distinct().count()
+    if count > MAX_CATEGORIES:
+        raise DataQualityError(f"{count} different categories are free text, not a classification")
     categories = StringIndexer(inputCol="item_category", outputCol="label").fit(labelled)
+    known_words = MAX_WEIGHTS // count
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=known_words),
         NaiveBayes(modelType="multinomial", smoothing=0.3),
         IndexToString(
             inputCol="prediction", outputCol="predicted_category", labels=categories.labels

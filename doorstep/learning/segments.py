@@ -44,7 +44,11 @@ def _standard_point(habits: DataFrame) -> Column:
 def customer_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 5
 ) -> DataFrame:
-    """Cluster customers with k-means; `segment_centres` gets each segment's centre and size."""
+    """Cluster customers with k-means; `segment_centres` gets each segment's centre and size.
+
+    Customers are compared by their number of orders, the days since their last one and their mean
+    lines per order, so that marketing can treat regulars, newcomers and the lapsed differently.
+    """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
     habits = materialize(customer_habits(warehouse.orders, warehouse.lines))
     point = _standard_point(habits)

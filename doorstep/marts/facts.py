@@ -99,7 +99,11 @@ def build_order_financials(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def order_financials(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the order-level fact table of list value, turnover, revenue and canceled value."""
+    """Write the order-level fact table of list value, turnover, revenue and canceled value.
+
+    It lets finance trace a mart's amounts to single orders. Each amount is rounded on its own, and
+    the value of canceled units is shown but deducted nowhere.
+    """
     warehouse = Warehouse(spark, data_dir)
     facts = build_order_financials(warehouse.orders, warehouse.lines)
     return save(facts, output_dir, "order_financials")

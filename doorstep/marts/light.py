@@ -93,7 +93,11 @@ def recent_orders(orders: DataFrame, as_of: date) -> DataFrame:
 def orders_daily_lite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write order counts per day, customer city and store straight from the feed file."""
+    """Write order counts per day, customer city and store straight from the feed file.
+
+    It gives first figures before the feed is normalised. Each order counts once, in its latest
+    version.
+    """
     mart = build_orders_daily_lite(read_feed(spark, data_dir))
     return save(mart, output_dir, "orders_daily_lite")
 
@@ -101,7 +105,11 @@ def orders_daily_lite(
 def product_sales_daily_lite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write undiscounted turnover and units per day, city, store and item from the feed file."""
+    """Write undiscounted turnover and units per day, city, store and item from the feed file.
+
+    It gives first figures before the feed is normalised. Every feed row with an item counts as a
+    line, repeats and replacements too, at the date and place of its order's latest version.
+    """
     mart = build_product_sales_daily_lite(read_feed(spark, data_dir))
     return save(mart, output_dir, "product_sales_daily_lite")
 
@@ -109,7 +117,11 @@ def product_sales_daily_lite(
 def orders_daily_30d(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild the rolling orders mart from 30 days before `as_of` on."""
+    """Rebuild the rolling orders mart from 30 days before `as_of` on.
+
+    Orders and customers per day, customer city and store, for dashboards that show only recent
+    days. The window has no upper end.
+    """
     mart = count_orders(recent_orders(Warehouse(spark, data_dir).orders, as_of))
     return save(mart, output_dir, "orders_daily_30d")
 
@@ -117,7 +129,11 @@ def orders_daily_30d(
 def product_sales_daily_30d(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild the rolling product mart from 30 days before `as_of` on."""
+    """Rebuild the rolling product mart from 30 days before `as_of` on.
+
+    Units and orders per day, customer city, store and stored item, replacement lines included. The
+    window has no upper end.
+    """
     warehouse = Warehouse(spark, data_dir)
     orders = recent_orders(warehouse.orders, as_of)
     lines = warehouse.lines.where(in_id_range_of(orders, "order_id"))

@@ -21,7 +21,11 @@ def _top(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame
 
 
 def daily_top_products_report(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """List the first best sellers of a store's day, by date and then by falling quantity."""
+    """List the first best sellers of a store's day, by date and then by falling quantity.
+
+    These are rows that the product mart flags as a day's top product. An absurd quantity or title
+    among them is the quickest sign of a bad load.
+    """
     warehouse = Warehouse(spark, data_dir)
     shown = ["item_id", "item_title", "category", QUANTITY, "item_turnover"]
     best_sellers = (
@@ -36,7 +40,11 @@ def daily_top_products_report(spark: SparkSession, data_dir: str, size: int = 10
 
 
 def latest_orders_report(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """List the latest orders with their customer, store and undiscounted basket totals."""
+    """List the latest orders with their customer, store and undiscounted basket totals.
+
+    It shows after a merge that fresh orders have arrived and that the tables join up. Orders of
+    unknown users or stores are passed over.
+    """
     warehouse = Warehouse(spark, data_dir)
     columns = ["user_phone", "store_address", "created_at", "payment_type", "delivery_cost"]
     newest_first = [F.desc("created_at"), F.desc("order_id")]

@@ -89,7 +89,11 @@ def _daily_view(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
 
 
 def orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the monthly view of the orders mart, listed by year, month, city and store."""
+    """Offer the monthly view of the orders mart, listed by year, month, city and store.
+
+    Counts and money are sums of the daily rows. Customers, drivers and ratios are means over the
+    days with orders; `orders_rollup` has a month's true distinct customers.
+    """
     daily = _daily_view(spark, data_dir, ORDERS_DAILY)
     listing = [F.asc_nulls_last(name) for name in ORDER_MONTH]
     return _offer(build_orders_monthly(daily).orderBy(listing), "orders_monthly")
@@ -101,13 +105,19 @@ def _offer_product_months(monthly: DataFrame) -> DataFrame:
 
 
 def product_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the monthly view of the product mart, each store's best sellers first."""
+    """Offer the monthly view of the product mart, each store's best sellers first.
+
+    One row per month, store and item, which adds up the daily rows as they were rounded.
+    """
     daily = _daily_view(spark, data_dir, PRODUCT_SALES_DAILY)
     return _offer_product_months(build_product_sales_monthly(daily))
 
 
 def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the view that ranks each store's items per month, by quantity and by turnover."""
+    """Offer the view that ranks each store's items per month, by quantity and by turnover.
+
+    The list is not cut off, so a reader picks their own top. Ties go to the smaller item id.
+    """
     monthly = build_product_sales_monthly(_daily_view(spark, data_dir, PRODUCT_SALES_DAILY))
     _offer_product_months(monthly)
     return _offer(build_top_products_monthly(monthly), "top_products_monthly")

@@ -18,7 +18,7 @@ from doorstep.sources.scratch import materialize
 
 # PageRank steps between two written tables.
 STEPS_PER_PASS = 12
-# Only a route that goes round a cycle again and again can outgrow an int.
+# Only a route that follows a cycle again and again can outgrow an int.
 MAX_HOPS = 2**31 - 1
 
 

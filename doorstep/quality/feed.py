@@ -157,12 +157,20 @@ def check_feed_rules(
 
 
 def check_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the normal form: find ids with more than one phone, address, title or category."""
+    """Test the normal form: find ids with more than one phone, address, title or category.
+
+    A merge keeps one value per id, so these are the ids for which it has to choose. Text is
+    compared exactly, and nulls are skipped.
+    """
     return attribute_conflicts(read_feed(spark, data_dir))
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that would break uniqueness, telling plain repeats from conflicting ones."""
+    """List the keys that would break uniqueness, telling plain repeats from conflicting ones.
+
+    It looks at the feed's lines, the feed's orders and the stored assignments. One variant means
+    harmless copies; with more, the rows disagree and the merge rule decides.
+    """
     return duplicate_keys(read_feed(spark, data_dir), Warehouse(spark, data_dir).history)
 
 

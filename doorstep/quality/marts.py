@@ -120,13 +120,21 @@ def turnover_reconciliation(
 
 
 def validate_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write both daily marts and test what was written, failing when a key rule is broken."""
+    """Write both daily marts and test what was written, failing when a key rule is broken.
+
+    Keys must be present and unique, and each store's day must have exactly one top and one worst
+    product. Returns each mart's size, date range and totals.
+    """
     folder = output_folder(spark, output_dir)
     return validate(write_daily_marts(Warehouse(spark, data_dir), folder), folder)
 
 
 def reconcile_mart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain, per store and day, why the two marts report different turnovers."""
+    """Explain, per store and day, why the two marts report different turnovers.
+
+    The product mart leaves out unknown items and stores, and rounds per item. The gap is split into
+    those two causes, so that a real loss can be told from cents.
+    """
     warehouse = Warehouse(spark, data_dir)
     return turnover_reconciliation(
         warehouse.orders, warehouse.lines, warehouse.items, warehouse.stores

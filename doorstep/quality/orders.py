@@ -80,17 +80,29 @@ def daily_volume(orders: DataFrame) -> DataFrame:
 
 
 def check_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List orders whose times, cancellation reason and delivery history contradict each other."""
+    """List orders whose times, cancellation reason and delivery history contradict each other.
+
+    Each value may be valid alone, so no constraint catches these, yet they distort delivery times
+    and cancellation counts.
+    """
     warehouse = Warehouse(spark, data_dir)
     return timeline_violations(warehouse.orders, warehouse.history)
 
 
 def check_city_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many orders the marts' two city rules put in different cities."""
+    """Show how many orders the marts' two city rules put in different cities.
+
+    Some marts take the city from the store's address and some from the customer's. This says how
+    far their totals per city can be compared.
+    """
     warehouse = Warehouse(spark, data_dir)
     return city_agreement(warehouse.orders, warehouse.stores)
 
 
 def check_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot missing or doubled loads: store days with half or twice their usual orders."""
+    """Spot missing or doubled loads: store days with half or twice their usual orders.
+
+    Usual is the median of the same weekday in the four weeks before. Every store is followed to the
+    last date in the data, so one that falls silent shows up as 'low'.
+    """
     return daily_volume(Warehouse(spark, data_dir).orders)

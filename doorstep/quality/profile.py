@@ -1,4 +1,8 @@
-"""A first look at a feed: what its columns hold, and which ids dominate it."""
+"""A first look at a feed: what its columns hold, and which ids dominate it.
+
+Both take one scan, in which every task fills sketches of a fixed size. A large feed has too many
+tasks for one to merge all their sketches, so they are merged within lanes first.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,8 @@ from pyspark.sql import types as T
 from doorstep.schemas import TEXT, TIME
 from doorstep.sources.feeds import read_feed
 
+MERGE_LANES = 1_000
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -19,56 +25,76 @@ TRACKED_KEYS = 10_000
 HEAVY_SHARE = 0.009
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column with nulls, extremes, text length and estimated distinct values.
-
-    It takes one scan, after which each task sends a single row of counters and sketches.
-    """
+def _per_lane(rows: DataFrame, summaries: list[Column]) -> DataFrame:
+    """One row per lane and summary; a summary is a struct of aggregates."""
+    lanes = rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("lane")
+    return lanes.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def _column_summary(number: int, field: T.StructField) -> Column:
+    value, nothing = F.col(field.name), F.lit(None)
+    is_number = isinstance(field.dataType, T.NumericType)
+    is_time, is_text = field.dataType == TIME, field.dataType == TEXT
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.lit(number).alias("column_no"),
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count(value)).alias("null_count"),
+        F.hll_sketch_agg(f"hash_{number}", SKETCH_BITS).alias("sketch"),
+        (F.min(value) if is_number else nothing).cast("decimal(22,2)").alias("min_number"),
+        (F.max(value) if is_number else nothing).cast("decimal(22,2)").alias("max_number"),
+        (F.min(value) if is_time else nothing).cast(TIME).alias("min_time"),
+        (F.max(value) if is_time else nothing).cast(TIME).alias("max_time"),
+        (F.max(f"length_{number}") if is_text else nothing).cast("int").alias("max_length"),
+    )
 
-    def profile(number: int, field: T.StructField) -> Column:
-        value = F.col(field.name)
-        is_number = isinstance(field.dataType, T.NumericType)
-        is_time, is_text = field.dataType == TIME, field.dataType == TEXT
-        nothing = F.lit(None)
-        sketch = F.hll_sketch_agg(f"hash_{number}", SKETCH_BITS)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            (F.min(value) if is_number else nothing).cast("decimal(22,2)").alias("min_number"),
-            (F.max(value) if is_number else nothing).cast("decimal(22,2)").alias("max_number"),
-            (F.min(value) if is_time else nothing).cast(TIME).alias("min_time"),
-            (F.max(value) if is_time else nothing).cast(TIME).alias("max_time"),
-            (F.max(f"length_{number}") if is_text else nothing).cast("int").alias("max_length"),
-        )
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column with nulls, extremes, text length and estimated distinct values."""
     # An aggregate with sketches is interpreted, so its inputs are prepared in generated code.
     fields, inputs = dict(enumerate(rows.schema, start=1)), {}
     for number, field in fields.items():
         inputs[f"hash_{number}"] = F.when(F.isnotnull(field.name), F.xxhash64(field.name))
         if field.dataType == TEXT:
             inputs[f"length_{number}"] = F.length(field.name)
-    profiles = F.array(*(profile(number, field) for number, field in fields.items()))
-    return rows.withColumns(inputs).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    lanes = _per_lane(rows.withColumns(inputs), [_column_summary(*pair) for pair in fields.items()])
+
+    # A table without rows fills no lane, but its columns are still listed.
+    names = rows.sparkSession.range(1).select(F.posexplode(F.lit(rows.columns)))
+    every_column = names.select(F.col("pos") + 1, "col").toDF("column_no", "column_name")
+    return (
+        lanes.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name", "column_no")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "null_count")),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+            F.min("min_number").alias("min_number"),
+            F.max("max_number").alias("max_number"),
+            F.min("min_time").alias("min_time"),
+            F.max("max_time").alias("max_time"),
+            F.max("max_length").alias("max_length"),
+        )
+    )
 
 
 def heavy_keys(feed: DataFrame) -> DataFrame:
-    """The ids on about 1% of a key column's rows or more, from one frequent-items sketch each."""
-    # Room for as many ids as can reach the share, and for null, which the sketch also counts.
-    most = F.lit(int(1 / HEAVY_SHARE) + 2)
+    """The ids on about 1% of a key column's rows or more, from frequent-items sketches."""
+    tracked = F.lit(TRACKED_KEYS)
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), most, F.lit(TRACKED_KEYS)).alias("top"),
-            F.count(name).alias("total_rows"),
+            F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch"),
+            F.count(name).alias("rows"),
         )
         for name in KEY_COLUMNS
     ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # Room for as many ids as can reach the share, and for null, which the sketch also counts.
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(1 / HEAVY_SHARE) + 2))
     return (
-        feed.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        _per_lane(feed.select(*KEY_COLUMNS), summaries)
+        .groupBy("column_name")
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select("column_name", F.inline("top").alias("key_id", "rows_estimate"), "total_rows")
         .where(F.col("key_id").isNotNull())
         .where(F.col("rows_estimate") >= HEAVY_SHARE * F.col("total_rows"))
@@ -76,10 +102,17 @@ def heavy_keys(feed: DataFrame) -> DataFrame:
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every feed column: nulls, ranges, text lengths and an estimate of distinct values."""
+    """Profile every feed column: nulls, ranges, text lengths and an estimate of distinct values.
+
+    Read it before loading a feed from a new source. Only `distinct_estimate` is approximate.
+    """
     return column_profile(read_feed(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stores, items, users and drivers that dominate the feed, without a full count."""
+    """Find the stores, items, users and drivers that dominate the feed, without a full count.
+
+    These are the keys that skew joins. Every id on 1% of a column's non-null rows is listed, and
+    none on fewer than 0.8%.
+    """
     return heavy_keys(read_feed(spark, data_dir))

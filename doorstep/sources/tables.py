@@ -15,6 +15,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Collection, Sequence
@@ -31,6 +32,8 @@ from doorstep.schemas import LOADED_AT
 from doorstep.sources import files
 from doorstep.sources.scratch import fresh_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -146,6 +149,7 @@ class Table:
         version = Version(number, rows.schema.jsonValue(), kept + added, source)
         target = files.join(self._versions, f"{number:08d}.json")
         files.create_text(self.spark, target, json.dumps(asdict(version)))
+        log.info("Published %s, version %d, with %d rows written", self.path, number, found)
         return Written(read_back, found)
 
     def _write(self, rows: DataFrame, path: str) -> int:

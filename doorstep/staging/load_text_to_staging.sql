@@ -44,8 +44,10 @@ deliveries_raw AS (
         [x FOR x IN [f[1], f[2], f[11], f[17], f[21], f[24]]
             IF x <> '' AND try_cast(x AS BIGINT) IS NULL],
         [x FOR x IN [f[14], f[16]] IF x <> '' AND try_cast(x AS INTEGER) IS NULL],
-        [x FOR x IN [f[15], f[23]] IF abs(try_cast(x AS DOUBLE)) >= 99999999.995],
-        [x FOR x IN [f[18], f[19]] IF abs(try_cast(x AS DOUBLE)) >= 999.995]
+        [x FOR x IN [f[15], f[23]]
+            IF try_cast(regexp_extract(x, '\d+\.?\d{0,3}') AS DOUBLE) >= 99999999.995],
+        [x FOR x IN [f[18], f[19]]
+            IF try_cast(regexp_extract(x, '\d+\.?\d{0,3}') AS DOUBLE) >= 999.995]
     )
 )
 SELECT * FROM ${staged_feed}

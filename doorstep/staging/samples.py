@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorstep.errors import SetupError
 from doorstep.functions.times import instant, time_slot
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import Table, output_folder
@@ -34,7 +35,7 @@ def first_rows(feed: DataFrame, row_limit: int) -> DataFrame:
 def sample_orders(feed: DataFrame, share: float, seed: int) -> DataFrame:
     """All rows of a random `share` of the orders, decided by the order id and seed alone."""
     if not 0 <= share <= 1:
-        raise ValueError(f"share must lie between 0 and 1, not {share}")
+        raise SetupError(f"share must lie between 0 and 1, not {share}")
     lot = F.pmod(F.xxhash64(F.lit(seed).cast("long"), "order_id"), F.lit(_LOTS))
     return feed.where(F.col("order_id").isNotNull() & (lot < round(share * _LOTS)))
 
@@ -54,7 +55,11 @@ def sample_feed_orders(
     share: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Write a repeatable share of the feed's orders, each whole, and list the orders drawn."""
+    """Write a repeatable share of the feed's orders, each whole, and list the orders drawn.
+
+    Sampling rows would tear orders apart. The table `feed_sample` can stand in for the feed as
+    another job's `feed_path`.
+    """
     table = Table(spark, output_folder(spark, output_dir), "feed_sample")
     sample = table.replace(sample_orders(read_feed(spark, data_dir), share, seed)).rows
     return sample.groupBy("order_id").agg(

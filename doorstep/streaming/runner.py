@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from doorstep.errors import SetupError
 from doorstep.schemas import FEED_SCHEMA, Entity
 from doorstep.sources import files
-from doorstep.sources.feeds import FEED
+from doorstep.sources.feeds import FEED, input_path
 
 # How state is kept unless the session says otherwise: on disk, uploading only each batch's changes.
 STATE_SETTINGS = {
@@ -52,6 +53,8 @@ DEFAULT_OPTIONS = StreamOptions()
 def _arriving(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, options: StreamOptions
 ) -> DataFrame:
+    if not files.exists(spark, input_path(data_dir, name)):
+        raise SetupError(f"There is no {input_path(data_dir, name)} for files to arrive in")
     # As a pattern, the path may be a single file as well as the folder that files arrive in.
     literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.files_per_batch)

@@ -74,7 +74,11 @@ def stream_orders_daily(
     output_dir: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """A live orders mart: orders and customers per store and day, corrected by late rows."""
+    """A live orders mart: orders and customers per store and day, corrected by late rows.
+
+    It shows today's figures without waiting for the nightly run. Counts are exact, and an order
+    whose rows name several dates or stores counts in each.
+    """
     feed = arriving_feed(spark, data_dir, options)
     rows = dated(feed.where(all_present(["order_id", "store_id", "created_at"])), "report_date")
     order = F.col("order_id")
@@ -126,7 +130,11 @@ def stream_service_error_alerts(
     output_dir: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Watch the share of orders lost to app and payment errors in sliding one-hour windows."""
+    """Watch the share of orders lost to app and payment errors in sliding one-hour windows.
+
+    A window starts every quarter of an hour. It raises an alert if at least three orders, and a
+    quarter of all its orders, were lost that way.
+    """
     feed = arriving_feed(spark, data_dir, options).where(all_present(["order_id", "created_at"]))
     bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
     rows = feed.withColumn("window", F.window("created_at", "60 minutes", "15 minutes"))

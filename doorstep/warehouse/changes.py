@@ -59,10 +59,18 @@ def order_differences(feed: DataFrame, orders: DataFrame) -> DataFrame:
 def user_phone_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the phone changes that an upsert would overwrite, as dated versions per user."""
+    """Keep the phone changes that an upsert would overwrite, as dated versions per user.
+
+    It answers which number a customer had when an old order was placed. Another spelling, or a
+    return to an earlier number, starts a new version.
+    """
     return save(phone_versions(read_feed(spark, data_dir)), output_dir, "user_phone_history")
 
 
 def feed_warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a merge: where the feed contradicts stored orders, and if the upsert would follow."""
+    """Preview a merge: where the feed contradicts stored orders, and if the upsert would follow.
+
+    An upsert changes only an order's four status times. Rows with `applied` false are corrections
+    that it would silently ignore.
+    """
     return order_differences(read_feed(spark, data_dir), Warehouse(spark, data_dir).orders)

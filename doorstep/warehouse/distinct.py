@@ -46,7 +46,11 @@ def key_counts(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 def normalize_distinct(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the feed into six entity tables by distinct values, and show where keys repeat."""
+    """Split the feed into six entity tables by distinct values, and show where keys repeat.
+
+    Nothing is filtered or cleaned, so the `distinct_*` tables show what the merging jobs have to
+    choose from. Returns one row of counts per table.
+    """
     folder = output_folder(spark, output_dir)
     tables = distinct_entities(read_feed(spark, data_dir))
     writes = [

@@ -44,7 +44,11 @@ def wide_feed(warehouse: Warehouse) -> DataFrame:
 def export_wide_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Join the normalised tables back into the feed layout and write it in monthly folders."""
+    """Join the normalised tables back into the feed layout and write it in monthly folders.
+
+    It serves consumers that know only the feed. Every stored order appears, and no value is cleaned
+    or defaulted.
+    """
     month = F.substring(period_start("month", "created_at").cast("string"), 1, len("yyyy-mm"))
     rows = wide_feed(Warehouse(spark, data_dir)).withColumn("created_month", month)
     table = Table(spark, output_folder(spark, output_dir), "wide_feed", ["created_month"])

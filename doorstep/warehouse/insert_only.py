@@ -89,7 +89,11 @@ def insert_new(
 def insert_new_order_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the feed's order lines that are not stored yet; return all lines, new ones marked."""
+    """Append the feed's order lines that are not stored yet; return all lines, new ones marked.
+
+    A stored line never changes. Of several feed rows for a new line the cheapest is taken as it is,
+    so repeats add no quantity and a replay adds no row.
+    """
     warehouse = WorkingCopy(spark, data_dir, output_dir)
     stored, added = insert_new(read_feed(spark, data_dir), warehouse, ORDER_ITEMS, load_time())
     return union_all(
@@ -101,7 +105,11 @@ def insert_new_order_items(
 def normalize_insert_only(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
 ) -> DataFrame:
-    """Normalise the feed into all seven tables by adding only what is new, and count the rows."""
+    """Normalise the feed into all seven tables by adding only what is new, and count the rows.
+
+    Use it for a backfill that must not undo later corrections. It appends files and rewrites none,
+    and a replay inserts nothing.
+    """
     feed = read_feed(spark, data_dir, feed_path)
     warehouse = WorkingCopy(spark, data_dir, output_dir)
     loaded_at = load_time()

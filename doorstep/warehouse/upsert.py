@@ -161,7 +161,11 @@ def rebuild_order_items(
 def rebuild_delivery_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the delivery history from the feed: who held each order when, and who delivered."""
+    """Rebuild the delivery history from the feed: who held each order when, and who delivered.
+
+    One row per order and driver. The feed has no handover times, so an assignment runs from the
+    start of the delivery, or else the order's creation, to its delivery or cancellation.
+    """
     warehouse = WorkingCopy(spark, None, output_dir)
     written = merge_feed(read_feed(spark, data_dir), warehouse, [DELIVERY_HISTORY])
     return written[DELIVERY_HISTORY].rows.drop(LOADED_AT)

@@ -53,10 +53,15 @@ CORRUPTED_FIELDS = [
     "٣",
     "1.005",
     "999.995",
+    "999.994" + "9" * 40,
+    "0" * 50 + "7",
     "2147483648",
+    "-9223372036854775808",
     "9223372036854775808",
     "2025-02-30 10:00:00",
     "2025-02-28 24:00:00",
+    "2025-02-28 10:00:60",
+    "1582-10-10 00:00:00",
     "2025-02-28T10:00:00",
     "2025-03-09 02:30:00.5",
     "2025-02-28 10:00:00.1234567",
@@ -76,13 +81,16 @@ class AwkwardData(Random):
         history = [self._assignment(orders[self._id(300, hot=0.1) - 1]) for _ in range(500)]
         feed = [self._feed_row() for _ in range(500)]
         feed += self.choices(feed, k=100)
+        texts = ["\t".join(FEED_COLUMNS), "", *map(self._text, feed)]
+        texts += [
+            "\t".join(field if name == only else "" for name in FEED_COLUMNS)
+            for field in CORRUPTED_FIELDS
+            for only in FEED_COLUMNS
+        ]
         return {
             "deliveries_raw": feed,
             "deliveries_drop": [self._exported(row) for row in feed],
-            "deliveries_text": [
-                {"line_no": 2 * i, "raw_line": line}
-                for i, line in enumerate(["\t".join(FEED_COLUMNS), "", *map(self._text, feed)])
-            ],
+            "deliveries_text": [{"line_no": 2 * i, "raw_line": t} for i, t in enumerate(texts)],
             "norm_users": [{"user_id": i, "user_phone": self.choice(PHONES)} for i in range(1, 25)],
             "norm_stores": [
                 {"store_id": i, "store_address": text} for i, text in enumerate(STORE_ADDRESSES, 1)

@@ -49,8 +49,16 @@ def test_sql_sees_input_tables_and_monthly_views(spark, data, out):
     assert rows_of(spark.read.parquet(out)) == [(3,)]
 
 
-def test_a_failed_check_or_a_missing_input_gives_exit_code_one(data, out, capsys):
-    assert main(["run", "check_feed_rules", data, "--strict"]) == 1
-    assert "item_quantity" in capsys.readouterr().err
-    assert main(["run", "order_funnel", out]) == 1
-    assert "norm_orders.parquet" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    "command, explanation",
+    [
+        ("run check_feed_rules {data} --strict", "item_quantity"),
+        ("run sample_feed_orders {data} --share 2", "between 0 and 1"),
+        ("run order_funnel {nowhere}", "norm_orders.parquet"),
+        ("run stream_orders_daily {nowhere}", "deliveries_raw.parquet"),
+        ("sql {data} SELEC", "Syntax error"),
+    ],
+)
+def test_a_failure_is_explained_and_gives_exit_code_one(data, out, capsys, command, explanation):
+    assert main([word.format(data=data, nowhere=out) for word in command.split()]) == 1
+    assert explanation in capsys.readouterr().err

@@ -12,7 +12,7 @@ from doorstep import jobs
 from doorstep.definitions import sql_definition
 from doorstep.quality.profile import KEY_COLUMNS
 from doorstep.schemas import FEED_COLUMNS
-from tests.support import feed_row, line, order, rows_of, run_sql, write_inputs
+from tests.support import feed_row, line, order, rows_of, run_sql, write_file, write_inputs
 
 pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward", "empty", "crowded"])
 
@@ -25,9 +25,12 @@ def crowded_data(tmp_path_factory) -> str:
     users += range(size - len(users))
     random.shuffle(users)
     orders = [order(i, f"2025-01-{i % 9 + 10}", user_id=user) for i, user in enumerate(users)]
+    folder = tmp_path_factory.mktemp("crowded")
+    for part in range(3):
+        feed = [feed_row(**row) for row in orders[part::3]]
+        write_file(folder / "deliveries_raw.parquet" / f"{part}.parquet", "deliveries_raw", feed)
     return write_inputs(
-        tmp_path_factory.mktemp("crowded"),
-        deliveries_raw=[feed_row(**row) for row in orders],
+        folder,
         norm_orders=orders,
         norm_order_items=[line(i, 1, item_price=random.randrange(10**6)) for i in range(size)],
     )
