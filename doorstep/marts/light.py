@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions import money
@@ -85,9 +85,11 @@ def build_product_sales_daily_lite(feed: DataFrame) -> DataFrame:
     return count_units(_feed_orders(feed), lines, items)
 
 
-def recent_orders(orders: DataFrame, as_of: date) -> DataFrame:
-    """The orders from midnight 30 days before `as_of` on; the bound reaches the Parquet scan."""
-    return orders.where(F.col("created_at") >= instant(as_of - WINDOW))
+def recent_orders(orders: DataFrame, as_of: date) -> tuple[DataFrame, Column]:
+    """The orders from midnight 30 days before `as_of` on, and the range that their ids lie in."""
+    recent = orders.where(F.col("created_at") >= instant(as_of - WINDOW))
+    in_range = in_id_range_of(recent, "order_id")
+    return recent.where(in_range), in_range
 
 
 def orders_daily_lite(
@@ -122,8 +124,8 @@ def orders_daily_30d(
     Orders and customers per day, customer city and store, for dashboards that show only recent
     days. The window has no upper end.
     """
-    mart = count_orders(recent_orders(Warehouse(spark, data_dir).orders, as_of))
-    return save(mart, output_dir, "orders_daily_30d")
+    orders, _ = recent_orders(Warehouse(spark, data_dir).orders, as_of)
+    return save(count_orders(orders), output_dir, "orders_daily_30d")
 
 
 def product_sales_daily_30d(
@@ -135,7 +137,6 @@ def product_sales_daily_30d(
     window has no upper end.
     """
     warehouse = Warehouse(spark, data_dir)
-    orders = recent_orders(warehouse.orders, as_of)
-    lines = warehouse.lines.where(in_id_range_of(orders, "order_id"))
-    mart = count_units(orders, lines, warehouse.items)
+    orders, in_range = recent_orders(warehouse.orders, as_of)
+    mart = count_units(orders, warehouse.lines.where(in_range), warehouse.items)
     return save(mart.drop("turnover"), output_dir, "product_sales_daily_30d")

@@ -35,8 +35,9 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
 def in_id_range_of(rows: DataFrame, key: str) -> Column:
     """True from the smallest to the largest `key` in `rows`, which are scanned to find those.
 
-    Filtering the other side of a join by it changes no result. But ids grow with time, so when
-    `rows` are recent, the scan of a long history skips most of its files.
+    Filtering `rows`, or the other side of a join with them, by it changes no result. But ids tend
+    to grow with time, so when `rows` are recent, the scan of a long history skips most of its
+    files. A filter on a zone-less timestamp skips none, although plans list it as pushed down.
     """
     low, high = rows.agg(F.min(key), F.max(key)).first()
     return F.col(key).between(low, high)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.times import instant, load_time, period_start
+from doorstep.functions.times import load_time, period_start
 from doorstep.marts.layouts import ORDERS_DAILY, PRODUCT_SALES_DAILY
 from doorstep.marts.orders import build_orders_daily, orders_daily_of
 from doorstep.marts.products import build_product_sales_daily, product_sales_daily_of
@@ -41,9 +41,8 @@ class TouchedPeriods:
         touched = known.unionByName(new).select(start).distinct().collect()
         self.starts: list[date] = sorted(row[0] for row in touched)
 
-        # The lower bound is redundant, but unlike the list of dates it reaches the Parquet scan.
-        is_recent = F.col("created_at") >= instant(min(self.starts, default=date.max))
-        stored = stored.where(start.isin(self.starts) & is_recent)
+        stored = stored.where(start.isin(self.starts))
+        stored = stored.where(in_id_range_of(stored, ORDERS.key))
         self.orders = materialize(upsert(stored, incoming, ORDERS.key, STATUS_TIMES))
         self._of_these_orders = in_id_range_of(self.orders, ORDERS.key)
 

@@ -17,7 +17,7 @@ def first_rows(feed: DataFrame, row_limit: int) -> DataFrame:
     """The `row_limit` earliest rows; ties are settled by all columns, so files do not matter.
 
     Sorting with a limit makes every task send `row_limit` rows to one. So hourly counts first
-    find the time by which there are enough rows, and only rows up to then are read in full.
+    find the time by which there are enough rows, and only rows up to then are sorted.
     """
     hours = (
         feed.where(F.col("created_at").isNotNull())

@@ -43,7 +43,7 @@ class LiveTable:
     def rows(self) -> DataFrame:
         return self._table.read().drop(PERIOD)
 
-    def rows_between(self, earliest: datetime, latest: datetime) -> DataFrame:
+    def rows_between(self, earliest: datetime, latest: datetime = datetime.max) -> DataFrame:
         """The rows of that time, both ends included; other periods' folders are not read."""
         bounds = [instant(earliest), instant(latest)]
         periods = [period_start(self._options.folder_period, bound) for bound in bounds]

@@ -55,14 +55,13 @@ def stream_customer_sessions(
     orders = arriving_rows(spark, data_dir, ORDERS, options)
     orders = orders.select("user_id", "created_at", "delivery_cost")
     empty = _session_pieces(no_rows(spark, orders.schema))
-    table = LiveTable(empty, output_dir, "customer_sessions", _FIRST, options)
+    table = LiveTable(empty, output_dir, "customer_sessions", _LAST, options)
     gap = timedelta(minutes=SESSION_GAP_MINUTES)
 
     def merge(arrived: DataFrame, source: str) -> None:
         earliest, latest = arrived.agg(F.min(_FIRST), F.max(_LAST)).first()
         old = (
-            table.rows()
-            .where(F.col(_LAST) >= instant(earliest - gap))
+            table.rows_between(earliest - gap)
             .where(F.col(_FIRST) <= instant(latest + gap))
             .join(arrived, "user_id", "left_semi")
         )

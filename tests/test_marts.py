@@ -7,10 +7,10 @@ from decimal import Decimal
 import pytest
 
 from doorstep import jobs
-from doorstep.marts.light import count_orders, recent_orders
+from doorstep.marts.light import recent_orders
 from doorstep.marts.orders import orders_daily_of
 from doorstep.sources.warehouse import Warehouse
-from tests.support import line, order, published, rows_of, write_inputs
+from tests.support import line, order, published, rows_of, session_with, write_file, write_inputs
 
 NOON, ONE, TWO = (f"2025-01-10 {hour}:00" for hour in (12, 13, 14))
 
@@ -123,7 +123,11 @@ def test_the_orders_mart_reads_only_what_it_needs_and_forces_no_broadcast(cluste
     assert not re.search("address_text|Broadcast|Cartesian|SinglePartition|Expand|Python", plan)
 
 
-def test_the_rolling_window_reaches_the_scan(spark, friday, capsys):
-    orders = recent_orders(Warehouse(spark, friday).orders, date(2025, 2, 15))
-    count_orders(orders).explain("formatted")
-    assert "GreaterThanOrEqual(created_at,2025-01-16T00:00)" in capsys.readouterr().out
+def test_the_rolling_window_skips_the_files_of_older_orders(spark, tmp_path):
+    data = write_inputs(tmp_path, norm_orders=[order(n, "2024-01-01") for n in range(100)])
+    write_file(tmp_path / "norm_orders.parquet" / "new.parquet", "norm_orders", [order(100)])
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    orders, _ = recent_orders(Warehouse(session, data).orders, date(2025, 1, 15))
+    assert len(orders.collect()) == 1
+    scan = orders._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1

@@ -1,5 +1,6 @@
 """The general operators against plain Python, on rows where one group holds most of the table."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, groupby
 from random import Random
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.functions.rows import digest
+from doorstep.operators.combine import join_skewed
 from doorstep.operators.intervals import fill_calendar, unite_intervals
 from doorstep.operators.keys import with_surrogate_key
 from doorstep.operators.merge import replace_groups, upsert
 from doorstep.operators.ordered import row_numbers, running_totals, runs, with_previous
 from doorstep.operators.winners import greatest_row, smallest_row
-from tests.support import at, frame, in_order, rows_of
+from tests.support import at, frame, in_order, rows_of, session_with
 
 COLUMNS = "key string, position long, value long"
 
@@ -141,6 +143,21 @@ def test_replace_groups_drops_all_stored_rows_of_an_incoming_key(cluster):
     assert rows_of(replace_groups(stored, incoming, "key")) == [("kept", 1, 1), ("known", 8, 8)]
 
 
+def test_a_hot_key_is_split_in_a_join_with_its_own_totals(spark, capsys):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    rows = session_with(spark, scaled_down).range(0, 60_000, numPartitions=6)
+    rows = rows.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    joined = join_skewed(rows, rows.groupBy("key").count(), "key")
+    assert Counter(row["count"] for row in joined.collect()) == {20_000: 20_000, 1: 40_000}
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_digest_tells_apart_nulls_empty_text_and_shifted_values(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("ab", "c"), ("a", "bc")]
     digests = rows_of(frame(spark, rows * 2, "x string, y string").select(digest(["x", "y"])))
