@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.marts.views import orders_monthly, product_sales_monthly, top_products_monthly
@@ -11,24 +13,31 @@ from doorstep.sources.tables import published_tables
 MONTHLY_VIEWS = (orders_monthly, product_sales_monthly, top_products_monthly)
 
 
-def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """Offer each `<name>.parquet` and each published table as a temporary view, and list them."""
-    tables = {
-        name.removesuffix(".parquet"): spark.read.parquet(files.join(data_dir, name))
-        for name in files.list_names(spark, data_dir)
-        if name.endswith(".parquet")
-    }
-    tables |= {table.name: table.read() for table in published_tables(spark, data_dir)}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(f"`{name}`")
-    return sorted(tables)
+def register_tables(
+    spark: SparkSession, data_dir: str, wanted: Callable[[str], bool] = lambda name: True
+) -> None:
+    """Offer each `wanted` published table and `<name>.parquet` as a temporary view."""
+    for entry in files.list_names(spark, data_dir):
+        name = entry.removesuffix(".parquet")
+        if name != entry and wanted(name):
+            spark.read.parquet(files.join(data_dir, entry)).createOrReplaceTempView(f"`{name}`")
+    for table in published_tables(spark, data_dir):
+        if wanted(table.name):
+            table.read().createOrReplaceTempView(f"`{table.name}`")
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL over the folder's tables and the monthly views."""
-    register_tables(spark, data_dir)
+    """Run Spark SQL over the folder's tables and the monthly views.
+
+    Opening a table lists its files and a view may have to build its mart, so only those whose
+    names occur in the statement are offered.
+    """
+
+    def is_named(name: str) -> bool:
+        return name.lower() in statement.lower()
+
+    register_tables(spark, data_dir, is_named)
     for view in MONTHLY_VIEWS:
-        # Offering a view can mean building its mart, so only those that are named are offered.
-        if view.__name__ in statement.lower():
+        if is_named(view.__name__):
             view(spark, data_dir)
     return spark.sql(statement)

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep import jobs
 from doorstep.catalog import run_sql
-from doorstep.errors import JobError
+from doorstep.errors import JobError, SetupError
 from doorstep.session import create_session
+from doorstep.sources.database import SETTINGS_PREFIX, configured_database
+from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import published_tables
 from doorstep.streaming.runner import StreamOptions
 
@@ -37,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("doorstep").setLevel(logging.INFO)
     spark = create_session(given.master, dict(given.conf))
     try:
+        if getattr(given, "to_database", None) and not configured_database(spark):
+            raise SetupError(f"--to-database needs the setting {SETTINGS_PREFIX}url")
         given.action(spark, given)
     except (JobError, AnalysisException) as error:
         print(f"doorstep: {str(error).strip().splitlines()[0]}", file=sys.stderr)
@@ -69,6 +73,8 @@ def _list_tables(spark: SparkSession, given: argparse.Namespace) -> None:
 def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
     if given.save_as:
         result.write.parquet(given.save_as)
+    elif given.to_database:
+        configured_database(result.sparkSession).replace(materialize(result), given.to_database)
     else:
         result.show(given.show, truncate=SHOWN_WIDTH)
 
@@ -115,8 +121,10 @@ def _parser() -> argparse.ArgumentParser:
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
     )
     result = argparse.ArgumentParser(add_help=False, parents=[session])
-    result.add_argument("--show", type=int, default=20, help="how many result rows to print")
-    result.add_argument("--save-as", help="write the result to this new Parquet folder instead")
+    target = result.add_mutually_exclusive_group()
+    target.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows")
+    target.add_argument("--save-as", metavar="PATH", help="write the result to a new folder")
+    target.add_argument("--to-database", metavar="TABLE", help="replace a database table with it")
 
     parser = argparse.ArgumentParser(prog="doorstep", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

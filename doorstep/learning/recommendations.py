@@ -28,7 +28,8 @@ from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import output_folder, save
 from doorstep.sources.warehouse import Warehouse
 
-PRIOR_ITEMS = 6
+# A customer's own taste outweighs everyone's once they have bought this many different items.
+PRIOR_ITEMS = 20
 
 # Best-seller lists are named after their category, with a prefix that sets them apart from this.
 _ALL_ITEMS = "all"

@@ -1,7 +1,8 @@
 """Keeping the written marts current without rebuilding all of them.
 
 The feed's orders are upserted into the stored ones. Where the feed has lines or history for an
-order, they stand in for all the stored ones. The warehouse itself is only read.
+order, they stand in for all the stored ones. The warehouse itself is only read, so it must hold
+every earlier feed. Whether it holds this one already makes no difference.
 """
 
 from __future__ import annotations
@@ -67,17 +68,19 @@ def refresh_orders_daily(
 ) -> DataFrame:
     """Bring the written orders mart up to date with the feed, rewriting only the days it touches.
 
-    The mart has one folder per date. If `output_dir` holds none yet, it is first built from the
-    stored tables. Returns the whole mart, with `refreshed` marking the rewritten dates.
+    If `output_dir` holds no mart yet, it is built from the stored tables, and the first refresh
+    gives it one folder per date. Returns the whole mart; `refreshed` marks the rewritten dates.
     """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
-    mart = Table(spark, folder, "orders_daily_by_date", [ORDERS_DAILY.date], small_partitions=True)
+    mart = Table(spark, folder, ORDERS_DAILY.name, [ORDERS_DAILY.date], small_partitions=True)
     if not mart.exists():
         mart.replace(orders_daily_of(warehouse).withColumn(LOADED_AT, load_time()))
+    elif not mart.current().partition_by:
+        mart.replace(mart.read())
 
     days = TouchedPeriods(warehouse, read_feed(spark, data_dir, feed_path), "day")
     rows = build_orders_daily(days.orders, days.lines, warehouse.stores, days.history)
-    mart.replace_partitions(rows.withColumn(LOADED_AT, load_time()), days.starts)
+    mart.replace_partitions(rows.withColumn(LOADED_AT, load_time()), [[day] for day in days.starts])
     refreshed = F.col(ORDERS_DAILY.date).isin(days.starts)
     return mart.read().select(*ORDERS_DAILY.columns, refreshed.alias("refreshed"))
 
@@ -92,14 +95,14 @@ def refresh_product_sales_daily(
     mart, with `refreshed` marking the rewritten months.
     """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
-    mart = Table(spark, folder, "product_sales_daily_by_month", ["month_start"])
-    stamps = {"month_start": period_start("month", "sale_date"), LOADED_AT: load_time()}
+    mart = Table(spark, folder, PRODUCT_SALES_DAILY.name, PRODUCT_SALES_DAILY.partition_by)
     if not mart.exists():
-        mart.replace(product_sales_daily_of(warehouse).withColumns(stamps))
+        PRODUCT_SALES_DAILY.save(product_sales_daily_of(warehouse), folder)
 
     months = TouchedPeriods(warehouse, read_feed(spark, data_dir, feed_path), "month")
     items, stores = months.dimension(ITEMS), months.dimension(STORES)
     rows = build_product_sales_daily(months.orders, months.lines, items, stores)
-    mart.replace_partitions(rows.withColumns(stamps), months.starts)
-    refreshed = F.col("month_start").isin(months.starts)
+    partitions = [[start.year, start.month] for start in months.starts]
+    mart.replace_partitions(rows.withColumn(LOADED_AT, load_time()), partitions)
+    refreshed = period_start("month", PRODUCT_SALES_DAILY.date).isin(months.starts)
     return mart.read().select(*PRODUCT_SALES_DAILY.columns, refreshed.alias("refreshed"))

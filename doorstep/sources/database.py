@@ -81,8 +81,8 @@ class Database:
         )
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database that the session's settings name, or else a new embedded one.
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database that the session's settings name, if they name one.
 
     `spark.doorstep.jdbc.url` gives the address and `spark.doorstep.jdbc.connections` the cap on
     connections. Every other setting with that prefix, such as `user`, is a JDBC option.
@@ -93,11 +93,15 @@ def session_database(spark: SparkSession) -> Database:
         if name.startswith(SETTINGS_PREFIX)
     }
     if "url" not in options:
-        return embedded_database(spark)
+        return None
     url, connections = options.pop("url"), int(options.pop("connections", Database.connections))
     return Database(url, options, connections)
 
 
+def session_database(spark: SparkSession) -> Database:
+    return configured_database(spark) or embedded_database(spark)
+
+
 def embedded_database(spark: SparkSession) -> Database:
     """A new, empty Derby database inside a local session's own process, for trying jobs out.
 

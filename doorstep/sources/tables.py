@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.errors import RowCountError
+from doorstep.errors import RowCountError, SchemaError
 from doorstep.functions.times import load_time
 from doorstep.schemas import LOADED_AT
 from doorstep.sources import files
@@ -41,6 +41,7 @@ class Version:
 
     number: int
     schema: dict
+    partition_by: list[str]
     folders: list[str]
     source: str | None
 
@@ -69,7 +70,7 @@ class Table:
         self.spark = spark
         self.name = name
         self.path = files.join(folder, name)
-        self.partition_by = tuple(partition_by)
+        self.partition_by = list(partition_by)
         self._small_partitions = small_partitions
         self._data = files.join(self.path, "data")
         self._versions = files.join(self.path, "versions")
@@ -95,17 +96,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current version. The DataFrame keeps showing it when the table changes later."""
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
+        version = self._required_version()
         return self._read_folders(version.folders, StructType.fromJson(version.schema))
 
     def unused_folders(self) -> list[str]:
-        """The writes that the current version no longer reads. Ask while no job is writing."""
-        version = self.current()
-        used = {folder.split("/")[0] for folder in version.folders} if version else set()
-        unused = set(files.list_names(self.spark, self._data)) - used
-        return [files.join(self._data, name) for name in sorted(unused)]
+        """The folders that the current version no longer reads. Ask while no job is writing."""
+        version = self._required_version()
+        writes = {folder.split("/")[0] for folder in version.folders}
+        unused = set(files.list_names(self.spark, self._data)) - writes
+        for write in writes:
+            unused.update(self._leaf_folders(write, len(version.partition_by)))
+        return [files.join(self._data, name) for name in sorted(unused - set(version.folders))]
 
     def replace(self, rows: DataFrame, source: str | None = None) -> Written:
         """Make `rows` the whole table, unless it has been built from `source` already."""
@@ -115,25 +116,34 @@ class Table:
         return self._publish(rows, self.current(), kept=[], source=source)
 
     def append(self, rows: DataFrame, source: str | None = None) -> Written:
-        return self.replace_partitions(rows, values=(), source=source)
+        return self.replace_partitions(rows, partitions=(), source=source)
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection[object], source: str | None = None
+        self, rows: DataFrame, partitions: Collection[Sequence], source: str | None = None
     ) -> Written:
-        """Put `rows` in place of the partitions with these values; other files stay as they are.
+        """Put `rows` in place of these partitions; all other files stay as they are.
 
-        `values` are dates or numbers of the last partition column.
+        A partition is given by its dates or numbers, one per partition column.
         """
         version = self.current()
         if version is None:
             return self.replace(rows, source)
-        replaced = tuple(f"/{self.partition_by[-1]}={value}" for value in values)
+        if version.partition_by != self.partition_by:
+            raise SchemaError(f"{self.path} is partitioned by {version.partition_by}")
+        ending = "".join(f"/{name}={{}}" for name in self.partition_by)
+        replaced = tuple(ending.format(*values) for values in partitions)
         kept = [folder for folder in version.folders if not folder.endswith(replaced)]
         conformed = rows.select(
             [F.col(f.name).cast(f.dataType) for f in StructType.fromJson(version.schema)]
         )
         return self._publish(conformed, version, kept, source)
 
+    def _required_version(self) -> Version:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        return version
+
     def _publish(
         self, rows: DataFrame, previous: Version | None, kept: list[str], source: str | None
     ) -> Written:
@@ -146,7 +156,7 @@ class Table:
             raise RowCountError(f"{self.path}: wrote {sent} rows but read back {found}")
 
         number = previous.number + 1 if previous else 1
-        version = Version(number, rows.schema.jsonValue(), kept + added, source)
+        version = Version(number, rows.schema.jsonValue(), self.partition_by, kept + added, source)
         target = files.join(self._versions, f"{number:08d}.json")
         files.create_text(self.spark, target, json.dumps(asdict(version)))
         log.info("Published %s, version %d, with %d rows written", self.path, number, found)

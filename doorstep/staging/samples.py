@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.errors import SetupError
-from doorstep.functions.times import instant, time_slot
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import Table, output_folder
 
+_MOST_SCAN_TASKS = 1_000
 _LOTS = 1 << 32
 
 
 def first_rows(feed: DataFrame, row_limit: int) -> DataFrame:
     """The `row_limit` earliest rows; ties are settled by all columns, so files do not matter.
 
-    Sorting with a limit makes every task send `row_limit` rows to one. So hourly counts first
-    find the time by which there are enough rows, and only rows up to then are sorted.
+    Nothing is sorted in full: each task keeps its best `row_limit` rows and one merges them. The
+    number of tasks is capped so that the merge does not grow with the feed.
     """
-    hours = (
-        feed.where(F.col("created_at").isNotNull())
-        .groupBy(time_slot("created_at", 60))
-        .agg(F.max("created_at").alias("until"), F.count("*").alias("rows"))
-        .withColumn("rows_until", F.sum("rows").over(Window.orderBy("until")))
-    )
-    cutoff = hours.where(F.col("rows_until") >= row_limit).agg(F.min("until")).first()[0]
-    if cutoff is not None:
-        feed = feed.where(F.col("created_at") <= instant(cutoff))
-    order = dict.fromkeys(["created_at", "order_id", "item_id", *feed.columns])
-    return feed.orderBy([F.asc_nulls_last(name) for name in order]).limit(row_limit)
+    compared = dict.fromkeys(["created_at", "order_id", "item_id", *feed.columns])
+    earliest_first = [F.asc_nulls_last(name) for name in compared]
+    return feed.coalesce(_MOST_SCAN_TASKS).orderBy(earliest_first).limit(row_limit)
 
 
 def sample_orders(feed: DataFrame, share: float, seed: int) -> DataFrame:

@@ -31,7 +31,11 @@ def stream_feed_to_staging(
     output_dir: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Stage feed files as they arrive, each row exactly once; overlong text is quarantined."""
+    """Stage feed files as they arrive, each row exactly once; overlong text is quarantined.
+
+    It follows the rules of the batch load but appends, to `live_staging.parquet`, so the nightly
+    run can start from staged rows instead of a whole day's files.
+    """
     accepted, rejected = convert_typed(arriving_feed(spark, data_dir, options))
     streams = {"live_staging": accepted, "live_staging_quarantine": rejected}
     return append_to_folders(streams, output_folder(spark, output_dir), options)["live_staging"]
@@ -59,7 +63,11 @@ def stream_dedup_feed(
     output_dir: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Pass on each feed row once, however much later the source sends it again."""
+    """Pass on each feed row once, however much later the source sends it again.
+
+    The merges add up the quantities of repeated lines, so a row sent twice would count twice. Rows
+    are the same only if all columns are. The output is `distinct_feed.parquet`.
+    """
     first_seen = first_arrivals(arriving_feed(spark, data_dir, options))
     folder = output_folder(spark, output_dir)
     return append_to_folders({"distinct_feed": first_seen}, folder, options)["distinct_feed"]

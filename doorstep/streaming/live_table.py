@@ -8,20 +8,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.errors import SetupError
 from doorstep.functions.times import instant, period_start
+from doorstep.sources import files
 from doorstep.sources.scratch import temporary_copy
 from doorstep.sources.tables import Table, output_folder
 from doorstep.streaming.runner import StreamOptions, run_streams
 
-PERIOD = "period"
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class LiveTable:
     """A table in one folder per period of the column `dated_by`; it starts out as `initial`.
 
-    A batch rewrites only the folders it touches, so its cost does not grow with the history.
+    A batch rewrites only the folders it touches, so its cost does not grow with the history. The
+    stream's checkpoint lies inside the table's folder, since neither is valid without the other.
     """
 
     def __init__(
@@ -36,19 +37,24 @@ class LiveTable:
         self._dated_by = dated_by
         self._options = options
         self._period = period_start(options.folder_period, dated_by)
-        self._table = Table(self._spark, output_folder(self._spark, output_dir), name, [PERIOD])
-        if not self._table.exists():
-            self._table.replace(initial.withColumn(PERIOD, self._period))
+        self._partition = f"{options.folder_period}_start"
+        folder = output_folder(self._spark, output_dir)
+        self._table = Table(self._spark, folder, name, [self._partition])
+        version = self._table.current()
+        if version is None:
+            self._table.replace(self._in_periods(initial))
+        elif version.partition_by != [self._partition]:
+            raise SetupError(f"{self._table.path} was started with another folder period")
 
     def rows(self) -> DataFrame:
-        return self._table.read().drop(PERIOD)
+        return self._table.read().drop(self._partition)
 
     def rows_between(self, earliest: datetime, latest: datetime = datetime.max) -> DataFrame:
         """The rows of that time, both ends included; other periods' folders are not read."""
         bounds = [instant(earliest), instant(latest)]
         periods = [period_start(self._options.folder_period, bound) for bound in bounds]
-        in_range = F.col(PERIOD).between(*periods) & F.col(self._dated_by).between(*bounds)
-        return self._table.read().where(in_range).drop(PERIOD)
+        stored = self._table.read().where(F.col(self._partition).between(*periods))
+        return stored.where(F.col(self._dated_by).between(*bounds)).drop(self._partition)
 
     def follow(
         self,
@@ -71,19 +77,23 @@ class LiveTable:
                     apply(rows, source)
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-        run_streams(self._spark, {f"{self._table.path}_checkpoint": writer}, self._options)
+        checkpoint = files.join(self._table.path, "checkpoint")
+        run_streams(self._spark, {checkpoint: writer}, self._options)
         return self.rows()
 
     def append(self, rows: DataFrame, source: str) -> None:
         if not self._table.is_built_from(source):
-            self._table.append(rows.withColumn(PERIOD, self._period), source)
+            self._table.append(self._in_periods(rows), source)
 
     def rewrite(self, touching: DataFrame, change: Transform, source: str) -> None:
         """Replace the periods that rows of `touching` fall in by `change` of their stored rows.
 
         The changed rows must stay within those periods.
         """
-        periods = [row[0] for row in touching.select(self._period).distinct().collect()]
-        stored = self._table.read().where(F.col(PERIOD).isin(periods)).drop(PERIOD)
-        changed = change(stored).withColumn(PERIOD, self._period)
-        self._table.replace_partitions(changed, periods, source)
+        starts = [start for (start,) in touching.select(self._period).distinct().collect()]
+        stored = self._table.read().where(F.col(self._partition).isin(starts))
+        changed = self._in_periods(change(stored.drop(self._partition)))
+        self._table.replace_partitions(changed, [[start] for start in starts], source)
+
+    def _in_periods(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._partition, self._period)

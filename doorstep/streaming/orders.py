@@ -111,7 +111,7 @@ def stream_dispatch_delays(
         moment = F.coalesce(created, "assigned_at")
         earliest, latest = batch.agg(F.min(moment), F.max(moment)).first()
         waiting = delays.rows_between(earliest - DISPATCH_DEADLINE, latest)
-        old = waiting.join(batch, "order_id", "left_semi")
+        old = waiting.join(batch.select("order_id").distinct(), "order_id", "left_semi")
         due = union_all([old, batch.where(created.isNotNull())])
         timely = (
             due.select(*_ORDER)

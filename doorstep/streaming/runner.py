@@ -1,7 +1,7 @@
 """Reading arriving files as a stream, and running a stream into a table.
 
 No job sets a watermark. Feed rows come weeks late and must still count, so state is kept for good:
-in RocksDB or in the output table itself, never on the executors' heap. Checkpoints lie next to the
+in RocksDB or in the output table itself, never on the executors' heap. Checkpoints lie with the
 output: run a job again with the same `output_dir` and it goes on where it stopped.
 """
 
@@ -46,6 +46,10 @@ class StreamOptions:
     poll_every: str | None = None
     folder_period: str = "month"
 
+    def __post_init__(self) -> None:
+        if self.folder_period not in ("day", "week", "month"):
+            raise SetupError(f"folder_period is 'day', 'week' or 'month', not {self.folder_period}")
+
 
 DEFAULT_OPTIONS = StreamOptions()
 
@@ -111,12 +115,12 @@ def run_streams(
 def append_to_folders(
     streams: Mapping[str, DataFrame], output_dir: str, options: StreamOptions
 ) -> dict[str, DataFrame]:
-    """Append each named stream to a Parquet folder exactly once, and return the folders' rows."""
+    """Append each stream to the folder `<name>.parquet` exactly once, and return its rows."""
     spark = next(iter(streams.values())).sparkSession
-    paths = {name: files.join(output_dir, name) for name in streams}
-    writers = {
-        f"{paths[name]}_checkpoint": rows.writeStream.format("parquet").option("path", paths[name])
-        for name, rows in streams.items()
-    }
+    paths = {name: input_path(output_dir, name) for name in streams}
+    writers = {}
+    for name, path in paths.items():
+        writer = streams[name].writeStream.format("parquet").option("path", path)
+        writers[files.join(path, "_checkpoint")] = writer
     run_streams(spark, writers, options)
     return {name: spark.read.schema(streams[name].schema).parquet(paths[name]) for name in streams}

@@ -4,7 +4,8 @@ import pytest
 
 from doorstep import jobs
 from doorstep.cli import main
-from tests.support import feed_row, order, rows_of, write_inputs
+from doorstep.sources.database import embedded_database
+from tests.support import feed_row, order, published, rows_of, write_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,7 +39,24 @@ def test_run_passes_parameters_and_tables_shows_the_outcome(data, out, capsys):
 def test_run_passes_stream_options(data, tmp_path):
     options = ["--output-dir", str(tmp_path), "--folder-period", "day"]
     assert main(["run", "stream_customer_sessions", data, *options]) == 0
-    assert list(tmp_path.rglob("period=2025-03-10"))
+    assert list(tmp_path.rglob("day_start=2025-03-10"))
+
+
+def test_a_streams_output_can_feed_a_merge(spark, data, out):
+    assert main(["run", "stream_dedup_feed", data, "--output-dir", out]) == 0
+    chained = ["--output-dir", out, "--feed-path", f"{out}/distinct_feed.parquet"]
+    assert main(["run", "nightly_full_run", out, *chained]) == 0
+    assert rows_of(published(spark, out, "norm_orders"), "order_id") == [(3,)]
+
+
+def test_any_result_can_go_to_the_configured_database(spark, data):
+    database, setting = embedded_database(spark), "spark.doorstep.jdbc.url"
+    options = ["--conf", f"{setting}={database.url}", "--to-database", "funnel"]
+    try:
+        assert main(["run", "order_funnel", data, *options]) == 0
+    finally:
+        spark.conf.unset(setting)
+    assert database.count(spark, "funnel") == 2
 
 
 def test_sql_sees_input_tables_and_monthly_views(spark, data, out):
@@ -56,6 +74,8 @@ def test_sql_sees_input_tables_and_monthly_views(spark, data, out):
         ("run sample_feed_orders {data} --share 2", "between 0 and 1"),
         ("run order_funnel {nowhere}", "norm_orders.parquet"),
         ("run stream_orders_daily {nowhere}", "deliveries_raw.parquet"),
+        ("run stream_orders_daily {data} --folder-period hour", "not hour"),
+        ("run order_funnel {data} --to-database funnel", "jdbc.url"),
         ("sql {data} SELEC", "Syntax error"),
     ],
 )

@@ -169,6 +169,12 @@ def test_recommendations_are_the_best_of_all_unbought_items(spark, data_dirs, ta
     assert hits > best_seller_hits or tables != "sample"
 
 
+def test_recommendations_beat_best_sellers_in_a_larger_range_too(spark, large_data, out):
+    jobs.recommend_items(spark, large_data, out)
+    quality = published(spark, out, "recommendations_quality").first()
+    assert quality.hits > quality.best_seller_hits
+
+
 @pytest.mark.parametrize("tables", ["medium_data", "large_data"])
 def test_segments_are_tight(request, spark, out, tables):
     data = request.getfixturevalue(tables)

@@ -55,14 +55,8 @@ def test_repeated_primary_keys_fail_the_night(spark, tmp_path, out):
         jobs.nightly_full_run(spark, data, out)
 
 
-@pytest.mark.parametrize(
-    "job, table",
-    [
-        ("refresh_orders_daily", "orders_daily_by_date"),
-        ("refresh_product_sales_daily", "product_sales_daily_by_month"),
-    ],
-)
-def test_a_refresh_leaves_untouched_files_and_survives_a_stop(spark, tmp_path, out, job, table):
+@pytest.mark.parametrize("table", ["orders_daily", "product_sales_daily"])
+def test_a_refresh_leaves_untouched_files_and_survives_a_stop(spark, tmp_path, out, table):
     stored = {
         "norm_orders": [order(1, "2024-12-05"), order(2, "2025-01-10"), order(3, "2025-01-10")],
         "norm_order_items": [line(1, 1), line(2, 1), line(3, 1)],
@@ -72,7 +66,8 @@ def test_a_refresh_leaves_untouched_files_and_survives_a_stop(spark, tmp_path, o
     # The known order names another date, but stays on its own.
     feed = [feed_row(2, 2, created_at="2024-12-05"), feed_row(4, created_at="2025-03-01")]
     data = write_inputs(tmp_path / "late", deliveries_raw=feed, **stored)
-    refresh = getattr(jobs, job)
+    build, refresh = getattr(jobs, table), getattr(jobs, f"refresh_{table}")
+    build(spark, data, out)
     files_before = set(refresh(spark, write_inputs(tmp_path / "quiet", **stored), out).inputFiles())
 
     with stopping_before_publishing(table), pytest.raises(Stopped):
@@ -80,6 +75,6 @@ def test_a_refresh_leaves_untouched_files_and_survives_a_stop(spark, tmp_path, o
     assert set(published(spark, out, table).inputFiles()) == files_before
 
     mart = refresh(spark, data, out)
-    assert_matches_definition(mart, job, data)
+    assert_matches_definition(mart, refresh.__name__, data)
     (kept,) = files_before & set(mart.inputFiles())
-    assert "=2024-12-" in kept
+    assert "=2024" in kept

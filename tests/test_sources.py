@@ -59,10 +59,14 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, out, small_p
     table.replace(frame(spark, [(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)], "day date, n long"))
     files_before = set(table.read().inputFiles())
 
-    table.replace_partitions(frame(spark, [(TUESDAY, 20)], "day date, n int"), [TUESDAY, WEDNESDAY])
+    tuesday = frame(spark, [(TUESDAY, 20)], "day date, n int")
+    with pytest.raises(SchemaError):
+        Table(spark, out, "days").append(tuesday)
+    table.replace_partitions(tuesday, [[TUESDAY], [WEDNESDAY]])
     assert rows_of(Table(spark, out, "days").read()) == [(MONDAY, 1), (TUESDAY, 20)]
     (kept,) = files_before & set(table.read().inputFiles())
     assert f"day={MONDAY}" in kept
+    assert [Path(p).name for p in table.unused_folders()] == [f"day={TUESDAY}", f"day={WEDNESDAY}"]
 
 
 def test_unused_folders_are_those_that_no_current_row_lies_in(spark, out):

@@ -1,6 +1,8 @@
 """Streams give the batch answer however their rows arrive and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -8,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doorstep import jobs
+from doorstep.errors import SetupError
+from doorstep.sources.tables import Table
 from doorstep.streaming.runner import STATE_SETTINGS, StreamOptions
 from tests.awkward_data import AwkwardData
 from tests.support import (
@@ -44,7 +48,9 @@ def arrive(data: str, table: str, name: str, rows: list[dict]) -> Path:
 
 def forget_that_the_last_batch_ended(out: Path) -> None:
     """Leave the checkpoints as a crash just after writing the output would."""
-    for commits in out.glob("*_checkpoint/commits"):
+    logs = list(out.rglob("commits"))
+    assert logs
+    for commits in logs:
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
@@ -90,6 +96,31 @@ def test_a_late_order_joins_two_sessions_across_a_month_end(cluster, tmp_path, o
     assert sessions == [(1, at("2025-01-31 23:15"), at("2025-02-01 00:15"), 3, 5)]
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, out):
+    data = write_inputs(tmp_path, deliveries_raw=[feed_row(1)])
+    session, mart = session_with(spark, AS_ON_A_CLUSTER), Table(spark, out, "live_orders_daily")
+
+    def wait_for(orders: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (mart.exists() and rows_of(mart.read(), "orders_created") == [(orders,)]):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        polling = StreamOptions(poll_every="1 second")
+        running = pool.submit(jobs.stream_orders_daily, session, data, out, polling)
+        try:
+            wait_for(1)
+            # Spark passes over hidden files, so it cannot see this one half written.
+            hidden = arrive(data, "deliveries_raw", ".next", [feed_row(1), feed_row(2)])
+            hidden.rename(hidden.with_name("next.parquet"))
+            wait_for(2)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "orders_created") == [(2,)]
+
+
 def test_a_stopped_batch_is_redone_and_rewrites_only_its_own_day(cluster, tmp_path, out):
     feed = [feed_row(1, created_at="2025-03-01"), feed_row(2, created_at="2025-03-02")]
     data, by_day = write_inputs(tmp_path, deliveries_raw=feed), StreamOptions(folder_period="day")
@@ -106,3 +137,6 @@ def test_a_stopped_batch_is_redone_and_rewrites_only_its_own_day(cluster, tmp_pa
     (kept,) = files_before & set(mart.inputFiles())
     assert "=2025-03-02" in kept
     assert not any(cluster.conf.get(name, None) for name in STATE_SETTINGS)
+
+    with pytest.raises(SetupError, match="folder period"):
+        jobs.stream_orders_daily(cluster, data, out, StreamOptions(folder_period="week"))
