@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -18,15 +21,40 @@ from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import output_folder, save
 from doorstep.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
-def _split_by_time(
-    warehouse: Warehouse, label: Column, trained_until: date
-) -> tuple[DataFrame, DataFrame]:
-    """The labelled orders before `trained_until`, and all orders from then on."""
-    features = checkout_features(warehouse.orders, warehouse.lines).withColumn("label", label)
-    orders = materialize(features)
-    is_past = F.col("created_at") < instant(trained_until)
-    return orders.where(is_past & F.col("label").isNotNull()), orders.where(~is_past)
+
+@dataclass(frozen=True)
+class Outcome:
+    """Something to learn about orders: its `label`, and how to read an `estimate` off the model.
+
+    `first_guess` is given to every order while there is none to learn from, as in a new city.
+    """
+
+    name: str
+    label: Column
+    estimator: Estimator
+    estimate: Column
+    first_guess: float
+
+    def predict(
+        self, warehouse: Warehouse, trained_until: date, output_dir: str
+    ) -> tuple[DataFrame, str | None]:
+        """The orders from `trained_until` on with an `estimate`, and where the model was saved."""
+        features = checkout_features(warehouse.orders, warehouse.lines)
+        orders = materialize(features.withColumn("label", self.label))
+        is_past = _created_before(trained_until)
+        training, later = orders.where(is_past & F.isnotnull("label")), orders.where(~is_past)
+        if training.isEmpty():
+            log.warning("No order before %s to learn %s from", trained_until, self.name)
+            return later.withColumn("estimate", F.lit(self.first_guess)), None
+        model_path = new_model_path(output_dir, self.name)
+        model = OrderModel.fit(training, self.estimator, model_path)
+        return model.predict(later).withColumn("estimate", self.estimate), model_path
+
+
+def _created_before(day: date) -> Column:
+    return F.col("created_at") < instant(day)
 
 
 def predict_cancellation(
@@ -35,29 +63,36 @@ def predict_cancellation(
     output_dir: str | None = None,
     trained_until: date = DEFAULT_TRAINED_UNTIL,
 ) -> DataFrame:
-    """Learn the risk of cancellation from orders before `trained_until`, and score the rest."""
-    folder, name = output_folder(spark, output_dir), "cancellation"
-    was_canceled = F.col("canceled_at").isNotNull()
-    warehouse = Warehouse(spark, data_dir)
-    training, later = _split_by_time(warehouse, was_canceled.cast("double"), trained_until)
-    model_path = new_model_path(folder, name)
-    model = OrderModel.fit(training, LogisticRegression(regParam=0.003, tol=1e-5), model_path)
-
-    scored = model.predict(later).select(
+    """Learn the risk of cancellation from orders before `trained_until`, and score the rest.
+
+    A risky order can be confirmed with the customer before it is picked. The score uses only what
+    is known at checkout, and stands next to what really happened.
+    """
+    folder, was_canceled = output_folder(spark, output_dir), F.col("canceled_at").isNotNull()
+    risk = Outcome(
+        "cancellation",
+        label=was_canceled.cast("double"),
+        estimator=LogisticRegression(regParam=0.003, tol=1e-5),
+        estimate=1 - vector_to_array("probability")[0],
+        first_guess=0.1,
+    )
+    later, model_path = risk.predict(Warehouse(spark, data_dir), trained_until, folder)
+    scored = later.select(
         "order_id",
         was_canceled.alias("was_canceled"),
-        (1 - vector_to_array("probability")[0]).alias("cancel_probability"),
+        F.col("estimate").alias("cancel_probability"),
     )
-    scored = save(scored, folder, f"{name}_predictions")
+    scored = save(scored, folder, f"{risk.name}_predictions")
+
     outcomes = scored.withColumn("label", F.col("was_canceled").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability").evaluate(outcomes)
     quality = outcomes.agg(
         F.count("*").alias("held_out_orders"),
-        F.lit(area).alias("area_under_roc"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
         F.avg("cancel_probability").alias("mean_probability"),
         F.avg("label").alias("canceled_share"),
     )
-    save_quality(quality, folder, name, model_path)
+    save_quality(quality, folder, risk.name, model_path)
     return scored
 
 
@@ -72,24 +107,29 @@ def predict_delivery_minutes(
     The model learns the logarithm of the time: promises stay positive, and an order that was
     closed a day late does not drag its store's promises up.
     """
-    folder, name = output_folder(spark, output_dir), "delivery_time"
+    warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
     seconds = seconds_between("created_at", "delivered_at").cast("double")
     minutes = F.when(seconds >= 0, seconds / 60)
-    log_minutes = F.when(minutes < 1, 0.0).otherwise(F.log(minutes))
-    training, later = _split_by_time(Warehouse(spark, data_dir), log_minutes, trained_until)
-    model_path = new_model_path(folder, name)
-    model = OrderModel.fit(training, LinearRegression(regParam=1e-4), model_path)
-
-    promised = model.predict(later).select(
-        "order_id", minutes.alias("actual_minutes"), F.exp("prediction").alias("predicted_minutes")
+    duration = Outcome(
+        "delivery_time",
+        label=F.when(minutes < 1, 0.0).otherwise(F.log(minutes)),
+        estimator=LinearRegression(regParam=1e-4),
+        estimate=F.exp("prediction"),
+        first_guess=60.0,
+    )
+    later, model_path = duration.predict(warehouse, trained_until, folder)
+    promised = later.select(
+        "order_id", minutes.alias("actual_minutes"), F.col("estimate").alias("predicted_minutes")
     )
-    promised = save(promised, folder, f"{name}_predictions")
-    median = training.agg(F.percentile_approx(minutes, 0.5)).first()[0]
+    promised = save(promised, folder, f"{duration.name}_predictions")
+
+    past = warehouse.orders.where(_created_before(trained_until))
+    median = F.lit(past.agg(F.percentile_approx(minutes, 0.5)).first()[0])
     actual = F.col("actual_minutes")
     quality = promised.agg(
         F.count(actual).alias("held_out_orders"),
         F.avg(F.abs(actual - F.col("predicted_minutes"))).alias("mean_absolute_error"),
         F.avg(F.abs(actual - median)).alias("training_median_error"),
     )
-    save_quality(quality, folder, name, model_path)
+    save_quality(quality, folder, duration.name, model_path)
     return promised

@@ -22,8 +22,10 @@ def with_surrogate_key(
     A 64-bit hash would collide at a few billion rows, and a global row number needs a global
     sort. Here rows are hashed into lanes and numbered within their lane, and lanes interleave.
     The ids have gaps, but the same rows get the same ids on any cluster and after any retry.
+    Each partition comes back in key order, so that readers of a range of keys can skip pages.
     """
     lane = Window.partitionBy("_lane").orderBy(*natural_key)
     place = (F.row_number().over(lane) - 1).cast("long") * ID_LANES + F.col("_lane")
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*natural_key), F.lit(ID_LANES)))
-    return laned.select((place + F.lit(above) + 1).alias(name), *rows.columns)
+    keyed = laned.select((place + F.lit(above) + 1).alias(name), *rows.columns)
+    return keyed.sortWithinPartitions(*natural_key)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
+import shutil
 import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -105,11 +107,12 @@ def session_database(spark: SparkSession) -> Database:
 def embedded_database(spark: SparkSession) -> Database:
     """A new, empty Derby database inside a local session's own process, for trying jobs out.
 
-    It opens no port, so executors in other processes could not reach it.
+    It opens no port, so executors in other processes could not reach it. It is gone at exit.
     """
     if not runs_in_one_process(spark):
         raise SetupError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     folder = tempfile.mkdtemp(prefix="doorstep-database-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     return Database(f"jdbc:derby:{folder}/data;create=true", connections=2)

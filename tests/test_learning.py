@@ -11,7 +11,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
 from doorstep import jobs
-from doorstep.errors import DataQualityError
 from doorstep.learning.categories import with_words
 from doorstep.learning.order_model import OrderModel, checkout_features
 from doorstep.learning.recommendations import PRIOR_ITEMS
@@ -86,10 +85,16 @@ def test_predictions_cover_odd_orders_and_ignore_what_happened_later(
     assert predictions(write_inputs(tmp_path, **tables)) == pytest.approx(found)
 
 
-def test_a_model_needs_orders_to_learn_from(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job, expected",
+    [("predict_cancellation", (1, False, 0.1)), ("predict_delivery_minutes", (1, None, 60))],
+)
+def test_without_a_history_every_order_gets_the_first_guess(
+    spark, tmp_path, empty_data, job, expected
+):
     data = write_inputs(tmp_path, norm_orders=[order(1, CUT_OFF)])
-    with pytest.raises(DataQualityError):
-        jobs.predict_cancellation(spark, data)
+    assert rows_of(getattr(jobs, job)(spark, data)) == [expected]
+    assert getattr(jobs, job)(spark, empty_data).isEmpty()
 
 
 def test_a_history_without_cancellations_predicts_none(spark, tmp_path):
