@@ -91,11 +91,13 @@ from doorstep.warehouse.upsert import (
 )
 
 __all__ = [
+    # The whole batch, and staging
     "nightly_full_run",
     "load_feed_to_staging",
     "load_text_to_staging",
     "trial_load",
     "sample_feed_orders",
+    # The normalised tables
     "normalize_upsert",
     "normalize_incremental",
     "normalize_insert_only",
@@ -109,6 +111,7 @@ __all__ = [
     "export_wide_feed",
     "user_phone_history",
     "feed_warehouse_diff",
+    # Marts, views and reports
     "orders_daily",
     "orders_daily_sql",
     "orders_daily_v1",
@@ -127,8 +130,10 @@ __all__ = [
     "top_products_monthly",
     "daily_top_products_report",
     "latest_orders_report",
+    # Relational databases
     "load_feed_to_database",
     "build_marts_in_database",
+    # Checks
     "validate_marts",
     "reconcile_mart_turnover",
     "check_orphan_references",
@@ -142,6 +147,7 @@ __all__ = [
     "check_daily_volume",
     "feed_profile",
     "approx_heavy_keys",
+    # Analyses
     "standardize_addresses",
     "product_extremes_by_period",
     "category_monthly_share",
@@ -168,6 +174,7 @@ __all__ = [
     "substitution_groups",
     "nearest_selling_substitute",
     "substitute_importance",
+    # Models
     "score_cancellation_abuse",
     "fill_item_categories",
     "forecast_store_orders",
@@ -175,6 +182,7 @@ __all__ = [
     "predict_delivery_minutes",
     "recommend_items",
     "customer_segments",
+    # Streams
     "stream_feed_to_staging",
     "stream_dedup_feed",
     "stream_upsert_orders",

@@ -22,7 +22,7 @@ from doorstep.functions.times import instant
 from doorstep.learning.order_model import DEFAULT_TRAINED_UNTIL
 from doorstep.learning.reports import save_quality
 from doorstep.marts.facts import original_lines
-from doorstep.operators.combine import union_all
+from doorstep.operators.combine import as_lookup, union_all
 from doorstep.operators.ordered import running_totals
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import output_folder, save
@@ -67,9 +67,10 @@ def scored_candidates(owned: DataFrame, size: int) -> DataFrame:
     leaning = F.zeroifnull(F.col("shelf_held")) / F.col("shelf_buyers_in_all")
     per_buyer = (leaning + PRIOR_ITEMS / all_purchases) / (F.col("held") + PRIOR_ITEMS)
     score = F.col("buyers") * per_buyer
+    by_place = as_lookup(best_sellers.withColumnRenamed("place_so_far", "place"))
     return (
         _first_places(holdings, F.col("held") + size)
-        .join(best_sellers.withColumnRenamed("place_so_far", "place"), ["list", "place"])
+        .join(by_place, ["list", "place"])
         .select(*_PAIR, "shelf", "buyers")
         .distinct()
         .join(owned, _PAIR, "left_anti")

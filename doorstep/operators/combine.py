@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -32,6 +34,15 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
 
 
+def as_lookup(rows: DataFrame, most_broadcast_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Count `rows`; in a join they are then broadcast if few, and otherwise neither side is.
+
+    It is for joins with an exploded side. Spark estimates that side by its size before it was
+    exploded, and might broadcast it.
+    """
+    return rows.hint("broadcast" if rows.count() <= most_broadcast_rows else "merge")
+
+
 def in_id_range_of(rows: DataFrame, key: str) -> Column:
     """True from the smallest to the largest `key` in `rows`, which are scanned to find those.
 

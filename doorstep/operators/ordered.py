@@ -87,9 +87,11 @@ def row_numbers(
     rows = materialize(rows)
     if rows.groupBy(*group).count().where(F.col("count") > rows_per_task).isEmpty():
         whole_group = Window.partitionBy(*group)
-        return rows.withColumns(
-            {name: F.row_number().over(whole_group.orderBy(*by)) for name, by in orders.items()}
-        ).withColumns({name: F.col(name).cast("long") for name in orders})
+        numbers = [
+            F.row_number().over(whole_group.orderBy(*order)).cast("long").alias(name)
+            for name, order in orders.items()
+        ]
+        return rows.select("*", *numbers)
     for name, order in orders.items():
         rows = _number_slices(rows, group, order, name)
     return rows

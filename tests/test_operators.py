@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.functions.rows import digest
-from doorstep.operators.combine import join_skewed
+from doorstep.operators.combine import as_lookup, join_skewed
 from doorstep.operators.intervals import fill_calendar, unite_intervals
 from doorstep.operators.keys import with_surrogate_key
 from doorstep.operators.merge import replace_groups, upsert
@@ -158,6 +158,13 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_totals(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("size, join", [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, capsys, size, join):
+    spark.range(2).join(as_lookup(spark.range(size), most_broadcast_rows=5), "id").explain()
+    plan = capsys.readouterr().out
+    assert join in plan and "BuildLeft" not in plan
+
+
 def test_digest_tells_apart_nulls_empty_text_and_shifted_values(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("ab", "c"), ("a", "bc")]
     digests = rows_of(frame(spark, rows * 2, "x string, y string").select(digest(["x", "y"])))
