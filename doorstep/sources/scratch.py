@@ -6,7 +6,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -45,31 +45,36 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back; the copy goes when Spark exits.
 
     This cuts the lineage in a way that survives lost executors. Unlike a cache, the copy is
     columnar and has a measured size, so Spark broadcasts it if it is small and shuffles it if not.
+    `options` are for the Parquet writer.
     """
     spark = rows.sparkSession
     own_folder = fresh_folder(spark, "step")
-    copy = _copy(rows, own_folder, spark)
+    copy = _copy(rows, own_folder, spark, options)
     filesystem, path = files.locate(spark, own_folder)
     filesystem.deleteOnExit(path)
     return copy
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+def temporary_copy(
+    rows: DataFrame, spark: SparkSession, options: Mapping[str, str] | None = None
+) -> Iterator[DataFrame]:
     """Like `materialize`, but read through `spark`, and the copy is removed after the block."""
     own_folder = fresh_folder(spark, "batch")
     try:
-        yield _copy(rows, own_folder, spark)
+        yield _copy(rows, own_folder, spark, options)
     finally:
         filesystem, path = files.locate(spark, own_folder)
         filesystem.delete(path, True)
 
 
-def _copy(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(folder)
+def _copy(
+    rows: DataFrame, folder: str, spark: SparkSession, options: Mapping[str, str] | None
+) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
