@@ -24,6 +24,7 @@ from doorstep.llm.tokens import TOKEN_ID, TextEncoder, WordEncoder
 
 SEQUENCE_TOKENS = 2048
 GROUP_DOCUMENTS = 4096
+SLICE_BYTES = 8 << 20
 
 
 class BinTree:
@@ -71,13 +72,18 @@ def cut_pieces(
     `tokenizers` file on the submitting machine. Set `by_word` if that tokenizer drops white space.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> TextEncoder:
+        # A worker keeps a broadcast between tasks, and with it the words that it has encoded.
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = (WordEncoder if by_word else TextEncoder)(kept["definition"])
+        return kept["encoder"]
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encoder = None
-        for batch in slices(batches, "text"):
-            encoder = encoder or (WordEncoder if by_word else TextEncoder)(shared.value)
-            encoded = encoder.encode(batch["text"])
+        for batch in slices(batches, "text", SLICE_BYTES):
+            encoded = encoder().encode(batch["text"])
             ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
             doc_tokens = encoded.lengths + 1
             n_pieces = (doc_tokens + capacity - 1) // capacity
