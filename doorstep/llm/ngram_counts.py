@@ -40,6 +40,10 @@ from doorstep.operators.combine import union_all
 BLOCK_BYTES = 8 << 20
 KEYS_PER_BUCKET = 1_000_000
 FINGERPRINT_BYTES = 6
+# A count takes one byte. The few that reach this value are listed beside the bytes in full.
+LARGE_COUNT = 255
+
+_COUNTS = "counts binary, large_counts array<long>"
 
 # From the word hashes of some documents to the keys that are counted for each.
 Explode = Callable[[Ragged], Ragged]
@@ -102,21 +106,21 @@ def count_table(blocks: WordBlocks, explode: Explode, min_count: int, save: Save
         for _, _, words in _decoded(batches):
             keys, counts = np.unique(explode(words).values, return_counts=True)
             buckets, by_bucket = _by_bucket(keys, n_buckets)
-            yield buckets, _pack(by_bucket), by_bucket.with_values(counts).to_arrow()
+            yield buckets, _pack(by_bucket), *_pack_counts(by_bucket.with_values(counts))
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
-            addends = np.concatenate([counts, batch["counts"].flatten().to_numpy()])
+            addends = np.append(counts, _unpack_counts(batch))
             keys, codes = np.unique(np.append(keys, _unpack(batch["keys"])), return_inverse=True)
             counts = np.bincount(codes, addends).astype(np.int64)
         kept = Ragged.of_lengths(keys, [len(keys)]).where(counts >= min_count)
         kept_counts = kept.with_values(counts[counts >= min_count])
-        yield batch["bucket"][:1], _pack(kept), kept_counts.to_arrow()
+        yield batch["bucket"][:1], _pack(kept), *_pack_counts(kept_counts)
 
-    columns = "bucket long, keys binary, counts array<{}>"
-    per_block = map_batches(blocks.rows, count_in_blocks, columns.format("int"))
-    totals = map_groups(per_block, ["bucket"], add_up, columns.format("long"))
+    columns = f"bucket long, keys binary, {_COUNTS}"
+    per_block = map_batches(blocks.rows, count_in_blocks, columns)
+    totals = map_groups(per_block, ["bucket"], add_up, columns)
     return CountTable(save(totals), n_buckets, explode)
 
 
@@ -144,8 +148,8 @@ def join_counts(
         for number, explode in enumerate(explodes):
             ngrams = explode(words)
             keys, codes = np.unique(ngrams.values, return_inverse=True)
-            counts = Ragged.from_arrow(rows["counts"].filter(pc.equal(rows["table"], number)))
-            counted.append(Counted(ngrams.with_values(codes), keys, counts.values))
+            counts = _unpack_counts(rows.filter(pc.equal(rows["table"], number)))
+            counted.append(Counted(ngrams.with_values(codes), keys, counts))
         yield summarize(doc_ids, counted)
 
     # Buckets are ranges of keys, so in bucket order the counts line up with the sorted keys.
@@ -170,20 +174,20 @@ def _matches(blocks: WordBlocks, table: CountTable) -> DataFrame:
                 # The table's row, if any, has no block and sorts first. A last key ends the search.
                 n_table_rows = batch["block"].null_count
                 known = np.append(_unpack(batch["keys"][:n_table_rows]), ~np.uint64(0))
-                counts = np.append(batch["counts"][:n_table_rows].flatten().to_numpy(), 0)
+                counts = np.append(_unpack_counts(batch.slice(0, n_table_rows)), 0)
                 batch = batch.slice(n_table_rows)
             wanted = _unpack(batch["keys"])
             places = np.searchsorted(known, wanted)
             found = np.where(known[places] == wanted, counts[places], 0)
             lengths = pc.binary_length(batch["keys"]).to_numpy() // FINGERPRINT_BYTES
-            yield batch["block"], batch["bucket"], Ragged.of_lengths(found, lengths).to_arrow()
+            yield batch["block"], batch["bucket"], *_pack_counts(Ragged.of_lengths(found, lengths))
 
     # The table of a smaller corpus is copied, so that the lookups still spread over enough tasks.
     copies = math.ceil(blocks.n_buckets / n_buckets)
     copied = table.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     exploded = map_batches(blocks.rows, distinct_keys, "block long, bucket long, keys binary")
     both = union_all([copied, exploded.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))])
-    columns = "block long, bucket long, counts array<long>"
+    columns = f"block long, bucket long, {_COUNTS}"
     return map_groups(both, ["bucket", "copy"], look_up, columns, order=["block"])
 
 
@@ -215,3 +219,17 @@ def _unpack(packed: pa.Array) -> np.ndarray:
     whole = np.zeros((len(low_bytes) // FINGERPRINT_BYTES, 8), np.uint8)
     whole[:, :FINGERPRINT_BYTES] = low_bytes.reshape(-1, FINGERPRINT_BYTES)
     return whole.view("<u8").ravel()
+
+
+def _pack_counts(counts: Ragged) -> tuple[pa.Array, pa.Array]:
+    small = counts.with_values(np.minimum(counts.values, LARGE_COUNT).astype(np.uint8))
+    places = np.flatnonzero(small.values == LARGE_COUNT)
+    large = Ragged(counts.values[places], np.searchsorted(places, counts.offsets))
+    return small.to_binary(), large.to_arrow()
+
+
+def _unpack_counts(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    small = np.frombuffer(b"".join(rows["counts"].to_numpy(zero_copy_only=False)), np.uint8)
+    counts = small.astype(np.int64)
+    counts[small == LARGE_COUNT] = pc.list_flatten(rows["large_counts"]).to_numpy()
+    return counts
