@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorstep.operators.combine import MOST_BROADCAST_ROWS
 from doorstep.sources.feeds import input_path
 
 
@@ -21,6 +22,14 @@ def texts_of(rows: DataFrame, key: str = "doc_id", text: str = "text", *others:
     )
 
 
+def as_decisions(rows: DataFrame, n_entries: int) -> DataFrame:
+    """Prepare `rows`, which hold `n_entries` ids or spans in all, for a join with the documents.
+
+    Few are broadcast, so that no text moves. More are joined by hash, so that none is sorted.
+    """
+    return rows.hint("broadcast" if n_entries <= MOST_BROADCAST_ROWS else "shuffle_hash")
+
+
 def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `doc_id` is in `ids`."""
     return _filter_by_id(docs, ids, "left_semi")
@@ -57,4 +66,5 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = unused_name(docs, "listed_id")
-    return docs.join(ids.select("doc_id").toDF(listed), F.col("doc_id") == F.col(listed), how)
+    decisions = as_decisions(ids.select("doc_id").toDF(listed), ids.count())
+    return docs.join(decisions, F.col("doc_id") == F.col(listed), how)

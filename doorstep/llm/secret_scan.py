@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.rows import any_of, stacked
-from doorstep.llm.corpus import texts_of, unused_name
+from doorstep.llm.corpus import as_decisions, texts_of, unused_name
 from doorstep.llm.steps import save_result
 from doorstep.operators.combine import join_skewed
 from doorstep.operators.ordered import before, so_far
@@ -112,10 +112,9 @@ def redact_secrets(
     clear = F.struct(F.zeroifnull(masked_until).alias("start"), F.col("value_start").alias("end"))
     begins_mask = F.coalesce(F.col("value_start") > masked_until, F.lit(True))
     name = unused_name(docs, "edit")
+    masked = save_result(find_secrets(docs, example_owners).where(F.col("verdict") != "example"))
     edits = (
-        find_secrets(docs, example_owners)
-        .where(F.col("verdict") != "example")
-        .withColumn("clear", F.when(begins_mask, clear))
+        masked.withColumn("clear", F.when(begins_mask, clear))
         .groupBy(*document)
         .agg(F.sort_array(F.collect_list("clear")).alias("clear"), F.max("end").alias("last_end"))
         .select(F.struct("*").alias(name))
@@ -127,7 +126,7 @@ def redact_secrets(
     same_row = (F.col("doc_id") == edit["doc_id"]) & (F.xxhash64(text) == edit["text_hash"])
     edited = (
         docs.where(F.col("doc_id").isNotNull())
-        .join(edits, same_row, "left")
+        .join(as_decisions(edits, masked.count()), same_row, "left")
         .withColumn("text", F.when(edit.isNull(), text).otherwise(redacted))
     )
     if "n_chars" in docs.columns:
