@@ -1,45 +1,95 @@
-"""Item categories learned from the words of item titles."""
+"""Item categories learned from the words of item titles, by naive Bayes.
+
+The model is two tables, so there may be any number of categories and words. A title's score for a
+category is that category's prior, plus a penalty per known word as if the category had seen none of
+them, plus a bonus for each that it has seen. Only the bonuses need a join.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.errors import DataQualityError
 from doorstep.learning.reports import new_model_path, save_quality
+from doorstep.operators.combine import as_lookup, join_skewed
+from doorstep.operators.winners import greatest_row
+from doorstep.sources import files
+from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import output_folder, save
 from doorstep.sources.warehouse import Warehouse
 
 HOLD_OUT_ONE_IN = 5
-# Every executor gets the whole model, one weight per category and known word, so both are bounded.
-MAX_CATEGORIES = 10_000
-MAX_WEIGHTS = 20_000_000
+SMOOTHING = 0.3
+
+
+class CategoryModel(NamedTuple):
+    """`bonuses` has a row per word and category that has seen it, `priors` one per category."""
+
+    bonuses: DataFrame
+    priors: DataFrame
+
+    @classmethod
+    def train(cls, labelled: DataFrame, path: str) -> CategoryModel:
+        """Count the `words` of each `item_category`, and save the model in a new folder."""
+        category = F.col("item_category").alias("category")
+        pairs = labelled.select(category, F.explode("words").alias("word"))
+        counts = materialize(pairs.groupBy("word", "category").count())
+        vocabulary = max(counts.select("word").distinct().count(), 1)
+        unseen = SMOOTHING / (F.sum(F.size("words")) + SMOOTHING * vocabulary)
+        model = cls(
+            counts.select("word", "category", _log(1 + F.col("count") / SMOOTHING).alias("bonus")),
+            labelled.groupBy(category).agg(
+                _log(F.count("*")).alias("prior"), _log(unseen).alias("penalty")
+            ),
+        )
+        for name, table in model._asdict().items():
+            table.write.parquet(files.join(path, name))
+        return cls.load(labelled.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CategoryModel:
+        return cls(*(spark.read.parquet(files.join(path, name)) for name in cls._fields))
+
+    def transform(self, items: DataFrame) -> DataFrame:
+        """Add `predicted_category` by the items' `words`; null if the model has no category."""
+        uses = items.select("words").distinct().withColumn("word", F.explode_outer("words"))
+        vocabulary = as_lookup(self.bonuses.select("word", F.lit(1).alias("known")).distinct())
+        titles = materialize(
+            uses.join(vocabulary, "word", "left").groupBy("words").agg(F.count("known").alias("n"))
+        )
+        base = F.col("prior") + F.col("n") * F.col("penalty")
+        sharing_a_word = join_skewed(
+            titles.withColumn("word", F.explode("words"))
+            .join(as_lookup(self.bonuses), "word")
+            .groupBy("words", "n", "category")
+            .agg(F.sum("bonus").alias("bonus")),
+            self.priors,
+            "category",
+        ).withColumn("score", base + F.col("bonus"))
+
+        # Of the categories that share no word with a title, only the best for its length can win.
+        lengths = F.lit([n for (n,) in titles.select("n").distinct().collect()] or [0])
+        by_length = self.priors.withColumn("n", F.explode(lengths)).withColumn("score", base)
+        fallback = join_skewed(titles, greatest_row(by_length, ["n"], ["score", "category"]), "n")
+
+        scored = ["words", "score", "category"]
+        candidates = sharing_a_word.select(scored).union(fallback.select(scored))
+        best = greatest_row(candidates, ["words"], scored[1:])
+        predictions = best.select("words", F.col("category").alias("predicted_category"))
+        return join_skewed(items, predictions, "words", "left")
 
 
 def with_words(items: DataFrame) -> DataFrame:
-    """Add the title's `words`. All titles share the empty word, so some word is always known."""
+    """Add the title's distinct `words`, in order."""
     words = F.regexp_extract_all(F.lower("item_title"), F.lit(r"(\p{L}+)"))
-    return items.withColumn("words", F.array_append(words, ""))
-
-
-def train_classifier(labelled: DataFrame) -> PipelineModel:
-    """Naive Bayes from `words` to `predicted_category`; training is counting, in one pass."""
-    count = labelled.select("item_category").distinct().count()
-    if count > MAX_CATEGORIES:
-        raise DataQualityError(f"{count} different categories are free text, not a classification")
-    categories = StringIndexer(inputCol="item_category", outputCol="label").fit(labelled)
-    known_words = MAX_WEIGHTS // count
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=known_words),
-        NaiveBayes(modelType="multinomial", smoothing=0.3),
-        IndexToString(
-            inputCol="prediction", outputCol="predicted_category", labels=categories.labels
-        ),
-    ]
-    return Pipeline(stages=stages).fit(categories.transform(labelled))
+    return items.withColumn("words", F.sort_array(F.array_distinct(words)))
+
+
+def _log(value: Column) -> Column:
+    """As a decimal, so that sums and ties do not depend on the order of rows."""
+    return F.log(value).cast("decimal(12,9)")
 
 
 def fill_item_categories(
@@ -56,14 +106,9 @@ def fill_item_categories(
         .otherwise("train")
     )
     items = with_words(Warehouse(spark, data_dir).items).withColumn("item_role", role)
-    training = items.where(F.col("item_role") == "train")
-    if training.isEmpty():
-        model_path = None
-        predicted = items.withColumn("predicted_category", F.lit(None).cast("string"))
-    else:
-        model, model_path = train_classifier(training), new_model_path(folder, name)
-        model.save(model_path)
-        predicted = model.transform(items)
+    model_path = new_model_path(folder, name)
+    model = CategoryModel.train(items.where(F.col("item_role") == "train"), model_path)
+    predicted = model.transform(items)
 
     columns = ["item_id", "item_role", "item_category", "predicted_category"]
     predicted = save(predicted.select(columns), folder, f"{name}_predictions")

@@ -7,11 +7,10 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
 from doorstep import jobs
-from doorstep.learning.categories import with_words
+from doorstep.learning.categories import CategoryModel, with_words
 from doorstep.learning.order_model import OrderModel, checkout_features
 from doorstep.learning.recommendations import PRIOR_ITEMS
 from doorstep.sources.warehouse import Warehouse
@@ -236,7 +235,8 @@ def test_categories_come_from_training_titles_alone(spark, tmp_path, out):
         (6, "unlabelled", "Молочное"),
         (10, "unlabelled", "Выпечка"),
     ]
-    saved = PipelineModel.load(published(spark, out, "item_category_quality").first().model_path)
+    model_path = published(spark, out, "item_category_quality").first().model_path
+    saved = CategoryModel.load(spark, model_path)
     new_item = with_words(frame(spark, [("хлеб",)], "item_title string"))
     assert rows_of(saved.transform(new_item), "predicted_category") == [("Выпечка",)]
 
@@ -277,3 +277,13 @@ def test_every_customer_gets_a_finite_abuse_score_and_a_rank(spark, data_dirs, t
     assert sorted(row[1:2] for row in found) == sorted(users)
     assert [row[0] for row in found] == list(range(1, len(users) + 1))
     assert all(math.inf > a[2] >= b[2] >= 0 for a, b in zip(found, found[1:]))
+
+
+def test_any_number_of_categories_is_learned_from_words_seen_once(spark, tmp_path):
+    names = [str(n).translate(str.maketrans("0123456789", "абвгдежзик")) for n in range(10_001)]
+    items = [
+        {"item_id": 5 * n + 1, "item_title": name, "item_category": name}
+        for n, name in enumerate(names)
+    ]
+    found = jobs.fill_item_categories(spark, write_inputs(tmp_path, norm_items=items))
+    assert found.where("predicted_category = item_category").count() == len(names)
