@@ -5,7 +5,8 @@ so no list of cities or streets has to be kept:
 
 * names that differ only in case, punctuation or е/ё take their commonest spelling;
 * a rare city one typing slip away from a far commoner one becomes that one;
-* an address without a city takes the city of the stores that deliver to it.
+* an address that does not open with its city takes a known city that a later part names;
+* an address without any city takes the city of the stores that deliver to it.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.places import STORE_CITIES
 from doorstep.functions.rows import stacked
 from doorstep.operators.combine import join_skewed, union_all
-from doorstep.operators.winners import greatest_row
+from doorstep.operators.winners import greatest_row, smallest_row
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import save
@@ -37,19 +39,27 @@ STREET_KINDS = {
 CITY_NICKNAMES = {"мск": "Москва", "спб": "Санкт-Петербург", "питер": "Санкт-Петербург"}
 
 # A city counts as a slip of another if that one has this many times more addresses. Shorter
-# names differ by one letter too often (Омск, Орск), and longer text is not a name.
+# names differ by one letter too often (Омск, Орск).
 SLIP_DOMINANCE = 20
-SLIP_LENGTHS = (5, 40)
+SHORTEST_SLIP = 5
 
 _KIND = rf"(?<![\p{{L}}-])({'|'.join(STREET_KINDS.values())})(?![\p{{L}}-])\.?"
 _HOUSE_WORD = r"(?<!\p{L})(?:дом|д|владение|вл|павильон|склад)\.?\s*"
-_HOUSE = r"(\d+\p{L}?(?:/\d+)?)(?!\p{L})"
+# A block (корпус) or a building (строение) of a house.
+_ANNEX = r"[,\s]*(?:корпус|корп|к|строение|стр|с)\.?\s*\d+"
+_HOUSE = rf"(\d++(?:(?!{_ANNEX})\p{{L}})?(?:/\d+)?(?:{_ANNEX})*)(?!\p{{L}})"
 _NAMED_HOUSE = f"(?iu){_HOUSE_WORD}{_HOUSE}"
 # Where a street name ends: at a comma, or before a house number that is not an ordinal ("1-я").
 _NAME_END = rf"(?=\s*[,;]|\s+{_HOUSE_WORD}\d|\s+\d+(?!\d*-\p{{L}})|\s*\z)"
 _KIND_FIRST = rf"(?iu){_KIND}\s*+([^,;\s.][^,;]*?){_NAME_END}"
 _KIND_LAST = rf"(?iu),\s*+([^,;]+?)\s+{_KIND}{_NAME_END}"
-_VENUE = r"(?iu)\A\s*(?:ТЦ|ТРЦ|ТК|БЦ|ЖК)\s[^,]*,"
+# A street without a kind is a name between the city and a house number.
+_BARE_STREET = rf"(?iu),\s*(\p{{L}}[\p{{L}} .-]*?)\s*(,\s*(?:{_HOUSE_WORD})?\d.*)"
+# Parts that may come before the city: a mall, a postcode, the country or a region.
+_VENUE = r"(?:ТЦ|ТРЦ|ТК|БЦ|ЖК)\s[^,]*"
+_REGION = r"[^,]*(?<!\p{L})(?:область|обл|край|республика|респ|район|р-н)(?!\p{L})[^,\d]*"
+_BEFORE_CITY = rf"(?iu)\A(?:\s*(?:{_VENUE}|\d{{6}}|Россия|РФ|{_REGION})\s*,)+"
+_CITY_WORD = r"(?iu)\A\s*(?:г\.|(?:город|г)\s)"
 
 
 def spelling_key(name: Column | str) -> Column:
@@ -68,22 +78,25 @@ def parse_addresses(addresses: DataFrame) -> DataFrame:
     after_street = F.when(kind_last, _found(text, rf"{_KIND_LAST}(.*)", 3)).otherwise(
         _found(text, rf"{_KIND_FIRST}(.*)", 3)
     )
-    # The city opens the address, though perhaps after a mall, a postcode or the country.
-    opening = F.regexp_replace(text, rf"{_VENUE}|\A(?:\s*(?:\d{{6}}|Россия|РФ)\s*,)+", "")
-    opening = F.regexp_replace(F.substring_index(opening, ",", 1), rf"(?iu){_KIND}.*", "")
+    from_city = F.regexp_replace(text, _BEFORE_CITY, "")
+    opening = F.regexp_replace(F.substring_index(from_city, ",", 1), rf"(?iu){_KIND}.*", "")
+    bare_street, after_bare = (
+        F.when(written_kind.isNull(), _found(from_city, _BARE_STREET, group)) for group in (1, 2)
+    )
     parts = {
         "city": _found(opening, r"(?iu)\A\s*(?:г\.|(?:город|г)\s)?([\p{L} .-]*)\z"),
-        "street": F.coalesce(_found(text, _KIND_LAST), _found(text, _KIND_FIRST, 2)),
-        "_kind": written_kind,
-        "_rest": after_street,
+        "street": F.coalesce(_found(text, _KIND_LAST), _found(text, _KIND_FIRST, 2), bare_street),
+        "_kind": F.coalesce(written_kind, F.when(bare_street.isNotNull(), "ул")),
+        "_rest": F.coalesce(after_street, after_bare),
     }
     kind, rest = F.col("_kind"), F.col("_rest")
     house = rf"(?iu)\A[,\s]*(?:{_HOUSE_WORD})?{_HOUSE}"
+    number = F.upper(F.coalesce(_found(rest, house), _found(text, _NAMED_HOUSE)))
     details = {
         "street_kind": F.coalesce(
             *(F.when(kind.isin(forms.split("|")), name) for name, forms in STREET_KINDS.items())
         ),
-        "house": F.upper(F.coalesce(_found(rest, house), _found(text, _NAMED_HOUSE))),
+        "house": F.regexp_replace(number, r"[,\s]*([КС])\p{L}*\.?\s*(?=\d)", " $1"),
         "flat": F.coalesce(
             _found(text, r"(?iu)(?<!\p{L})(?:квартира|кв)\.?\s*(\d+)"),
             _found(rest, rf"{house}-(\d+)", 2),
@@ -108,7 +121,7 @@ def _usual_spellings(parsed: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _without_slips(cities: DataFrame) -> DataFrame:
+def _without_slips(cities: DataFrame, shortest: int) -> DataFrame:
     """Give each city key the name of a far commoner city one typing slip away, if there is one.
 
     Such keys have a form in common once at most one letter is dropped from each. Only the
@@ -116,18 +129,36 @@ def _without_slips(cities: DataFrame) -> DataFrame:
     """
     key = F.col("key")
     dropping_one = F.transform(
-        F.sequence(F.lit(1), F.length(key) + 1), lambda at: F.overlay(key, F.lit(""), at, F.lit(1))
-    )
-    forms = cities.where(F.length(key).between(*SLIP_LENGTHS)).withColumn(
-        "form", F.explode(dropping_one)
+        F.sequence(F.lit(1), F.length(key) + 1),
+        lambda at: F.xxhash64(F.overlay(key, F.lit(""), at, F.lit(1))),
     )
+    forms = cities.where(F.length(key) >= shortest).withColumn("form", F.explode(dropping_one))
     leaders = greatest_row(forms, ["form"], ["addresses", "name"]).toDF("form", "most", "meant")
     slips = forms.join(leaders, "form").where(F.col("most") >= SLIP_DOMINANCE * F.col("addresses"))
     corrected = cities.join(greatest_row(slips, ["key"], ["most", "meant"]), "key", "left")
     return corrected.select("key", F.coalesce("meant", "name").alias("name"))
 
 
-def standard_addresses(deliveries: DataFrame) -> DataFrame:
+def _with_later_cities(parsed: DataFrame) -> DataFrame:
+    """Fill in a missing city from the first part that is marked as a city, or is a known one."""
+    parts = (
+        parsed.where(F.col("city").isNull())
+        .select("address", F.posexplode(F.split("address", "[,;]")).alias("place", "part"))
+        .withColumn("later_city", F.trim(F.regexp_replace("part", _CITY_WORD, "")))
+        .withColumn("key", spelling_key("later_city"))
+        .where(F.col("key") != "")
+    )
+    opening = parsed.select(spelling_key("city").alias("key"), F.lit(True).alias("opens")).distinct()
+    always_known = [spelling_key(F.lit(name)) for name in (*STORE_CITIES, *CITY_NICKNAMES)]
+    named = join_skewed(parts, opening, "key", "left").where(
+        F.col("opens") | F.col("key").isin(always_known) | F.col("part").rlike(_CITY_WORD)
+    )
+    first = smallest_row(named, ["address"], ["place", "later_city"])
+    filled = parsed.join(first, "address", "left")
+    return filled.withColumn("city", F.coalesce("city", "later_city")).select(parsed.columns)
+
+
+def standard_addresses(deliveries: DataFrame, shortest_slip: int = SHORTEST_SLIP) -> DataFrame:
     """The standard form of each address in rows of `address_text` and `store_address`."""
     routes = materialize(deliveries.groupBy("address_text", "store_address").count())
     ends = stacked(
@@ -140,13 +171,13 @@ def standard_addresses(deliveries: DataFrame) -> DataFrame:
         .groupBy("address")
         .agg(F.bool_or("is_store").alias("is_store"), F.sum("count").alias("row_count"))
     )
-    parsed = materialize(parse_addresses(addresses))
+    parsed = materialize(_with_later_cities(materialize(parse_addresses(addresses))))
     in_full = [F.when(spelling_key("city") == key, city) for key, city in CITY_NICKNAMES.items()]
     parsed = parsed.withColumn("city", F.coalesce(*in_full, "city")).withColumns(
         {"city_key": spelling_key("city"), "street_key": spelling_key("street")}
     )
     names = {
-        "city": _without_slips(materialize(_usual_spellings(parsed, "city"))),
+        "city": _without_slips(materialize(_usual_spellings(parsed, "city")), shortest_slip),
         "street": _usual_spellings(parsed, "street").select("key", "name"),
     }
     united = parsed.drop(*names)
@@ -185,11 +216,15 @@ def _delivering_cities(routes: DataFrame, united: DataFrame) -> DataFrame:
 
 
 def standardize_addresses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    shortest_slip: int = SHORTEST_SLIP,
 ) -> DataFrame:
     """Write a lookup from every customer and store address to its city, street, house and flat.
 
-    Join it on the address text. `building_id` is the same for all spellings of one building.
+    Join it on the address text. `building_id` is the same for all spellings of one building. Typing
+    slips are mended in city names of at least `shortest_slip` letters.
     """
     warehouse = Warehouse(spark, data_dir)
     stores = warehouse.stores.select("store_id", "store_address")
@@ -200,4 +235,4 @@ def standardize_addresses(
             stores,
         ]
     )
-    return save(standard_addresses(deliveries), output_dir, "standard_addresses")
+    return save(standard_addresses(deliveries, shortest_slip), output_dir, "standard_addresses")

@@ -23,6 +23,10 @@ PARSED = {
     "Москва, ул. 8 Марта, д. 3/1": ("Москва", "ул.", "8 Марта", "3/1", None),
     "Москва, 1-я Новая улица 5": ("Москва", "ул.", "1-я Новая", "5", None),
     "ТЦ Заря, Нижний Новгород, ш. Южное, павильон 4": ("Нижний Новгород", "ш.", "Южное", "4", None),
+    "Московская область, Химки, ул. Новая, д. 5 корп. 2": ("Химки", "ул.", "Новая", "5 К2", None),
+    "Москва, ул. Новая, д. 15к2, кв. 3": ("Москва", "ул.", "Новая", "15 К2", "3"),
+    "Москва, ул. Новая, д. 5а, корпус 3, стр. 1": ("Москва", "ул.", "Новая", "5А К3 С1", None),
+    "Москва, Ленина, 5": ("Москва", "ул.", "Ленина", "5", None),
     "Ульяновск": ("Ульяновск", None, None, None, None),
     ", пер. Тихий": (None, "пер.", "Тихий", None, None),
     "": (None,) * 5,
@@ -72,3 +76,20 @@ def test_the_lookup_has_every_address_once(spark, data_dirs, tables):
     assert rows_of(lookup, "address") == sorted(addresses)
     if tables == "sample":
         assert lookup.where("building_id IS NULL").count() <= 0.02 * len(addresses)
+
+
+def test_a_city_named_late_is_not_replaced_by_that_of_the_store(spark, tmp_path):
+    expected = {
+        "Тверь, ул. Новая, д. 1": "Тверь",
+        "ул. Ленина, д. 5, Казань": "Казань",
+        "ул. Ленина, д. 5, тверь": "Тверь",
+        "ул. Ленина, д. 5, г. Клин": "Клин",
+        "ул. Ленина, д. 5, Позвонить": "Москва",
+    }
+    data = write_inputs(
+        tmp_path,
+        norm_orders=[order(n, address_text=text) for n, text in enumerate(expected)],
+        norm_stores=[{"store_id": 1, "store_address": "Москва, ул. Складская, д. 2"}],
+    )
+    lookup = jobs.standardize_addresses(spark, data).where("NOT is_store")
+    assert dict(rows_of(lookup, "address", "city")) == expected
