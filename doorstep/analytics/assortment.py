@@ -10,6 +10,7 @@ from doorstep.functions.times import each_period, period_start
 from doorstep.marts.facts import original_lines, sold_lines
 from doorstep.marts.products import standing
 from doorstep.operators.ordered import running_totals
+from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import Warehouse
 
 # An item is in a class while the items before it hold less than this percentage of turnover.
@@ -47,17 +48,17 @@ def category_shares(orders: DataFrame, lines: DataFrame, items: DataFrame) -> Da
         .groupBy("store_id", "month_start", "item_category")
         .agg(money.cents(F.sum(money.line_value()), digits=20).alias("turnover"))
     )
-    store_total = F.sum("turnover").over(Window.partitionBy("store_id", "month_start"))
+    months, store_month = materialize(months), ["store_id", "month_start"]
+    totals = materialize(months.groupBy(store_month).agg(F.sum("turnover").alias("store_total")))
     over_time = Window.partitionBy("store_id", "item_category").orderBy("month_start")
     follows_directly = F.lag("month_start").over(over_time) == F.add_months("month_start", -1)
     previous = F.when(follows_directly, F.lag("turnover").over(over_time))
-    return months.withColumns(
-        {
-            "turnover_share": money.ratio("turnover", store_total),
-            "previous_turnover": previous,
-            "growth": money.ratio(F.col("turnover") - previous, previous),
-        }
-    )
+    figures = {
+        "turnover_share": money.ratio("turnover", "store_total"),
+        "previous_turnover": previous,
+        "growth": money.ratio(F.col("turnover") - previous, previous),
+    }
+    return months.join(totals, store_month).withColumns(figures).drop("store_total")
 
 
 def abc_classes(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import Warehouse
 
 LARGE_BASKET = 50
+# The pairs of a basket are made in blocks of about this many, each under a join key of its own.
+BLOCK_PAIRS = 10_000
 
 
 def basket_members(lines: DataFrame) -> DataFrame:
@@ -39,8 +41,9 @@ def frequent_pairs(members: DataFrame, min_orders: int) -> DataFrame:
     largest first. A pair that qualifies must also meet in a basket that was not set aside, so
     only those baskets propose pairs, and the others are merely looked up for the pairs proposed.
     """
-    sizes = members.groupBy("order_id").count().where(F.col("count") > LARGE_BASKET)
-    in_large = materialize(members.join(materialize(sizes), "order_id"))
+    size = F.col("count")
+    sizes = materialize(members.groupBy("order_id").count().where(size > LARGE_BASKET))
+    in_large = materialize(members.join(sizes, "order_id"))
     largest_first = Window.partitionBy("item_id").orderBy(F.desc("count"), "order_id")
     set_aside = materialize(
         in_large.withColumn("place", F.row_number().over(largest_first))
@@ -49,14 +52,22 @@ def frequent_pairs(members: DataFrame, min_orders: int) -> DataFrame:
     )
     spares = set_aside.groupBy("item_id").agg(F.count("*").alias("spare"))
     members = join_skewed(members, spares, "item_id", "left").fillna({"spare": 0})
+    parts = sizes.select("order_id", F.ceil(size / math.sqrt(BLOCK_PAIRS)).alias("parts"))
+    members = members.join(parts, "order_id", "left").fillna({"parts": 1})
 
     def side(rows: DataFrame, letter: str) -> DataFrame:
         return rows.withColumnsRenamed({"item_id": f"item_{letter}", "spare": f"spare_{letter}"})
 
+    def in_blocks(rows: DataFrame, letter: str, other: str) -> DataFrame:
+        """An item is in one part of its basket, and meets every part of the other side."""
+        own = rows.withColumn(f"part_{letter}", F.pmod(F.xxhash64("item_id"), "parts") + 1)
+        met = own.withColumn(f"part_{other}", F.explode(F.sequence(F.lit(1), "parts")))
+        return side(met.drop("parts"), letter)
+
     proposing = members.join(set_aside, ["order_id", "item_id"], "left_anti")
     proposed = (
-        side(proposing, "a")
-        .join(side(members, "b"), "order_id")
+        in_blocks(proposing, "a", "b")
+        .join(in_blocks(members, "b", "a").hint("merge"), ["order_id", "part_a", "part_b"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("seen"), F.min(F.least("spare_a", "spare_b")).alias("unseen"))
