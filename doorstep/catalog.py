@@ -23,7 +23,7 @@ def register_tables(
             spark.read.parquet(files.join(data_dir, entry)).createOrReplaceTempView(f"`{name}`")
     for table in published_tables(spark, data_dir):
         if wanted(table.name):
-            table.read().createOrReplaceTempView(f"`{table.name}`")
+            table.offer_as_view()
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:

@@ -27,6 +27,13 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def as_int(name: str) -> Column:
+    """The column as int. A value that does not fit fails the job, whatever the ANSI setting."""
+    narrow = F.col(name).try_cast("int")
+    overflow = F.raise_error(F.concat(F.lit(f"{name} does not fit an int: "), F.col(name)))
+    return F.when(narrow.eqNullSafe(F.col(name)), narrow).otherwise(overflow)
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact where floating point would not be."""
     return F.call_function("div", dividend, F.lit(divisor))

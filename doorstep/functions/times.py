@@ -5,7 +5,7 @@ None of them converts through the session's time zone, so daylight saving cannot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
@@ -25,6 +25,11 @@ def instant(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def is_among(day: Column | str, days: Iterable[date]) -> Column:
+    """Whether a date is one of `days`. They go as text: PySpark cannot pass years before 1000."""
+    return _column(day).isin([F.expr(f"DATE '{one.isoformat()}'") for one in days])
+
+
 def load_time() -> Column:
     """The present time in UTC as a literal, the same for every table it is stamped on."""
     return instant(datetime.now(timezone.utc).replace(tzinfo=None))

@@ -18,7 +18,7 @@ from doorstep.functions.times import instant
 from doorstep.marts.facts import dated, with_order_counts
 from doorstep.operators.combine import in_id_range_of, join_skewed
 from doorstep.operators.winners import greatest_row
-from doorstep.schemas import ORDER_ITEMS
+from doorstep.schemas import ORDER_ITEMS, ORDERS
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import save
 from doorstep.sources.warehouse import Warehouse
@@ -93,26 +93,26 @@ def recent_orders(orders: DataFrame, as_of: date) -> tuple[DataFrame, Column]:
 
 
 def orders_daily_lite(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
 ) -> DataFrame:
     """Write order counts per day, customer city and store straight from the feed file.
 
     It gives first figures before the feed is normalised. Each order counts once, in its latest
     version.
     """
-    mart = build_orders_daily_lite(read_feed(spark, data_dir))
+    mart = build_orders_daily_lite(read_feed(spark, data_dir, feed_path))
     return save(mart, output_dir, "orders_daily_lite")
 
 
 def product_sales_daily_lite(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
 ) -> DataFrame:
     """Write undiscounted turnover and units per day, city, store and item from the feed file.
 
     It gives first figures before the feed is normalised. Every feed row with an item counts as a
     line, repeats and replacements too, at the date and place of its order's latest version.
     """
-    mart = build_product_sales_daily_lite(read_feed(spark, data_dir))
+    mart = build_product_sales_daily_lite(read_feed(spark, data_dir, feed_path))
     return save(mart, output_dir, "product_sales_daily_lite")
 
 
@@ -124,7 +124,7 @@ def orders_daily_30d(
     Orders and customers per day, customer city and store, for dashboards that show only recent
     days. The window has no upper end.
     """
-    orders, _ = recent_orders(Warehouse(spark, data_dir).orders, as_of)
+    orders, _ = recent_orders(Warehouse(spark, data_dir).read_since(ORDERS, as_of - WINDOW), as_of)
     return save(count_orders(orders), output_dir, "orders_daily_30d")
 
 
@@ -137,6 +137,7 @@ def product_sales_daily_30d(
     window has no upper end.
     """
     warehouse = Warehouse(spark, data_dir)
-    orders, in_range = recent_orders(warehouse.orders, as_of)
-    mart = count_units(orders, warehouse.lines.where(in_range), warehouse.items)
+    orders, in_range = recent_orders(warehouse.read_since(ORDERS, as_of - WINDOW), as_of)
+    lines = warehouse.read_since(ORDER_ITEMS, as_of - WINDOW).where(in_range)
+    mart = count_units(orders, lines, warehouse.items)
     return save(mart.drop("turnover"), output_dir, "product_sales_daily_30d")

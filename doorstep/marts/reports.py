@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions import money
+from doorstep.functions.times import is_among, period_start
 from doorstep.marts.facts import last_order_date
 from doorstep.marts.products import QUANTITY, item_days, standing
+from doorstep.operators.combine import in_id_range_of
+from doorstep.schemas import ORDER_ITEMS, ORDERS
 from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import Warehouse
 
@@ -24,19 +27,29 @@ def daily_top_products_report(spark: SparkSession, data_dir: str, size: int = 10
     """List the first best sellers of a store's day, by date and then by falling quantity.
 
     These are rows that the product mart flags as a day's top product. An absurd quantity or title
-    among them is the quickest sign of a bad load.
+    among them is the quickest sign of a bad load. Only the first dates are built, and more only if
+    those do not fill the report.
     """
     warehouse = Warehouse(spark, data_dir)
     shown = ["item_id", "item_title", "category", QUANTITY, "item_turnover"]
-    best_sellers = (
-        item_days(warehouse.orders, warehouse.lines, warehouse.items)
-        .groupBy("sale_date", "store_id")
-        .agg(F.min(standing(*shown)).alias("best"))
-        .select("sale_date", "store_id", "best.*")
-        .join(warehouse.stores, "store_id", "left_semi")
-    )
-    report = _top(best_sellers, ["sale_date", F.desc(QUANTITY), "store_id"], size)
-    return report.select("row_no", "sale_date", "store_id", *shown)
+    day = period_start("day", "created_at")
+    days = sorted(first for (first,) in warehouse.orders.select(day).distinct().collect())
+    n_days = size
+    while True:
+        orders = warehouse.read_days(ORDERS, days[:n_days]).where(is_among(day, days[:n_days]))
+        lines = warehouse.read_days(ORDER_ITEMS, days[:n_days])
+        best_sellers = (
+            item_days(orders, lines.where(in_id_range_of(orders, "order_id")), warehouse.items)
+            .groupBy("sale_date", "store_id")
+            .agg(F.min(standing(*shown)).alias("best"))
+            .select("sale_date", "store_id", "best.*")
+            .join(warehouse.stores, "store_id", "left_semi")
+        )
+        report = materialize(_top(best_sellers, ["sale_date", F.desc(QUANTITY), "store_id"], size))
+        if n_days >= len(days) or report.count() == size:
+            break
+        n_days *= 4
+    return report.select("row_no", "sale_date", "store_id", *shown).orderBy("row_no")
 
 
 def latest_orders_report(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

@@ -3,89 +3,105 @@
 Each job registers its result, and the daily mart beneath it, as a temporary view under its own
 name, so that it can be queried with `spark.sql`. The daily mart is the one published in
 `data_dir`; where there is none, it is built from the normalised tables.
+
+The views are SQL over the marts' names. Defining one computes nothing, a reader's filter reaches
+the mart's folders, and a mart that the session publishes anew shows through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.functions.money import cents
 from doorstep.marts.daily import BUILDERS
 from doorstep.marts.layouts import ORDERS_DAILY, PRODUCT_SALES_DAILY, Mart
-from doorstep.marts.products import QUANTITY, STORE_MONTH
-from doorstep.operators.ordered import row_numbers
-from doorstep.sources.tables import Table
+from doorstep.sources.tables import VIEW_SETTING
 from doorstep.sources.warehouse import Warehouse
 
-ORDER_MONTH = ("order_year", "order_month", "city", "store_id")
-SALE_MONTH = ("sale_year", "sale_month", "city", "store_id")
-ITEM = ("item_id", "item_title", "category")
-
-
-def _sum(name: str) -> Column:
-    return F.sum(name).alias(name)
-
-
-def _money_sum(name: str) -> Column:
-    return cents(F.sum(name), digits=20).alias(name)
-
-
-def build_orders_monthly(daily: DataFrame) -> DataFrame:
-    """Sums per store and month; ratios and distinct counts are means in which each day is equal."""
-    return daily.groupBy(*ORDER_MONTH).agg(
-        _sum("total_orders"),
-        _sum("paid_orders"),
-        _sum("delivered_orders"),
-        _sum("canceled_orders"),
-        _sum("canceled_after_delivery"),
-        _sum("service_error_cancels"),
-        F.avg("unique_customers").alias("avg_unique_customers"),
-        _money_sum("turnover"),
-        _money_sum("revenue"),
-        _money_sum("profit"),
-        F.avg("avg_check").alias("avg_check"),
-        F.avg("orders_per_customer").alias("orders_per_customer"),
-        F.avg("revenue_per_customer").alias("revenue_per_customer"),
-        _sum("orders_with_driver_change"),
-        F.avg("active_drivers").alias("avg_active_drivers"),
-    )
-
-
-def build_product_sales_monthly(daily: DataFrame) -> DataFrame:
-    """Sums per store, month and item; an item is flagged if any of its days is."""
-    return daily.groupBy(*SALE_MONTH, *ITEM).agg(
-        _sum(QUANTITY),
-        _sum("total_canceled_quantity"),
-        _sum("orders_with_item"),
-        _sum("orders_with_canceled_items"),
-        _money_sum("item_turnover"),
-        F.avg("cancel_rate").alias("avg_cancel_rate"),
-        F.max("is_monthly_top_product").alias("is_monthly_top_product"),
-        F.max("is_monthly_worst_product").alias("is_monthly_worst_product"),
+# Sums per store and month; ratios and distinct counts are means in which each day is equal.
+ORDERS_MONTHLY = """
+    SELECT order_year, order_month, city, store_id,
+           sum(total_orders) AS total_orders,
+           sum(paid_orders) AS paid_orders,
+           sum(delivered_orders) AS delivered_orders,
+           sum(canceled_orders) AS canceled_orders,
+           sum(canceled_after_delivery) AS canceled_after_delivery,
+           sum(service_error_cancels) AS service_error_cancels,
+           avg(unique_customers) AS avg_unique_customers,
+           cast(sum(turnover) AS decimal(20, 2)) AS turnover,
+           cast(sum(revenue) AS decimal(20, 2)) AS revenue,
+           cast(sum(profit) AS decimal(20, 2)) AS profit,
+           avg(avg_check) AS avg_check,
+           avg(orders_per_customer) AS orders_per_customer,
+           avg(revenue_per_customer) AS revenue_per_customer,
+           sum(orders_with_driver_change) AS orders_with_driver_change,
+           avg(active_drivers) AS avg_active_drivers
+    FROM orders_daily
+    GROUP BY ALL
+    ORDER BY order_year, order_month, city NULLS LAST, store_id
+"""
+# Sums per store, month and item; an item is flagged if any of its days is.
+PRODUCT_SALES_MONTHLY = """
+    SELECT sale_year, sale_month, city, store_id, item_id, item_title, category,
+           sum(total_ordered_quantity) AS total_ordered_quantity,
+           sum(total_canceled_quantity) AS total_canceled_quantity,
+           sum(orders_with_item) AS orders_with_item,
+           sum(orders_with_canceled_items) AS orders_with_canceled_items,
+           cast(sum(item_turnover) AS decimal(20, 2)) AS item_turnover,
+           avg(cancel_rate) AS avg_cancel_rate,
+           max(is_monthly_top_product) AS is_monthly_top_product,
+           max(is_monthly_worst_product) AS is_monthly_worst_product
+    FROM product_sales_daily
+    GROUP BY ALL
+    ORDER BY sale_year, sale_month, city, store_id, total_ordered_quantity DESC, item_id
+"""
+# A store's month is ranked in slices that follow the order: a rank is the place within the slice
+# plus the rows of the slices before. So only one row per slice meets in one task.
+TOP_PRODUCTS_MONTHLY = """
+    WITH sold AS (
+        SELECT *,
+               array(-total_ordered_quantity, shiftright(item_id, 16)) AS quantity_slice,
+               floor(-sign(item_turnover) * log1p(abs(item_turnover)) * 64) AS turnover_slice
+        FROM product_sales_monthly
+        WHERE total_ordered_quantity > 0 OR is_monthly_top_product = 1
+    ),
+    by_quantity AS (
+        SELECT {month}, quantity_slice,
+               sum(count(*)) OVER (PARTITION BY {month} ORDER BY quantity_slice) - count(*) AS ahead
+        FROM sold
+        GROUP BY {month}, quantity_slice
+    ),
+    by_turnover AS (
+        SELECT {month}, turnover_slice,
+               sum(count(*)) OVER (PARTITION BY {month} ORDER BY turnover_slice) - count(*) AS ahead
+        FROM sold
+        GROUP BY {month}, turnover_slice
     )
-
-
-def build_top_products_monthly(monthly: DataFrame) -> DataFrame:
-    """Rank all items that sold in a store's month, by quantity and by turnover."""
-    did_sell = (F.col(QUANTITY) > 0) | (F.col("is_monthly_top_product") == 1)
-    sold = monthly.where(did_sell).select(*SALE_MONTH, *ITEM, QUANTITY, "item_turnover")
-    orders = {
-        "rank_by_quantity": [F.desc(QUANTITY), "item_id"],
-        "rank_by_turnover": [F.desc("item_turnover"), "item_id"],
-    }
-    return row_numbers(sold, STORE_MONTH, orders)
-
-
-def _offer(rows: DataFrame, name: str) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows
-
-
-def _daily_view(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
-    published = Table(spark, data_dir, mart.name)
-    rows = published.read() if published.exists() else BUILDERS[mart](Warehouse(spark, data_dir))
-    return _offer(rows, mart.name)
+    SELECT sale_year, sale_month, city, store_id, item_id, item_title, category,
+           total_ordered_quantity, item_turnover,
+           by_quantity.ahead + row_number() OVER (
+               PARTITION BY {month}, quantity_slice ORDER BY item_id
+           ) AS rank_by_quantity,
+           by_turnover.ahead + row_number() OVER (
+               PARTITION BY {month}, turnover_slice ORDER BY item_turnover DESC, item_id
+           ) AS rank_by_turnover
+    FROM sold
+    JOIN by_turnover USING ({month}, turnover_slice)
+    JOIN by_quantity USING ({month}, quantity_slice)
+""".format(month="sale_year, sale_month, store_id")
+
+
+def _define(spark: SparkSession, name: str, statement: str) -> DataFrame:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+    return spark.table(name)
+
+
+def _offer_mart(spark: SparkSession, data_dir: str, mart: Mart) -> None:
+    published = mart.table(spark, data_dir)
+    if published.exists():
+        published.offer_as_view()
+    else:
+        BUILDERS[mart](Warehouse(spark, data_dir)).createOrReplaceTempView(mart.name)
+        spark.conf.set(VIEW_SETTING + mart.name, published.path)
 
 
 def orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +110,8 @@ def orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts and money are sums of the daily rows. Customers, drivers and ratios are means over the
     days with orders; `orders_rollup` has a month's true distinct customers.
     """
-    daily = _daily_view(spark, data_dir, ORDERS_DAILY)
-    listing = [F.asc_nulls_last(name) for name in ORDER_MONTH]
-    return _offer(build_orders_monthly(daily).orderBy(listing), "orders_monthly")
-
-
-def _offer_product_months(monthly: DataFrame) -> DataFrame:
-    listed = monthly.orderBy(*SALE_MONTH, F.desc(QUANTITY), "item_id")
-    return _offer(listed, "product_sales_monthly")
+    _offer_mart(spark, data_dir, ORDERS_DAILY)
+    return _define(spark, "orders_monthly", ORDERS_MONTHLY)
 
 
 def product_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +119,8 @@ def product_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per month, store and item, which adds up the daily rows as they were rounded.
     """
-    daily = _daily_view(spark, data_dir, PRODUCT_SALES_DAILY)
-    return _offer_product_months(build_product_sales_monthly(daily))
+    _offer_mart(spark, data_dir, PRODUCT_SALES_DAILY)
+    return _define(spark, "product_sales_monthly", PRODUCT_SALES_MONTHLY)
 
 
 def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +128,5 @@ def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The list is not cut off, so a reader picks their own top. Ties go to the smaller item id.
     """
-    monthly = build_product_sales_monthly(_daily_view(spark, data_dir, PRODUCT_SALES_DAILY))
-    _offer_product_months(monthly)
-    return _offer(build_top_products_monthly(monthly), "top_products_monthly")
+    product_sales_monthly(spark, data_dir)
+    return _define(spark, "top_products_monthly", TOP_PRODUCTS_MONTHLY)

@@ -7,11 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.errors import DataQualityError
+
 ID_LANES = 1 << 20
+# Ids are handed out in blocks of this many bits. One call needs at most half a block.
+BLOCK_BITS = 52
+
 
+def last_id_before_gap(rows: DataFrame, name: str) -> int:
+    """A number above which `with_surrogate_key` meets no id of `rows` and cannot overflow.
 
-def largest_id(rows: DataFrame, name: str) -> int:
-    return rows.agg(F.max(name)).first()[0] or 0
+    It is the largest id, unless there are ids near the end of the range.
+    """
+    used = dict(rows.groupBy(F.shiftright(name, BLOCK_BITS)).agg(F.max(name)).collect())
+    blocks = 1 << (63 - BLOCK_BITS)
+    for block in (*range(blocks), *range(-blocks, 0)):
+        first = block << BLOCK_BITS
+        last = used.get(block, first)
+        if last - first < 1 << (BLOCK_BITS - 1):
+            return last
+    raise DataQualityError(f"No range of {name} is free for new rows")
 
 
 def with_surrogate_key(

@@ -22,8 +22,6 @@ from doorstep.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 SLICE = "_slice"
-# The largest group that is left to a plain window, and so to one task.
-ROWS_PER_TASK = 1_000_000
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -74,43 +72,6 @@ def running_totals(
     return join_matching_nulls(sliced, carried, [*group, SLICE]).withColumns(totals).drop(SLICE)
 
 
-def row_numbers(
-    rows: DataFrame,
-    group: Sequence[str],
-    orders: Mapping[str, Order],
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Number each group's rows from 1, in one column per named order.
-
-    The groups are measured first. If none exceeds `rows_per_task`, one shuffle serves all orders.
-    """
-    rows = materialize(rows)
-    if rows.groupBy(*group).count().where(F.col("count") > rows_per_task).isEmpty():
-        whole_group = Window.partitionBy(*group)
-        numbers = [
-            F.row_number().over(whole_group.orderBy(*order)).cast("long").alias(name)
-            for name, order in orders.items()
-        ]
-        return rows.select("*", *numbers)
-    for name, order in orders.items():
-        rows = _number_slices(rows, group, order, name)
-    return rows
-
-
-def _number_slices(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Rows get consecutive ids within their sorted slice; an offset per slice lines them up."""
-    in_order = _range_slices(rows, group, order).sortWithinPartitions(*group, *order)
-    sliced = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
-    earlier = F.sum("_rows").over(before(Window.partitionBy(*group).orderBy(SLICE)))
-    offsets = materialize(
-        sliced.groupBy(*group, SLICE)
-        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-        .select(*group, SLICE, (F.zeroifnull(earlier) + 1 - F.col("_first")).alias("_offset"))
-    )
-    numbered = join_matching_nulls(sliced, offsets, [*group, SLICE])
-    return numbered.select(*rows.columns, (F.col("_id") + F.col("_offset")).alias(name))
-
-
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]
 ) -> DataFrame:

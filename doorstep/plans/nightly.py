@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.money import cents
-from doorstep.marts.daily import write_daily_marts
+from doorstep.marts.daily import BUILDERS, write_daily_marts
 from doorstep.marts.layouts import Mart
 from doorstep.operators.combine import union_all
+from doorstep.plans.refresh import refresh_mart
 from doorstep.quality.constraints import Tables, constraint_report, fail_on_violations
 from doorstep.quality.marts import validate
 from doorstep.session import run_together
 from doorstep.sources import files
 from doorstep.sources.feeds import FEED, input_path, read_feed
-from doorstep.sources.tables import save
-from doorstep.sources.warehouse import WorkingCopy
+from doorstep.sources.tables import Table, save
+from doorstep.sources.warehouse import DATED, WorkingCopy
 from doorstep.staging.conversion import convert_typed
 from doorstep.staging.loads import STAGING, write_split
-from doorstep.warehouse.upsert import merge_feed
+from doorstep.warehouse.upsert import merge_feed, touched_days
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +40,14 @@ def nightly_full_run(
     the job again skips what is finished and resumes at the first table that is not.
 
     A feed holds the whole history, unless it is `incremental` and has only new and changed orders.
+    Then only their periods are rewritten, and the marts' other periods keep their labels.
     """
     feed = read_feed(spark, data_dir, feed_path)
-    source = files.fingerprint(spark, feed_path or input_path(data_dir, FEED))
+    mode = "incremental" if incremental else "full"
+    source = f"{files.fingerprint(spark, feed_path or input_path(data_dir, FEED))} {mode}"
     warehouse = WorkingCopy(spark, None, output_dir)
     folder = warehouse.output_dir
+    can_refresh = incremental and _follows_a_finished_night(spark, folder, source)
 
     log.info("Staging feed %s in %s", source, folder)
     staged = write_split(feed, convert_typed(feed), folder, STAGING, source).accepted
@@ -53,7 +57,11 @@ def nightly_full_run(
     tables = {entity: table.rows for entity, table in written.items()}
 
     log.info("Building the daily marts")
-    marts = write_daily_marts(warehouse, folder, source)
+    if can_refresh:
+        days = touched_days(staged, warehouse)
+        marts = {m: refresh_mart(m, warehouse, days, source).drop("refreshed") for m in BUILDERS}
+    else:
+        marts = write_daily_marts(warehouse, folder, source)
 
     log.info("Validating tables and marts")
     run_together(
@@ -70,6 +78,15 @@ def nightly_full_run(
     )
 
 
+def _follows_a_finished_night(spark: SparkSession, folder: str, source: str) -> bool:
+    """Whether the marts hold every feed before this one; if not, they must be built in full."""
+    staged = Table(spark, folder, STAGING).current()
+    if staged is None or staged.source == source:
+        return False
+    names = [mart.name for mart in BUILDERS] + [entity.table_name for entity in DATED]
+    return all(Table(spark, folder, name).is_built_from(staged.source) for name in names)
+
+
 def _validate_tables(tables: Tables, folder: str, source: str) -> None:
     """Report every broken constraint, but fail only on repeated keys: they multiply mart rows."""
     report = save(constraint_report(tables), folder, "constraint_report", source=source)

@@ -1,66 +1,65 @@
 """Keeping the written marts current without rebuilding all of them.
 
 The feed's orders are upserted into the stored ones. Where the feed has lines or history for an
-order, they stand in for all the stored ones. The warehouse itself is only read, so it must hold
-every earlier feed. Whether it holds this one already makes no difference.
+order, they stand in for all the stored ones. The merged tables are kept beside the mart, so each
+feed builds on those before it; `data_dir` only gives the tables to start from.
 """
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.times import load_time, period_start
-from doorstep.marts.layouts import ORDERS_DAILY, PRODUCT_SALES_DAILY
-from doorstep.marts.orders import build_orders_daily, orders_daily_of
-from doorstep.marts.products import build_product_sales_daily, product_sales_daily_of
-from doorstep.operators.combine import in_id_range_of
-from doorstep.operators.merge import replace_groups, upsert
-from doorstep.schemas import ITEMS, LOADED_AT, ORDERS, STATUS_TIMES, STORES, Entity
+from doorstep.functions.times import is_among, load_time, period_start
+from doorstep.marts.daily import BUILDERS
+from doorstep.marts.layouts import ORDERS_DAILY, PRODUCT_SALES_DAILY, Mart
+from doorstep.schemas import ITEMS, LOADED_AT, ORDER_ITEMS, ORDERS, STORES, Entity
 from doorstep.sources.feeds import read_feed
-from doorstep.sources.scratch import materialize
-from doorstep.sources.tables import Table, output_folder
-from doorstep.sources.warehouse import Warehouse
-from doorstep.warehouse import entities
+from doorstep.sources.warehouse import DATED, Warehouse, WorkingCopy
+from doorstep.warehouse.upsert import merge_feed, touched_days
 
 
-class TouchedPeriods:
-    """The days or months that a feed touches, and their tables once the feed is merged in."""
+class SomeDays(Warehouse):
+    """A warehouse narrowed to the orders created on `days`."""
 
-    def __init__(self, warehouse: Warehouse, feed: DataFrame, period: str):
-        self._warehouse, self._feed = warehouse, feed
-        stored = warehouse.orders.select(*ORDERS.columns)
-        incoming = materialize(entities.latest_orders(feed))
-        start = period_start(period, "created_at")
+    def __init__(self, whole: Warehouse, days: Sequence[date]):
+        super().__init__(whole.spark, None)
+        self._whole, self._days = whole, list(days)
 
-        # A known order keeps its date, whatever the feed says; a new one brings its own.
-        candidates = stored.where(in_id_range_of(feed, ORDERS.key))
-        known = candidates.join(feed.select(ORDERS.key).distinct(), ORDERS.key, "left_semi")
-        new = incoming.join(candidates.select(ORDERS.key), ORDERS.key, "left_anti")
-        touched = known.unionByName(new).select(start).distinct().collect()
-        self.starts: list[date] = sorted(row[0] for row in touched)
+    def read(self, entity: Entity) -> DataFrame:
+        rows = self._whole.read_days(entity, self._days)
+        if entity is ORDERS:
+            return rows.where(is_among(period_start("day", "created_at"), self._days))
+        return rows
 
-        stored = stored.where(start.isin(self.starts))
-        stored = stored.where(in_id_range_of(stored, ORDERS.key))
-        self.orders = materialize(upsert(stored, incoming, ORDERS.key, STATUS_TIMES))
-        self._of_these_orders = in_id_range_of(self.orders, ORDERS.key)
 
-    @property
-    def lines(self) -> DataFrame:
-        stored = self._warehouse.lines.where(self._of_these_orders)
-        return replace_groups(stored, entities.folded_lines(self._feed), ORDERS.key)
-
-    @property
-    def history(self) -> DataFrame:
-        stored = self._warehouse.history.where(self._of_these_orders)
-        return replace_groups(stored, entities.folded_assignments(self._feed), ORDERS.key)
-
-    def dimension(self, entity: Entity) -> DataFrame:
-        stored = self._warehouse.read(entity).select(*entity.columns)
-        incoming = entities.latest_attributes(self._feed, entity)
-        return upsert(stored, incoming, entity.key, entity.values)
+def refresh_mart(
+    mart: Mart, warehouse: WorkingCopy, days: Sequence[date], source: str | None = None
+) -> DataFrame:
+    """Rebuild the mart's partitions that hold `days`; return it whole, with those `refreshed`."""
+    partitions = [[day] for day in days]
+    if mart is PRODUCT_SALES_DAILY:
+        partitions = sorted({(day.year, day.month) for day in days})
+        days = [date(*month, n + 1) for month in partitions for n in range(monthrange(*month)[1])]
+    table = mart.table(warehouse.spark, warehouse.output_dir)
+    if table.current().partition_by != table.partition_by:
+        table.replace(table.read())
+    rows = BUILDERS[mart](SomeDays(warehouse, days))
+    table.replace_partitions(rows.withColumn(LOADED_AT, load_time()), partitions, source)
+    return table.read().select(*mart.columns, is_among(mart.date, days).alias("refreshed"))
+
+
+def _apply_feed(
+    mart: Mart, inputs: Sequence[Entity], warehouse: WorkingCopy, feed: DataFrame
+) -> DataFrame:
+    if not mart.table(warehouse.spark, warehouse.output_dir).exists():
+        mart.save(BUILDERS[mart](warehouse), warehouse.output_dir)
+    merge_feed(feed, warehouse, inputs, incremental=True)
+    return refresh_mart(mart, warehouse, touched_days(feed, warehouse))
 
 
 def refresh_orders_daily(
@@ -68,21 +67,11 @@ def refresh_orders_daily(
 ) -> DataFrame:
     """Bring the written orders mart up to date with the feed, rewriting only the days it touches.
 
-    If `output_dir` holds no mart yet, it is built from the stored tables, and the first refresh
-    gives it one folder per date. Returns the whole mart; `refreshed` marks the rewritten dates.
+    If `output_dir` holds no mart yet, it is built from the stored tables. Returns the whole mart;
+    `refreshed` marks the rewritten dates. After a stop, apply the same feed again before the next.
     """
-    warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
-    mart = Table(spark, folder, ORDERS_DAILY.name, [ORDERS_DAILY.date], small_partitions=True)
-    if not mart.exists():
-        mart.replace(orders_daily_of(warehouse).withColumn(LOADED_AT, load_time()))
-    elif not mart.current().partition_by:
-        mart.replace(mart.read())
-
-    days = TouchedPeriods(warehouse, read_feed(spark, data_dir, feed_path), "day")
-    rows = build_orders_daily(days.orders, days.lines, warehouse.stores, days.history)
-    mart.replace_partitions(rows.withColumn(LOADED_AT, load_time()), [[day] for day in days.starts])
-    refreshed = F.col(ORDERS_DAILY.date).isin(days.starts)
-    return mart.read().select(*ORDERS_DAILY.columns, refreshed.alias("refreshed"))
+    feed = read_feed(spark, data_dir, feed_path)
+    return _apply_feed(ORDERS_DAILY, DATED, WorkingCopy(spark, data_dir, output_dir), feed)
 
 
 def refresh_product_sales_daily(
@@ -94,15 +83,5 @@ def refresh_product_sales_daily(
     feed's latest items and stores. Other months keep their rows and labels. Returns the whole
     mart, with `refreshed` marking the rewritten months.
     """
-    warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
-    mart = Table(spark, folder, PRODUCT_SALES_DAILY.name, PRODUCT_SALES_DAILY.partition_by)
-    if not mart.exists():
-        PRODUCT_SALES_DAILY.save(product_sales_daily_of(warehouse), folder)
-
-    months = TouchedPeriods(warehouse, read_feed(spark, data_dir, feed_path), "month")
-    items, stores = months.dimension(ITEMS), months.dimension(STORES)
-    rows = build_product_sales_daily(months.orders, months.lines, items, stores)
-    partitions = [[start.year, start.month] for start in months.starts]
-    mart.replace_partitions(rows.withColumn(LOADED_AT, load_time()), partitions)
-    refreshed = period_start("month", PRODUCT_SALES_DAILY.date).isin(months.starts)
-    return mart.read().select(*PRODUCT_SALES_DAILY.columns, refreshed.alias("refreshed"))
+    feed, inputs = read_feed(spark, data_dir, feed_path), [ORDERS, ORDER_ITEMS, ITEMS, STORES]
+    return _apply_feed(PRODUCT_SALES_DAILY, inputs, WorkingCopy(spark, data_dir, output_dir), feed)

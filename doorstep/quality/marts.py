@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doorstep.errors import SchemaError
 from doorstep.functions import money
-from doorstep.functions.rows import all_present
+from doorstep.functions.rows import all_present, any_of, flag, stacked
 from doorstep.marts.daily import write_daily_marts
 from doorstep.marts.facts import dated, original_lines
 from doorstep.marts.layouts import PRODUCT_SALES_DAILY, Mart
@@ -34,40 +34,43 @@ def check_schema(mart: Mart, rows: DataFrame) -> None:
 def summarize_mart(mart: Mart, rows: DataFrame) -> DataFrame:
     """One row with the mart's size, date range, distinct counts, totals and violations."""
     is_products = mart is PRODUCT_SALES_DAILY
-
-    def distinct(name: str) -> Column:
-        counted = F.count_distinct(name) if name in mart.columns else F.lit(None)
-        return counted.cast("long")
-
-    summary = rows.agg(
+    flags = ["is_daily_top_product", "is_daily_worst_product"] if is_products else []
+    keys = rows.groupBy(*mart.key).agg(
+        F.count("*").alias("rows"),
+        F.sum(QUANTITY if is_products else "total_orders").alias("quantity"),
+        F.sum(mart.amount).alias("amount"),
+        *(F.count_if(F.col(name) == 1).alias(name) for name in flags),
+    )
+    has_bad_key = (F.col("rows") > 1) | ~all_present(mart.key)
+    store_days = keys.groupBy(mart.date, "store_id").agg(
+        *(F.sum(name).alias(name) for name in ("rows", "quantity", "amount", *flags)),
+        F.sum(flag(has_bad_key) * F.col("rows")).alias("bad_keys"),
+    )
+    is_badly_flagged = any_of([F.lit(False), *(F.col(name) != 1 for name in flags)])
+    return store_days.agg(
         F.lit(mart.name).alias("table_name"),
-        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum("rows")).alias("row_count"),
         F.min(mart.date).alias("min_date"),
         F.max(mart.date).alias("max_date"),
-        distinct("store_id").alias("stores_count"),
-        distinct("city").alias("cities_count"),
-        distinct("item_id").alias("unique_items"),
-        distinct("category").alias("unique_categories"),
-        F.zeroifnull(F.sum(QUANTITY if is_products else "total_orders")).alias("total_quantity"),
-        money.cents(F.zeroifnull(F.sum(mart.amount)), digits=20).alias("total_amount"),
+        F.zeroifnull(F.sum("quantity")).alias("total_quantity"),
+        money.cents(F.zeroifnull(F.sum("amount")), digits=20).alias("total_amount"),
+        F.zeroifnull(F.sum(F.col("bad_keys") + flag(is_badly_flagged))).alias("violations"),
+    ).select(
+        *("table_name", "row_count", "min_date", "max_date"),
+        *_distinct_counts(rows, {"store_id": "stores_count", "city": "cities_count"}),
+        *_distinct_counts(rows, {"item_id": "unique_items", "category": "unique_categories"}),
+        *("total_quantity", "total_amount", "violations"),
     )
-    violations = _rows_with_bad_key(mart, rows)
-    if is_products:
-        violations += _badly_flagged_days(rows)
-    return summary.withColumn("violations", violations)
-
-
-def _rows_with_bad_key(mart: Mart, rows: DataFrame) -> Column:
-    keys = rows.groupBy(*mart.key).count()
-    bad = keys.where((F.col("count") > 1) | ~all_present(mart.key))
-    return bad.select(F.zeroifnull(F.sum("count"))).scalar()
 
 
-def _badly_flagged_days(products: DataFrame) -> Column:
-    one_top = F.count_if(F.col("is_daily_top_product") == 1) == 1
-    one_worst = F.count_if(F.col("is_daily_worst_product") == 1) == 1
-    days = products.groupBy("sale_date", "store_id").agg((one_top & one_worst).alias("sound"))
-    return days.select(F.count_if(~F.col("sound"))).scalar()
+def _distinct_counts(rows: DataFrame, names: Mapping[str, str]) -> list[Column]:
+    """Of an id and its label, counted over their distinct pairs; null if `rows` lacks them."""
+    if not set(names) <= set(rows.columns):
+        return [F.lit(None).cast("long").alias(name) for name in names.values()]
+    values = stacked({"of": F.lit(name), "value": F.col(name).cast("string")} for name in names)
+    distinct = rows.select(*names).distinct().select(values).dropna().distinct()
+    counts = distinct.select(F.array(*(F.count_if(F.col("of") == name) for name in names))).scalar()
+    return [counts[place].alias(name) for place, name in enumerate(names.values())]
 
 
 def validate(

@@ -89,6 +89,7 @@ LINE_VALUES = (
     "item_canceled_quantity",
     "item_replaced_id",
 )
+QUANTITIES = ("item_quantity", "item_canceled_quantity")
 ASSIGNMENT_VALUES = ("assigned_at", "removed_at", "is_final_driver")
 
 _STORED_TYPES = {

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a year of daily folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # The row count of a write arrives as an event, which a busy cluster must not drop.
     "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     # Recording the Python call site of every expression costs more than building small plans.

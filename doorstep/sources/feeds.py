@@ -36,9 +36,9 @@ def read_feed(spark: SparkSession, data_dir: str, feed_path: str | None = None)
     return read_declared(spark, feed_path or input_path(data_dir, FEED), FEED_SCHEMA)
 
 
-def read_exported_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, input_path(data_dir, EXPORTED_FEED), EXPORT_SCHEMA)
+def read_exported_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    return read_declared(spark, path or input_path(data_dir, EXPORTED_FEED), EXPORT_SCHEMA)
 
 
-def read_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, input_path(data_dir, TEXT_FEED), TEXT_FEED_SCHEMA)
+def read_text_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    return read_declared(spark, path or input_path(data_dir, TEXT_FEED), TEXT_FEED_SCHEMA)

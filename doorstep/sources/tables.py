@@ -8,8 +8,8 @@ in a small version file::
     orders_daily/versions/00000002.json
 
 Readers follow the highest version. A job that stops half way leaves an unlisted folder and an
-unchanged table. Nothing is ever deleted here: `unused_folders` says what may go. A table takes one
-writer at a time.
+unchanged table. What earlier runs wrote is never deleted here: `unused_folders` says what may go.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ from doorstep.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
+# Followed by a view's name, the session setting that says which table the view shows.
+VIEW_SETTING = "spark.doorstep.view."
+
 
 @dataclass(frozen=True)
 class Version:
@@ -74,6 +77,8 @@ class Table:
         self._small_partitions = small_partitions
         self._data = files.join(self.path, "data")
         self._versions = files.join(self.path, "versions")
+        # The writes made through this object, each with the last version known to read it.
+        self._own_writes: dict[str, int] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Table:
@@ -99,6 +104,16 @@ class Table:
         version = self._required_version()
         return self._read_folders(version.folders, StructType.fromJson(version.schema))
 
+    def partitions(self) -> list[list[str]]:
+        """The values, as text, of the partitions in the current version."""
+        folders = self._required_version().folders
+        return [[part.split("=")[1] for part in folder.split("/")[1:]] for folder in folders]
+
+    def offer_as_view(self) -> None:
+        """Register the table under its name. The view follows whatever this session publishes."""
+        self.read().createOrReplaceTempView(f"`{self.name}`")
+        self.spark.conf.set(VIEW_SETTING + self.name, self.path)
+
     def unused_folders(self) -> list[str]:
         """The folders that the current version no longer reads. Ask while no job is writing."""
         version = self._required_version()
@@ -108,6 +123,14 @@ class Table:
             unused.update(self._leaf_folders(write, len(version.partition_by)))
         return [files.join(self._data, name) for name in sorted(unused - set(version.folders))]
 
+    def remove_own_superseded_writes(self, kept_versions: int) -> None:
+        """Delete what this object wrote, once none of the last `kept_versions` reads any of it."""
+        oldest_kept = self._required_version().number - kept_versions + 1
+        for write in [w for w, last_read in self._own_writes.items() if last_read < oldest_kept]:
+            filesystem, path = files.locate(self.spark, files.join(self._data, write))
+            filesystem.delete(path, True)
+            del self._own_writes[write]
+
     def replace(self, rows: DataFrame, source: str | None = None) -> Written:
         """Make `rows` the whole table, unless it has been built from `source` already."""
         if self.is_built_from(source):
@@ -159,7 +182,11 @@ class Table:
         version = Version(number, rows.schema.jsonValue(), self.partition_by, kept + added, source)
         target = files.join(self._versions, f"{number:08d}.json")
         files.create_text(self.spark, target, json.dumps(asdict(version)))
+        still_read = {name.split("/")[0] for name in kept} & self._own_writes.keys()
+        self._own_writes |= dict.fromkeys([folder, *still_read], number)
         log.info("Published %s, version %d, with %d rows written", self.path, number, found)
+        if self.spark.conf.get(VIEW_SETTING + self.name, None) == self.path:
+            self.offer_as_view()
         return Written(read_back, found)
 
     def _write(self, rows: DataFrame, path: str) -> int:
@@ -212,8 +239,9 @@ def save(
     name: str,
     partition_by: Sequence[str] = (),
     source: str | None = None,
+    small_partitions: bool = False,
 ) -> DataFrame:
     """Replace the table `name` with `rows` plus a load time; return the rows as read back."""
     spark = rows.sparkSession
-    table = Table(spark, output_folder(spark, output_dir), name, partition_by)
+    table = Table(spark, output_folder(spark, output_dir), name, partition_by, small_partitions)
     return table.replace(rows.withColumn(LOADED_AT, load_time()), source).rows.drop(LOADED_AT)

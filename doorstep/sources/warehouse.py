@@ -1,13 +1,31 @@
-"""Access to the seven normalised tables."""
+"""Access to the seven normalised tables.
+
+Orders, lines and history are written in one folder per period of the order's creation, so that a
+merge, a refresh or a purge reads and rewrites only the periods that it concerns. The period is a
+month, or a day if `spark.doorstep.folderPeriod` says so when the warehouse is first written.
+
+Rows whose order was unknown when they were written lie in one more folder, which is always read.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorstep import schemas
+from doorstep.errors import SetupError
+from doorstep.functions.times import is_among, period_start
 from doorstep.schemas import Entity
 from doorstep.sources.feeds import input_path, read_declared
-from doorstep.sources.tables import Table, no_rows, output_folder
+from doorstep.sources.tables import Table, Written, no_rows, output_folder
+
+PERIOD_SETTING = "spark.doorstep.folderPeriod"
+PERIOD_COLUMNS = {"day": "day_start", "month": "month_start"}
+DATED = (schemas.ORDERS, schemas.ORDER_ITEMS, schemas.DELIVERY_HISTORY)
+ORPHANS = date.max
 
 
 class Warehouse:
@@ -22,15 +40,15 @@ class Warehouse:
         self._inputs: dict[Entity, DataFrame] = {}
 
     def read(self, entity: Entity) -> DataFrame:
-        if self.data_dir is None:
-            return no_rows(self.spark, entity.schema)
-        published = Table(self.spark, self.data_dir, entity.table_name)
-        if published.exists():
-            return published.read()
-        if entity not in self._inputs:
-            path = input_path(self.data_dir, entity.table_name)
-            self._inputs[entity] = read_declared(self.spark, path, entity.schema)
-        return self._inputs[entity]
+        return self._stored(entity).drop(*PERIOD_COLUMNS.values())
+
+    def read_days(self, entity: Entity, days: Collection[date]) -> DataFrame:
+        """At least the rows of the orders created on `days`; other periods' files are not read."""
+        return self._pruned(entity, lambda start, period: is_among(start, _starts(period, days)))
+
+    def read_since(self, entity: Entity, day: date) -> DataFrame:
+        """At least the rows of the orders created from `day` on; older files are not read."""
+        return self._pruned(entity, lambda start, period: start >= _starts(period, [day])[0])
 
     @property
     def users(self) -> DataFrame:
@@ -60,6 +78,24 @@ class Warehouse:
     def history(self) -> DataFrame:
         return self.read(schemas.DELIVERY_HISTORY)
 
+    def _stored(self, entity: Entity) -> DataFrame:
+        if self.data_dir is None:
+            return no_rows(self.spark, entity.schema)
+        published = Table(self.spark, self.data_dir, entity.table_name)
+        if published.exists():
+            return published.read()
+        if entity not in self._inputs:
+            path = input_path(self.data_dir, entity.table_name)
+            self._inputs[entity] = read_declared(self.spark, path, entity.schema)
+        return self._inputs[entity]
+
+    def _pruned(self, entity: Entity, wanted: Callable[[Column, str], Column]) -> DataFrame:
+        rows = self._stored(entity)
+        for period, name in PERIOD_COLUMNS.items():
+            if name in rows.columns:
+                return rows.where(wanted(F.col(name), period) | (F.col(name) == ORPHANS)).drop(name)
+        return rows
+
 
 class WorkingCopy(Warehouse):
     """A warehouse that jobs may change. It starts as `data_dir`, which is never written to.
@@ -70,10 +106,76 @@ class WorkingCopy(Warehouse):
     def __init__(self, spark: SparkSession, data_dir: str | None, output_dir: str | None):
         super().__init__(spark, data_dir)
         self.output_dir = output_folder(spark, output_dir)
+        in_use = self._layout(schemas.ORDERS)
+        chosen = [period for period, name in PERIOD_COLUMNS.items() if [name] == in_use]
+        self._period = chosen[0] if chosen else spark.conf.get(PERIOD_SETTING, "month")
+        if self._period not in PERIOD_COLUMNS:
+            raise SetupError(f"{PERIOD_SETTING} is 'day' or 'month', not {self._period}")
+        self._partition = PERIOD_COLUMNS[self._period]
 
     def table(self, entity: Entity) -> Table:
-        return Table(self.spark, self.output_dir, entity.table_name)
-
-    def read(self, entity: Entity) -> DataFrame:
+        layout = [self._partition] if entity in DATED else []
+        return Table(self.spark, self.output_dir, entity.table_name, layout)
+
+    def has_periods(self, entity: Entity) -> bool:
+        return self._layout(entity) == [self._partition]
+
+    def rewrite(
+        self,
+        entity: Entity,
+        change: Callable[[DataFrame], DataFrame],
+        days: Collection[date] | None = None,
+        source: str | None = None,
+        drop_earlier: bool = False,
+    ) -> Written:
+        """Replace the stored rows by `change` of them, and return the whole table afterwards.
+
+        If the change concerns only orders of `days`, it gets only their periods, and all other
+        files stay; with `drop_earlier`, those of earlier periods go unread. A table that has no
+        periods yet is changed whole, and has them afterwards.
+        """
+        table = self.table(entity)
+        if not table.is_built_from(source):
+            if days is None or not self.has_periods(entity):
+                rows = self._in_periods(entity, change(self.read(entity)))
+                return self._as_declared(table.replace(rows, source))
+            rows = self._in_periods(entity, change(self.read_days(entity, days)), days)
+            starts = [[str(start)] for start in (*_starts(self._period, days), ORPHANS)]
+            earlier = [values for values in table.partitions() if values < starts[0]]
+            table.replace_partitions(rows, starts + earlier if drop_earlier else starts, source)
+        rows = self.read(entity)
+        return Written(rows, rows.count())
+
+    def append(self, entity: Entity, rows: DataFrame) -> Written:
+        """Add rows to a table that has been written here, in its layout; return just those."""
+        if self.has_periods(entity):
+            return self._as_declared(self.table(entity).append(self._in_periods(entity, rows)))
+        return Table(self.spark, self.output_dir, entity.table_name).append(rows)
+
+    def _stored(self, entity: Entity) -> DataFrame:
         table = self.table(entity)
-        return table.read() if table.exists() else super().read(entity)
+        return table.read() if table.exists() else super()._stored(entity)
+
+    def _layout(self, entity: Entity) -> list[str] | None:
+        version = Table(self.spark, self.output_dir, entity.table_name).current()
+        return version and version.partition_by
+
+    def _in_periods(
+        self, entity: Entity, rows: DataFrame, days: Collection[date] | None = None
+    ) -> DataFrame:
+        start = period_start(self._period, "created_at").alias(self._partition)
+        if entity not in DATED:
+            return rows
+        if entity is schemas.ORDERS:
+            return rows.select("*", start)
+        orders = self.orders if days is None else self.read_days(schemas.ORDERS, days)
+        dated = rows.join(orders.select("order_id", start), "order_id", "left")
+        folder = F.coalesce(self._partition, F.lit(ORPHANS)).alias(self._partition)
+        return dated.select(*entity.schema.names, folder)
+
+    def _as_declared(self, written: Written) -> Written:
+        return Written(written.rows.drop(self._partition), written.row_count)
+
+
+def _starts(period: str, days: Collection[date]) -> list[date]:
+    return sorted({day if period == "day" else day.replace(day=1) for day in days})

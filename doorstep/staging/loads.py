@@ -40,24 +40,24 @@ def write_split(
 
 
 def load_feed_to_staging(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
 ) -> DataFrame:
     """Load a loosely typed feed export into staging, setting aside the rows that do not fit.
 
     NaN and empty text become null and money is rounded to cents. A row with an infinite or
     oversized number, a fractional id or quantity, or overlong text goes to the quarantine.
     """
-    feed = read_exported_feed(spark, data_dir)
+    feed = read_exported_feed(spark, data_dir, feed_path)
     return write_split(feed, convert_typed(feed), output_dir, STAGING).accepted
 
 
 def load_text_to_staging(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_path: str | None = None
 ) -> DataFrame:
     """Bulk-load the tab-separated feed into staging, setting aside malformed lines.
 
     Parsing is strict: headers, cut lines, decimal commas and impossible dates are rejected with
     their line number instead of being guessed at.
     """
-    lines = read_text_feed(spark, data_dir)
+    lines = read_text_feed(spark, data_dir, feed_path)
     return write_split(lines, convert_text(lines), output_dir, STAGING).accepted

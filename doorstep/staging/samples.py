@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.errors import SetupError
+from doorstep.functions.times import time_slot
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import Table, output_folder
 
-_MOST_SCAN_TASKS = 1_000
 _LOTS = 1 << 32
 
 
 def first_rows(feed: DataFrame, row_limit: int) -> DataFrame:
     """The `row_limit` earliest rows; ties are settled by all columns, so files do not matter.
 
-    Nothing is sorted in full: each task keeps its best `row_limit` rows and one merges them. The
-    number of tasks is capped so that the merge does not grow with the feed.
+    Counting rows per minute, which reads one column, shows in which minute the limit is reached.
+    Only the rows up to that minute are sorted.
     """
+    minute = time_slot("created_at", 1)
+    counts = feed.groupBy(minute.alias("minute")).count().dropna().orderBy("minute").take(row_limit)
+    totals = accumulate(count for _, count in counts)
+    enough = [last for (last, _), total in zip(counts, totals) if total >= row_limit]
     compared = dict.fromkeys(["created_at", "order_id", "item_id", *feed.columns])
-    earliest_first = [F.asc_nulls_last(name) for name in compared]
-    return feed.coalesce(_MOST_SCAN_TASKS).orderBy(earliest_first).limit(row_limit)
+    candidates = feed.where(minute <= enough[0]) if enough else feed
+    return candidates.orderBy([F.asc_nulls_last(name) for name in compared]).limit(row_limit)
 
 
 def sample_orders(feed: DataFrame, share: float, seed: int) -> DataFrame:
@@ -33,11 +39,15 @@ def sample_orders(feed: DataFrame, share: float, seed: int) -> DataFrame:
 
 
 def trial_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_limit: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_limit: int = 10_000,
+    feed_path: str | None = None,
 ) -> DataFrame:
     """Stage only the feed's earliest rows, unchanged, for a quick and repeatable trial run."""
     table = Table(spark, output_folder(spark, output_dir), "trial_staging")
-    return table.replace(first_rows(read_feed(spark, data_dir), row_limit)).rows
+    return table.replace(first_rows(read_feed(spark, data_dir, feed_path), row_limit)).rows
 
 
 def sample_feed_orders(

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.errors import RowCountError
+from doorstep.functions.rows import as_int
 from doorstep.functions.times import period_start
 from doorstep.operators.combine import join_skewed, union_all
 from doorstep.schemas import (
     DRIVERS,
     FEED_COLUMNS,
+    FEED_SCHEMA,
     ITEMS,
     ORDER_ITEMS,
     ORDERS,
+    QUANTITIES,
     STORES,
     USERS,
     Entity,
 )
-from doorstep.sources.tables import Table, output_folder
+from doorstep.sources import files
+from doorstep.sources.tables import output_folder
 from doorstep.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def wide_feed(warehouse: Warehouse) -> DataFrame:
     """One row per order, line and driver; what an order lacks or an id does not find is null.
@@ -47,9 +57,21 @@ def export_wide_feed(
     """Join the normalised tables back into the feed layout and write it in monthly folders.
 
     It serves consumers that know only the feed. Every stored order appears, and no value is cleaned
-    or defaulted.
+    or defaulted. Each export is plain Parquet in a new folder of `wide_feed`, named by its time,
+    and is complete once that has a `_SUCCESS` file.
     """
+    made_at = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    folder = files.join(output_folder(spark, output_dir), "wide_feed", made_at)
     month = F.substring(period_start("month", "created_at").cast("string"), 1, len("yyyy-mm"))
-    rows = wide_feed(Warehouse(spark, data_dir)).withColumn("created_month", month)
-    table = Table(spark, output_folder(spark, output_dir), "wide_feed", ["created_month"])
-    return table.replace(rows).rows.select(*FEED_COLUMNS)
+    derived = {"created_month": month, **{name: as_int(name) for name in QUANTITIES}}
+    rows = wide_feed(Warehouse(spark, data_dir)).withColumns(derived)
+    sent = Observation()
+    counted = rows.hint("rebalance", "created_month").observe(sent, F.count("*").alias("rows"))
+    counted.write.partitionBy("created_month").parquet(folder)
+
+    export = spark.read.schema(FEED_SCHEMA).parquet(folder).select(*FEED_COLUMNS)
+    found = export.count()
+    if found != sent.get["rows"]:
+        raise RowCountError(f"{folder}: wrote {sent.get['rows']} rows but read back {found}")
+    log.info("Exported %d rows to %s", found, folder)
+    return export

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions import status
-from doorstep.functions.rows import all_present
+from doorstep.functions.rows import all_present, stacked
 from doorstep.functions.times import load_time
 from doorstep.operators.combine import union_all
-from doorstep.operators.keys import largest_id, with_surrogate_key
+from doorstep.operators.keys import last_id_before_gap, with_surrogate_key
 from doorstep.operators.winners import smallest_row
 from doorstep.schemas import (
     DELIVERY_HISTORY,
     ENTITIES,
+    FEED_COLUMNS,
     LINE_VALUES,
     LOADED_AT,
     ORDER_ITEMS,
@@ -41,8 +42,16 @@ class Insertion(NamedTuple):
     added: Written
 
 
+def is_usable(entity: Entity) -> Column:
+    """Whether a feed row has everything that the table requires."""
+    present = all_present(name for name in entity.required if name in FEED_COLUMNS)
+    if entity is DELIVERY_HISTORY:
+        return present & status.assignment_start().isNotNull()
+    return present
+
+
 def usable_rows(feed: DataFrame, entity: Entity) -> DataFrame:
-    """The feed rows that have everything the table requires."""
+    feed = feed.where(is_usable(entity))
     if entity is DELIVERY_HISTORY:
         feed = feed.select(
             *ASSIGNMENT_KEY,
@@ -50,7 +59,7 @@ def usable_rows(feed: DataFrame, entity: Entity) -> DataFrame:
             F.lit(None).cast(TIME).alias("removed_at"),
             F.col("delivered_at").isNotNull().alias("is_final_driver"),
         )
-    return feed.where(all_present(name for name in entity.required if name in feed.columns))
+    return feed
 
 
 def new_rows(feed: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
@@ -72,7 +81,7 @@ def new_rows(feed: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
 
     rows = candidates.join(stored.select(key), key, "left_anti")
     if entity in _NATURAL_KEYS:
-        rows = with_surrogate_key(rows, entity.key, key, above=largest_id(stored, entity.key))
+        rows = with_surrogate_key(rows, entity.key, key, last_id_before_gap(stored, entity.key))
     return rows.select(*entity.columns)
 
 
@@ -80,9 +89,9 @@ def insert_new(
     feed: DataFrame, warehouse: WorkingCopy, entity: Entity, loaded_at: Column
 ) -> Insertion:
     """Append the feed's new rows to one table, leaving the table's files as they are."""
-    table, rows = warehouse.table(entity), warehouse.read(entity)
-    stored = Written(rows, rows.count()) if table.exists() else table.replace(rows)
-    added = table.append(new_rows(feed, rows, entity).withColumn(LOADED_AT, loaded_at))
+    rows, is_copied = warehouse.read(entity), warehouse.table(entity).exists()
+    stored = Written(rows, rows.count()) if is_copied else warehouse.append(entity, rows)
+    added = warehouse.append(entity, new_rows(feed, rows, entity).withColumn(LOADED_AT, loaded_at))
     return Insertion(stored, added)
 
 
@@ -116,13 +125,14 @@ def normalize_insert_only(
     insertions = run_together(
         spark, [partial(insert_new, feed, warehouse, entity, loaded_at) for entity in ENTITIES]
     )
-    return union_all(
-        usable_rows(feed, entity).agg(
-            F.lit(entity.name).alias("table_name"),
-            F.lit(stored.row_count).cast("long").alias("rows_before"),
-            F.count("*").alias("feed_rows"),
-            F.lit(added.row_count).cast("long").alias("rows_inserted"),
-            F.lit(stored.row_count + added.row_count).cast("long").alias("rows_after"),
-        )
+    figures = stacked(
+        {
+            "table_name": F.lit(entity.name),
+            "rows_before": F.lit(stored.row_count).cast("long"),
+            "feed_rows": F.count_if(is_usable(entity)),
+            "rows_inserted": F.lit(added.row_count).cast("long"),
+            "rows_after": F.lit(stored.row_count + added.row_count).cast("long"),
+        }
         for entity, (stored, added) in zip(ENTITIES, insertions)
     )
+    return feed.agg(figures)

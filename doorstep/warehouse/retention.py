@@ -1,4 +1,4 @@
-"""Removing old orders together with everything that belongs to them."""
+"""Removing what may no longer be kept: old orders, and the details of former customers."""
 
 from __future__ import annotations
 
@@ -8,12 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.errors import DataQualityError, RowCountError
 from doorstep.functions.times import instant
 from doorstep.operators.combine import union_all
-from doorstep.schemas import DELIVERY_HISTORY, ORDER_ITEMS, ORDERS, Entity
+from doorstep.schemas import DELIVERY_HISTORY, ORDER_ITEMS, ORDERS, USERS, Entity
 from doorstep.session import run_together
+from doorstep.sources.feeds import read_feed
+from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import WorkingCopy
 
+ERASED = "erased"
+PERSONAL_COLUMNS = {USERS: "user_phone", ORDERS: "address_text"}
+
 
 def purge_orders_cascade(
     spark: SparkSession,
@@ -24,19 +30,21 @@ def purge_orders_cascade(
     """Remove the orders created before `cutoff` with their lines and history; count the rows.
 
     The orders go last. Until then they still say which lines and history are due, so a rerun
-    after a stop finishes the purge, and no moment in between shows a new orphan.
+    after a stop finishes the purge, and no moment in between shows a new orphan. Whole periods
+    before the cutoff are dropped unread; only its own period and the orphans are rewritten.
     """
     warehouse = WorkingCopy(spark, data_dir, output_dir)
     is_expired = F.col("created_at") < instant(cutoff)
     expired = warehouse.orders.where(is_expired).select("order_id")
 
     def purge(entity: Entity) -> DataFrame:
-        stored = warehouse.read(entity)
-        if entity is ORDERS:
-            kept = stored.where(~is_expired)
-        else:
-            kept = stored.join(expired, "order_id", "left_anti").select(stored.columns)
-        before, after = stored.count(), warehouse.table(entity).replace(kept)
+        def kept(stored: DataFrame) -> DataFrame:
+            if entity is ORDERS:
+                return stored.where(~is_expired)
+            return stored.join(expired, "order_id", "left_anti")
+
+        before = warehouse.read(entity).count()
+        after = warehouse.rewrite(entity, kept, [cutoff], drop_earlier=True)
         return after.rows.agg(
             F.lit(entity.name).alias("table_name"),
             F.lit(before).cast("long").alias("rows_before"),
@@ -47,3 +55,63 @@ def purge_orders_cascade(
 
     children = run_together(spark, [partial(purge, e) for e in (ORDER_ITEMS, DELIVERY_HISTORY)])
     return union_all([purge(ORDERS), *children])
+
+
+def erase_inactive_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2025, 1, 1),
+    feed_path: str | None = None,
+) -> DataFrame:
+    """Erase the phones and addresses of customers with no order since `cutoff` or in the feed.
+
+    Their orders stay, and so do the main marts' figures. Returns every customer as read back. The
+    job fails if `output_dir` still holds older files with their details, and names the folders to
+    remove; a new output folder has none.
+    """
+    warehouse = WorkingCopy(spark, data_dir, output_dir)
+    fed = read_feed(spark, data_dir, feed_path).select("user_id", F.lit(True).alias("is_fed"))
+    stored = [warehouse.users.select("user_id"), warehouse.orders.select("user_id", "created_at")]
+    is_active = F.col("is_fed") | (F.col("created_at") >= instant(cutoff))
+    customers = materialize(
+        union_all([*stored, fed])
+        .groupBy("user_id")
+        .agg(
+            (F.count_if(is_active) == 0).alias("is_erased"),
+            F.max("created_at").alias("last_order_at"),
+            F.bool_or(F.col("is_fed").isNull()).alias("is_stored"),
+        )
+        .where("is_stored")
+        .drop("is_stored")
+    )
+    inactive = customers.where("is_erased").select("user_id", "is_erased")
+    run_together(spark, [partial(_erase, warehouse, e, inactive) for e in PERSONAL_COLUMNS])
+
+    addresses = warehouse.orders.where(F.col("address_text") == ERASED).groupBy("user_id").count()
+    return (
+        customers.join(warehouse.users.select(*USERS.columns), "user_id", "left")
+        .join(addresses.toDF("user_id", "erased_addresses"), "user_id", "left")
+        .fillna({"erased_addresses": 0})
+    )
+
+
+def _erase(warehouse: WorkingCopy, entity: Entity, inactive: DataFrame) -> None:
+    personal = PERSONAL_COLUMNS[entity]
+
+    def erased(stored: DataFrame) -> DataFrame:
+        value = F.when(F.col("is_erased"), ERASED).otherwise(F.col(personal))
+        marked = stored.join(inactive, "user_id", "left")
+        return marked.withColumn(personal, value).select(stored.columns)
+
+    before = warehouse.read(entity).count()
+    after = warehouse.rewrite(entity, erased).row_count
+    if after != before:
+        raise RowCountError(f"{entity.table_name} had {before} rows and has {after}")
+
+    unused = warehouse.table(entity).unused_folders()
+    if unused:
+        reader = warehouse.spark.read.schema(entity.schema).option("recursiveFileLookup", True)
+        traces = reader.parquet(*unused).where(F.col(personal) != ERASED).select("user_id")
+        if not traces.join(inactive, "user_id").isEmpty():
+            raise DataQualityError(f"Erased details remain until these are removed: {unused}")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.rows import all_present, names_that_hold
-from doorstep.functions.times import load_time
-from doorstep.operators.combine import join_skewed, union_all
-from doorstep.operators.keys import largest_id, with_surrogate_key
+from doorstep.functions.rows import all_present, as_int, names_that_hold, stacked
+from doorstep.functions.times import load_time, period_start
+from doorstep.operators.combine import in_id_range_of, join_skewed, union_all
+from doorstep.operators.keys import last_id_before_gap, with_surrogate_key
 from doorstep.operators.merge import upsert, with_merge_action
 from doorstep.quality.constraints import constraint_report, value_rules
 from doorstep.schemas import (
@@ -21,13 +22,14 @@ from doorstep.schemas import (
     LOADED_AT,
     ORDER_ITEMS,
     ORDERS,
+    QUANTITIES,
     STATUS_TIMES,
     Entity,
 )
 from doorstep.session import run_together
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import Written, save
-from doorstep.sources.warehouse import WorkingCopy
+from doorstep.sources.warehouse import Warehouse, WorkingCopy
 from doorstep.staging.conversion import REJECT_REASON
 from doorstep.warehouse import entities
 
@@ -38,32 +40,65 @@ _REBUILT = {
 }
 
 
+def touched_days(feed: DataFrame, warehouse: Warehouse) -> list[date]:
+    """The dates of the feed's orders: a known order keeps its date, and a new one brings its own.
+
+    They are the same before and after the merge.
+    """
+    stored = warehouse.orders.select(ORDERS.key, "created_at")
+    candidates = stored.where(in_id_range_of(feed, ORDERS.key))
+    known = candidates.join(feed.select(ORDERS.key).distinct(), ORDERS.key, "left_semi")
+    new = (
+        feed.where(all_present(ORDERS.required))
+        .groupBy(ORDERS.key)
+        .agg(F.max("created_at").alias("created_at"))
+        .join(candidates.select(ORDERS.key), ORDERS.key, "left_anti")
+    )
+    days = known.unionByName(new).select(period_start("day", "created_at")).distinct()
+    return sorted(day for (day,) in days.collect())
+
+
 def merge_feed(
     feed: DataFrame,
     warehouse: WorkingCopy,
     tables: Sequence[Entity] = ENTITIES,
     source: str | None = None,
     incremental: bool = False,
+    int_quantities: bool = False,
 ) -> dict[Entity, Written]:
-    """Merge the feed into these tables, all at the same time; each changes whole or not at all.
+    """Merge the feed into these tables; each changes whole or not at all.
 
     Lines and history are rebuilt from the feed alone, unless it is `incremental`: then the orders
-    that it has none for keep theirs. `source` identifies the feed, so that a restarted run skips
-    the tables it has finished.
+    that it has none for keep theirs, and only the periods of its own orders are rewritten. `source`
+    identifies the feed, so that a restarted run skips the tables it has finished. Summed quantities
+    are bigint unless `int_quantities` is set.
     """
-    loaded_at = load_time()
-
-    def merge(entity: Entity) -> Written:
-        if entity in _REBUILT:
-            rows = _rebuilt(feed, warehouse, entity, loaded_at, incremental)
-        else:
-            rows = _upserted(feed, warehouse.read(entity), entity, loaded_at)
-        return warehouse.table(entity).replace(rows, source)
-
-    actions = [partial(merge, entity) for entity in tables]
+    loaded_at, spark = load_time(), warehouse.spark
+    days = touched_days(feed, warehouse) if any(map(warehouse.has_periods, tables)) else None
+    written = {}
+
+    def merge(entity: Entity) -> None:
+        def change(stored: DataFrame) -> DataFrame:
+            if entity not in _REBUILT:
+                return _upserted(feed, stored, entity, loaded_at)
+            rows = _rebuilt(feed, stored, warehouse, entity, loaded_at, incremental)
+            narrowed = QUANTITIES if int_quantities and entity is ORDER_ITEMS else ()
+            return rows.withColumns({name: as_int(name) for name in narrowed})
+
+        is_replaced = entity in _REBUILT and not incremental
+        written[entity] = warehouse.rewrite(entity, change, None if is_replaced else days, source)
+
+    def merge_orders_then_their_rows() -> None:
+        if ORDERS in tables:
+            merge(ORDERS)
+        run_together(spark, [partial(merge, entity) for entity in tables if entity in _REBUILT])
+
+    actions = [merge_orders_then_their_rows]
+    actions += [partial(merge, entity) for entity in tables if entity in DIMENSIONS]
     if ORDERS in tables:
         actions.append(partial(_quarantine_incomplete_orders, feed, warehouse.output_dir, source))
-    return dict(zip(tables, run_together(warehouse.spark, actions)))
+    run_together(spark, actions)
+    return {entity: written[entity] for entity in tables}
 
 
 def _upserted(feed: DataFrame, stored: DataFrame, entity: Entity, loaded_at: Column) -> DataFrame:
@@ -76,18 +111,24 @@ def _upserted(feed: DataFrame, stored: DataFrame, entity: Entity, loaded_at: Col
 
 
 def _rebuilt(
-    feed: DataFrame, warehouse: WorkingCopy, entity: Entity, loaded_at: Column, incremental: bool
+    feed: DataFrame,
+    stored: DataFrame,
+    warehouse: WorkingCopy,
+    entity: Entity,
+    loaded_at: Column,
+    incremental: bool,
 ) -> DataFrame:
     natural_key, fold = _REBUILT[entity]
     kept, last_id = [], 0
     if incremental:
         fed_orders = feed.where(all_present(natural_key)).select("order_id").distinct()
-        kept = [join_skewed(warehouse.read(entity), fed_orders, "order_id", "left_anti")]
-        last_id = largest_id(kept[0], entity.key)
+        kept = [join_skewed(stored, fed_orders, "order_id", "left_anti")]
+        staying = join_skewed(warehouse.read(entity), fed_orders, "order_id", "left_anti")
+        last_id = last_id_before_gap(staying, entity.key)
     rows = with_surrogate_key(fold(feed), entity.key, natural_key, above=last_id)
     rows = rows.withColumn(LOADED_AT, loaded_at)
     if warehouse.table(entity).exists():
-        rows = _keep_load_times(rows, warehouse.read(entity), entity, last_id)
+        rows = _keep_load_times(rows, stored, entity, last_id)
     return union_all([rows, *kept])
 
 
@@ -176,13 +217,12 @@ def normalize_upsert(
 ) -> DataFrame:
     """Normalise a full feed into all seven tables by upsert, and count what happened to each.
 
-    Broken references and value rules in the resulting tables go to `constraint_report`.
+    Broken references and value rules in the resulting tables go to `constraint_report`. Quantities
+    are written as int, and a sum that does not fit fails the job.
     """
     feed = read_feed(spark, data_dir, feed_path)
     merged = _merge_and_report(feed, WorkingCopy(spark, data_dir, output_dir), incremental=False)
-    return union_all(
-        _merge_counts(feed, entity, before, after.row_count) for entity, before, after in merged
-    )
+    return _merge_counts(feed, merged)
 
 
 def normalize_incremental(
@@ -209,22 +249,32 @@ def _merge_and_report(
 ) -> list[tuple[Entity, int, Written]]:
     """Merge all seven tables; returns each with its row count before and its rows after."""
     rows_before = run_together(warehouse.spark, [warehouse.read(e).count for e in ENTITIES])
-    written = merge_feed(feed, warehouse, incremental=incremental)
+    written = merge_feed(feed, warehouse, incremental=incremental, int_quantities=True)
     report = constraint_report({entity: table.rows for entity, table in written.items()})
     save(report, warehouse.output_dir, "constraint_report")
     return [(entity, before, written[entity]) for entity, before in zip(ENTITIES, rows_before)]
 
 
-def _merge_counts(feed: DataFrame, entity: Entity, before: int, after: int) -> DataFrame:
-    if entity in _REBUILT:
-        needed, keys, inserted = _REBUILT[entity][0], F.lit(after), after
-    else:
-        needed, keys, inserted = entity.required, F.count_distinct(entity.key), after - before
-    return feed.where(all_present(needed)).agg(
-        F.lit(entity.name).alias("table_name"),
-        F.lit(before).cast("long").alias("rows_before"),
-        F.count("*").alias("feed_rows"),
-        keys.cast("long").alias("feed_keys"),
-        F.lit(inserted).cast("long").alias("rows_inserted"),
-        F.lit(after).cast("long").alias("rows_after"),
-    )
+def _merge_counts(feed: DataFrame, merged: Sequence[tuple[Entity, int, Written]]) -> DataFrame:
+    """All seven tables' figures from one scan of the feed."""
+    sightings = []
+    for number, (entity, _, _) in enumerate(merged):
+        needed = _REBUILT[entity][0] if entity in _REBUILT else entity.required
+        key = F.lit(0).cast("long") if entity in _REBUILT else F.col(entity.key)
+        sightings.append({"table": F.when(all_present(needed), number), "key": key})
+    per_key = feed.select(stacked(sightings)).groupBy("table", "key").count()
+
+    def figures(number: int, entity: Entity, before: int, after: int) -> dict[str, Column]:
+        own, rebuilt = F.col("table") == number, entity in _REBUILT
+        counts = {
+            "rows_before": before,
+            "feed_rows": F.zeroifnull(F.sum(F.when(own, F.col("count")))),
+            "feed_keys": after if rebuilt else F.count_if(own),
+            "rows_inserted": after if rebuilt else after - before,
+            "rows_after": after,
+        }
+        typed = {name: F.lit(count).cast("long") for name, count in counts.items()}
+        return {"table_name": F.lit(entity.name), **typed}
+
+    rows = [figures(n, e, before, after.row_count) for n, (e, before, after) in enumerate(merged)]
+    return per_key.agg(stacked(rows))

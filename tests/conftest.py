@@ -47,21 +47,29 @@ def empty_data(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session")
-def data_dirs(medium_data, awkward_data, empty_data) -> dict[str, str]:
-    return {"sample": medium_data, "awkward": awkward_data, "empty": empty_data}
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+class DataDirs(dict):
+    """Looks for the sample tables only when they are asked for, so other cases run without."""
+
+    def __missing__(self, name: str) -> str:
+        return sample_folder({"sample": "sf0.01"}[name])
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dirs(awkward_data, empty_data) -> dict[str, str]:
+    return DataDirs(awkward=awkward_data, empty=empty_data)
 
 
 @pytest.fixture(scope="session")
-def medium_data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def medium_data() -> str:
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_data(data_root) -> str:
-    return str(data_root / "sf0.1")
+def large_data() -> str:
+    return sample_folder("sf0.1")

@@ -13,7 +13,7 @@ from doorstep.operators.combine import as_lookup, join_skewed
 from doorstep.operators.intervals import fill_calendar, unite_intervals
 from doorstep.operators.keys import with_surrogate_key
 from doorstep.operators.merge import replace_groups, upsert
-from doorstep.operators.ordered import row_numbers, running_totals, runs, with_previous
+from doorstep.operators.ordered import running_totals, runs, with_previous
 from doorstep.operators.winners import greatest_row, smallest_row
 from tests.support import at, frame, in_order, rows_of, session_with
 
@@ -50,18 +50,6 @@ def test_running_totals(table, groups, slice_width):
     assert rows_of(result) == in_order(expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 1000], ids=["sliced", "whole"])
-def test_row_numbers(table, groups, rows_per_task):
-    orders = {"by_position": ["position"], "by_value": [F.desc("value"), "position"]}
-    result = row_numbers(table, ["key"], orders, rows_per_task)
-    expected = []
-    for rows in groups.values():
-        by_value = sorted(rows, key=lambda row: -row[2])
-        expected += [(*row, rows.index(row) + 1, by_value.index(row) + 1) for row in rows]
-    assert rows_of(result) == in_order(expected)
-    assert result.dtypes[-2:] == [("by_position", "bigint"), ("by_value", "bigint")]
-
-
 def test_with_previous(table, groups):
     result = with_previous(table, ["key"], ["position"], ["position"])
     expected = [
