@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.errors import SetupError
-from doorstep.functions.times import instant, period_start
+from doorstep.functions.times import is_among, period_start
 from doorstep.sources import files
 from doorstep.sources.scratch import temporary_copy
 from doorstep.sources.tables import Table, output_folder
@@ -17,6 +16,9 @@ from doorstep.streaming.runner import StreamOptions, run_streams
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A reader has this many batches' time before files that the stream has replaced may go.
+KEPT_VERSIONS = 3
+
 
 class LiveTable:
     """A table in one folder per period of the column `dated_by`; it starts out as `initial`.
@@ -49,12 +51,11 @@ class LiveTable:
     def rows(self) -> DataFrame:
         return self._table.read().drop(self._partition)
 
-    def rows_between(self, earliest: datetime, latest: datetime = datetime.max) -> DataFrame:
+    def rows_between(self, earliest: Column, latest: Column) -> DataFrame:
         """The rows of that time, both ends included; other periods' folders are not read."""
-        bounds = [instant(earliest), instant(latest)]
-        periods = [period_start(self._options.folder_period, bound) for bound in bounds]
+        periods = [period_start(self._options.folder_period, end) for end in (earliest, latest)]
         stored = self._table.read().where(F.col(self._partition).between(*periods))
-        return stored.where(F.col(self._dated_by).between(*bounds)).drop(self._partition)
+        return stored.where(F.col(self._dated_by).between(earliest, latest)).drop(self._partition)
 
     def follow(
         self,
@@ -91,9 +92,10 @@ class LiveTable:
         The changed rows must stay within those periods.
         """
         starts = [start for (start,) in touching.select(self._period).distinct().collect()]
-        stored = self._table.read().where(F.col(self._partition).isin(starts))
+        stored = self._table.read().where(is_among(self._partition, starts))
         changed = self._in_periods(change(stored.drop(self._partition)))
         self._table.replace_partitions(changed, [[start] for start in starts], source)
+        self._table.remove_own_superseded_writes(KEPT_VERSIONS)
 
     def _in_periods(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._partition, self._period)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +59,10 @@ def stream_customer_sessions(
     gap = timedelta(minutes=SESSION_GAP_MINUTES)
 
     def merge(arrived: DataFrame, source: str) -> None:
-        earliest, latest = arrived.agg(F.min(_FIRST), F.max(_LAST)).first()
+        earliest, latest = map(instant, arrived.agg(F.min(_FIRST), F.max(_LAST)).first())
         old = (
-            table.rows_between(earliest - gap)
-            .where(F.col(_FIRST) <= instant(latest + gap))
+            table.rows_between(earliest - gap, instant(datetime.max))
+            .where(F.col(_FIRST) <= latest + gap)
             .join(arrived, "user_id", "left_semi")
         )
         pieces, sums = old.unionByName(arrived), ["order_count", "delivery_cost"]
@@ -109,7 +109,7 @@ def stream_dispatch_delays(
     def merge(batch: DataFrame, source: str) -> None:
         seen.append(_assignments(batch), source)
         moment = F.coalesce(created, "assigned_at")
-        earliest, latest = batch.agg(F.min(moment), F.max(moment)).first()
+        earliest, latest = map(instant, batch.agg(F.min(moment), F.max(moment)).first())
         waiting = delays.rows_between(earliest - DISPATCH_DEADLINE, latest)
         old = waiting.join(batch.select("order_id").distinct(), "order_id", "left_semi")
         due = union_all([old, batch.where(created.isNotNull())])

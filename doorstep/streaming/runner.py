@@ -44,7 +44,7 @@ class StreamOptions:
 
     files_per_batch: int = 1_000
     poll_every: str | None = None
-    folder_period: str = "month"
+    folder_period: str = "day"
 
     def __post_init__(self) -> None:
         if self.folder_period not in ("day", "week", "month"):

@@ -140,3 +140,13 @@ def test_a_stopped_batch_is_redone_and_rewrites_only_its_own_day(cluster, tmp_pa
 
     with pytest.raises(SetupError, match="folder period"):
         jobs.stream_orders_daily(cluster, data, out, StreamOptions(folder_period="week"))
+
+
+def test_the_first_and_last_instants_of_the_calendar_pass_through(spark, tmp_path):
+    first, last = at("0001-01-01"), at("9999-12-31 23:59:59")
+    orphan = {"delivery_id": 1, "order_id": 9, "driver_id": 1, "assigned_at": first}
+    orders = [order(1, first), order(2, last)]
+    data = write_inputs(tmp_path, norm_orders=orders, norm_delivery_history=[orphan])
+    sessions = jobs.stream_customer_sessions(spark, data)
+    assert rows_of(sessions, "first_order_at") == [(first,), (last,)]
+    assert rows_of(jobs.stream_dispatch_delays(spark, data), "is_delayed") == [(True,)] * 2
