@@ -54,9 +54,12 @@ from doorstep.marts.products import (
 )
 from doorstep.marts.reports import daily_top_products_report, latest_orders_report
 from doorstep.marts.views import orders_monthly, product_sales_monthly, top_products_monthly
+from doorstep.plans.backlog import catch_up_feeds
 from doorstep.plans.database import build_marts_in_database, load_feed_to_database
+from doorstep.plans.migration import migrate_warehouse_to_database
 from doorstep.plans.nightly import nightly_full_run
 from doorstep.plans.refresh import refresh_orders_daily, refresh_product_sales_daily
+from doorstep.quality.audits import audit_line_inflation, revenue_restatements
 from doorstep.quality.constraints import check_orphan_references, check_stored_constraints
 from doorstep.quality.feed import (
     check_attribute_conflicts,
@@ -80,7 +83,7 @@ from doorstep.warehouse.changes import feed_warehouse_diff, user_phone_history
 from doorstep.warehouse.distinct import normalize_distinct
 from doorstep.warehouse.export import export_wide_feed
 from doorstep.warehouse.insert_only import insert_new_order_items, normalize_insert_only
-from doorstep.warehouse.retention import purge_orders_cascade
+from doorstep.warehouse.retention import erase_inactive_customers, purge_orders_cascade
 from doorstep.warehouse.upsert import (
     normalize_incremental,
     normalize_upsert,
@@ -93,6 +96,7 @@ from doorstep.warehouse.upsert import (
 __all__ = [
     # The whole batch, and staging
     "nightly_full_run",
+    "catch_up_feeds",
     "load_feed_to_staging",
     "load_text_to_staging",
     "trial_load",
@@ -108,6 +112,7 @@ __all__ = [
     "rebuild_delivery_history",
     "insert_new_order_items",
     "purge_orders_cascade",
+    "erase_inactive_customers",
     "export_wide_feed",
     "user_phone_history",
     "feed_warehouse_diff",
@@ -133,9 +138,12 @@ __all__ = [
     # Relational databases
     "load_feed_to_database",
     "build_marts_in_database",
+    "migrate_warehouse_to_database",
     # Checks
     "validate_marts",
     "reconcile_mart_turnover",
+    "revenue_restatements",
+    "audit_line_inflation",
     "check_orphan_references",
     "check_stored_constraints",
     "check_feed_rules",

@@ -6,7 +6,8 @@ import atexit
 import logging
 import shutil
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -75,6 +76,56 @@ class Database:
             log.warning("%s holds %d rows instead of %d", table, found, expected)
         raise RowCountError(f"{table}: wrote {expected} rows but read back {found}")
 
+    def append(self, rows: DataFrame, table: str) -> None:
+        (
+            rows.write.format("jdbc")
+            .mode("append")
+            .options(batchsize=self.batch_rows, numPartitions=self.connections)
+            .options(url=self.url, dbtable=table, **self.options)
+            .save()
+        )
+
+    def column_type(self, spark_type: str, most_characters: int | None = None) -> str:
+        """The SQL type for a Spark type, as PostgreSQL and Derby spell it."""
+        is_derby = self.url.startswith("jdbc:derby:")
+        if most_characters:
+            # Derby counts UTF-16 units, of which a character may take two.
+            return f"VARCHAR({most_characters * (2 if is_derby else 1)})"
+        text = "CLOB" if is_derby else "TEXT"
+        renamed = {"string": text, "timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
+        return renamed.get(spark_type, spark_type)
+
+    def create(self, spark: SparkSession, schema: str, name: str, parts: Sequence[str]) -> None:
+        """Create the schema and the table of these columns and constraints, where absent."""
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            stored = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+            statement = connection.createStatement()
+            if not catalog.getSchemas(None, stored(schema)).next():
+                statement.execute(f"CREATE SCHEMA {schema}")
+            if not catalog.getTables(None, stored(schema), stored(name), None).next():
+                statement.execute(f"CREATE TABLE {schema}.{name} ({', '.join(parts)})")
+
+    def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        """Run the statements as one transaction."""
+        with self._connection(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _connection(self, spark: SparkSession):
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return (
             spark.read.format("jdbc")

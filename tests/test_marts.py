@@ -10,16 +10,35 @@ from doorstep import jobs
 from doorstep.marts.light import recent_orders
 from doorstep.marts.orders import orders_daily_of
 from doorstep.sources.warehouse import Warehouse
-from tests.support import line, order, published, rows_of, session_with, write_file, write_inputs
+from tests.support import (
+    feed_row,
+    line,
+    order,
+    published,
+    rows_of,
+    session_with,
+    started_ahead,
+    write_file,
+    write_inputs,
+)
 
 NOON, ONE, TWO = (f"2025-01-10 {hour}:00" for hour in (12, 13, 14))
 
 
 @pytest.fixture(scope="module")
 def friday(tmp_path_factory) -> str:
-    """Four orders: an ordinary one, an unpaid one, a fully replaced one and one without lines."""
+    """Four orders: an ordinary one, an unpaid one, a fully replaced one and one without lines.
+
+    The feed has an order in two versions around New Year, the later sent twice, and pays order 2.
+    """
+    later = feed_row(7, created_at="2025-01-01", delivered_at="2025-01-02", item_price="20.01")
     return write_inputs(
         tmp_path_factory.mktemp("friday"),
+        deliveries_raw=[
+            *(feed_row(7, created_at="2024-12-31 23:59", item_discount="50"), later, later),
+            feed_row(2, 2, paid_at=NOON, item_price="0.05", item_discount="50"),
+        ],
+        norm_users=[{"user_id": 1, "user_phone": ""}],
         norm_stores=[{"store_id": 1, "store_address": "Казань, трасса Москва — Уфа"}],
         norm_items=[{"item_id": i, "item_title": f"Товар {i}"} for i in (1, 2, 3)],
         norm_orders=[
@@ -41,6 +60,79 @@ def friday(tmp_path_factory) -> str:
     )
 
 
+# Per job, some of its columns and their rows, worked out by hand and written as text.
+BY_HAND = {
+    "orders_daily_v1": (
+        "city turnover revenue profit orders_created driver_changes_count active_drivers_count",
+        ["Москва 90.07 117.05 90.05 4 1 3"],
+    ),
+    "product_sales_daily_v1": (
+        "item_id turnover canceled_units orders_with_item popularity_rank_weekly",
+        ["1 100.00 None 1 1", "2 0.08 1 2 1"],
+    ),
+    "product_sales_daily_sql": (
+        "item_id is_monthly_top_product is_monthly_worst_product",
+        ["1 1 0", "2 0 1"],
+    ),
+    "orders_daily_lite": (
+        "report_date orders_created orders_delivered",
+        ["2025-01-01 1 1", "2025-01-10 1 0"],
+    ),
+    "product_sales_daily_lite": (
+        "report_date item_id turnover ordered_units orders_with_item",
+        ["2025-01-01 1 50.02 3 1", "2025-01-10 2 0.05 1 1"],
+    ),
+    "order_financials": (
+        "order_id list_value revenue profit canceled_value",
+        [
+            *("1 200.05 90.05 27.01 0.05", "2 0.05 0.00 0.00 0.00"),
+            *("3 0.00 20.00 6.00 0.00", "4 0.00 7.00 2.10 0.00"),
+        ],
+    ),
+    "daily_top_products_report": ("row_no item_id total_ordered_quantity", ["1 1 2"]),
+    "latest_orders_report": (
+        "row_no order_id items_count order_total",
+        ["1 4 0 None", "2 2 1 0.05", "3 1 2 200.05"],
+    ),
+    "validate_marts": (
+        "row_count unique_items unique_categories total_quantity total_amount violations",
+        ["1 None None 4 117.05 0", "2 2 0 4 100.08 0"],
+    ),
+    "reconcile_mart_turnover": ("orders_turnover rounding_gap marts_agree", ["100.08 0.00 True"]),
+    "check_orphan_references": (
+        "column_name missing_id orphan_rows",
+        ["driver_id 0 1", "driver_id 1 1", "driver_id 2 1", "user_id 2 1"],
+    ),
+    "insert_new_order_items": (
+        "order_id item_price is_new",
+        ["1 0.05 False", "1 100.00 False", "2 0.05 False", "3 10.00 False", "7 10.00 True"],
+    ),
+    "audit_line_inflation": (
+        "order_id surplus_rows resent_rows loaded_units single_units single_turnover",
+        ["7 1 1 3 2 22.52"],
+    ),
+    "revenue_restatements": (
+        "order_date restated_orders revenue_before payment_amount rounding_gap revenue_after",
+        ["2025-01-01 1 0.00 0.00 0.00 0.00", "2025-01-10 1 117.05 99.03 -0.01 216.07"],
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def rows_on_friday(request, spark, friday):
+    def run(job: str) -> list[str]:
+        rows = rows_of(getattr(jobs, job)(spark, friday), *BY_HAND[job][0].split())
+        return [" ".join(map(str, row)) for row in rows]
+
+    with started_ahead(request, run) as outcome:
+        yield outcome
+
+
+@pytest.mark.parametrize("job", BY_HAND)
+def test_job_gives_the_rows_worked_out_by_hand(rows_on_friday, job):
+    assert rows_on_friday(job=job) == BY_HAND[job][1]
+
+
 def test_the_main_orders_mart(spark, friday, out):
     assert jobs.orders_daily(spark, friday, out).first().asDict() == {
         "order_year": 2025,

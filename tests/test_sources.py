@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
@@ -19,9 +20,13 @@ from tests.support import (
     Stopped,
     assert_matches_definition,
     frame,
+    line,
+    order,
+    published,
     rows_of,
     session_with,
     stopping_before_publishing,
+    write_inputs,
 )
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
@@ -79,6 +84,18 @@ def test_unused_folders_are_those_that_no_current_row_lies_in(spark, out):
     assert table.read().count() == 5
 
 
+def test_a_writer_removes_only_its_own_superseded_writes(spark, out):
+    of_earlier_run = Table(spark, out, "numbers").replace(spark.range(1)).rows.inputFiles()[0]
+    table = Table(spark, out, "numbers")
+    for size in range(1, 5):
+        table.replace(spark.range(size))
+        table.remove_own_superseded_writes(kept_versions=2)
+    table.append(spark.range(1))
+    table.remove_own_superseded_writes(kept_versions=1)
+    (unused,) = table.unused_folders()
+    assert unused in of_earlier_run and table.read().count() == 5
+
+
 def test_a_version_is_never_written_twice(spark, out):
     files.create_text(spark, f"{out}/1.json", "первый")
     with pytest.raises(FileExistsError):
@@ -138,6 +155,8 @@ def test_publishing_twice_does_not_double_the_marts(spark, awkward_data):
     jobs.build_marts_in_database(spark, awkward_data, database)
     again = jobs.build_marts_in_database(spark, awkward_data, database)
     assert_matches_definition(again, "build_marts_in_database", awkward_data)
+    in_place = jobs.build_marts_in_database(spark, "no such folder", database, skip_copy=True)
+    assert_matches_definition(in_place, "build_marts_in_database", awkward_data)
 
 
 def test_replacing_a_database_table_keeps_its_declared_types(spark):
@@ -155,3 +174,34 @@ def test_a_database_load_with_doubled_rows_is_repeated(spark):
         assert database.replace(spark.range(3), "numbers") == 3
     with patch.object(Database, "count", return_value=6), pytest.raises(RowCountError):
         database.replace(spark.range(3), "numbers")
+
+
+def test_a_migration_refuses_broken_rows_and_their_dependents(spark, tmp_path, out):
+    data = write_inputs(
+        tmp_path,
+        norm_users=[{"user_id": 1, "user_phone": ""}, {"user_id": 2, "user_phone": "7" * 51}],
+        norm_stores=[{"store_id": 1, "store_address": "Москва"}],
+        norm_items=[{"item_id": n, "item_title": "Хлеб"} for n in (1, 2)],
+        norm_orders=[order(1, payment_type="Сразу"), order(2, user_id=2), order(3, user_id=9)],
+        norm_order_items=[line(1, 1), line(1, 2, item_quantity=0), line(2, 1), line(3, 1)],
+    )
+    database = embedded_database(spark)
+    for _ in range(2):
+        report = rows_of(jobs.migrate_warehouse_to_database(spark, data, out, database))
+    assert report == [
+        ("datamart", "orders_daily", 1, 0, 0, 0),
+        ("datamart", "product_sales_daily", 1, 0, 0, 10),
+        ("normalized", "delivery_history", 0, 0, 0, None),
+        ("normalized", "drivers", 0, 0, 0, None),
+        ("normalized", "items", 2, 0, 0, None),
+        ("normalized", "order_items", 1, 1, 2, None),
+        ("normalized", "orders", 1, 1, 1, None),
+        ("normalized", "stores", 1, 0, 0, None),
+        ("normalized", "users", 1, 1, 0, None),
+    ]
+    refused = rows_of(published(spark, out, "orders_refused"), "order_id", "reject_reason")
+    assert refused == [(2, "refused:user_id"), (3, "foreign_key:user_id")]
+    marts = jobs.migrate_warehouse_to_database(spark, "nowhere", out, database, marts_only=True)
+    assert rows_of(marts) == report[:2]
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.execute(spark, ["DELETE FROM normalized.users"])
