@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.batches import Batches, Columns, map_batches, map_groups, run_offsets, slices
-from doorstep.llm.corpus import keep_ids, texts_of
+from doorstep.llm.corpus import as_decisions, keep_ids, texts_of
 from doorstep.llm.steps import Save, save_result, working_tables
 from doorstep.llm.suffix_automaton import SuffixAutomaton
 from doorstep.llm.words import sliding, split_words
@@ -80,9 +80,9 @@ def remove_repeats(
     it, and all else stays as it is. Rows that repeat an id are not earlier than each other, and
     each loses the positions found for any of them.
     """
-    spans = F.collect_list(F.array("start", "end")).alias("spans")
-    per_document = repeated_spans(docs, min_words, sharding).groupBy("doc_id").agg(spans)
-    marked = texts_of(docs).join(per_document, "doc_id", "left")
+    spans = repeated_spans(docs, min_words, sharding)
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    marked = texts_of(docs).join(as_decisions(listed, spans.count()), "doc_id", "left")
     return map_batches(marked, _remove, "doc_id long, text string, n_words long, n_removed long")
 
 
