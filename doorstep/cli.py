@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     if given.command == "list":
         for name in jobs.__all__:
-            print(f"{name:<29}{_summary(getattr(jobs, name))}")
+            print(f"{name:<30} {_summary(getattr(jobs, name))}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

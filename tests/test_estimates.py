@@ -38,7 +38,7 @@ def crowded_data(tmp_path_factory) -> str:
 
 @pytest.fixture
 def data(data_dirs, crowded_data, tables) -> str:
-    return {**data_dirs, "crowded": crowded_data}[tables]
+    return crowded_data if tables == "crowded" else data_dirs[tables]
 
 
 def close_to(count: int):
