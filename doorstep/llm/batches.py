@@ -140,6 +140,9 @@ def map_batches(
                 waiting, size = [], 0
         if waiting:
             yield pa.concat_batches(waiting)
+        # The worker lives on, and would hold this task's peak while it idles or runs another step.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
