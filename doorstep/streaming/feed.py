@@ -85,14 +85,14 @@ def stream_upsert_orders(
     status times; an order that came by the stream takes all its values.
     """
     at_start, key = Warehouse(spark, data_dir).orders, ORDERS.key
-    table = LiveTable(at_start, output_dir, "live_orders", "created_at", options)
+    table = LiveTable(at_start, output_dir, "live_orders", "created_at", options, split_by=key)
 
     def merge(winners: DataFrame, source: str) -> None:
         in_range = in_id_range_of(winners, key)
         known = at_start.where(in_range).join(winners, key, "left_semi").select(*ORDERS.columns)
         old = table.rows().where(in_range).join(winners, key, "left_semi")
         new = upsert(known, winners, key, STATUS_TIMES).withColumn(LOADED_AT, load_time())
-        touching = old.select("created_at").union(winners.select("created_at"))
+        touching = old.select(key, "created_at").union(winners.select(key, "created_at"))
         table.rewrite(touching, lambda stored: upsert(stored, new, key, ORDERS.values), source)
 
     best_versions = latest_orders(arriving_feed(spark, data_dir, options))

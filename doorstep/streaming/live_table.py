@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.errors import SetupError
-from doorstep.functions.times import is_among, period_start
+from doorstep.functions.times import period_start
 from doorstep.sources import files
 from doorstep.sources.scratch import temporary_copy
 from doorstep.sources.tables import Table, output_folder
@@ -23,6 +23,7 @@ KEPT_VERSIONS = 3
 class LiveTable:
     """A table in one folder per period of the column `dated_by`; it starts out as `initial`.
 
+    With `split_by`, an id column, each period is split further into parts by ranges of that id.
     A batch rewrites only the folders it touches, so its cost does not grow with the history. The
     stream's checkpoint lies inside the table's folder, since neither is valid without the other.
     """
@@ -34,28 +35,37 @@ class LiveTable:
         name: str,
         dated_by: str,
         options: StreamOptions,
+        split_by: str | None = None,
     ):
         self._spark = initial.sparkSession
         self._dated_by = dated_by
         self._options = options
-        self._period = period_start(options.folder_period, dated_by)
         self._partition = f"{options.folder_period}_start"
+        self._layout = {self._partition: period_start(options.folder_period, dated_by)}
+        if split_by and options.parts_per_period > 1:
+            ids, parts = options.ids_per_range, options.parts_per_period
+            part = F.pmod(F.expr(f"`{split_by}` DIV {ids}"), F.lit(parts))
+            # The name records the rule, so that a run with another rule cannot misplace rows.
+            self._layout[f"part_of_{parts}_by_{ids}"] = F.zeroifnull(part)
         folder = output_folder(self._spark, output_dir)
-        self._table = Table(self._spark, folder, name, [self._partition])
+        self._table = Table(self._spark, folder, name, list(self._layout))
         version = self._table.current()
         if version is None:
-            self._table.replace(self._in_periods(initial))
-        elif version.partition_by != [self._partition]:
-            raise SetupError(f"{self._table.path} was started with another folder period")
+            self._table.replace(self._placed(initial))
+        elif version.partition_by != list(self._layout):
+            raise SetupError(
+                f"{self._table.path} was started with another folder period or other parts:"
+                f" {version.partition_by}"
+            )
 
     def rows(self) -> DataFrame:
-        return self._table.read().drop(self._partition)
+        return self._table.read().drop(*self._layout)
 
     def rows_between(self, earliest: Column, latest: Column) -> DataFrame:
         """The rows of that time, both ends included; other periods' folders are not read."""
         periods = [period_start(self._options.folder_period, end) for end in (earliest, latest)]
         stored = self._table.read().where(F.col(self._partition).between(*periods))
-        return stored.where(F.col(self._dated_by).between(earliest, latest)).drop(self._partition)
+        return stored.where(F.col(self._dated_by).between(earliest, latest)).drop(*self._layout)
 
     def follow(
         self,
@@ -84,18 +94,19 @@ class LiveTable:
 
     def append(self, rows: DataFrame, source: str) -> None:
         if not self._table.is_built_from(source):
-            self._table.append(self._in_periods(rows), source)
+            self._table.append(self._placed(rows), source)
 
     def rewrite(self, touching: DataFrame, change: Transform, source: str) -> None:
-        """Replace the periods that rows of `touching` fall in by `change` of their stored rows.
+        """Replace the folders that rows of `touching` fall in by `change` of their stored rows.
 
-        The changed rows must stay within those periods.
+        The changed rows must stay within those folders.
         """
-        starts = [start for (start,) in touching.select(self._period).distinct().collect()]
-        stored = self._table.read().where(is_among(self._partition, starts))
-        changed = self._in_periods(change(stored.drop(self._partition)))
-        self._table.replace_partitions(changed, [[start] for start in starts], source)
+        folder = F.concat_ws("/", *self._layout)
+        touched = [name for (name,) in self._placed(touching).select(folder).distinct().collect()]
+        stored = self._table.read().where(folder.isin(touched))
+        changed = self._placed(change(stored.drop(*self._layout)))
+        self._table.replace_partitions(changed, [name.split("/") for name in touched], source)
         self._table.remove_own_superseded_writes(KEPT_VERSIONS)
 
-    def _in_periods(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._partition, self._period)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._layout)

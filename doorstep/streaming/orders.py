@@ -55,7 +55,7 @@ def stream_customer_sessions(
     orders = arriving_rows(spark, data_dir, ORDERS, options)
     orders = orders.select("user_id", "created_at", "delivery_cost")
     empty = _session_pieces(no_rows(spark, orders.schema))
-    table = LiveTable(empty, output_dir, "customer_sessions", _LAST, options)
+    table = LiveTable(empty, output_dir, "customer_sessions", _LAST, options, split_by="user_id")
     gap = timedelta(minutes=SESSION_GAP_MINUTES)
 
     def merge(arrived: DataFrame, source: str) -> None:
@@ -103,7 +103,9 @@ def stream_dispatch_delays(
     history = arriving_rows(spark, data_dir, DELIVERY_HISTORY, options).select(*_ASSIGNMENT)
     events = union_all([orders, history])
     none = no_rows(spark, events.schema)
-    delays = LiveTable(_earliest(none), folder, "dispatch_delays", "created_at", options)
+    delays = LiveTable(
+        _earliest(none), folder, "dispatch_delays", "created_at", options, split_by="order_id"
+    )
     seen = LiveTable(_assignments(none), folder, "dispatch_assignments", "assigned_at", options)
 
     def merge(batch: DataFrame, source: str) -> None:

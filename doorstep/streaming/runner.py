@@ -40,15 +40,23 @@ class StreamOptions:
     `files_per_batch` bounds the work of one micro-batch. With `poll_every`, such as '1 minute', the
     job runs until it is stopped; without it, it takes in what has arrived and returns.
     `folder_period` ('day', 'week' or 'month') is how much of a table a change rewrites.
+
+    A table with a row per order or session also deals ranges of `ids_per_range` consecutive ids in
+    turn to `parts_per_period` folders, and a late row rewrites only one of those. Make the ranges
+    about as long as a batch, so that a batch of new orders touches few parts.
     """
 
     files_per_batch: int = 1_000
     poll_every: str | None = None
     folder_period: str = "day"
+    parts_per_period: int = 16
+    ids_per_range: int = 512
 
     def __post_init__(self) -> None:
         if self.folder_period not in ("day", "week", "month"):
             raise SetupError(f"folder_period is 'day', 'week' or 'month', not {self.folder_period}")
+        if min(self.parts_per_period, self.ids_per_range) < 1:
+            raise SetupError("parts_per_period and ids_per_range must be 1 or more")
 
 
 DEFAULT_OPTIONS = StreamOptions()

@@ -142,6 +142,24 @@ def test_a_stopped_batch_is_redone_and_rewrites_only_its_own_day(cluster, tmp_pa
         jobs.stream_orders_daily(cluster, data, out, StreamOptions(folder_period="week"))
 
 
+@pytest.mark.parametrize(
+    "job", ["stream_upsert_orders", "stream_customer_sessions", "stream_dispatch_delays"]
+)
+def test_one_late_row_rewrites_a_small_part_of_its_day(cluster, tmp_path, out, job):
+    orders = [order(n, user_id=n) for n in range(1, 5001)]
+    data, run = write_inputs(tmp_path, norm_orders=orders), getattr(jobs, job)
+    files_before = set(run(cluster, data, out).inputFiles())
+
+    table = STREAMED_TABLES[job][0]
+    arrive(data, table, "late", [(order if table == "norm_orders" else feed_row)(0, user_id=0)])
+    rows = run(cluster, data, out)
+    assert rows.count() == 5001
+    assert cluster.read.parquet(*set(rows.inputFiles()) - files_before).count() == 512
+
+    with pytest.raises(SetupError, match="other parts"):
+        run(cluster, data, out, StreamOptions(ids_per_range=100))
+
+
 def test_the_first_and_last_instants_of_the_calendar_pass_through(spark, tmp_path):
     first, last = at("0001-01-01"), at("9999-12-31 23:59:59")
     orphan = {"delivery_id": 1, "order_id": 9, "driver_id": 1, "assigned_at": first}
