@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -20,6 +21,7 @@ Columns = Sequence
 
 SLICE_BYTES = 4 << 20
 RESULT_BATCH_BYTES = 1 << 20
+GROUPS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -153,10 +155,13 @@ def map_groups(
     work: Callable[[Batches], Iterable[Columns]],
     columns: str,
     order: Sequence[Column | str] = (),
+    n_groups: int = 0,
 ) -> DataFrame:
     """Call `work` once per group of the integer `keys`, on its rows sorted by `order`.
 
-    The rows arrive as a stream of batches, so a group need not fit in memory.
+    The rows arrive as a stream of batches, so a group need not fit in memory. Given about how many
+    groups of some megabytes there are, `n_groups`, the tasks grow with them beyond the session's
+    shuffle partitions, so that each sorts as much at any size of corpus.
     """
 
     def cut_at_groups(batches: Batches) -> Iterator[tuple[list, pa.RecordBatch]]:
@@ -169,4 +174,7 @@ def map_groups(
         for _, pieces in groupby(cut_at_groups(batches), itemgetter(0)):
             yield from work(piece for _, piece in pieces)
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, columns)
+    tasks = math.ceil(n_groups / GROUPS_PER_TASK)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+    return map_batches(spread.sortWithinPartitions(*keys, *order), run, columns)

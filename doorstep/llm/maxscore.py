@@ -80,7 +80,7 @@ def top_k(
     )
     search = partial(_search_shard, k=k, skip_own_id=skip_own_id)
     columns = "query_id long, id long, score long"
-    found = map_groups(both, ["shard", "block"], search, columns, order=["id"])
+    found = map_groups(both, ["shard", "block"], search, columns, ["id"], n_shards * n_blocks)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "id", "score")
     return ranked.where(F.col("rank") <= k)

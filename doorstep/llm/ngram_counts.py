@@ -120,7 +120,7 @@ def count_table(blocks: WordBlocks, explode: Explode, min_count: int, save: Save
 
     columns = f"bucket long, keys binary, {_COUNTS}"
     per_block = map_batches(blocks.rows, count_in_blocks, columns)
-    totals = map_groups(per_block, ["bucket"], add_up, columns)
+    totals = map_groups(per_block, ["bucket"], add_up, columns, n_groups=n_buckets)
     return CountTable(save(totals), n_buckets, explode)
 
 
@@ -154,7 +154,7 @@ def join_counts(
 
     # Buckets are ranges of keys, so in bucket order the counts line up with the sorted keys.
     both = union_all([blocks.rows, *matches])
-    return map_groups(both, ["block"], reunite, columns, order=["table", "bucket"])
+    return map_groups(both, ["block"], reunite, columns, ["table", "bucket"], blocks.n_buckets)
 
 
 def _matches(blocks: WordBlocks, table: CountTable) -> DataFrame:
@@ -188,7 +188,7 @@ def _matches(blocks: WordBlocks, table: CountTable) -> DataFrame:
     exploded = map_batches(blocks.rows, distinct_keys, "block long, bucket long, keys binary")
     both = union_all([copied, exploded.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))])
     columns = f"block long, bucket long, {_COUNTS}"
-    return map_groups(both, ["bucket", "copy"], look_up, columns, order=["block"])
+    return map_groups(both, ["bucket", "copy"], look_up, columns, ["block"], n_buckets * copies)
 
 
 def _decoded(batches: Batches) -> Iterator[tuple[int, np.ndarray, Ragged]]:

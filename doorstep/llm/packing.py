@@ -118,7 +118,7 @@ def place_pieces(
     dealt = pieces.withColumn("sequence_id", F.shiftleft(group, 32))
     decreasing = [F.desc("length"), "doc_id", "start"]
     first_fit = partial(_first_fit, capacity=capacity)
-    return map_groups(dealt, ["sequence_id"], first_fit, columns, decreasing)
+    return map_groups(dealt, ["sequence_id"], first_fit, columns, decreasing, n_groups)
 
 
 def assemble_sequences(

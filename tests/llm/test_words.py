@@ -51,3 +51,14 @@ def test_a_group_arrives_in_order_across_batches(spark):
 
     groups = map_groups(rows, ["key"], listed, "values array<long>", ["value"])
     assert rows_of(groups) == [(list(range(0, 30, 2)),), (list(range(1, 30, 2)),)]
+
+
+def test_tasks_grow_with_the_groups_beyond_the_shuffle_partitions(cluster):
+    def size(batches):
+        yield [[sum(map(len, batches))]]
+
+    rows = cluster.range(800).selectExpr("id % 80 AS key")
+    sizes = map_groups(rows, ["key"], size, "size long", n_groups=80)
+    found = rows_of(sizes.selectExpr("size", "spark_partition_id()"))
+    assert [size for size, _ in found] == [10] * 80
+    assert {task for _, task in found} == set(range(5))
