@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorstep.llm.steps import save_result
 from doorstep.operators.combine import MOST_BROADCAST_ROWS
 from doorstep.sources.feeds import input_path
 
@@ -65,6 +66,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = unused_name(docs, "listed_id")
-    decisions = as_decisions(ids.select("doc_id").toDF(listed), ids.count())
-    return docs.join(decisions, F.col("doc_id") == F.col(listed), how)
+    """Join with `ids` as a sparse bitmap, in which one row stands for 64 neighbouring ids."""
+    doc_id = F.col("doc_id").cast("long")
+    own_cell = F.shiftright(doc_id, 6)
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
+    cell, bits = unused_name(docs, "cell"), unused_name(docs, "bits")
+    bitmap = save_result(ids.groupBy(own_cell.alias(cell)).agg(F.bit_or(own_bit).alias(bits)))
+    is_listed = (own_cell == F.col(cell)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
+    return docs.join(as_decisions(bitmap, bitmap.count()), is_listed, how)

@@ -111,8 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of `docs`, unchanged, that have an id under which no leak was found."""
-    leaked = find_leaks(docs, benchmark, rules).select("doc_id").distinct()
-    return drop_ids(docs, save_result(leaked))
+    return drop_ids(docs, find_leaks(docs, benchmark, rules))
 
 
 def _canonical(texts: pa.Array) -> tuple[Ragged, np.ndarray]:

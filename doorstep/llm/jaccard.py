@@ -94,9 +94,19 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row, unchanged, of each group: that with the smallest `doc_id`."""
-    groups = near_duplicate_groups(docs, similarity)
-    return keep_ids(one_row_per_id(docs), groups.where(F.col("doc_id") == F.col("component_id")))
+    """Keep one row, unchanged, of each group: that with the smallest `doc_id`.
+
+    Of rows that repeat that id, one with the greatest text stays; only those rows are sorted.
+    """
+    leaders = (
+        near_duplicate_groups(docs, similarity)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_rows"), F.max("component_id").alias("component_id"))
+        .where(F.col("doc_id") == F.col("component_id"))
+    )
+    kept = keep_ids(docs, leaders.where(F.col("n_rows") == 1))
+    repeated = leaders.where(F.col("n_rows") > 1)
+    return kept if repeated.isEmpty() else kept.union(one_row_per_id(keep_ids(docs, repeated)))
 
 
 def _join(

@@ -15,7 +15,7 @@ from tests.support import frame
 DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for columns of their own.
 CLASHING = """
-    start end size count key kind digest shard block table edit place listed_id id offset length
+    start end size count key kind digest shard block table edit place cell bits id offset length
     sequence_id text_hash is_good selected payload header address spans runs copy rank score
 """.split()
 
