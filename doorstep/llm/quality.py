@@ -5,6 +5,10 @@ generative models, bags of hashed unigrams and bigrams, are fitted: one to the d
 good and one to the whole raw corpus. A document's weight is the ratio of its probabilities under
 the two. Adding Gumbel noise to the log weights and taking the top k draws k documents without
 replacement, in proportion to their weights.
+
+The target holds no toxic text, but three insults hardly move the weight of a long, fluent page. So
+the same kind of ratio, toxic labels over the others, is also taken for the few words that tell the
+two apart. A document that these words mark as toxic takes no part in the draw.
 """
 
 from __future__ import annotations
@@ -12,14 +16,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.batches import Batches, Columns, Ragged, map_batches, slices
+from doorstep.llm.batches import Batches, Columns, Ragged, map_batches, run_offsets, slices
 from doorstep.llm.corpus import draw, keep_ids, texts_of
 from doorstep.llm.steps import save_result
 from doorstep.llm.words import hash_strings, sliding, split_tokens
@@ -32,13 +37,17 @@ REPEAT = np.uint64(1)
 
 @dataclass(frozen=True)
 class Resampling:
-    """The settings of the two models.
+    """The settings of the models.
 
     At most `most_labels` labelled documents are used, drawn by a hash of their ids; the raw model
-    counts every document. One good document in `held_out_every` is kept out of the target, to show
-    what weights unseen good text gets. The target is smoothed with `prior_per_bucket` n-grams per
+    counts every document. One labelled document in `held_out_every` is kept out of the models, to
+    show what weights unseen text gets. The target is smoothed with `prior_per_bucket` n-grams per
     bucket from the raw model. A document with more than `reference_ngrams` is weighed as if it had
     that many of the same mix, since its length would otherwise outweigh its kind.
+
+    A word, hashed to one of `word_buckets`, is a tell-tale if at least `toxic_share` of the
+    labelled documents that have it are toxic, with a log-likelihood ratio against chance of
+    `least_evidence` or more.
     """
 
     buckets: int = 16_384
@@ -47,28 +56,48 @@ class Resampling:
     prior_per_bucket: float = 0.5
     reference_ngrams: int = 256
     seed: int = 0
+    word_buckets: int = 1 << 24
+    toxic_share: float = 0.75
+    least_evidence: float = 8.0
+
+
+class TellTales(NamedTuple):
+    """Word buckets in ascending order, and the log of how much likelier each is in toxic text."""
+
+    buckets: np.ndarray
+    log_ratios: np.ndarray
 
 
 def select_by_importance(
     docs: DataFrame, labels: DataFrame, k: int | None = None, settings: Resampling = Resampling()
 ) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `n_ngrams`, `log_weight`, `sampling_key` and `selected`.
+    """Per row: `doc_id`, `n_ngrams`, `log_weight`, `toxicity`, `sampling_key` and `selected`.
 
     `labels` has `doc_id`, `quality` and `toxic`. The target is the documents of quality 1 that are
-    not toxic; a null quality is no label, and of conflicting labels the worst holds. Unless given,
-    `k` is the number of documents above the weight that best separates good labels from bad, so
-    that about all good documents are drawn. Without both kinds of label it is all of them.
-
-    A document without words has no weight and is never selected.
+    not toxic; a null quality is no label, a null `toxic` is 0, and of conflicting labels the worst
+    holds. Unless given, `k` is the number of documents above the weight that best separates good
+    labels from bad, so that about all good documents are drawn. Without both kinds of label it is
+    all of them.
+
+    A document without words has no weight and is never selected. Nor is one whose `toxicity` is
+    above the level that best separates the held-out toxic labels; neither has a sampling key. If no
+    level separates those labels, as when there are none, no document counts as toxic.
     """
     texts = texts_of(docs)
     judged = save_result(_label_sample(labels, settings))
-    is_target = F.col("is_good") & (F.hash("doc_id") % settings.held_out_every != 0)
-    log_ratios = _log_ratios(texts, judged.where(is_target), settings)
-    weights = save_result(_log_weights(texts, log_ratios, settings))
+    is_good, is_harmless = F.col("is_good"), ~F.col("is_toxic")
+    is_held_out = F.hash("doc_id") % settings.held_out_every == 0
+    examples = judged.where(~is_held_out)
+    log_ratios = _log_ratios(texts, examples.where(is_good & is_harmless), settings)
+    tell_tales = _tell_tales(texts, examples, settings)
+    weights = save_result(_log_weights(texts, log_ratios, tell_tales, settings))
+
+    mildness, log_weight = -F.col("toxicity"), F.col("log_weight")
+    eligible = mildness > _best_cut(weights, mildness, judged.where(is_held_out), is_harmless)
     if k is None:
-        k = weights.where(F.col("log_weight") > _separating_weight(weights, judged)).count()
-    return gumbel_top_k(weights, k, settings.seed)
+        least_weight = _best_cut(weights, log_weight, judged.where(is_harmless | ~is_good), is_good)
+        k = weights.where(eligible & (log_weight > least_weight)).count()
+    return gumbel_top_k(weights, k, settings.seed, eligible)
 
 
 def keep_selected(
@@ -79,42 +108,54 @@ def keep_selected(
     return keep_ids(docs, selected)
 
 
-def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Add `sampling_key` and `selected` to rows of `doc_id` and `log_weight`.
+def gumbel_top_k(
+    weights: DataFrame, k: int, seed: int = 0, eligible: Column | bool = True
+) -> DataFrame:
+    """Add `sampling_key` and `selected` to rows of `doc_id` and `log_weight`; draw `eligible` ones.
 
     The noise is a hash of `seed` and the id, so a retried task draws the same. Ties go to the
     smaller id. The rows are ranked in slices, so `k` may be any part of the table.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
-    keyed = weights.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
+    key = F.col("log_weight") - F.log(-F.log(uniform))
+    keyed = weights.withColumn("sampling_key", F.when(F.lit(eligible), key))
     ranked = running_totals(keyed, [], [F.desc("sampling_key"), "doc_id"], {"rows": F.lit(1)})
     selected = F.col("sampling_key").isNotNull() & (F.col("rows_so_far") <= k)
     return ranked.select(*keyed.columns, selected.alias("selected"))
 
 
 def _label_sample(labels: DataFrame, settings: Resampling) -> DataFrame:
-    """`doc_id` and `is_good`. A toxic document of good quality is an example of neither kind."""
+    """`doc_id`, `is_good` and `is_toxic`, one row per id."""
     quality, toxic = (F.col(name).cast("int") for name in ("quality", "toxic"))
     examples = (
         labels.where(F.col("doc_id").isNotNull() & quality.isNotNull())
         .groupBy("doc_id")
         .agg((F.min(quality) > 0).alias("is_good"), (F.count_if(toxic > 0) > 0).alias("is_toxic"))
-        .where(~(F.col("is_good") & F.col("is_toxic")))
-        .select("doc_id", "is_good")
     )
     return draw(examples, "doc_id", settings.most_labels, settings.seed)
 
 
-def _hashed_ngrams(texts: pa.Array, buckets: int) -> list[Ragged]:
-    """The buckets of the texts' unigrams and of their bigrams."""
+def _hashed_tokens(texts: pa.Array) -> Ragged:
     tokens = split_tokens(texts, TOKEN)
-    unigrams = tokens.mapped(hash_strings(pc.utf8_lower(tokens.vocabulary)))
-    repeats = (unigrams.values == np.roll(unigrams.values, 1)) & (unigrams.positions() > 0)
-    unigrams.values[repeats] = REPEAT
-    return [
-        ngrams.with_values((ngrams.values % np.uint64(buckets)).view(np.int64))
-        for ngrams in (unigrams, sliding(unigrams, 2))
-    ]
+    hashes = tokens.mapped(hash_strings(pc.utf8_lower(tokens.vocabulary)))
+    repeats = (hashes.values == np.roll(hashes.values, 1)) & (hashes.positions() > 0)
+    hashes.values[repeats] = REPEAT
+    return hashes
+
+
+def _in_buckets(hashes: Ragged, buckets: int) -> Ragged:
+    return hashes.with_values((hashes.values % np.uint64(buckets)).view(np.int64))
+
+
+def _ngram_buckets(tokens: Ragged, buckets: int) -> list[Ragged]:
+    """The buckets of the texts' unigrams and of their bigrams."""
+    return [_in_buckets(ngrams, buckets) for ngrams in (tokens, sliding(tokens, 2))]
+
+
+def _once_per_row(rows: Ragged, n_values: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of row number and value, for values below `n_values`."""
+    cells = np.sort(rows.row_numbers() * n_values + rows.values)
+    return np.divmod(cells[run_offsets(cells)[:-1]], n_values)
 
 
 def _log_ratios(texts: DataFrame, target_ids: DataFrame, settings: Resampling) -> np.ndarray:
@@ -125,7 +166,7 @@ def _log_ratios(texts: DataFrame, target_ids: DataFrame, settings: Resampling) -
         raw, target = np.zeros((2, buckets), np.int64)
         for batch in slices(batches, "text"):
             is_target = batch["is_good"].is_valid().to_numpy(zero_copy_only=False)
-            for ngrams in _hashed_ngrams(batch["text"], buckets):
+            for ngrams in _ngram_buckets(_hashed_tokens(batch["text"]), buckets):
                 raw += np.bincount(ngrams.values, minlength=buckets)
                 in_target = np.repeat(is_target, ngrams.lengths)
                 target += np.bincount(ngrams.values[in_target], minlength=buckets)
@@ -148,34 +189,86 @@ def _log_ratios(texts: DataFrame, target_ids: DataFrame, settings: Resampling) -
     return log_ratios
 
 
-def _log_weights(texts: DataFrame, log_ratios: np.ndarray, settings: Resampling) -> DataFrame:
+def _tell_tales(texts: DataFrame, examples: DataFrame, settings: Resampling) -> TellTales:
+    """Count the labelled documents per word; only the tell-tales leave the cluster."""
+    n_toxic, n_others = examples.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
+    if not n_toxic or not n_others:
+        return TellTales(np.empty(0, np.int64), np.empty(0))
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in slices(batches, "text"):
+            words = _in_buckets(_hashed_tokens(batch["text"]), settings.word_buckets)
+            rows, buckets = _once_per_row(words, settings.word_buckets)
+            used, places, holders = np.unique(buckets, return_inverse=True, return_counts=True)
+            in_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[rows]
+            toxic = np.bincount(places[in_toxic], minlength=len(used))
+            yield used, toxic, holders - toxic
+
+    toxic, others = F.col("toxic"), F.col("others")
+    share_of_all = (toxic + others) / (n_toxic + n_others)
+    evidence = sum(
+        holders * F.zeroifnull(F.log(holders / total / share_of_all))
+        for holders, total in ((toxic, n_toxic), (others, n_others))
+    )
+    log_ratio = F.log(toxic / n_toxic) - F.log((others + 0.5) / n_others)
+    labelled = texts.join(F.broadcast(examples), "doc_id")
+    found = (
+        map_batches(labelled, count, "bucket long, toxic long, others long")
+        .groupBy("bucket")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
+        .where(toxic >= settings.toxic_share * (toxic + others))
+        .where(evidence >= settings.least_evidence)
+        .select("bucket", log_ratio.alias("log_ratio"))
+        .toArrow()
+        .sort_by("bucket")
+    )
+    return TellTales(*(column.to_numpy() for column in found.columns))
+
+
+def _toxicity(tokens: Ragged, tell_tales: TellTales, settings: Resampling) -> np.ndarray:
+    """Per text, the sum of its distinct tell-tales' log ratios.
+
+    A text twice as long is twice as likely to hold a word by chance, so each counts that much less.
+    """
+    words = _in_buckets(tokens, settings.word_buckets)
+    telling = words.where(np.isin(words.values, tell_tales.buckets, kind="table"))
+    rows, buckets = _once_per_row(telling, settings.word_buckets)
+    log_ratios = tell_tales.log_ratios[np.searchsorted(tell_tales.buckets, buckets)]
+    by_chance = np.log(np.maximum(words.lengths[rows] / settings.reference_ngrams, 1))
+    return np.bincount(rows, np.maximum(log_ratios - by_chance, 0), len(words))
+
+
+def _log_weights(
+    texts: DataFrame, log_ratios: np.ndarray, tell_tales: TellTales, settings: Resampling
+) -> DataFrame:
     def weigh(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
-            orders = _hashed_ngrams(batch["text"], len(log_ratios))
+            tokens = _hashed_tokens(batch["text"])
+            orders = _ngram_buckets(tokens, len(log_ratios))
             n_ngrams = sum(ngrams.lengths for ngrams in orders)
             total = sum(ngrams.with_values(log_ratios[ngrams.values]).sums() for ngrams in orders)
-            yield batch["doc_id"], n_ngrams, total
+            yield batch["doc_id"], n_ngrams, total, _toxicity(tokens, tell_tales, settings)
 
     n_ngrams = F.col("n_ngrams")
     scale = F.try_divide(F.least(n_ngrams, F.lit(settings.reference_ngrams)), n_ngrams)
-    sums = map_batches(texts, weigh, "doc_id long, n_ngrams long, log_weight double")
-    return sums.withColumn("log_weight", F.col("log_weight") * scale)
+    columns = "doc_id long, n_ngrams long, log_weight double, toxicity double"
+    return map_batches(texts, weigh, columns).withColumn("log_weight", F.col("log_weight") * scale)
 
 
-def _separating_weight(weights: DataFrame, judged: DataFrame) -> float:
-    """The middle of the gap between labelled weights at which the fewest lie on the wrong side."""
+def _best_cut(weights: DataFrame, score: Column, judged: DataFrame, wanted: Column) -> float:
+    """The middle of the gap between labelled scores at which the fewest lie on the wrong side."""
     labelled = (
-        weights.where(F.col("log_weight").isNotNull())
+        weights.where(score.isNotNull())
         .join(F.broadcast(judged), "doc_id")
-        .groupBy("doc_id", "is_good")
-        .agg(F.min("log_weight").alias("log_weight"))
+        .groupBy("doc_id", wanted.alias("is_wanted"))
+        .agg(F.min(score).alias("score"))
         .toArrow()
     )
-    levels, level_of = np.unique(labelled["log_weight"].to_numpy(), return_inverse=True)
-    is_good = labelled["is_good"].to_numpy()
-    # Raising the cut past a bad document mends one error, and past a good one makes one.
-    errors = np.cumsum(np.bincount(level_of, np.where(is_good, 1, -1), len(levels)))[:-1]
-    if not is_good.any() or not (errors < 0).any():
+    levels, level_of = np.unique(labelled["score"].to_numpy(), return_inverse=True)
+    is_wanted = labelled["is_wanted"].to_numpy()
+    # Raising the cut past an unwanted document mends one error, and past a wanted one makes one.
+    errors = np.cumsum(np.bincount(level_of, np.where(is_wanted, 1, -1), len(levels)))[:-1]
+    if not is_wanted.any() or not (errors < 0).any():
         return -math.inf
     below = errors.argmin()
     return float(levels[below] + levels[below + 1]) / 2

@@ -15,9 +15,25 @@ def test_held_out_labels_are_predicted(spark, large_data):
     docs, labels = (read_table(spark, large_data, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
     selection = select_by_importance(docs, labels.where(~is_held_out))
-    judged = selection.join(labels.where(is_held_out & (F.col("toxic") == 0)), "doc_id")
-    kept = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("selected").cast("int")))))
-    assert kept[1] >= 0.99 and kept[0] <= 0.03
+    judged = selection.join(labels.where(is_held_out), "doc_id").groupBy("quality", "toxic")
+    shares = rows_of(judged.agg(F.avg(F.col("selected").cast("int"))))
+    kept = {(quality, toxic): share for quality, toxic, share in shares}
+    assert kept[1, 0] >= 0.99 and kept[0, 0] <= 0.03
+    assert kept[1, 1] <= 0.05 and kept[0, 1] <= 0.03
+
+
+def test_fluent_text_goes_for_a_few_words_that_only_toxic_labels_have(cluster):
+    # These insults are made up for the test.
+    insults = ["grobble", "Snarfhead", "plonkwit"]
+    harmless = [prose(n, 300, 200) for n in range(200)] + [prose(200, 50_000, 200)]
+    toxic = [prose(n, 300, 200) + insults[n % 2 :] for n in range(201, 261)]
+    docs = documents(cluster, map(" ".join, harmless + toxic))
+    labels = [(n, 1, 0) for n in range(120)] + [(n, 1, 1) for n in range(201, 241)]
+    labels += [(201, 1, 0), (202, 1, None)]
+
+    kept = keep_selected(docs, frame(cluster, labels, LABELS))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(201)]
+    assert keep_selected(docs, frame(cluster, labels, LABELS), k=1000).count() == 201
 
 
 def test_top_k_draws_exactly_k_in_proportion_to_the_weights(cluster):
@@ -43,7 +59,7 @@ def test_junk_goes_and_odd_rows_have_their_defined_result(cluster):
     assert rows_of(kept, "doc_id", "text", "source") == good
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 1, 0), (1, 1, 0)], [(0, 0, 0)]])
+@pytest.mark.parametrize("labels", [[], [(0, 1, 0), (1, 1, 0)], [(0, 0, 0)], [(0, 1, 1)]])
 def test_without_both_kinds_of_label_all_documents_with_words_stay(spark, labels):
     docs = documents(spark, ["a b", "c d", "e f", ""])
     kept = keep_selected(docs, frame(spark, labels, LABELS))
