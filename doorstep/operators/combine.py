@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BROADCAST_ROWS = 500_000
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,11 +27,16 @@ def join_matching_nulls(
 
 
 def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a `key` may be hot, to a side that was just grouped or joined by it.
+    """Join `rows`, in which a `key` may be hot, to a side that has few rows for each key.
 
     Adaptive execution splits a hot key only if both sides are shuffled for the join, and Spark
-    would see no need to shuffle that side again. Passing its key through an expression makes it.
+    would see no need to shuffle a side again that was just grouped by the key. Passing its key
+    through an expression makes it. By default Spark also leaves the key whole where the next step
+    reuses the join's partitioning; a session that has not set `SPLIT_HOT_KEYS` gets it turned on.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(SPLIT_HOT_KEYS, None) is None:
+        settings.set(SPLIT_HOT_KEYS, "true")
     return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
 
 

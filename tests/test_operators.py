@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.functions.rows import digest
-from doorstep.operators.combine import as_lookup, join_skewed
+from doorstep.operators.combine import SPLIT_HOT_KEYS, as_lookup, join_skewed
 from doorstep.operators.intervals import fill_calendar, unite_intervals
 from doorstep.operators.keys import with_surrogate_key
 from doorstep.operators.merge import replace_groups, upsert
@@ -131,16 +131,38 @@ def test_replace_groups_drops_all_stored_rows_of_an_incoming_key(cluster):
     assert rows_of(replace_groups(stored, incoming, "key")) == [("kept", 1, 1), ("known", 8, 8)]
 
 
-def test_a_hot_key_is_split_in_a_join_with_its_own_totals(spark, capsys):
+@pytest.fixture
+def hot_rows(spark):
+    """A third of the rows share a key, in a session whose idea of skew is scaled down to them."""
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    rows = session_with(spark, scaled_down).range(0, 60_000, numPartitions=6)
-    rows = rows.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    joined = join_skewed(rows, rows.groupBy("key").count(), "key")
+    session = session_with(spark, scaled_down)
+    session.conf.unset(SPLIT_HOT_KEYS)
+    rows = session.range(0, 60_000, numPartitions=6)
+    return rows.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+
+
+def test_a_hot_key_is_split_although_the_next_step_groups_by_it(hot_rows, capsys):
+    joined = join_skewed(hot_rows, hot_rows.select(F.col("id").alias("key")), "key")
+    # Skew is measured in compressed bytes, so the ids must cross the shuffle too.
+    counts = joined.groupBy("key").agg(F.count("*").alias("count"), F.max("id"))
+    assert Counter(row["count"] for row in counts.collect()) == {20_000: 1, 1: 40_000}
+    counts.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_session_that_has_declined_to_split_hot_keys_keeps_its_choice(hot_rows):
+    hot_rows.sparkSession.conf.set(SPLIT_HOT_KEYS, "false")
+    join_skewed(hot_rows, hot_rows.groupBy("key").count(), "key")
+    assert hot_rows.sparkSession.conf.get(SPLIT_HOT_KEYS) == "false"
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_own_totals(hot_rows, capsys):
+    joined = join_skewed(hot_rows, hot_rows.groupBy("key").count(), "key")
     assert Counter(row["count"] for row in joined.collect()) == {20_000: 20_000, 1: 40_000}
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
