@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions import money
 from doorstep.functions.places import store_city
-from doorstep.functions.rows import any_of, flag
+from doorstep.functions.rows import flag
 from doorstep.functions.status import is_original_line
 from doorstep.functions.times import period_start
-from doorstep.operators.combine import union_all
+from doorstep.operators.combine import join_skewed
 from doorstep.sources.tables import save
 from doorstep.sources.warehouse import Warehouse
 
@@ -46,23 +46,26 @@ def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def sold_lines(orders: DataFrame, lines: DataFrame, *order_columns: str) -> DataFrame:
     """The original lines of these orders, with `sale_date`, `store_id` and `order_columns`."""
     sales = dated(orders, "sale_date").select("order_id", "sale_date", "store_id", *order_columns)
-    return original_lines(lines).join(sales, "order_id")
+    return join_skewed(original_lines(lines), sales, "order_id")
 
 
-def with_order_counts(lines: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """Per condition, add a column whose sum for an item counts the distinct orders that meet it.
+def item_totals(
+    sold: DataFrame,
+    group: Sequence[str],
+    amounts: Mapping[str, Column],
+    order_conditions: Mapping[str, Column],
+) -> DataFrame:
+    """Per `group` and item, the sums of `amounts` and the distinct orders that meet each condition.
 
-    Every line counts 1, and the rare item that an order has several times gets one more row that
-    takes the surplus off. Only ids are shuffled to find those, where a distinct count would carry
-    all of a mart's sums through a grouping by order, and a huge order through one task.
+    An order's lines of one item are folded first. That needs no shuffle where `sold` was just
+    joined by order, and unlike several distinct counts it does not multiply the rows.
     """
-    counted = lines.withColumns({name: flag(holds) for name, holds in conditions.items()})
-    corrections = (
-        counted.groupBy("order_id", "item_id")
-        .agg(*(F.least(F.lit(0), 1 - F.sum(name)).alias(name) for name in conditions))
-        .where(any_of(F.col(name) < 0 for name in conditions))
+    per_order = sold.groupBy(*group, "item_id", "order_id").agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+        *(F.max(flag(holds)).alias(name) for name, holds in order_conditions.items()),
     )
-    return union_all([counted, corrections])
+    sums = [F.sum(name).alias(name) for name in (*amounts, *order_conditions)]
+    return per_order.groupBy(*group, "item_id").agg(*sums)
 
 
 def build_order_financials(orders: DataFrame, lines: DataFrame) -> DataFrame:

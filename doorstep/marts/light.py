@@ -15,7 +15,7 @@ from doorstep.functions import money
 from doorstep.functions.places import customer_city
 from doorstep.functions.rows import all_present
 from doorstep.functions.times import instant
-from doorstep.marts.facts import dated, with_order_counts
+from doorstep.marts.facts import dated, item_totals
 from doorstep.operators.combine import in_id_range_of, join_skewed
 from doorstep.operators.winners import greatest_row
 from doorstep.schemas import ORDER_ITEMS, ORDERS
@@ -48,21 +48,21 @@ def count_orders(orders: DataFrame) -> DataFrame:
 
 def count_units(orders: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
     """Undiscounted turnover, units and orders per item, replacement lines included."""
-    figures = {
-        "turnover": money.cents(F.sum(money.list_value())),
-        "ordered_units": F.sum("item_quantity"),
-        "canceled_units": F.sum("item_canceled_quantity"),
-        "orders_with_item": F.sum("orders_with_item"),
+    amounts = {
+        "turnover": money.list_value(),
+        "ordered_units": F.col("item_quantity"),
+        "canceled_units": F.col("item_canceled_quantity"),
     }
-    placed = _placed(orders).select("order_id", *GRAIN)
-    lines = with_order_counts(lines.select(*ORDER_ITEMS.values), {"orders_with_item": F.lit(True)})
-    sales = (
-        join_skewed(lines, placed, "order_id")
-        .groupBy(*GRAIN, "item_id")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    order_counts = {"orders_with_item": F.lit(True)}
+    sold = join_skewed(
+        lines.select(*ORDER_ITEMS.values), _placed(orders).select("order_id", *GRAIN), "order_id"
+    )
+    sales = item_totals(sold, GRAIN, amounts, order_counts)
+    return (
+        join_skewed(sales, items.select("item_id", "item_category"), "item_id")
+        .withColumn("turnover", money.cents(F.col("turnover")))
+        .select(*GRAIN, "item_category", "item_id", *amounts, *order_counts)
     )
-    labelled = join_skewed(sales, items.select("item_id", "item_category"), "item_id")
-    return labelled.select(*GRAIN, "item_category", "item_id", *figures)
 
 
 def _dated_feed_rows(feed: DataFrame) -> DataFrame:
