@@ -93,3 +93,16 @@ def test_a_city_named_late_is_not_replaced_by_that_of_the_store(spark, tmp_path)
     )
     lookup = jobs.standardize_addresses(spark, data).where("NOT is_store")
     assert dict(rows_of(lookup, "address", "city")) == expected
+
+
+@pytest.mark.parametrize(("shortest_slip", "short_city"), [(5, "Омкс"), (4, "Омск")])
+def test_slips_are_mended_in_names_from_the_given_length_up(
+    spark, tmp_path, shortest_slip, short_city
+):
+    long = "Верхнетихозерскозаводскопосадскоприреченск"
+    usual = [f"{city}, ул. Новая, д. {house}" for city in (long, "Омск") for house in range(1, 21)]
+    slips = {f"{long[:-1]}, ул. Новая, д. 99": long, "Омкс, ул. Новая, д. 99": short_city}
+    orders = [order(n, address_text=text) for n, text in enumerate([*usual, *slips])]
+    data = write_inputs(tmp_path, norm_orders=orders)
+    lookup = jobs.standardize_addresses(spark, data, shortest_slip=shortest_slip)
+    assert dict(rows_of(lookup.where("house = '99'"), "address", "city")) == slips

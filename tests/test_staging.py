@@ -10,7 +10,15 @@ from doorstep import jobs
 from doorstep.schemas import FEED_COLUMNS
 from doorstep.sources.feeds import read_feed
 from doorstep.staging.samples import sample_orders
-from tests.support import feed_row, in_order, published, rows_of, run_sql, write_inputs
+from tests.support import (
+    assert_matches_definition,
+    feed_row,
+    in_order,
+    published,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 
 def test_unfit_export_rows_are_quarantined_with_their_reasons(spark, tmp_path, out):
@@ -85,3 +93,19 @@ def test_only_the_seed_and_the_order_id_decide_a_sample(spark):
         return [row for row in rows_of(sample_orders(feed, 0.3, seed)) if row[0] < 200]
 
     assert drawn(200, 1, seed=5) == drawn(900, 7, seed=5) != drawn(200, 1, seed=6)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("load_feed_to_staging", "deliveries_drop"),
+        ("load_text_to_staging", "deliveries_text"),
+        ("trial_load", "deliveries_raw"),
+        ("orders_daily_lite", "deliveries_raw"),
+        ("product_sales_daily_lite", "deliveries_raw"),
+    ],
+)
+def test_a_feed_path_replaces_the_feed_in_the_folder(spark, empty_data, awkward_data, job, table):
+    result = getattr(jobs, job)(spark, empty_data, feed_path=f"{awkward_data}/{table}.parquet")
+    assert not result.isEmpty()
+    assert_matches_definition(result, job, awkward_data)

@@ -51,6 +51,28 @@ def paid(order_id: int, day: str, delivery_cost: str | None, **values) -> dict:
 
 
 EXAMPLES = {
+    "feed_warehouse_diff": Example(
+        {
+            "norm_orders": [
+                order(1, paid_at=NOON, payment_type="Сразу", order_discount="0"),
+                order(2, payment_type="Сразу", order_discount="0", delivery_cost="0"),
+                order(3),
+            ],
+            "deliveries_raw": [
+                feed_row(1, paid_at=NOON, user_id=9),
+                feed_row(1, delivered_at=ONE, store_id=2, payment_type=None),
+                feed_row(2, payment_type="картой СРАЗУ"),
+                feed_row(2, created_at=TWO, user_id=None),
+                feed_row(4),
+            ],
+        },
+        """order_id, column_name, change_kind, applied
+        1, store_id, changed, False
+        1, paid_at, cleared, True
+        1, delivered_at, filled, True
+        1, payment_type, changed, False
+        1, delivery_cost, filled, False""",
+    ),
     "normalize_distinct": Example(
         {"deliveries_raw": [feed_row(1), feed_row(1), feed_row(2, driver_id=None, user_phone="")]},
         """table_name, row_count, null_key_rows, distinct_keys, repeated_keys
