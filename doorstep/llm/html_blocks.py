@@ -28,8 +28,9 @@ SHAPES = {
 }
 # What a part of a page is for, and the tags, ARIA roles and words in a class or id that say so.
 ROLES = {
-    "comments": "comment comments commentlist reply replies respond discussion disqus",
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo",
+    "comments": "comment comments commentlist reply replies respond responses discussion disqus",
+    "advert": """ad ads adbox adslot adunit advert adverts advertisement advertising sponsor
+        sponsored promo""",
     "notice": "cookie cookies consent gdpr notice alert dialog modal popup paywall banner",
     "form": "form select button search newsletter subscribe signup login",
     "sidebar": "aside sidebar side complementary widget related recommended share sharing social",
@@ -40,6 +41,8 @@ ROLES = {
     "main": "main content",
 }
 CONTENT_ROLES = ("article", "main")
+# Words of `ROLES` that keep their meaning when run together with others, as in "cookiebar".
+STEMS = "comments advert sponsor cookie newsletter sidebar navbar menu breadcrumb footer"
 
 SHAPE_BITS = {shape: 1 << number for number, shape in enumerate(SHAPES)}
 ROLE_BITS = {role: 1 << number for number, role in enumerate(ROLES, len(SHAPES))}
@@ -49,6 +52,9 @@ BOILERPLATE = sum(ROLE_BITS.values()) - CONTENT
 _SHAPE_OF_TAG = {tag: SHAPE_BITS[shape] for shape, tags in SHAPES.items() for tag in tags.split()}
 _ROLE_OF_WORD = {word: ROLE_BITS[role] for role, words in ROLES.items() for word in words.split()}
 _CONTAINERS = SHAPE_BITS["box"] | SHAPE_BITS["cell"]
+_HEADINGS = SHAPE_BITS["title"] | SHAPE_BITS["heading"]
+# Roles that are also given to a wrapper around the whole page.
+_LAYOUT_ROLES = ROLE_BITS["form"] | ROLE_BITS["sidebar"]
 # Open elements that end where a tag starts. Any block also ends a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -61,6 +67,8 @@ _ENDED_BY = {
 }
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _WHOLE_PAGE_TAGS = ("html", "head", "body")
+# Their text is shown only by a browser that cannot show the thing itself.
+_FALLBACK_TAGS = ("audio", "video", "canvas", "object")
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*"""
 _TOKEN = re.compile(
@@ -73,8 +81,12 @@ _TOKEN = re.compile(
       | (<)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_STEM = re.compile("|".join(STEMS.split()))
+# Names such as "has-sidebar" and "category-social" give a state or a topic, not a role.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_][\w-]+")
+_ANCHOR = re.compile(r"""href\s*=\s*["']?#\w""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""display\s*:\s*none|\shidden\s*(?:=|/?$|\s[\w-]+=)""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*[1-9]\d{7,};?")
 _LEADING_ZEROS = re.compile(r"&#0+(?=\d)")
@@ -92,6 +104,7 @@ class Element:
     depth: int = 0
     path: int = 0
     inside: int = 0
+    holds_main: bool = False
     plain_chars: int = 0
     container: Element | None = None
 
@@ -125,7 +138,8 @@ class _Scanner:
         self._current = self.elements[0]
         self._open = Counter()
         self._texts: list[str] = []
-        self._in_link = False
+        # The element in which the current link began; an unclosed link ends with it.
+        self._link_parent: Element | None = None
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
@@ -134,13 +148,15 @@ class _Scanner:
         if "&" in text:
             text = html.unescape(_LEADING_ZEROS.sub("&#", _OVERLONG_REFERENCE.sub("\ufffd", text)))
         self._texts.append(text)
-        if self._in_link:
+        if self._link_parent:
             self._link_chars += len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
         shape = _SHAPE_OF_TAG.get(tag, 0)
         if tag == "a":
-            self._in_link = "href" in attributes.lower()
+            is_anchor = self._current.shape & _HEADINGS and _ANCHOR.search(attributes)
+            is_link = "href" in attributes.lower() and not is_anchor
+            self._link_parent = self._current if is_link else None
         elif tag == "br":
             self.add_text(" ")
         elif shape:
@@ -150,7 +166,7 @@ class _Scanner:
         if tag in _VOID_TAGS or tag in _WHOLE_PAGE_TAGS:
             return
 
-        hidden = bool(attributes and _HIDDEN.search(attributes))
+        hidden = tag in _FALLBACK_TAGS or bool(attributes and _HIDDEN.search(attributes))
         # An inline element has a role of its own only where it is no part of running text.
         stands_alone = shape or (not self._texts and self._current.shape == SHAPE_BITS["box"])
         role = _role(tag, attributes) if stands_alone else 0
@@ -161,7 +177,7 @@ class _Scanner:
 
     def close(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
+            self._link_parent = None
         if tag in _SHAPE_OF_TAG:
             self.end_block()
         if self._open[tag]:
@@ -179,6 +195,8 @@ class _Scanner:
         left = self._current
         if left.shape or not left.hidden:
             self.end_block()
+        if left is self._link_parent:
+            self._link_parent = None
         self._current = left.parent
         self._open[left.tag] -= 1
         return left.tag
@@ -187,20 +205,37 @@ class _Scanner:
 def _role(tag: str, attributes: str) -> int:
     """The first of `ROLES` that the element names, so that "post-comments" is comments."""
     named = _ROLE_OF_WORD.get(tag, 0)
-    for value in _NAMING.findall(attributes) if attributes else ():
-        for word in _NAME_WORD.findall(value):
+    is_heading = _SHAPE_OF_TAG.get(tag, 0) & _HEADINGS
+    for attribute, value in _NAMING.findall(attributes) if attributes else ():
+        # The id of a heading is made from its wording.
+        if is_heading and attribute.lower() == "id":
+            continue
+        names = _QUALIFIER.sub("", value)
+        for word in _NAME_WORD.findall(names) + _STEM.findall(names):
             named |= _ROLE_OF_WORD.get(word.lower(), 0)
+    if is_heading:
+        named &= ~ROLE_BITS["header"]
     return named & -named
 
 
+def _wraps_article(element: Element, page_chars: int) -> bool:
+    """Whether the article lies inside, whatever a name such as "content-sidebar" suggests."""
+    if element.holds_main:
+        return True
+    has_content = (element.inside | _ROLE_OF_WORD.get(element.tag, 0)) & CONTENT
+    fills_page = element.role & _LAYOUT_ROLES and 2 * element.plain_chars > page_chars
+    return bool(element.inside & SHAPE_BITS["title"] and (has_content or fills_page))
+
+
 def _summarize(elements: list[Element]) -> None:
     """Pass sizes up the tree and paths down. Parents come before their children."""
     root, *others = elements
+    page_chars = sum(element.plain_chars for element in elements)
     for element in reversed(others):
-        # A wrapper such as "has-sidebar" around the titled article is not what its name suggests.
-        named_content = _ROLE_OF_WORD.get(element.tag, 0) & CONTENT
-        if element.inside & SHAPE_BITS["title"] and (element.inside & CONTENT or named_content):
-            element.role = element.role & CONTENT or named_content
+        element.holds_main |= element.tag == "main"
+        if _wraps_article(element, page_chars):
+            element.role = element.role & CONTENT or _ROLE_OF_WORD.get(element.tag, 0) & CONTENT
+        element.parent.holds_main |= element.holds_main
         element.inside |= element.shape | element.role
         element.parent.inside |= element.inside
         element.parent.plain_chars += element.plain_chars

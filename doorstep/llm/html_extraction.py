@@ -51,9 +51,9 @@ class Training:
 
     most_pages: int = 256
     most_page_bytes: int = 256 << 10
-    made_up_pages: int = 768
+    made_up_pages: int = 2048
     most_blocks: int = 96
-    n_batches: int = 400
+    n_batches: int = 1200
     batch_pages: int = 32
     seed: int = 0
 

@@ -50,8 +50,11 @@ class _Layout:
         self._named_share = self._random.choice([0.0, 0.0, 0.6, 1.0, 1.0])
         self._semantic_share = self._random.choice([0.0, 0.7, 1.0])
         self._text_tag = self._random.choice(["p", "p", "p", "div"])
+        self._boxes_per_paragraph = self._random.choice([0] * 8 + [1, 2])
 
     def page(self) -> str:
+        if self._chance(0.04):
+            return self._random.choice([self._article(), _MARK + self._words(1, 120)])
         column = self._some(0.15, self._menu, self._advert) + self._article()
         column += self._some(0.35, self._sidebar, self._comments, self._form, self._advert)
         if self._chance(0.6):
@@ -69,6 +72,8 @@ class _Layout:
 
     def _article(self) -> str:
         named = self._chance(self._named_share)
+        if named and self._chance(0.1):
+            return self._part("article", f"<p>{_MARK}{self._words(1, 3)}</p>", named)
         title = f"<h1>{_MARK}{self._words(1, 12)}</h1>" if self._chance(0.85) else ""
         if named and self._chance(0.2):
             title = f"<header>{title}</header>"
@@ -78,6 +83,8 @@ class _Layout:
                 body += self._random.choice([self._advert, self._sidebar, self._form])(named=True)
             body += self._some(0.08, self._heading, self._list, self._quote, self._table)
             body += self._paragraph()
+        if self._chance(0.15):
+            body = (body if self._chance(0.5) else "") + self._several(2, 4, self._section)
         body = self._wrapped(body + self._some(0.1, self._list))
         if named and self._chance(0.3):
             body += self._random.choice([self._comments, self._footer, self._menu])(named=True)
@@ -89,7 +96,13 @@ class _Layout:
         text = self._words(1, 12) if self._chance(0.2) else self._words(12, 120)
         if self._chance(0.25):
             text += f" {self._link()} {self._words(1, 20)}"
-        return f"<{self._text_tag}>{_MARK}{text}</{self._text_tag}>"
+        elif self._text_tag == "p" and self._chance(0.03):
+            text = f"{self._words(1, 3)} {self._link(60)}"
+        tag, boxes = self._text_tag, self._boxes_per_paragraph
+        return f"{'<div>' * boxes}<{tag}>{_MARK}{text}</{tag}>{'</div>' * boxes}"
+
+    def _section(self) -> str:
+        return f"<div>{self._heading()}{self._several(1, 3, self._paragraph)}</div>"
 
     def _heading(self) -> str:
         return f"<h2>{_MARK}{self._words(1, 8)}</h2>"

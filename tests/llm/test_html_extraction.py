@@ -20,6 +20,13 @@ PAGES = "page_id long, url string, html string"
 FIRST, SECOND, THIRD, OTHER = (" ".join(prose(seed, 45)) for seed in range(4))
 ARTICLE = f"<h1>The title</h1><p>{FIRST}<h2>Part two</h2><p>{SECOND}</p><p>Yes.</p><p>{THIRD}</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>News</a><li><a href=/b>About us</a></ul>"
+FOOTER = f"<footer><p>{OTHER}</footer>"
+
+
+def boxed(text: str) -> str:
+    return f"<div class=row><div class=text><p>{text}</div></div>"
+
+
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}
         <section id=comments><article><p>{OTHER}</article></section></article>
@@ -33,6 +40,19 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}</table><div><a href=/p>Privacy</a></div>",
     "page-wide form": f"<form><nav>{LINKS}</nav><div id=content>{ARTICLE}</div></form>",
     "nothing else": ARTICLE,
+    "topics as classes": f"""<nav>{LINKS}</nav><article class="post category-social tag-ads">
+        {ARTICLE.replace("h1", "h2")}</article>{FOOTER}""",
+    "wrapper named after its sidebar": f"""<div class=content-sidebar-wrap><main>
+        {ARTICLE.replace("h1", "h2")}</main><aside><p>{OTHER}</aside></div>{FOOTER}""",
+    "unnamed article in a form": f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div>{FOOTER}</form>",
+    "names run together": f"""<article>{ARTICLE}<div class=adbox><p>{OTHER}</div>
+        <div class=usercomments><p>{OTHER}</div></article><div id=cookiebar><p>{OTHER}</div>""",
+    "unclosed link": f"<nav><a href=/>Home</nav><article>{ARTICLE}</article>{FOOTER}",
+    "anchored heading": f"<article>{ARTICLE}</article>{FOOTER}".replace(
+        "<h2>", '<h2 id=social-life class=section-header><a href="#social-life">'
+    ),
+    "boxed paragraphs": f"<nav>{LINKS}</nav><div id=content><h1>The title</h1>{boxed(FIRST)}"
+    f"<h2>Part two</h2>{boxed(SECOND)}{boxed('Yes.')}{boxed(THIRD)}</div>{FOOTER}",
 }
 
 
@@ -55,8 +75,9 @@ def main_text(labeller: BiLstm, page: str) -> list[str]:
         ("<p>a<span hidden>b</span>c<div style='display: none'><p>d</div>e", ["ac", "e"]),
         ("</div></p>a<svg/>b<a href='cut off", ["ab"]),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["\ufffdA"]),
+        ("<div>a<video><source src=v>No video</video>b<audio>No sound</div>c", ["ab", "c"]),
     ],
-    ids=["inline", "unseen", "nested", "hidden", "broken", "references"],
+    ids=["inline", "unseen", "nested", "hidden", "broken", "references", "fallback"],
 )
 def test_leaf_blocks(page, expected):
     assert [block.text for block in leaf_blocks(page)] == expected
