@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BROADCAST_ROWS = 500_000
+MOST_BROADCAST_TEXT_BYTES = 32 << 20
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
@@ -40,13 +41,20 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
 
 
-def as_lookup(rows: DataFrame, most_broadcast_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
-    """Count `rows`; in a join they are then broadcast if few, and otherwise neither side is.
+def as_lookup(
+    rows: DataFrame,
+    most_broadcast_rows: int = MOST_BROADCAST_ROWS,
+    most_text_bytes: int = MOST_BROADCAST_TEXT_BYTES,
+) -> DataFrame:
+    """Measure `rows`; in a join they are then broadcast if small, and otherwise neither side is.
 
     It is for joins with an exploded side. Spark estimates that side by its size before it was
     exploded, and might broadcast it.
     """
-    return rows.hint("broadcast" if rows.count() <= most_broadcast_rows else "merge")
+    text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(text)))).first()
+    is_small = n_rows <= most_broadcast_rows and n_bytes <= most_text_bytes
+    return rows.hint("broadcast" if is_small else "merge")
 
 
 def in_id_range_of(rows: DataFrame, key: str) -> Column:

@@ -175,6 +175,13 @@ def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, capsys, size, join):
     assert join in plan and "BuildLeft" not in plan
 
 
+@pytest.mark.parametrize("length, join", [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")])
+def test_a_few_long_texts_are_not_broadcast(spark, capsys, length, join):
+    texts = spark.range(2).withColumn("text", F.lit("я" * length))
+    spark.range(2).join(as_lookup(texts, most_text_bytes=20), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_digest_tells_apart_nulls_empty_text_and_shifted_values(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("ab", "c"), ("a", "bc")]
     digests = rows_of(frame(spark, rows * 2, "x string, y string").select(digest(["x", "y"])))
