@@ -33,13 +33,12 @@ from doorstep.operators.ordered import so_far
 
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
-TOKEN = r"\p{Han}|\pL[\pL\pM]*|\pN+(?:[.,]\pN+)*|[\p{Sc}%°]"
-
 # English words by the kind of slot that they fill.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion dozen
+    first third fourth fifth sixth seventh eighth ninth tenth
 """.split()
 # A unit may have a plural s.
 UNIT_WORDS = """
@@ -55,6 +54,12 @@ OPENERS = """
     how what when where which who why is are was were do does did can find calculate suppose
 """.split()
 
+# A number is one token in all its forms: 1,200.5, 3/4, 10:30, 21st and twenty-five.
+NUMERAL = r"\pN+(?:[.,/:]\pN+)*(?i:(?:st|nd|rd|th)\b)?|(?i:(?:{0})(?:-(?:{0})\b)+)".format(
+    "|".join(NUMBER_WORDS)
+)
+TOKEN = rf"{NUMERAL}|\p{{Han}}|\pL[\pL\pM]*|[\p{{Sc}}%°]"
+
 # Matches belong to one occurrence if no more tokens than this were put in or left out between them.
 MOST_DRIFT = 3
 FILTER_BITS_PER_WINDOW = 256
@@ -123,11 +128,11 @@ def _canonical(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         return pc.is_in(folded, pa.array(words))
 
     def starts_with(pattern: str) -> pa.Array:
-        return pc.match_substring_regex(tokens.vocabulary, f"^{pattern}")
+        return pc.match_substring_regex(tokens.vocabulary, f"^(?:{pattern})")
 
     units = [word + ending for word in UNIT_WORDS for ending in ("", "s")]
     first_that_holds = {
-        NUMBER: pc.or_(starts_with(r"\pN"), among(NUMBER_WORDS)),
+        NUMBER: pc.or_(starts_with(NUMERAL), among(NUMBER_WORDS)),
         UNIT: pc.or_(starts_with(r"\PL"), among(units)),
         PRONOUN: among(PRONOUNS),
         NAME: pc.and_not(starts_with(r"\p{Lu}"), among(OPENERS)),

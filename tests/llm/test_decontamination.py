@@ -55,6 +55,16 @@ def test_consistent_new_values_are_found(leaks):
     assert len(leaks["two variants"]) == 2
 
 
+def test_a_number_may_change_its_form(spark):
+    question = "On the {} day the baker uses {} of the flour by {} and sells {} loaves before noon."
+    values = [("3rd", "0.5", "9", "25"), ("21st", "3/4", "10:30", "Forty-two")]
+    values += [("fifth", "one-third", "nine", "1,200"), ("twenty-first", "1/2", "7:05", "sixteen")]
+    item, *copies = (question.format(*row) for row in values)
+    other = question.format("last", "most", "hand", "one-off")
+    found = find_leaks(documents(spark, [*copies, other]), frame(spark, [(1, item)], BENCHMARK))
+    assert rows_of(found, "doc_id", "share", "n_changed_slots") == [(n, 1.0, 4) for n in range(3)]
+
+
 def test_long_quotes_and_whole_short_items_are_found(leaks):
     assert len(leaks["long quote"]) == 1
     assert leaks["short item"] == [(None, 20, 26, 1.0, 0)]
