@@ -25,7 +25,7 @@ from doorstep.session import create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that importance resampling rejects, and those without words."""
+    """Drop the documents that importance resampling rejects: poor, toxic or without words."""
     return keep_selected(docs, read_table(spark, sf_dir, "labels"))
 
 
