@@ -8,7 +8,8 @@ replacement, in proportion to their weights.
 
 The target holds no toxic text, but three insults hardly move the weight of a long, fluent page. So
 the same kind of ratio, toxic labels over the others, is also taken for the few words that tell the
-two apart. A document that these words mark as toxic takes no part in the draw.
+two apart. A document that these words mark as toxic, as a whole or in a passage, takes no part in
+the draw.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ class Resampling:
 
     A word, hashed to one of `word_buckets`, is a tell-tale if at least `toxic_share` of the
     labelled documents that have it are toxic, with a log-likelihood ratio against chance of
-    `least_evidence` or more.
+    `least_evidence` or more. Passages are searched for them in windows of `reference_ngrams` words.
     """
 
     buckets: int = 16_384
@@ -226,16 +227,53 @@ def _tell_tales(texts: DataFrame, examples: DataFrame, settings: Resampling) ->
 
 
 def _toxicity(tokens: Ragged, tell_tales: TellTales, settings: Resampling) -> np.ndarray:
-    """Per text, the sum of its distinct tell-tales' log ratios.
+    """Per text, the log ratio of the whole or that of its passages, whichever is higher.
 
-    A text twice as long is twice as likely to hold a word by chance, so each counts that much less.
+    The whole has the sum of its distinct tell-tales' log ratios. One that occurs less than once per
+    window is that much likelier to be chance and counts that much less, so only density matters.
     """
-    words = _in_buckets(tokens, settings.word_buckets)
-    telling = words.where(np.isin(words.values, tell_tales.buckets, kind="table"))
-    rows, buckets = _once_per_row(telling, settings.word_buckets)
+    words, width = _in_buckets(tokens, settings.word_buckets), settings.reference_ngrams
+    places = np.flatnonzero(np.isin(words.values, tell_tales.buckets, kind="table"))
+    rows, buckets = np.searchsorted(words.offsets, places, "right") - 1, words.values[places]
     log_ratios = tell_tales.log_ratios[np.searchsorted(tell_tales.buckets, buckets)]
-    by_chance = np.log(np.maximum(words.lengths[rows] / settings.reference_ngrams, 1))
-    return np.bincount(rows, np.maximum(log_ratios - by_chance, 0), len(words))
+
+    cells = rows * settings.word_buckets + buckets
+    _, firsts, counts = np.unique(cells, return_index=True, return_counts=True)
+    by_chance = np.log(np.maximum(words.lengths[rows[firsts]] / (width * counts), 1))
+    whole = np.bincount(rows[firsts], np.maximum(log_ratios[firsts] - by_chance, 0), len(words))
+
+    # With a window's room between the texts, no window or passage reaches into the next one.
+    starts, scores = _passages(places + rows * width, buckets, log_ratios, width)
+    # Among many stray tell-tales some meet by chance. The best passage of a harmless text therefore
+    # grows with its length, but the mean ratio of its passages does not.
+    offsets = run_offsets(rows[starts])
+    totals = np.logaddexp.reduceat(scores, offsets[:-1])
+    in_passages = np.zeros(len(words))
+    in_passages[rows[starts[offsets[:-1]]]] = totals - np.log(np.diff(offsets))
+    return np.maximum(whole, in_passages)
+
+
+def _passages(
+    places: np.ndarray, buckets: np.ndarray, log_ratios: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut tell-tales at ascending `places` into passages, wherever two are `width` or more apart.
+
+    Returns the index of each passage's first tell-tale, and the highest sum of log ratios that its
+    distinct tell-tales reach in any window of `width` words.
+    """
+    # A tell-tale counts in the windows that start after the last place of the same word.
+    reach = np.full(len(places), width)
+    by_word = np.argsort(buckets, kind="stable")
+    again = np.diff(buckets[by_word]) == 0
+    reach[by_word[1:][again]] = np.minimum(np.diff(places[by_word])[again], width)
+    first_window = np.searchsorted(places, places - reach, "right")
+
+    windows, counted = np.zeros(len(places)), np.arange(len(places))
+    for back in range(width):
+        counted = counted[counted - back >= first_window[counted]]
+        windows[counted - back] += log_ratios[counted]
+    starts = np.flatnonzero(np.diff(places, prepend=-width) >= width)
+    return starts, np.maximum.reduceat(windows, starts)
 
 
 def _log_weights(

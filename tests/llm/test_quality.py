@@ -36,6 +36,32 @@ def test_fluent_text_goes_for_a_few_words_that_only_toxic_labels_have(cluster):
     assert keep_selected(docs, frame(cluster, labels, LABELS), k=1000).count() == 201
 
 
+def test_long_toxic_text_goes_and_long_harmless_text_stays(cluster):
+    # These insults are made up for the test.
+    insults = [f"grobble{letter}" for letter in "abcdefghijkl"]
+
+    def text(seed: int, n_words: int, places=()) -> str:
+        words = prose(seed, n_words, 200)
+        for n, place in enumerate(places):
+            words[place] = insults[(seed + n) % len(insults)]
+        return " ".join(words)
+
+    labelled = [text(n, 200, [50] if n % 20 == 0 else []) for n in range(400)]
+    labelled += [text(n, 200, [20, 90, 160]) for n in range(400, 520)]
+    labels = frame(cluster, [(n, 1, int(n >= 400)) for n in range(520)], LABELS)
+    long = {
+        "clean": text(1, 100_000),
+        "stray words": text(2, 100_000, [100, *range(0, 100_000, 2500)]),
+        "toxic throughout": text(3, 100_000, range(0, 100_000, 70)),
+        "thinly toxic throughout": text(4, 100_000, range(0, 100_000, 300)),
+        "toxic passage": text(5, 100_000, [50_100, 50_220, 50_350]),
+        "toxic end": text(6, 100_000, [-141, -71, -1]),
+    }
+    docs = documents(cluster, [*labelled, *long.values()])
+    kept = rows_of(keep_selected(docs, labels), "doc_id")
+    assert [name for n, name in enumerate(long, 520) if (n,) in kept] == ["clean", "stray words"]
+
+
 def test_top_k_draws_exactly_k_in_proportion_to_the_weights(cluster):
     is_heavy = F.col("doc_id") % 2
     weights = cluster.range(40_000).toDF("doc_id").withColumn("log_weight", is_heavy * math.log(3))
