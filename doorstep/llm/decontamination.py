@@ -10,6 +10,9 @@ re-parameterised copy if its slots are consistent: a value that the item repeats
 same value each time, and different names stay different. Windows of the plain words are joined as
 well, which finds literal copies whatever their capitals.
 
+A template window of mostly slots fits anything. It is therefore looked for only where a *selective*
+window of its item has matched, and an item without a selective window is found only literally.
+
 The corpus's windows pass a Bloom filter of bounded size before the join, so few are shuffled.
 """
 
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.batches import Batches, Columns, Ragged, map_batches, ranges, slices
-from doorstep.llm.corpus import drop_ids, texts_of
+from doorstep.llm.corpus import drop_ids, keep_ids, texts_of
 from doorstep.llm.steps import save_result
 from doorstep.llm.words import hash_strings, sliding, split_tokens
 from doorstep.operators.ordered import so_far
@@ -68,7 +71,7 @@ FILTER_SHIFTS = (0, 18, 36)
 
 _WINDOWS = (
     "key long, id long, start long, n_tokens long, verbatim boolean, words array<long>,"
-    " kinds array<byte>"
+    " kinds array<byte>, selective boolean"
 )
 
 
@@ -101,8 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
         .withColumn("id", F.xxhash64("text"))
     )
     wanted = save_result(map_batches(items, partial(_item_windows, rules=rules), _WINDOWS))
-    found = _document_windows(texts_of(docs).withColumnRenamed("doc_id", "id"), wanted)
-    occurrences = _occurrences(_aligned_tokens(found, wanted))
+    occurrences = _occurrences(_aligned_tokens(_matches(texts_of(docs), wanted)))
 
     enough = F.least(F.lit(rules.least_tokens), "n_tokens")
     share = F.col("n_matched") / F.col("n_tokens")
@@ -156,10 +158,9 @@ def _windows(
             starts = chosen - keys.offsets[rows]
             tokens = (words.offsets[rows] + starts)[:, None] + np.arange(width)
             if symbols is template:
-                # Without slots it is the literal window, and with mostly slots it fits anything.
-                n_slots = np.count_nonzero(kinds[tokens], axis=1)
-                telling = (n_slots > 0) & (2 * n_slots <= width + 2)
-                chosen, rows, starts, tokens = (a[telling] for a in (chosen, rows, starts, tokens))
+                # Without slots it is the literal window.
+                slotted = kinds[tokens].any(axis=1)
+                chosen, rows, starts, tokens = (a[slotted] for a in (chosen, rows, starts, tokens))
             inside = Ragged.of_lengths(tokens.ravel(), np.full(len(tokens), width))
             yield (
                 keys.values[chosen].view(np.int64),
@@ -169,6 +170,7 @@ def _windows(
                 np.full(len(rows), symbols is words),
                 inside.with_values(words.values[inside.values].view(np.int64)).to_arrow(),
                 inside.with_values(kinds[inside.values]).to_arrow(),
+                2 * np.count_nonzero(kinds[tokens], axis=1) <= width + 2,
             )
 
 
@@ -214,20 +216,51 @@ def _document_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_batches(texts, scan, _WINDOWS)
 
 
-def _aligned_tokens(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join the windows; one row per token of an item and the token that faces it in a document."""
-    documents = found.select(
-        "key", F.col("id").alias("doc_id"), F.col("start").alias("at"), F.col("words").alias("seen")
-    )
+def _matches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `wanted` windows that match, with the `doc_id`, the position `at` and the words `seen`.
+
+    `shift` is where the item would begin in the document. `drift` is null for a window that was
+    found by itself, and otherwise says how far it lies from where a selective one led to expect it.
+    """
+
+    def candidates(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+        found = _document_windows(texts.withColumnRenamed("doc_id", "id"), wanted)
+        return found.select("key", "id", "start", "words").toDF("key", "doc_id", "at", "seen")
+
+    stands_alone = F.col("verbatim") | F.col("selective")
+    sure, vague = wanted.where(stands_alone), wanted.where(~stands_alone)
     # Left alone, Spark might broadcast the documents' side, whose size it cannot know.
-    joined = documents.join(wanted.hint("shuffle_hash"), "key")
+    hits = (
+        candidates(texts, sure)
+        .join(sure.hint("shuffle_hash"), "key")
+        .withColumns({"shift": F.col("at") - F.col("start"), "drift": F.lit(None).cast("int")})
+    )
+    if vague.isEmpty():
+        return hits
+
+    hits = save_result(hits)
+    seeds = hits.where("selective").select("doc_id", "id", "shift").distinct()
+    seeds = save_result(seeds.join(vague, "id", "left_semi"))
+    expected = (
+        seeds.join(vague, "id")
+        .withColumn("drift", F.explode(F.sequence(F.lit(-MOST_DRIFT), F.lit(MOST_DRIFT))))
+        .withColumn("at", F.col("shift") + F.col("start") + F.col("drift"))
+    )
+    nearby = candidates(keep_ids(texts, seeds), vague)
+    return hits.unionByName(nearby.join(expected.hint("merge"), ["doc_id", "at", "key"]))
+
+
+def _aligned_tokens(matches: DataFrame) -> DataFrame:
+    """One row per token of a matched window and the token that faces it in the document."""
     tokens = F.posexplode(F.arrays_zip("kinds", "words", "seen")).alias("step", "token")
-    return joined.select("*", tokens).select(
+    return matches.select("*", tokens).select(
         "doc_id",
         F.col("id").alias("item"),
         "n_tokens",
         "verbatim",
-        (F.col("at") - F.col("start")).alias("shift"),
+        "shift",
+        "drift",
+        (F.col("at") + F.col("step")).alias("position"),
         (F.col("start") + F.col("step")).alias("place"),
         F.col("token.kinds").alias("kind"),
         F.col("token.words").alias("original"),
@@ -238,14 +271,20 @@ def _aligned_tokens(found: DataFrame, wanted: DataFrame) -> DataFrame:
 def _occurrences(aligned: DataFrame) -> DataFrame:
     """Group aligned tokens into occurrences; measure each and check its slots."""
     pair = ["doc_id", "item", "n_tokens"]
-    tokens = aligned.groupBy(*pair, "shift", "place", "kind", "original", "seen").agg(
-        F.max("verbatim").alias("verbatim")
+    tokens = aligned.groupBy(*pair, "shift", "position", "place", "kind", "original", "seen").agg(
+        F.max("verbatim").alias("verbatim"),
+        F.min(F.zeroifnull(F.abs("drift") + 1)).alias("doubt"),
     )
-    by_shift = Window.partitionBy(*pair).orderBy("shift", "place", "seen")
+    by_shift = Window.partitionBy(*pair).orderBy("shift", "place", "position", "seen")
     begins_anew = F.col("shift") - F.lag("shift").over(by_shift) > MOST_DRIFT
     numbered = tokens.withColumn("begins_anew", begins_anew).withColumn(
         "occurrence", F.count_if("begins_anew").over(so_far(by_shift))
     )
+    # A run of slots fits in several ways, of which each token on either side keeps the surest.
+    for side in ("place", "position"):
+        surest = Window.partitionBy(*pair, "occurrence", side).orderBy("doubt", "position", "place")
+        is_kept = (F.col("doubt") == 0) | (F.rank().over(surest) == 1)
+        numbered = numbered.withColumn("is_kept", is_kept).where("is_kept")
 
     def n_distinct(condition, *columns: str):
         return F.size(F.collect_set(F.when(condition, F.struct(*columns))))
@@ -253,10 +292,9 @@ def _occurrences(aligned: DataFrame) -> DataFrame:
     is_slot, is_name = F.col("kind").isin(NUMBER, NAME, UNIT), F.col("kind") == NAME
     one_value_each = n_distinct(is_slot, "original", "seen") == n_distinct(is_slot, "original")
     names_stay_apart = n_distinct(is_name, "original") == n_distinct(is_name, "seen")
-    position = F.col("shift") + F.col("place")
     return numbered.groupBy(*pair, "occurrence").agg(
-        F.min(position).alias("start"),
-        (F.max(position) + 1).alias("end"),
+        F.min("position").alias("start"),
+        (F.max("position") + 1).alias("end"),
         n_distinct(F.lit(True), "place").alias("n_matched"),
         n_distinct(F.col("verbatim"), "place").alias("n_verbatim"),
         n_distinct(F.col("original") != F.col("seen"), "place").alias("n_changed_slots"),

@@ -65,6 +65,37 @@ def test_a_number_may_change_its_form(spark):
     assert rows_of(found, "doc_id", "share", "n_changed_slots") == [(n, 1.0, 4) for n in range(3)]
 
 
+def test_runs_of_slots_are_matched_and_checked_where_the_wording_fits(cluster):
+    mean = "What is the mean of {} and {}?"
+    middle = "The marks of the class were {} so what is the median of them all?"
+    first = "{} are the terms of which sequence?"
+    old, new = "12, 15, 18, 21, 24, 27, 30", "2, 3, 5, 7, 11, 13, 17"
+    items = [
+        mean.format(old, 33),
+        middle.format(f"{old}, 30, 41, 42, 43, 44, 45, 46"),
+        first.format(f"{old}, 33, 36"),
+    ]
+    copies = [
+        mean.format(new, 19),
+        middle.format(f"{new}, 17, 51, 52, 53, 54, 55, 56"),
+        middle.format(f"{new}, 17, 51, 52, 53, 54, 55, 56, 57"),
+        first.format(f"1, {new}, 19, 23"),
+    ]
+    others = [
+        f"Buses leave from stops {new} and 19.",
+        f"Buses leave from stops {old}, 33, 1 are the terms.",
+        mean.format("2, 3, 5", 7),
+        middle.format(f"{new}, 50, 51, 52, 53, 54, 55, 56"),
+    ]
+    benchmark = frame(cluster, list(enumerate(items)), BENCHMARK)
+    assert rows_of(find_leaks(documents(cluster, copies + others), benchmark)) == [
+        (0, 0, 0, 14, 1.0, 8),
+        (1, 1, 0, 28, 1.0, 14),
+        (2, 1, 0, 29, 1.0, 14),
+        (3, 2, 1, 16, 1.0, 9),
+    ]
+
+
 def test_long_quotes_and_whole_short_items_are_found(leaks):
     assert len(leaks["long quote"]) == 1
     assert leaks["short item"] == [(None, 20, 26, 1.0, 0)]
