@@ -21,6 +21,7 @@ from doorstep.schemas import (
     ORDERS,
     STATUS_TIMES,
 )
+from doorstep.sizing import sized_tasks
 from doorstep.sources import feeds, files
 from doorstep.sources.tables import Table, save
 from doorstep.sources.warehouse import WorkingCopy
@@ -63,11 +64,12 @@ def _apply(form: str, path: str, warehouse: WorkingCopy, source: str) -> DataFra
     spark, folder = warehouse.spark, warehouse.output_dir
     _, read, convert = FORMS[form]
     given = read(spark, folder, path)
-    staged = write_split(given, convert(given), folder, f"{STAGING}_{source}", source)
-    feed = staged.accepted.select(*FEED_COLUMNS)
-    # Saved before the merge, after which a restart could no longer count them.
-    updates = save(_count_updates(feed, warehouse), folder, "feed_updates", source=source)
-    merged = merge_feed(feed, warehouse, source=source, incremental=True)
+    with sized_tasks(given, warehouse.lines):
+        staged = write_split(given, convert(given), folder, f"{STAGING}_{source}", source)
+        feed = staged.accepted.select(*FEED_COLUMNS)
+        # Saved before the merge, after which a restart could no longer count them.
+        updates = save(_count_updates(feed, warehouse), folder, "feed_updates", source=source)
+        merged = merge_feed(feed, warehouse, source=source, incremental=True)
 
     sizes = {STAGING: staged.accepted.count(), "quarantine": staged.rejected.count()}
     sizes |= {entity.name: table.row_count for entity, table in merged.items()}

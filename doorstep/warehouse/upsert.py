@@ -27,6 +27,7 @@ from doorstep.schemas import (
     Entity,
 )
 from doorstep.session import run_together
+from doorstep.sizing import sized_tasks
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.tables import Written, save
 from doorstep.sources.warehouse import Warehouse, WorkingCopy
@@ -97,7 +98,8 @@ def merge_feed(
     actions += [partial(merge, entity) for entity in tables if entity in DIMENSIONS]
     if ORDERS in tables:
         actions.append(partial(_quarantine_incomplete_orders, feed, warehouse.output_dir, source))
-    run_together(spark, actions)
+    with sized_tasks(feed, *map(warehouse.read, tables)):
+        run_together(spark, actions)
     return {entity: written[entity] for entity in tables}
 
 
