@@ -4,8 +4,8 @@ Each job registers its result, and the daily mart beneath it, as a temporary vie
 name, so that it can be queried with `spark.sql`. The daily mart is the one published in
 `data_dir`; where there is none, it is built from the normalised tables.
 
-The views are SQL over the marts' names. Defining one computes nothing, a reader's filter reaches
-the mart's folders, and a mart that the session publishes anew shows through.
+The views are SQL over the marts' names. Defining one at most counts the mart, a reader's filter
+reaches the mart's folders, and a mart that the session publishes anew shows through.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.marts.daily import BUILDERS
 from doorstep.marts.layouts import ORDERS_DAILY, PRODUCT_SALES_DAILY, Mart
+from doorstep.sizing import tasks_for
 from doorstep.sources.tables import VIEW_SETTING
 from doorstep.sources.warehouse import Warehouse
 
@@ -39,7 +40,8 @@ ORDERS_MONTHLY = """
     GROUP BY ALL
     ORDER BY order_year, order_month, city NULLS LAST, store_id
 """
-# Sums per store, month and item; an item is flagged if any of its days is.
+# Sums per store, month and item; an item is flagged if any of its days is. A group has at most 31
+# rows, so summing ahead of the shuffle saves little, and the days are dealt out to `tasks` first.
 PRODUCT_SALES_MONTHLY = """
     SELECT sale_year, sale_month, city, store_id, item_id, item_title, category,
            sum(total_ordered_quantity) AS total_ordered_quantity,
@@ -50,7 +52,10 @@ PRODUCT_SALES_MONTHLY = """
            avg(cancel_rate) AS avg_cancel_rate,
            max(is_monthly_top_product) AS is_monthly_top_product,
            max(is_monthly_worst_product) AS is_monthly_worst_product
-    FROM product_sales_daily
+    FROM (
+        SELECT /*+ REPARTITION({tasks}, sale_year, sale_month, store_id, item_id) */ *
+        FROM product_sales_daily
+    )
     GROUP BY ALL
     ORDER BY sale_year, sale_month, city, store_id, total_ordered_quantity DESC, item_id
 """
@@ -120,7 +125,9 @@ def product_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per month, store and item, which adds up the daily rows as they were rounded.
     """
     _offer_mart(spark, data_dir, PRODUCT_SALES_DAILY)
-    return _define(spark, "product_sales_monthly", PRODUCT_SALES_MONTHLY)
+    days = spark.table(PRODUCT_SALES_DAILY.name)
+    tasks = max(tasks_for(days), spark.sparkContext.defaultParallelism)
+    return _define(spark, "product_sales_monthly", PRODUCT_SALES_MONTHLY.format(tasks=tasks))
 
 
 def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

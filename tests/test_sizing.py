@@ -1,5 +1,6 @@
 """Heavy jobs take more tasks for more rows, however few shuffle partitions the session has."""
 
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -67,3 +68,13 @@ def test_a_session_gets_its_settings_back_after_overlapping_blocks_and_a_failure
         assert narrow.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1"
         raise Stopped
     assert narrow.conf.getAll == own
+
+
+@pytest.mark.parametrize("view", ["product_sales_monthly"])
+def test_monthly_sums_take_tasks_by_the_size_of_the_mart(narrow, sales, out, capsys, view):
+    jobs.product_sales_daily(narrow, sales, out)
+    with patch.object(sizing, "ROWS_PER_TASK", 2):
+        getattr(jobs, view)(narrow, out).explain()
+    plan = capsys.readouterr().out
+    dealt_out = re.findall(r"item_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt_out and dealt_out == [str(LINES // 2)] * plan.count("FileScan")
