@@ -80,19 +80,24 @@ TOP_PRODUCTS_MONTHLY = """
                sum(count(*)) OVER (PARTITION BY {month} ORDER BY turnover_slice) - count(*) AS ahead
         FROM sold
         GROUP BY {month}, turnover_slice
+    ),
+    ranked AS (
+        SELECT * EXCEPT (ahead),
+               ahead + row_number() OVER (
+                   PARTITION BY {month}, turnover_slice ORDER BY item_turnover DESC, item_id
+               ) AS rank_by_turnover
+        FROM (SELECT /*+ REPARTITION({tasks}, {month}, turnover_slice) */ * FROM sold)
+        JOIN by_turnover USING ({month}, turnover_slice)
     )
     SELECT sale_year, sale_month, city, store_id, item_id, item_title, category,
            total_ordered_quantity, item_turnover,
            by_quantity.ahead + row_number() OVER (
                PARTITION BY {month}, quantity_slice ORDER BY item_id
            ) AS rank_by_quantity,
-           by_turnover.ahead + row_number() OVER (
-               PARTITION BY {month}, turnover_slice ORDER BY item_turnover DESC, item_id
-           ) AS rank_by_turnover
-    FROM sold
-    JOIN by_turnover USING ({month}, turnover_slice)
+           rank_by_turnover
+    FROM (SELECT /*+ REPARTITION({tasks}, {month}, quantity_slice) */ * FROM ranked)
     JOIN by_quantity USING ({month}, quantity_slice)
-""".format(month="sale_year, sale_month, store_id")
+"""
 
 
 def _define(spark: SparkSession, name: str, statement: str) -> DataFrame:
@@ -109,6 +114,15 @@ def _offer_mart(spark: SparkSession, data_dir: str, mart: Mart) -> None:
         spark.conf.set(VIEW_SETTING + mart.name, published.path)
 
 
+def _offer_monthly_sales(spark: SparkSession, data_dir: str) -> int:
+    """Define the monthly sums over the product mart, and return how many tasks that mart fills."""
+    _offer_mart(spark, data_dir, PRODUCT_SALES_DAILY)
+    days = spark.table(PRODUCT_SALES_DAILY.name)
+    tasks = max(tasks_for(days), spark.sparkContext.defaultParallelism)
+    _define(spark, "product_sales_monthly", PRODUCT_SALES_MONTHLY.format(tasks=tasks))
+    return tasks
+
+
 def orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the monthly view of the orders mart, listed by year, month, city and store.
 
@@ -124,10 +138,8 @@ def product_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per month, store and item, which adds up the daily rows as they were rounded.
     """
-    _offer_mart(spark, data_dir, PRODUCT_SALES_DAILY)
-    days = spark.table(PRODUCT_SALES_DAILY.name)
-    tasks = max(tasks_for(days), spark.sparkContext.defaultParallelism)
-    return _define(spark, "product_sales_monthly", PRODUCT_SALES_MONTHLY.format(tasks=tasks))
+    _offer_monthly_sales(spark, data_dir)
+    return spark.table("product_sales_monthly")
 
 
 def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +147,6 @@ def top_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The list is not cut off, so a reader picks their own top. Ties go to the smaller item id.
     """
-    product_sales_monthly(spark, data_dir)
-    return _define(spark, "top_products_monthly", TOP_PRODUCTS_MONTHLY)
+    tasks = _offer_monthly_sales(spark, data_dir)
+    ranking = TOP_PRODUCTS_MONTHLY.format(tasks=tasks, month="sale_year, sale_month, store_id")
+    return _define(spark, "top_products_monthly", ranking)

@@ -70,7 +70,7 @@ def test_a_session_gets_its_settings_back_after_overlapping_blocks_and_a_failure
     assert narrow.conf.getAll == own
 
 
-@pytest.mark.parametrize("view", ["product_sales_monthly"])
+@pytest.mark.parametrize("view", ["product_sales_monthly", "top_products_monthly"])
 def test_monthly_sums_take_tasks_by_the_size_of_the_mart(narrow, sales, out, capsys, view):
     jobs.product_sales_daily(narrow, sales, out)
     with patch.object(sizing, "ROWS_PER_TASK", 2):
@@ -78,3 +78,11 @@ def test_monthly_sums_take_tasks_by_the_size_of_the_mart(narrow, sales, out, cap
     plan = capsys.readouterr().out
     dealt_out = re.findall(r"item_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert dealt_out and dealt_out == [str(LINES // 2)] * plan.count("FileScan")
+
+
+def test_both_monthly_rankings_take_tasks_by_the_size_of_the_mart(narrow, sales, out, capsys):
+    jobs.product_sales_daily(narrow, sales, out)
+    with patch.object(sizing, "ROWS_PER_TASK", 2):
+        jobs.top_products_monthly(narrow, out).explain()
+    dealt_out = re.findall(r"(\w+)_slice#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert dict(dealt_out) == dict.fromkeys(["quantity", "turnover"], str(LINES // 2))
