@@ -19,6 +19,7 @@ from doorstep.operators.combine import union_all
 from doorstep.quality.constraints import fail_on_violations
 from doorstep.schemas import LOADED_AT
 from doorstep.session import run_together
+from doorstep.sizing import sized_tasks
 from doorstep.sources.tables import output_folder, save
 from doorstep.sources.warehouse import Warehouse
 
@@ -83,10 +84,9 @@ def validate(
     for mart, rows in marts.items():
         outputs[f"mart_validation_{mart.name}"] = rows.orderBy(*mart.key).limit(SAMPLE_ROWS)
     spark = outputs["mart_validation"].sparkSession
-    report, *_ = run_together(
-        spark,
-        [partial(save, rows, output_dir, name, source=source) for name, rows in outputs.items()],
-    )
+    saves = [partial(save, rows, output_dir, name, source=source) for name, rows in outputs.items()]
+    with sized_tasks(*marts.values()):
+        report, *_ = run_together(spark, saves)
     fail_on_violations(report, "The marts break their rules")
     return report
 

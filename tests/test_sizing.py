@@ -16,6 +16,7 @@ HEAVY_JOBS = [
     "product_sales_daily_v1",
     "product_sales_daily",
     "product_sales_daily_sql",
+    "validate_marts",
 ]
 LINES = 800
 
