@@ -18,6 +18,7 @@ from doorstep.functions.times import is_among, load_time, period_start
 from doorstep.marts.daily import BUILDERS
 from doorstep.marts.layouts import ORDERS_DAILY, PRODUCT_SALES_DAILY, Mart
 from doorstep.schemas import ITEMS, LOADED_AT, ORDER_ITEMS, ORDERS, STORES, Entity
+from doorstep.sizing import sized_tasks
 from doorstep.sources.feeds import read_feed
 from doorstep.sources.warehouse import DATED, Warehouse, WorkingCopy
 from doorstep.warehouse.upsert import merge_feed, touched_days
@@ -56,10 +57,11 @@ def refresh_mart(
 def _apply_feed(
     mart: Mart, inputs: Sequence[Entity], warehouse: WorkingCopy, feed: DataFrame
 ) -> DataFrame:
-    if not mart.table(warehouse.spark, warehouse.output_dir).exists():
-        mart.save(BUILDERS[mart](warehouse), warehouse.output_dir)
-    merge_feed(feed, warehouse, inputs, incremental=True)
-    return refresh_mart(mart, warehouse, touched_days(feed, warehouse))
+    with sized_tasks(feed, warehouse.lines):
+        if not mart.table(warehouse.spark, warehouse.output_dir).exists():
+            mart.save(BUILDERS[mart](warehouse), warehouse.output_dir)
+        merge_feed(feed, warehouse, inputs, incremental=True)
+        return refresh_mart(mart, warehouse, touched_days(feed, warehouse))
 
 
 def refresh_orders_daily(
