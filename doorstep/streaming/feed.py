@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.rows import digest
@@ -10,10 +12,13 @@ from doorstep.functions.times import load_time
 from doorstep.operators.combine import in_id_range_of
 from doorstep.operators.merge import upsert
 from doorstep.schemas import LOADED_AT, ORDERS, STATUS_TIMES
+from doorstep.sources import files
+from doorstep.sources.feeds import input_path
 from doorstep.sources.tables import output_folder
 from doorstep.sources.warehouse import Warehouse
 from doorstep.staging.conversion import convert_typed
 from doorstep.streaming.live_table import LiveTable
+from doorstep.streaming.places import append_rows_at, place
 from doorstep.streaming.runner import (
     DEFAULT_OPTIONS,
     StreamOptions,
@@ -23,6 +28,7 @@ from doorstep.streaming.runner import (
 from doorstep.warehouse.entities import latest_orders
 
 COPY_LANES = 1024
+DISTINCT_FEED = "distinct_feed"
 
 
 def stream_feed_to_staging(
@@ -41,19 +47,25 @@ def stream_feed_to_staging(
     return append_to_folders(streams, output_folder(spark, output_dir), options)["live_staging"]
 
 
-def first_arrivals(feed: DataFrame) -> DataFrame:
+def first_arrivals(feed: DataFrame, carried: Sequence[Column] = ()) -> DataFrame:
     """Each distinct row of a stream, once. The state holds its order id and digest, not the row.
 
     A stream's `dropDuplicates` sends all copies of a row to one task. So they are first dealt out
-    over lanes, and only one copy per lane goes on to meet the others.
+    over lanes, and only one copy per lane goes on to meet the others. With `carried`, only those
+    values of a row are shuffled and returned.
     """
     identity = ["order_id", "digest"]
     lane = F.floor(F.rand(seed=0) * COPY_LANES)
     return (
-        feed.withColumns({"digest": F.struct(*digest(feed.columns)), "lane": lane})
+        feed.select(
+            "order_id",
+            F.struct(*digest(feed.columns)).alias("digest"),
+            lane.alias("lane"),
+            F.struct(*(carried or feed.columns)).alias("carried"),
+        )
         .dropDuplicates([*identity, "lane"])
         .dropDuplicates(identity)
-        .select(feed.columns)
+        .select("carried.*")
     )
 
 
@@ -66,11 +78,15 @@ def stream_dedup_feed(
     """Pass on each feed row once, however much later the source sends it again.
 
     The merges add up the quantities of repeated lines, so a row sent twice would count twice. Rows
-    are the same only if all columns are. The output is `distinct_feed.parquet`.
+    are the same only if all columns are. The output is `distinct_feed.parquet`, a folder per batch.
     """
-    first_seen = first_arrivals(arriving_feed(spark, data_dir, options))
-    folder = output_folder(spark, output_dir)
-    return append_to_folders({"distinct_feed": first_seen}, folder, options)["distinct_feed"]
+    feed, folder = arriving_feed(spark, data_dir, options), output_folder(spark, output_dir)
+    path = input_path(folder, DISTINCT_FEED)
+    if files.exists(spark, files.join(path, "_spark_metadata")):
+        # Spark's file sink began this output, so readers see only what that sink adds to it.
+        streams = {DISTINCT_FEED: first_arrivals(feed)}
+        return append_to_folders(streams, folder, options)[DISTINCT_FEED]
+    return append_rows_at(first_arrivals(feed, place()), feed.schema, path, options)
 
 
 def stream_upsert_orders(

@@ -7,7 +7,6 @@ output: run a job again with the same `output_dir` and it goes on where it stopp
 
 from __future__ import annotations
 
-import re
 import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -68,7 +67,7 @@ def _arriving(
     if not files.exists(spark, input_path(data_dir, name)):
         raise SetupError(f"There is no {input_path(data_dir, name)} for files to arrive in")
     # As a pattern, the path may be a single file as well as the folder that files arrive in.
-    literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
+    literal_dir = files.literal(data_dir)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.files_per_batch)
     # By default Spark ignores files a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
