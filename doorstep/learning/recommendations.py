@@ -24,6 +24,7 @@ from doorstep.learning.reports import save_quality
 from doorstep.marts.facts import original_lines
 from doorstep.operators.combine import as_lookup, union_all
 from doorstep.operators.ordered import running_totals
+from doorstep.sizing import sized_tasks, tasks_for
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import output_folder, save
 from doorstep.sources.warehouse import Warehouse
@@ -68,8 +69,11 @@ def scored_candidates(owned: DataFrame, size: int) -> DataFrame:
     per_buyer = (leaning + PRIOR_ITEMS / all_purchases) / (F.col("held") + PRIOR_ITEMS)
     score = F.col("buyers") * per_buyer
     by_place = as_lookup(best_sellers.withColumnRenamed("place_so_far", "place"))
+    # A holding is a few bytes in its file but turns into many rows, so those decide the tasks.
+    last_place = F.col("held") + size
+    tasks = max(tasks_for(_first_places(holdings, last_place)), 1)
     return (
-        _first_places(holdings, F.col("held") + size)
+        _first_places(holdings.repartition(tasks, "user_id", "list"), last_place)
         .join(by_place, ["list", "place"])
         .select(*_PAIR, "shelf", "buyers")
         .distinct()
@@ -107,16 +111,17 @@ def recommend_items(
     The quality report counts how many were bought later, against plain best sellers.
     """
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir)
-    bought = materialize(purchases(warehouse.orders, warehouse.lines, warehouse.items))
-    is_past = F.col("first_bought_at") < instant(trained_until)
-    candidates = materialize(scored_candidates(bought.where(is_past), size))
-    recommended = save(_best(candidates, "score", size), folder, "recommendations")
-
-    offers = {"hits": recommended, "best_seller_hits": _best(candidates, "buyers", size)}
-    quality = (
-        union_all(rows.withColumn("method", F.lit(name)) for name, rows in offers.items())
-        .join(bought.where(~is_past), _PAIR, "left_semi")
-        .agg(*(F.count_if(F.col("method") == name).alias(name) for name in offers))
-    )
-    save_quality(quality, folder, "recommendations")
+    with sized_tasks(warehouse.orders, warehouse.lines):
+        bought = materialize(purchases(warehouse.orders, warehouse.lines, warehouse.items))
+        is_past = F.col("first_bought_at") < instant(trained_until)
+        candidates = materialize(scored_candidates(bought.where(is_past), size))
+        recommended = save(_best(candidates, "score", size), folder, "recommendations")
+
+        offers = {"hits": recommended, "best_seller_hits": _best(candidates, "buyers", size)}
+        quality = (
+            union_all(rows.withColumn("method", F.lit(name)) for name, rows in offers.items())
+            .join(bought.where(~is_past), _PAIR, "left_semi")
+            .agg(*(F.count_if(F.col("method") == name).alias(name) for name in offers))
+        )
+        save_quality(quality, folder, "recommendations")
     return recommended

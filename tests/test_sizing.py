@@ -18,6 +18,7 @@ HEAVY_JOBS = [
     "product_sales_daily_sql",
     "validate_marts",
     "refresh_product_sales_daily",
+    "recommend_items",
 ]
 LINES = 800
 
