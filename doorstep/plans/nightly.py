@@ -15,6 +15,7 @@ from doorstep.plans.refresh import refresh_mart
 from doorstep.quality.constraints import Tables, constraint_report, fail_on_violations
 from doorstep.quality.marts import validate
 from doorstep.session import run_together
+from doorstep.sizing import sized_tasks
 from doorstep.sources import files
 from doorstep.sources.feeds import FEED, input_path, read_feed
 from doorstep.sources.tables import Table, save
@@ -50,7 +51,8 @@ def nightly_full_run(
     can_refresh = incremental and _follows_a_finished_night(spark, folder, source)
 
     log.info("Staging feed %s in %s", source, folder)
-    staged = write_split(feed, convert_typed(feed), folder, STAGING, source).accepted
+    with sized_tasks(feed):
+        staged = write_split(feed, convert_typed(feed), folder, STAGING, source).accepted
 
     log.info("Merging it into the normalised tables")
     written = merge_feed(staged, warehouse, source=source, incremental=incremental)
@@ -89,7 +91,8 @@ def _follows_a_finished_night(spark: SparkSession, folder: str, source: str) ->
 
 def _validate_tables(tables: Tables, folder: str, source: str) -> None:
     """Report every broken constraint, but fail only on repeated keys: they multiply mart rows."""
-    report = save(constraint_report(tables), folder, "constraint_report", source=source)
+    with sized_tasks(*tables.values()):
+        report = save(constraint_report(tables), folder, "constraint_report", source=source)
     keys = report.where(F.col("rule_kind").isin("primary_key", "unique"))
     fail_on_violations(keys, "The normalised tables have repeated keys")
 

@@ -19,6 +19,7 @@ HEAVY_JOBS = [
     "validate_marts",
     "refresh_product_sales_daily",
     "recommend_items",
+    "nightly_full_run",
 ]
 LINES = 800
 
