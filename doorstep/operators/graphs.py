@@ -150,9 +150,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     the score of dead ends evenly but needs no global sum in each step. Masses only grow, and one
     that would grow by at most r everywhere is within a share r of the solution, so every single
     score ends within `tolerance` of its true value.
+
+    The joins are always shuffled. A broadcast would gather all masses in one place at every step.
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = join_skewed(edges, out_weights, "source").select(
+    shares = join_skewed(edges, out_weights.hint("merge"), "source").select(
         "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
     # A loop without a share keeps each node in the result and hands on its previous mass.
@@ -165,7 +167,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     while True:
         for _ in range(STEPS_PER_PASS):
             masses = (
-                join_skewed(links, masses, "source")
+                join_skewed(links, masses.hint("merge"), "source")
                 .groupBy(F.col("target").alias("source"))
                 .agg(
                     (1 + F.zeroifnull(F.sum(F.col("mass") * F.col("share")))).alias("mass"),

@@ -9,8 +9,10 @@ from doorstep import jobs
 from doorstep.marts.layouts import PRODUCT_SALES_DAILY
 from doorstep.marts.light import count_units
 from doorstep.marts.products import item_days
+from doorstep.operators import graphs
 from doorstep.quality.marts import summarize_mart
 from doorstep.sources.feeds import read_feed
+from doorstep.sources.scratch import materialize
 from doorstep.sources.warehouse import Warehouse
 from doorstep.staging.samples import first_rows
 
@@ -60,3 +62,17 @@ def test_a_trial_load_scans_in_parallel_and_sorts_only_early_rows(cluster, awkwa
     plan = plan_of(first_rows(read_feed(cluster, awkward_data), 5))
     assert steps(plan, "Filter") == steps(plan, "TakeOrderedAndProject") == 1
     assert steps(plan, "Coalesce") == steps(plan, "Exchange") == 0
+
+
+def test_page_rank_broadcasts_no_table(spark, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_write(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", explain_and_write)
+    ring = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1 AS weight")
+    scores = graphs.page_rank(ring, damping=0.5).collect()
+    assert [row.score for row in scores] == pytest.approx([0.25] * 4)
+    assert plans and not any(steps(plan, "BroadcastExchange") for plan in plans)
