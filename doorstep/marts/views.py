@@ -10,10 +10,14 @@ reaches the mart's folders, and a mart that the session publishes anew shows thr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.marts.daily import BUILDERS
+from doorstep.marts.daily import materialize_mart
 from doorstep.marts.layouts import ORDERS_DAILY, PRODUCT_SALES_DAILY, Mart
+from doorstep.marts.orders import orders_daily_of
 from doorstep.sizing import tasks_for
 from doorstep.sources.tables import VIEW_SETTING
 from doorstep.sources.warehouse import Warehouse
@@ -105,18 +109,21 @@ def _define(spark: SparkSession, name: str, statement: str) -> DataFrame:
     return spark.table(name)
 
 
-def _offer_mart(spark: SparkSession, data_dir: str, mart: Mart) -> None:
+def _offer_mart(
+    spark: SparkSession, data_dir: str, mart: Mart, build: Callable[[Warehouse], DataFrame]
+) -> None:
     published = mart.table(spark, data_dir)
     if published.exists():
         published.offer_as_view()
     else:
-        BUILDERS[mart](Warehouse(spark, data_dir)).createOrReplaceTempView(mart.name)
+        build(Warehouse(spark, data_dir)).createOrReplaceTempView(mart.name)
         spark.conf.set(VIEW_SETTING + mart.name, published.path)
 
 
 def _offer_monthly_sales(spark: SparkSession, data_dir: str) -> int:
     """Define the monthly sums over the product mart, and return how many tasks that mart fills."""
-    _offer_mart(spark, data_dir, PRODUCT_SALES_DAILY)
+    build = partial(materialize_mart, PRODUCT_SALES_DAILY)
+    _offer_mart(spark, data_dir, PRODUCT_SALES_DAILY, build)
     days = spark.table(PRODUCT_SALES_DAILY.name)
     tasks = max(tasks_for(days), spark.sparkContext.defaultParallelism)
     _define(spark, "product_sales_monthly", PRODUCT_SALES_MONTHLY.format(tasks=tasks))
@@ -129,7 +136,7 @@ def orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts and money are sums of the daily rows. Customers, drivers and ratios are means over the
     days with orders; `orders_rollup` has a month's true distinct customers.
     """
-    _offer_mart(spark, data_dir, ORDERS_DAILY)
+    _offer_mart(spark, data_dir, ORDERS_DAILY, orders_daily_of)
     return _define(spark, "orders_monthly", ORDERS_MONTHLY)
 
 

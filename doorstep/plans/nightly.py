@@ -61,7 +61,9 @@ def nightly_full_run(
     log.info("Building the daily marts")
     if can_refresh:
         days = touched_days(staged, warehouse)
-        marts = {m: refresh_mart(m, warehouse, days, source).drop("refreshed") for m in BUILDERS}
+        with sized_tasks(warehouse.orders, warehouse.lines):
+            refreshed = {mart: refresh_mart(mart, warehouse, days, source) for mart in BUILDERS}
+        marts = {mart: rows.drop("refreshed") for mart, rows in refreshed.items()}
     else:
         marts = write_daily_marts(warehouse, folder, source)
 

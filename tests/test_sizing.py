@@ -7,8 +7,10 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from doorstep import jobs, sizing
+from doorstep.marts import products
 from tests.support import Stopped, feed_row, line, order, session_with, write_file, write_inputs
 
 HEAVY_JOBS = [
@@ -63,6 +65,52 @@ def test_no_task_writes_most_of_the_rows(narrow, sales, out, job):
     assert narrow.conf.get(sizing.SHUFFLE_TASKS, None) is None
 
 
+def refusing_large_tasks(session, step: str):
+    """Turn broadcasts off, and make this step of the product marts fail in a task that is large."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The lower 33 bits of this id count the rows within a task.
+    place_in_task = F.monotonically_increasing_id() % (1 << 33)
+    has_room = F.assert_true(place_in_task < LINES / 2, "one task holds most of the sales").isNull()
+    build = getattr(products, step)
+    return patch.object(products, step, lambda *args: build(*args).where(has_room))
+
+
+@pytest.mark.parametrize(
+    ("job", "last_step"),
+    [
+        ("product_sales_daily", "_lay_out"),
+        ("product_sales_daily_sql", "_lay_out"),
+        ("product_sales_daily_v1", "_with_popularity_ranks"),
+        ("product_sales_monthly", "_lay_out"),
+        ("top_products_monthly", "_lay_out"),
+        ("build_marts_in_database", "_lay_out"),
+        ("migrate_warehouse_to_database", "_lay_out"),
+    ],
+)
+def test_no_task_flags_or_ranks_most_of_the_sales(narrow, tmp_path, monkeypatch, job, last_step):
+    data = write_inputs(
+        tmp_path,
+        norm_users=[{"user_id": 1, "user_phone": "-"}],
+        norm_orders=[order(n, store_id=n) for n in range(LINES // 4)],
+        norm_order_items=[line(n // 4, n) for n in range(LINES)],
+        norm_items=[{"item_id": n, "item_title": "Хлеб"} for n in range(LINES)],
+        norm_stores=[{"store_id": n, "store_address": "Москва"} for n in range(LINES // 4)],
+    )
+    with refusing_large_tasks(narrow, last_step):
+        assert getattr(jobs, job)(narrow, data).collect()
+    assert narrow.conf.get(sizing.SHUFFLE_TASKS, None) is None
+
+
+def test_no_task_of_an_incremental_night_flags_most_of_the_sales(narrow, tmp_path, out):
+    first = write_inputs(tmp_path / "first", deliveries_raw=[feed_row(LINES)])
+    rows = [feed_row(n // 4, n, store_id=n // 4) for n in range(LINES)]
+    second = write_inputs(tmp_path / "second", deliveries_raw=rows)
+    jobs.nightly_full_run(narrow, first, out)
+    with refusing_large_tasks(narrow, "_lay_out"):
+        sizes = jobs.nightly_full_run(narrow, second, out, incremental=True)
+    assert sizes.where("table_name = 'product_sales_daily'").first().row_count == LINES + 1
+
+
 def test_a_session_gets_its_settings_back_after_overlapping_blocks_and_a_failure(narrow):
     narrow.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     own = narrow.conf.getAll
